@@ -1,0 +1,37 @@
+"""Expansion on its own: the texts that packed lists hand to their targets, not yet normalized."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from specsift.functions.fields import raw
+from specsift.functions.text import snake_case
+from specsift.operators.expand import expand, tokens
+from specsift.plans.listings import readable_records
+from specsift.rules.record_types import PORT_FIELDS
+from specsift.rules.rule_set import PackedField
+from specsift.sources.tables import read_rules
+
+_ADJUSTMENTS = ("HeightAdjustment", "TiltAdjustment", "SwivelAdjustment", "PivotAdjustment")
+
+
+def expand_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack the lines of ``Ergonomics`` into the stand adjustments they mention."""
+    return _unpack(spark, data_dir, "Ergonomics", "\n", _ADJUSTMENTS)
+
+
+def expand_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack ``Connectors``, cut at lines and commas, into one field per port type."""
+    return _unpack(spark, data_dir, "Connectors", "\n,", PORT_FIELDS)
+
+
+def _unpack(
+    spark: SparkSession, data_dir: str, name: str, usual_separators: str, shown: Sequence[str]
+) -> DataFrame:
+    without_rules = PackedField(name, usual_separators, targets={})
+    packed = read_rules(spark, data_dir).packed_fields.get(name, without_rules)
+    records = readable_records(spark, data_dir, [name, *packed.targets, *shown])
+    return expand(records.withColumn("tokens", F.size(tokens(packed))), [packed]).select(
+        "record_id", "tokens", *(raw(target).alias(snake_case(target)) for target in shown)
+    )
