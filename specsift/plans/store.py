@@ -35,6 +35,14 @@ def initial_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.withColumn("record_id", F.lit(None).cast("bigint"))
 
 
+def seeded_store(spark: SparkSession, data_dir: str, output_dir: str) -> KeyedTable:
+    """The store of an output folder, filled with a copy of ``stored_listings`` if it is new."""
+    store = listing_store(spark, output_dir)
+    if not store.exists():
+        store.replace(initial_store_rows(spark, data_dir))
+    return store
+
+
 def as_store_rows(accepted: DataFrame) -> DataFrame:
     """Accepted listings with all their flat columns, in the nested layout of the store."""
     groups = (

@@ -12,6 +12,8 @@ from typing import Any, NamedTuple
 
 from specsift.functions.patterns import group_count
 
+STARTER_DISPLAY_FILE = Path(__file__).with_name("starter_display.json")
+
 
 class LabelRule(NamedTuple):
     """Proposes ``label`` for a text in which ``pattern`` is found."""
@@ -162,7 +164,7 @@ class RuleSet:
 
 def starter_display_rules() -> RuleSet:
     """Ready-made rules for monitors and televisions, for teams without rule tables yet."""
-    return RuleSet.from_file(Path(__file__).with_name("starter_display.json"))
+    return RuleSet.from_file(STARTER_DISPLAY_FILE)
 
 
 def _grouped(rules: Iterable[Any], attribute: str) -> dict[str, list[Any]]:

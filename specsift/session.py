@@ -2,19 +2,25 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.app.name": "specsift",
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every expression makes plans markedly slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For streams that remember every payload or page: their state belongs on disk, not on the heap.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or return the running one. ``settings`` take precedence over the defaults."""
-    conf = SparkConf().setAll(list((_DEFAULTS | dict(settings or {})).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Return the running session, or start one with ``settings`` on top of the defaults."""
+    running = SparkSession.getActiveSession()
+    return running or SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

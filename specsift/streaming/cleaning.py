@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,11 +64,10 @@ def clean_listings_stream(
     Returns every message as read back from the outputs, accepted ones with some of their values.
     """
     replay = Replay(spark, data_dir, output_dir, "clean_listings")
-    cleaner, outputs = load_cleaner(spark, data_dir), Outputs.below(replay.output_dir)
-    start_cleaning(replay.stream(), replay.job, cleaner, outputs).awaitTermination()
-
+    replay.run(_start_cleaning_below)
+    published = Outputs.below(replay.output_dir).read(spark)
     shown = ("brand", *CORE_SPECS, "hdmi", "height_adjustment")
-    return cleaner.unpack(outputs.read(spark), shown).select(
+    return replay.cleaner.unpack(published, shown).select(
         "record_id",
         destination().alias("destination"),
         F.col("listing_key").alias("out_key"),
@@ -86,12 +85,11 @@ def clean_listings_restart(
     the job resumed where it left off.
     """
     replay = Replay(spark, data_dir, output_dir, "clean_listings_restart")
-    cleaner, outputs = load_cleaner(spark, data_dir), Outputs.below(replay.output_dir)
-    start = partial(start_cleaning, job=replay.job, cleaner=cleaner, outputs=outputs)
-    replay.in_portions(start)
-    start(replay.feed.stream(spark)).awaitTermination()
+    replay.run_in_portions(_start_cleaning_below)
+    replay.run(_start_cleaning_below, replay.feed.stream(spark))
     return (
-        outputs.read(spark)
+        Outputs.below(replay.output_dir)
+        .read(spark)
         .groupBy("record_id")
         .agg(
             F.min(destination()).alias("destination"),
@@ -109,14 +107,14 @@ def clean_mixed_topics_stream(
     Returns every message of both as read back from the outputs.
     """
     replay = Replay(spark, data_dir, output_dir, "clean_mixed_topics")
-    rejected = Folder(child(replay.output_dir, "rejected"))
+    displays, drives, rejected = (
+        Folder(child(replay.output_dir, name))
+        for name in ("accepted_display", "accepted_drive", "rejected")
+    )
+    drive_cleaner = load_cleaner(spark, data_dir, record_type=DRIVE)
     flows = {
-        record_type.name: TopicFlow(
-            messages=replay.stream(table),
-            cleaner=load_cleaner(spark, data_dir, record_type=record_type),
-            accepted=Folder(child(replay.output_dir, f"accepted_{record_type.name}")),
-        )
-        for record_type, table in ((DISPLAY, "raw_listings"), (DRIVE, "raw_drives"))
+        DISPLAY.name: TopicFlow(replay.stream("raw_listings"), replay.cleaner, displays),
+        DRIVE.name: TopicFlow(replay.stream("raw_drives"), drive_cleaner, drives),
     }
     start_cleaning_topics(flows, replay.job, rejected).awaitTermination()
 
@@ -127,3 +125,9 @@ def clean_mixed_topics_stream(
         return unpacked.select("topic", "record_id", "outcome", "listing_key", *shown)
 
     return reduce(DataFrame.unionByName, (read_back(topic, flow) for topic, flow in flows.items()))
+
+
+def _start_cleaning_below(
+    messages: DataFrame, job: StreamJob, cleaner: Cleaner, output_dir: str
+) -> StreamingQuery:
+    return start_cleaning(messages, job, cleaner, Outputs.below(output_dir))

@@ -4,12 +4,15 @@ Both remember for ever, in Spark's state store. On a cluster that should be the
 keeps state on disk.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from specsift.plans.cleaner import Cleaner
-from specsift.plans.listings import load_cleaner, only_accepted
+from specsift.plans.listings import only_accepted
+from specsift.plans.store import listing_store
 from specsift.sources.endpoints import Folder
 from specsift.sources.storage import child
 from specsift.sources.tables import MESSAGE_SCHEMA, read_table
@@ -26,9 +29,9 @@ _SALTS = 1024
 
 
 def start_dropping_resent(
-    messages: DataFrame, job: StreamJob, cleaner: Cleaner, output: Folder
+    messages: DataFrame, job: StreamJob, cleaner: Cleaner, output_dir: str
 ) -> StreamingQuery:
-    """Append one message per distinct payload to the output, with its outcome.
+    """Append one message per distinct payload to the folder ``passed``, with its outcome.
 
     The state holds digests, not payloads. Copies are first thinned out under a salt, so that a
     payload that floods the stream reaches its final task a bounded number of times.
@@ -41,6 +44,7 @@ def start_dropping_resent(
         .dropDuplicates(["digest"])
         .select(*messages.columns, F.md5("payload").alias("payload_md5"))
     )
+    output = Folder(child(output_dir, "passed"))
     return job.start(cleaner.table(first_copies, columns=()).drop("listing_key"), output.write_once)
 
 
@@ -52,15 +56,22 @@ def stream_drop_resent(
     Returns the messages that were passed on to the folder ``passed``.
     """
     replay = Replay(spark, data_dir, output_dir, "drop_resent")
-    cleaner, passed = load_cleaner(spark, data_dir), Folder(child(replay.output_dir, "passed"))
-    replay.in_portions(lambda feed: start_dropping_resent(feed, replay.job, cleaner, passed))
+    replay.run_in_portions(start_dropping_resent)
+    passed = Folder(child(replay.output_dir, "passed"))
     return passed.read_written(spark, PASSED_SCHEMA).select("payload_md5", "record_id", "outcome")
 
 
 def start_announcing(
-    messages: DataFrame, job: StreamJob, cleaner: Cleaner, known: DataFrame, output: Folder
+    messages: DataFrame,
+    job: StreamJob,
+    cleaner: Cleaner,
+    output_dir: str,
+    known: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Append the first accepted message of each page whose ``listing_key`` is not in ``known``.
+    """Append the first accepted message of each unknown page to the folder ``new_listings``.
+
+    A page is known if its ``listing_key`` is in ``known``, by default the output folder's store as
+    it is at the start.
 
     This aggregates instead of dropping duplicates, which picks the earliest message and reduces a
     hot page before the shuffle. A page is new while all its messages stem from a single batch.
@@ -76,6 +87,9 @@ def start_announcing(
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
     )
+    output = Folder(child(output_dir, "new_listings"))
+    if known is None:
+        known = listing_store(messages.sparkSession, output_dir).read()
 
     def announce(new_pages: DataFrame, name: str) -> None:
         output.write_once(new_pages.join(known, "listing_key", "left_anti"), name)
@@ -91,7 +105,7 @@ def stream_new_listings(
     Returns the announcements in the folder ``new_listings``.
     """
     replay = Replay(spark, data_dir, output_dir, "new_listings")
-    cleaner, known = load_cleaner(spark, data_dir), read_table(spark, data_dir, "stored_listings")
+    stored = read_table(spark, data_dir, "stored_listings")
+    replay.run_in_portions(partial(start_announcing, known=stored))
     announced = Folder(child(replay.output_dir, "new_listings"))
-    replay.in_portions(lambda feed: start_announcing(feed, replay.job, cleaner, known, announced))
     return announced.read_written(spark, ANNOUNCEMENT_SCHEMA)

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from specsift.functions.times import interval
 from specsift.functions.urls import shop
 from specsift.plans.cleaner import Cleaner
-from specsift.plans.listings import load_cleaner
 from specsift.plans.outcomes import ACCEPTED
 from specsift.sources.keyed_table import KeyedTable
 from specsift.sources.storage import child
@@ -36,7 +35,7 @@ def outcome_windows_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def start_outcome_windows(
-    messages: DataFrame, job: StreamJob, cleaner: Cleaner, table: KeyedTable
+    messages: DataFrame, job: StreamJob, cleaner: Cleaner, output_dir: str
 ) -> StreamingQuery:
     """Keep reject rates current for six-hour windows that start at every full hour."""
     is_alert = (F.col("messages") >= _ALERT_MIN_MESSAGES) & (
@@ -53,6 +52,7 @@ def start_outcome_windows(
         .withColumn("reject_rate", F.col("rejected") / F.col("messages"))
         .withColumn("is_alert", is_alert)
     )
+    table = outcome_windows_table(messages.sparkSession, output_dir)
     return job.start(windows, lambda updated, _: table.merge(updated), mode="update")
 
 
@@ -61,9 +61,8 @@ def stream_outcome_windows(
 ) -> DataFrame:
     """Monitor reject rates in sliding windows, with an alert when over a quarter are rejected."""
     replay = Replay(spark, data_dir, output_dir, "outcome_windows")
-    cleaner, table = load_cleaner(spark, data_dir), outcome_windows_table(spark, replay.output_dir)
-    start_outcome_windows(replay.stream(), replay.job, cleaner, table).awaitTermination()
-    return table.read()
+    replay.run(start_outcome_windows)
+    return outcome_windows_table(spark, replay.output_dir).read()
 
 
 def crawl_activity_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -77,7 +76,7 @@ def crawl_activity_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def start_crawl_activity(
-    messages: DataFrame, job: StreamJob, cleaner: Cleaner, table: KeyedTable
+    messages: DataFrame, job: StreamJob, cleaner: Cleaner, output_dir: str
 ) -> StreamingQuery:
     """Keep each shop's activity current, in slots from which :func:`crawl_runs` forms the runs.
 
@@ -99,6 +98,7 @@ def start_crawl_activity(
         .withColumn("slot", F.col("window.start"))
         .drop("window")
     )
+    table = crawl_activity_table(messages.sparkSession, output_dir)
     return job.start(slots, lambda updated, _: table.merge(updated), mode="update")
 
 
@@ -125,6 +125,5 @@ def stream_crawl_sessions(
 ) -> DataFrame:
     """Group each shop's messages into crawl runs, and report how much of each run was usable."""
     replay = Replay(spark, data_dir, output_dir, "crawl_activity")
-    cleaner, table = load_cleaner(spark, data_dir), crawl_activity_table(spark, replay.output_dir)
-    start_crawl_activity(replay.stream(), replay.job, cleaner, table).awaitTermination()
-    return crawl_runs(table.read())
+    replay.run(start_crawl_activity)
+    return crawl_runs(crawl_activity_table(spark, replay.output_dir).read())

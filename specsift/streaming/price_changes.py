@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from specsift.functions.values import AMOUNT_TYPE, amount, epoch_seconds
 from specsift.operators.ordered import with_blocks, with_preceding
 from specsift.plans.cleaner import Cleaner
-from specsift.plans.listings import load_cleaner, only_accepted
+from specsift.plans.listings import only_accepted
 from specsift.plans.outputs import cached
 from specsift.sources.endpoints import Folder
 from specsift.sources.keyed_table import KeyedTable
@@ -54,9 +54,9 @@ def price_changes(prices: DataFrame, last_prices: DataFrame) -> DataFrame:
 
 
 def start_price_changes(
-    messages: DataFrame, job: StreamJob, cleaner: Cleaner, last_prices: KeyedTable, output: Folder
+    messages: DataFrame, job: StreamJob, cleaner: Cleaner, output_dir: str
 ) -> StreamingQuery:
-    """Append an event to the output whenever a fresh message changes its page's price."""
+    """Append an event to ``price_changes`` whenever a fresh message changes its page's price."""
     prices = (
         only_accepted(cleaner.table(messages, ["found_time", "price"]))
         .select(
@@ -67,6 +67,8 @@ def start_price_changes(
         )
         .dropna()
     )
+    output = Folder(child(output_dir, "price_changes"))
+    last_prices = last_prices_table(messages.sparkSession, output_dir)
 
     def emit(batch: DataFrame, name: str) -> None:
         # Events go first: once the prices are merged, a repeat of the batch would find no change.
@@ -85,9 +87,8 @@ def stream_price_changes(
     Returns the events in the folder ``price_changes``.
     """
     replay = Replay(spark, data_dir, output_dir, "price_changes")
-    cleaner, state = load_cleaner(spark, data_dir), last_prices_table(spark, replay.output_dir)
+    replay.run_in_portions(start_price_changes)
     events = Folder(child(replay.output_dir, "price_changes"))
-    replay.in_portions(lambda feed: start_price_changes(feed, replay.job, cleaner, state, events))
     return events.read_written(spark, CHANGE_SCHEMA)
 
 

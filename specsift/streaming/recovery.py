@@ -15,7 +15,6 @@ from specsift.functions.times import day_of, interval, on_days, seconds_since_ep
 from specsift.operators.ordered import with_blocks, with_preceding
 from specsift.operators.skew import lookup
 from specsift.plans.cleaner import Cleaner
-from specsift.plans.listings import load_cleaner
 from specsift.plans.outcomes import ACCEPTED, LATE_REJECTS
 from specsift.plans.outputs import cached
 from specsift.sources.endpoints import Folder
@@ -69,7 +68,7 @@ def recoveries(scrapes: DataFrame) -> DataFrame:
 
 
 def start_reject_recovery(
-    messages: DataFrame, job: StreamJob, cleaner: Cleaner, log: Folder, table: KeyedTable
+    messages: DataFrame, job: StreamJob, cleaner: Cleaner, output_dir: str
 ) -> StreamingQuery:
     """Keep the recovery of every late reject current, in whatever order the messages arrive."""
     scrapes = (
@@ -77,6 +76,8 @@ def start_reject_recovery(
         .where(F.col("outcome").isin(ACCEPTED, *LATE_REJECTS))
         .select("record_id", "sent_at", "listing_key", "outcome")
     )
+    log = Folder(child(output_dir, "scrape_log"))
+    table = recoveries_table(messages.sparkSession, output_dir)
 
     def update(batch: DataFrame, name: str) -> None:
         with cached(batch):
@@ -103,8 +104,7 @@ def stream_reject_recovery(
     the wait for it, or nulls if there is none.
     """
     replay = Replay(spark, data_dir, output_dir, "reject_recovery")
-    cleaner, table = load_cleaner(spark, data_dir), recoveries_table(spark, replay.output_dir)
-    log = Folder(child(replay.output_dir, "scrape_log"))
-    start_reject_recovery(replay.stream(), replay.job, cleaner, log, table).awaitTermination()
+    replay.run(start_reject_recovery)
+    table = recoveries_table(spark, replay.output_dir)
     wait = whole_seconds(F.col("sent_at"), F.col("recovered_at"))
     return table.read().withColumn("wait_seconds", wait).drop("sent_at", "recovered_at")

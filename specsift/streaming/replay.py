@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from specsift.plans.cleaner import Cleaner
+from specsift.plans.listings import load_cleaner
 from specsift.sources.endpoints import Folder
 from specsift.sources.storage import child, output_folder
 from specsift.sources.tables import read_messages, read_table, table_path, use_all_cores
 from specsift.streaming.runner import StreamJob
 
+# Starts a job on a stream of messages, with a cleaner and the folder below which it writes.
+Start = Callable[[DataFrame, StreamJob, Cleaner, str], StreamingQuery]
+
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
@@ -29,6 +34,7 @@ class Replay:
         self.data_dir = data_dir
         self.output_dir = output_folder(spark, output_dir)
         self.job = StreamJob(name, child(self.output_dir, "checkpoints"))
+        self.cleaner = load_cleaner(spark, data_dir)
         self.feed = Folder(child(self.output_dir, "feeds", name))
 
     def stream(self, table: str = "raw_listings") -> DataFrame:
@@ -37,7 +43,12 @@ class Replay:
         files = Folder(table_path(self.data_dir, table), {"maxBytesPerTrigger": str(batch_bytes)})
         return use_all_cores(files.stream(self.spark), like=files.read(self.spark))
 
-    def in_portions(self, start: Callable[[DataFrame], StreamingQuery], portions: int = 2) -> None:
+    def run(self, start: Start, messages: DataFrame | None = None) -> None:
+        """Run the job until it has caught up with a stream, by default that of the listings."""
+        messages = self.stream() if messages is None else messages
+        start(messages, self.job, self.cleaner, self.output_dir).awaitTermination()
+
+    def run_in_portions(self, start: Start, portions: int = 2) -> None:
         """Deliver the listings in order of arrival, in ranges of ``record_id``.
 
         Each portion arrives while the job is down. ``start`` then brings it up on the feed, and it
@@ -51,4 +62,4 @@ class Replay:
         for number, (after, up_to) in enumerate(pairwise([None, *cuts])):
             portion = messages if after is None else messages.where(record_id > after)
             self.feed.write_once(portion.where(record_id <= up_to), str(number))
-            start(self.feed.stream(self.spark)).awaitTermination()
+            self.run(start, self.feed.stream(self.spark))

@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from specsift.plans.cleaner import Cleaner
-from specsift.plans.listings import load_cleaner, only_accepted
+from specsift.plans.listings import only_accepted
 from specsift.plans.outputs import cached, rejected_of
-from specsift.plans.store import STORE_SUMMARY, as_store_rows, initial_store_rows, listing_store
-from specsift.sources.endpoints import Endpoint, Folder
-from specsift.sources.keyed_table import KeyedTable
+from specsift.plans.store import STORE_SUMMARY, as_store_rows, listing_store, seeded_store
+from specsift.sources.endpoints import Folder
 from specsift.sources.storage import child
 from specsift.streaming.replay import Replay
 from specsift.streaming.runner import StreamJob
 
 
 def start_store_updates(
-    messages: DataFrame, job: StreamJob, cleaner: Cleaner, store: KeyedTable, rejected: Endpoint
+    messages: DataFrame, job: StreamJob, cleaner: Cleaner, output_dir: str
 ) -> StreamingQuery:
-    """Merge the accepted messages of each batch into the store, and publish its rejects.
+    """Merge each batch's accepted messages into ``listing_store``; rejects go to ``rejected``.
 
     The latest scrape of a page wins, so a batch that comes twice or out of turn does no harm.
     """
+    store = listing_store(messages.sparkSession, output_dir)
+    rejected = Folder(child(output_dir, "rejected"))
 
     def merge(envelopes: DataFrame, name: str) -> None:
         with cached(envelopes):
@@ -38,11 +39,6 @@ def upsert_listing_store_stream(
     Returns every key of the merged table.
     """
     replay = Replay(spark, data_dir, output_dir, "store_updates")
-    cleaner, store = load_cleaner(spark, data_dir), listing_store(spark, replay.output_dir)
-    if not store.exists():
-        store.replace(initial_store_rows(spark, data_dir))
-    rejected = Folder(child(replay.output_dir, "rejected"))
-    replay.in_portions(
-        lambda feed: start_store_updates(feed, replay.job, cleaner, store, rejected), portions=3
-    )
+    store = seeded_store(spark, data_dir, replay.output_dir)
+    replay.run_in_portions(start_store_updates, portions=3)
     return store.read().select("listing_key", *STORE_SUMMARY)
