@@ -5,7 +5,12 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The options under which Spark reads standard JSON, no more and no less.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+}
 
 TEXT = "text"
 JSON_NULL = "json_null"

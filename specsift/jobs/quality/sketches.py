@@ -74,7 +74,12 @@ def approx_spec_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys with over a thousandth of the accepted messages, such as a stuck scraper's page.
+    """Find the keys that flood the accepted output, such as the page of a stuck scraper."""
+    return frequent_keys(accepted_listings(spark, data_dir))
+
+
+def frequent_keys(messages: DataFrame) -> DataFrame:
+    """Each ``listing_key`` with a thousandth of the messages or more, and its estimated count.
 
     A frequent-items sketch never counts too few, so no such key is missed.
     """
@@ -82,10 +87,11 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = f"approx_top_k_combine(sketch, {_TRACKED_KEYS})"
     frequent = F.expr(f"approx_top_k_estimate({merged}, {_TRACKED_KEYS})")
     return (
-        accepted_listings(spark, data_dir)
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        messages.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.count("*").alias("messages"), sketch.alias("sketch"))
+        # A constant key, unlike none, forms no group when there is no sketch to merge.
+        .groupBy(F.lit("all"))
         .agg(F.sum("messages").alias("total_messages"), frequent.alias("frequent"))
         .select(F.inline("frequent").alias("listing_key", "approx_messages"), "total_messages")
         .where(F.col("approx_messages") >= F.col("total_messages") * _HOT_SHARE)

@@ -35,9 +35,10 @@ def decode(messages: DataFrame, names: Iterable[str]) -> DataFrame:
     are skipped. Only the others are listed member by member and rewritten as strings first.
     """
     names = list(dict.fromkeys(names))
-    options = {**payloads.STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT}
+    unused_name = _CORRUPT + max(names, key=len, default="")
+    options = {**payloads.STRICT_JSON, "columnNameOfCorruptRecord": unused_name}
     irregular_members, all_strings, kinds = _decoding_columns()
-    parsed = F.from_json(all_strings, string_struct([*names, _CORRUPT]), options)
+    parsed = F.from_json(all_strings, string_struct([*names, unused_name]), options)
     renamed = parsed.cast(string_struct([*map(raw_column, names), _CORRUPT]))
     texts = (f"IF(readable, _parsed.{column}, NULL) AS {column}" for column in map(raw_column, names))
     return (

@@ -46,8 +46,13 @@ class Folder:
         rows.write.parquet(self._batch_path(batch), mode="overwrite")
 
     def write_once(self, rows: DataFrame, batch: str) -> None:
-        """Write a batch unless it is there already, so that consumers never see it change."""
-        if not is_complete(rows.sparkSession, self._batch_path(batch)):
+        """Write a batch unless it is there already, so that consumers never see it change.
+
+        The rows are computed either way, because a stateful stream saves its state only then.
+        """
+        if is_complete(rows.sparkSession, self._batch_path(batch)):
+            rows.write.format("noop").mode("append").save()
+        else:
             self.write(rows, batch)
 
     def _batch_path(self, batch: str) -> str:

@@ -1,13 +1,15 @@
-"""Comparing Spark results with the SQL that states them."""
+"""Looking at Spark results, and comparing them with the SQL that states them."""
 
+import io
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from specsift.sources.tables import SCHEMAS
 
@@ -21,6 +23,19 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> dict:
+    """The value of a column function for each of the texts."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return dict(rows.select("text", function(rows["text"])).collect())
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of a result, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a result as tuples, in a fixed order."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

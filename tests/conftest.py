@@ -28,10 +28,16 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    """Realistic tables, large enough to learn from."""
+    """Realistic tables."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    """Realistic tables with enough held-out examples to measure a model on."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_tables():
     """Small made-up tables that are full of odd rows."""

@@ -9,10 +9,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from specsift.functions.text import snake_case
 from specsift.rules.rule_set import STARTER_DISPLAY_FILE
-from specsift.sources.tables import STORED_FLAT_FIELDS, STORED_GROUPS
+from specsift.sources.tables import MESSAGE_SCHEMA, STORED_FLAT_FIELDS, STORED_GROUPS
 
 START = datetime(2025, 3, 6)
 ABSENT = object()
@@ -213,22 +214,27 @@ def write_tables(folder: Path, profiles: dict | None = None, **tables: list[dict
     return str(folder)
 
 
-def message_table(messages: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(messages, _SCHEMAS["raw_listings"])
+def frame(spark: SparkSession, payloads: list[str | None]) -> DataFrame:
+    """A DataFrame of messages, numbered from zero."""
+    return spark.createDataFrame(_message_table(as_messages(payloads)), MESSAGE_SCHEMA)
 
 
 def deliver(feed: Path, messages: list[dict]) -> None:
     """Let a file of messages appear in a folder, all at once."""
     feed.mkdir(exist_ok=True)
     name = f"part-{len(list(feed.iterdir()))}.parquet"
-    pq.write_table(message_table(messages), feed / f".{name}")
+    pq.write_table(_message_table(messages), feed / f".{name}")
     (feed / f".{name}").rename(feed / name)
 
 
-def listed(value) -> list:
+def _listed(value) -> list:
     return value if isinstance(value, list) else [value]
 
 
+def _message_table(messages: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(messages, _SCHEMAS["raw_listings"])
+
+
 def _url(page: int) -> str:
     return f"https://shop{page % 4}.example/p/{page}"
 
@@ -290,13 +296,13 @@ def _rule_tables(profiles: dict[str, dict]) -> dict[str, list[dict]]:
     for profile, spec in profiles.items():
         for name, field in spec.get("fields", {}).items():
             for label, patterns in field.get("labels", {}).items():
-                for pattern in listed(patterns):
+                for pattern in _listed(patterns):
                     add("label_rules", profile, name, label, pattern)
-            for pattern in listed(field.get("captures", [])):
+            for pattern in _listed(field.get("captures", [])):
                 add("capture_rules", profile, name, pattern, field.get("joiner", " "))
         for name, packed in spec.get("packed", {}).items():
             for target, patterns in packed["targets"].items():
-                for pattern in listed(patterns):
+                for pattern in _listed(patterns):
                     add("expand_rules", profile, name, packed["separators"], pattern, target)
         for group, names in spec.get("groups", {}).items():
             for name in names:
