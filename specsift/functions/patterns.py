@@ -12,6 +12,9 @@ _ASCII_BOUNDARIES = {
 }
 # Quotations, escapes and character classes: the places where a character loses its usual meaning.
 _LITERALS = re.compile(r"\\Q.*?\\E|\\.|\[\^?\]?(?:\\.|[^\]\\])*\]", re.DOTALL)
+# The start of a pattern that must begin with a word character: a word, or a choice of words.
+_WORD = r"\w(?![?*{])(?:\\[^Q]|[^()|\\\[])*"
+_WORD_START = re.compile(rf"(?:\w|\(\?:{_WORD}(?:\|{_WORD})*\))(?![?*{{])", re.ASCII)
 _GROUP_OPENING = re.compile(r"\((?!\?)|\(\?<\w")
 
 
@@ -37,4 +40,10 @@ def any_character_of(characters: str) -> str:
 
 
 def _with_ascii_boundaries(pattern: str) -> str:
-    return _LITERALS.sub(lambda token: _ASCII_BOUNDARIES.get(token[0], token[0]), pattern)
+    def spell_out(token: re.Match) -> str:
+        # A leading boundary is tried at every position of a text, so the short form pays off.
+        if token[0] == r"\b" and _WORD_START.match(pattern, token.end()):
+            return r"(?<!\w)"
+        return _ASCII_BOUNDARIES.get(token[0], token[0])
+
+    return _LITERALS.sub(spell_out, pattern)

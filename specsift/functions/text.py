@@ -1,7 +1,9 @@
 """Text helpers that treat only ASCII specially, so that accents keep spellings apart."""
 
+import json
 import re
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ def snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])|\W+", "_", name).lower()
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings. Unlike ``lit``, this takes no JVM call per element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def strip_blanks(text: Column) -> Column:
     """Strip spaces and control characters from both ends."""
     return F.btrim(text, F.lit(_BLANKS))

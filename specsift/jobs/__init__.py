@@ -6,6 +6,7 @@ session's shared folder.
 """
 
 from specsift.jobs.audits.packed_lists import expansion_overwrites, lost_tokens
+from specsift.jobs.audits.renames import suggest_field_renames
 from specsift.jobs.audits.rule_changes import rule_change_impact
 from specsift.jobs.audits.spellings import label_conflicts, rule_usage, unresolved_values_top
 from specsift.jobs.audits.suggestions import suggest_brand_aliases, suggest_capture_rules
@@ -32,6 +33,7 @@ from specsift.jobs.quality.feed import (
     late_messages,
     outcomes_by_shop_day,
     review_sample,
+    stale_listings,
     url_variants,
 )
 from specsift.jobs.quality.plausibility import price_outliers, spec_consistency
@@ -48,7 +50,7 @@ from specsift.jobs.stages.display_values import (
     norm_presentation,
     norm_stand_features,
 )
-from specsift.jobs.stages.expansion import expand_lines, expand_lists
+from specsift.jobs.stages.reshaping import expand_lines, expand_lists, nest_fields
 from specsift.jobs.stages.resolution import (
     capture_value,
     match_label,
@@ -106,6 +108,7 @@ __all__ = [
     "listing_spec_history",
     "lost_tokens",
     "match_label",
+    "nest_fields",
     "norm_label_spellings",
     "norm_measures",
     "norm_port_counts",
@@ -131,6 +134,7 @@ __all__ = [
     "sink_rejected",
     "spec_consistency",
     "spec_facets",
+    "stale_listings",
     "stream_crawl_sessions",
     "stream_drop_resent",
     "stream_new_listings",
@@ -139,6 +143,7 @@ __all__ = [
     "stream_reject_recovery",
     "suggest_brand_aliases",
     "suggest_capture_rules",
+    "suggest_field_renames",
     "typed_listing_table",
     "unknown_fields",
     "unresolved_values_top",

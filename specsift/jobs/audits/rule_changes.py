@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specsift.functions.text import text_array
 from specsift.plans.listings import load_cleaner
 from specsift.rules.record_types import DISPLAY, NEXT_DISPLAY_PROFILE
 from specsift.sources.tables import read_messages
@@ -23,7 +24,7 @@ def rule_change_impact(
     for side, profile in (("old_value", old_profile), ("new_value", new_profile)):
         cleaned = load_cleaner(spark, data_dir, profile).table(rows)
         rows = cleaned.select(*rows.columns, F.array(*items).alias(side))
-    pairs = F.arrays_zip(F.lit(items).alias("item"), "old_value", "new_value")
+    pairs = F.arrays_zip(text_array(items).alias("item"), "old_value", "new_value")
     kind = F.when(F.isnull("old_value"), "gained").when(F.isnull("new_value"), "lost")
     return (
         rows.select("record_id", F.inline(pairs))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from specsift.functions.fields import clean, raw
 from specsift.functions.resolution import by_field, on_column, resolve
-from specsift.functions.text import ascii_lower, letters_and_digits, null_if_empty
+from specsift.functions.text import ascii_lower, letters_and_digits, null_if_empty, text_array
 from specsift.functions.urls import shop
 from specsift.functions.values import NUMBER, model_code
 from specsift.operators.decode import computed_once, field_texts
@@ -34,7 +34,7 @@ def suggest_brand_aliases(spark: SparkSession, data_dir: str, max_distance: int
     brand within ``max_distance`` is listed without a suggestion.
     """
     rules = read_rules(spark, data_dir).for_field("Brand")
-    brands = F.lit(sorted({rule.label for rule in rules.labels})).cast("array<string>")
+    brands = text_array(sorted({rule.label for rule in rules.labels}))
 
     def scored(brand: Column) -> Column:
         distance = F.levenshtein("reduced", F.lower(letters_and_digits(brand)), max_distance)

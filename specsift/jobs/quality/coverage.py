@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from specsift.functions import payloads
 from specsift.functions.fields import clean, raw, raw_column
+from specsift.functions.text import text_array
 from specsift.functions.times import week_of
 from specsift.functions.urls import shop
 from specsift.operators.normalize import normalize, with_resolution
-from specsift.plans.listings import expanded_records
-from specsift.rules.record_types import DISPLAY
+from specsift.plans.listings import expanded_records, load_cleaner
 from specsift.sources.tables import read_messages, read_rules
 
 # Weeks with fewer messages than this say too little to raise an alarm.
@@ -22,7 +22,7 @@ def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Spellings are counted first, so the rules run once per spelling and not once per message.
     """
     rules = read_rules(spark, data_dir)
-    names = F.lit(list(rules.ruled_fields)).cast("array<string>")
+    names = text_array(rules.ruled_fields)
     texts = F.array(*map(raw_column, rules.ruled_fields)).cast("array<string>")
     field_name = F.get(names, "position")
     is_present = F.isnotnull("raw_text") | F.array_contains("not_text", field_name)
@@ -87,7 +87,7 @@ def field_coverage_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.select(
         "shop",
         "week",
-        F.get(F.lit(list(names)).cast("array<string>"), "position").alias("field_name"),
+        F.get(text_array(names), "position").alias("field_name"),
         messages,
         resolved,
         (resolved / messages).alias("coverage"),
@@ -98,8 +98,7 @@ def field_coverage_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the payload names that cleaning silently drops, by shop, to catch schema drift."""
-    rules = read_rules(spark, data_dir)
-    known = sorted({*rules.ruled_fields, *rules.packed_fields, *DISPLAY.passthrough})
+    known = load_cleaner(spark, data_dir).known_names
     url = F.get(F.filter("members", lambda member: member["name"] == "URL"), 0)["text"]
     unknown = F.filter("members", lambda member: ~member["name"].isin(known))
     return (

@@ -1,4 +1,4 @@
-"""How the feed behaves: outcomes, late arrivals, split pages and samples to check by hand."""
+"""How the feed behaves: outcomes, late arrivals, split and silent pages, and samples to check."""
 
 from datetime import timedelta
 
@@ -81,6 +81,35 @@ def url_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_listings(
+    spark: SparkSession, data_dir: str, min_scrape_days: int = 3, min_missed: int = 3
+) -> DataFrame:
+    """Find pages that were scraped regularly and then fell silent, so are probably gone.
+
+    The store never deletes, so these are its candidates for retirement. A page's usual gap is the
+    mean number of days between the days on which it was accepted. It is stale if at least
+    ``min_missed`` such gaps fit between its last scrape and the last one of the whole feed.
+    """
+    day = day_of(F.col("sent_at"))
+    pages = materialize(
+        accepted_listings(spark, data_dir, "url")
+        .groupBy("listing_key", shop(F.col("url")).alias("shop"))
+        .agg(
+            F.count_distinct(day).alias("scrape_days"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+        )
+    )
+    end_of_feed = F.lit(pages.agg(F.max("last_day")).first()[0])
+    span, gaps = F.datediff("last_day", "first_day"), F.col("scrape_days") - 1
+    return (
+        pages.where(F.col("scrape_days") >= min_scrape_days)
+        .withColumn("usual_gap_days", F.try_divide(span, gaps))
+        .withColumn("silent_days", F.datediff(end_of_feed, "last_day"))
+        .where(F.col("silent_days") * gaps >= min_missed * span)
+    )
+
+
 def _outcomes_with_shop(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = cleaned_listings(spark, data_dir, raw_texts={"raw_url": "URL"})
     return cleaned.withColumn("shop", shop(F.col("raw_url")))

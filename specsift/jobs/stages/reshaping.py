@@ -1,4 +1,4 @@
-"""Expansion on its own: the texts that packed lists hand to their targets, not yet normalized."""
+"""Expansion and nesting on their own. Both move texts around and leave them as they were scraped."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from specsift.functions.fields import raw
 from specsift.functions.text import snake_case
 from specsift.operators.expand import expand, tokens
+from specsift.operators.nest import nest
 from specsift.plans.listings import readable_records
-from specsift.rules.record_types import PORT_FIELDS
+from specsift.rules.record_types import DISPLAY, PORT_FIELDS
 from specsift.rules.rule_set import PackedField
 from specsift.sources.tables import read_rules
 
@@ -26,6 +27,17 @@ def expand_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return _unpack(spark, data_dir, "Connectors", "\n,", PORT_FIELDS)
 
 
+def nest_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrange the scraped texts of every readable message in the groups of the output record.
+
+    Laid beside a published record, this shows what the page stated directly for each field.
+    """
+    groups = read_rules(spark, data_dir).groups
+    names = dict.fromkeys([*DISPLAY.fields, *(name for names in groups.values() for name in names)])
+    texts = (raw(name).alias(snake_case(name)) for name in names)
+    return nest(readable_records(spark, data_dir, names).select("record_id", *texts), groups)
+
+
 def _unpack(
     spark: SparkSession, data_dir: str, name: str, usual_separators: str, shown: Sequence[str]
 ) -> DataFrame:

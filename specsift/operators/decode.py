@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from specsift.functions import payloads
 from specsift.functions.fields import is_present, raw, raw_column
 from specsift.functions.resolution import first_match, no_text
+from specsift.functions.text import text_array
 
 _CORRUPT = "_corrupt_record"
 
@@ -37,15 +38,20 @@ def decode(messages: DataFrame, names: Iterable[str]) -> DataFrame:
     names = list(dict.fromkeys(names))
     unused_name = _CORRUPT + max(names, key=len, default="")
     options = {**payloads.STRICT_JSON, "columnNameOfCorruptRecord": unused_name}
-    irregular_members, all_strings, kinds = _decoding_columns()
+    all_strings = F.coalesce("_irregular.as_strings", "payload")
     parsed = F.from_json(all_strings, string_struct([*names, unused_name]), options)
     renamed = parsed.cast(string_struct([*map(raw_column, names), _CORRUPT]))
-    texts = (f"IF(readable, _parsed.{column}, NULL) AS {column}" for column in map(raw_column, names))
     return (
-        messages.withColumn("_members", irregular_members)
-        .withColumn("_parsed", computed_once(renamed))
-        .withColumns(kinds)
-        .selectExpr("* EXCEPT (_members, _parsed)", *texts)
+        messages.select("*", _irregular_payload())
+        .select("*", computed_once(renamed).alias("_parsed"))
+        .selectExpr("*", f"IF(_parsed.{_CORRUPT} IS NULL, _parsed, NULL) AS _record")
+        .selectExpr(
+            "* EXCEPT (_irregular, _parsed, _record)",
+            "_record IS NOT NULL AS readable",
+            "coalesce(_irregular.null_names, array()) AS null_names",
+            "coalesce(_irregular.nested_names, array()) AS nested_names",
+            *(f"_record.{raw_column(name)}" for name in names),
+        )
     )
 
 
@@ -58,7 +64,7 @@ def field_texts(records: DataFrame, names: Iterable[str], *keep: str | Column) -
     """One row per record and field that has text: ``keep``, ``field_name`` and ``raw_text``."""
     names = list(names)
     texts = F.array(*map(raw_column, names)).cast("array<string>")
-    field_name = F.get(F.lit(names).cast("array<string>"), "_position")
+    field_name = F.get(text_array(names), "_position")
     return (
         records.select("*", F.posexplode(texts).alias("_position", "raw_text"))
         .where("raw_text IS NOT NULL")
@@ -101,14 +107,16 @@ def _restore_name(records: DataFrame, name: str, candidates: Sequence[str]) -> D
 
 
 @cache
-def _decoding_columns() -> tuple[Column, Column, dict[str, Column]]:
-    """The expressions of :func:`decode` that do not depend on the names asked for."""
-    payload, listed = F.col("payload"), F.col("_members")
-    irregular_members = F.when(payloads.may_hold_unquoted_value(payload), payloads.members(payload))
-    rewritten = F.to_json(F.map_from_arrays(listed["name"], listed["text"]))
-    kinds = {
-        "readable": F.expr(f"_parsed IS NOT NULL AND _parsed.{_CORRUPT} IS NULL"),
-        "null_names": payloads.names_of_kind(listed, payloads.JSON_NULL),
-        "nested_names": payloads.names_of_kind(listed, *payloads.NESTED),
-    }
-    return irregular_members, F.coalesce(rewritten, payload), kinds
+def _irregular_payload() -> Column:
+    """What :func:`decode` needs to know of a payload that holds more than strings, else null."""
+
+    def describe(listed: Column) -> Column:
+        return F.struct(
+            F.to_json(F.map_from_arrays(listed["name"], listed["text"])).alias("as_strings"),
+            payloads.names_of_kind(listed, payloads.JSON_NULL).alias("null_names"),
+            payloads.names_of_kind(listed, *payloads.NESTED).alias("nested_names"),
+        )
+
+    payload = F.col("payload")
+    described = F.get(F.transform(F.array(payloads.members(payload)), describe), 0)
+    return F.when(payloads.may_hold_unquoted_value(payload), described).alias("_irregular")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from specsift.functions.fields import clean_column, raw, raw_column
 from specsift.functions.resolution import by_field, capture, label, on_column, resolve
+from specsift.functions.text import text_array
 from specsift.rules.rule_set import RuleSet
 
 
@@ -34,7 +35,7 @@ def has_nested_value() -> Column:
 
 def ruled_nulls(rules: RuleSet) -> Column:
     """The ruled fields whose value is JSON null. A record that has one cannot be normalized."""
-    return F.filter("null_names", lambda name: name.isin(*rules.ruled_fields))
+    return F.array_intersect("null_names", text_array(rules.ruled_fields))
 
 
 def with_resolution(texts: DataFrame, rules: RuleSet) -> DataFrame:

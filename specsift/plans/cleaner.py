@@ -150,6 +150,12 @@ class Cleaner:
             *self._normalized_fields(self._published_fields if fields is None else fields),
         ]
 
+    @property
+    def known_names(self) -> list[str]:
+        """The payload names that can reach the output. All others are dropped without a trace."""
+        rules = self.rules
+        return sorted({*rules.ruled_fields, *rules.packed_fields, *self.record_type.passthrough})
+
     @property
     def _published_fields(self) -> tuple[str, ...]:
         names = (*self.record_type.fields, *self.record_type.passthrough, *self.rules.ruled_fields)

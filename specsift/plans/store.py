@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specsift.functions.text import snake_case
 from specsift.functions.values import epoch_seconds
-from specsift.rules.record_types import CORE_SPECS
+from specsift.operators.nest import nest
+from specsift.rules.record_types import CORE_SPECS, DISPLAY
 from specsift.sources.keyed_table import KeyedTable
 from specsift.sources.storage import child
-from specsift.sources.tables import SCHEMAS, STORED_FLAT_FIELDS, STORED_GROUPS, read_table
+from specsift.sources.tables import SCHEMAS, STORED_GROUPS, read_table
 
 # The columns that merge jobs report for each key.
 STORE_SUMMARY = ("record_id", "found_time", "url", "brand", *CORE_SPECS, "price")
@@ -45,10 +45,4 @@ def seeded_store(spark: SparkSession, data_dir: str, output_dir: str) -> KeyedTa
 
 def as_store_rows(accepted: DataFrame) -> DataFrame:
     """Accepted listings with all their flat columns, in the nested layout of the store."""
-    groups = (
-        F.struct(*map(snake_case, names)).alias(snake_case(group))
-        for group, names in STORED_GROUPS.items()
-    )
-    return accepted.select(
-        "listing_key", *map(snake_case, STORED_FLAT_FIELDS), *groups, "record_id"
-    )
+    return nest(accepted.select("listing_key", *DISPLAY.columns, "record_id"), STORED_GROUPS)

@@ -1,7 +1,6 @@
 """Models are accurate on held-out examples, and never learn from them."""
 
 import math
-import re
 import statistics
 from pathlib import Path
 
@@ -9,7 +8,7 @@ import pyarrow.parquet as pq
 
 from specsift import jobs
 from tests.comparison import rows_of
-from tests.made_up import as_messages, key_of, listing, rule_profiles, write_tables
+from tests.made_up import as_messages, key_of, listing, write_tables
 
 
 def reviews(data_dir, name):
@@ -114,38 +113,3 @@ def test_held_out_listings_teach_nothing(spark, tmp_path):
     untrained = write_tables(tmp_path / "untrained", raw_listings=as_messages(held_out))
     for job in (jobs.learn_missing_category, jobs.learn_expected_price):
         assert [row[-1] for row in rows_of(job(spark, untrained))] == [None] * len(held_out)
-
-
-def test_only_patterns_that_other_shops_confirm_are_suggested_and_they_work(spark, tmp_path):
-    def offer(shop, size, **fields):
-        return listing(URL=f"https://{shop}.example/{size}", ModelNumber=f"M{size}", **fields)
-
-    sizes = range(21, 27)
-    payloads = [
-        *(offer("b", n, ScreenSize=f"ca. {n} Zoll", VesaMount=f"{n} * 75") for n in sizes),
-        *(offer("a", n, ScreenSize=f'{n}"', VesaMount=f"{n} x 75") for n in sizes),
-        *(offer("c", n, ScreenSize=f"{n * 2.54:.0f} cm", ResponseTime="4 ms") for n in sizes),
-        *(offer("c", n, ScreenSize="wide", ResponseTime="4 ticks") for n in sizes),
-    ]
-    messages = as_messages(payloads)
-    before = write_tables(tmp_path / "before", raw_listings=messages)
-    suggestions = jobs.suggest_capture_rules(spark, before).collect()
-    assert sorted((row.field_name, row.messages, row.precision) for row in suggestions) == [
-        ("ScreenSize", 6, 1.0),
-        ("VesaMount", 6, 1.0),
-    ]
-
-    profiles = rule_profiles()
-    for row in suggestions:
-        profiles["display"]["fields"][row.field_name] = {"captures": row.pattern, "joiner": row.joiner}
-    after = write_tables(tmp_path / "after", profiles, raw_listings=messages)
-    values = jobs.normalize_record(spark, after).where("record_id < 6")
-    assert rows_of(values.select("screen_size", "vesa_mount")) == [(f"{n}", f"{n} 75") for n in sizes]
-
-
-def test_suggested_patterns_capture_their_examples(spark, sample_dir):
-    suggestions = jobs.suggest_capture_rules(spark, sample_dir).collect()
-    assert any(row.field_name == "PixelDensity" and "dpi" in row.pattern for row in suggestions)
-    for row in suggestions:
-        match = re.fullmatch(row.pattern, row.example_text, re.ASCII | re.IGNORECASE)
-        assert row.joiner.join(match.groups()) == row.example_value

@@ -77,6 +77,15 @@ def test_stored_listings_survive_encoding(spark, odd_dir, odd_tables):
         assert_payload_is(encoded[stored["listing_key"]], nested(columns))
 
 
+def test_nesting_moves_texts_without_changing_them(spark, tmp_path):
+    payloads = [listing(HDMI=" 3 ", VGA=None, Ergonomics="tilt"), listing(LeftSwivel="-15°"), "{"]
+    data_dir = write_tables(tmp_path, raw_listings=as_messages(payloads))
+    first, second = jobs.nest_fields(spark, data_dir).orderBy("record_id").collect()
+    assert first.connectivity == (None, None, " 3 ", None) and set(first.ergonomics) == {None}
+    assert (second.screen_size, second.ergonomics.left_swivel) == ('27"', "-15°")
+    assert "hdmi" not in first
+
+
 def test_drives_are_nested_by_their_own_groups(spark, tmp_path):
     payload = listing(Brand=ABSENT, Capacity="2 TB", Interface="msata", Features="quiet|8 MB cache")
     data_dir = write_tables(tmp_path / "data", raw_drives=as_messages([payload]))
