@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from specsift import jobs
 from specsift.jobs.cleaning.backfill import clean_days
+from specsift.jobs.cleaning.batch import clean_source
 from specsift.jobs.cleaning.files import clean_archive
 from specsift.plans.cleaner import Cleaner
 from specsift.plans.outputs import Outputs
@@ -66,8 +67,8 @@ def _run(args: argparse.Namespace) -> None:
 def _clean(args: argparse.Namespace) -> None:
     """Clean everything that a source holds now."""
     spark = _session(args)
-    envelopes = _cleaner(spark, args).envelopes(args.source.read(spark))
-    Outputs(args.accepted, args.rejected).publish(envelopes, args.batch)
+    outputs = Outputs(args.accepted, args.rejected)
+    clean_source(spark, _cleaner(spark, args), args.source, outputs, args.batch)
 
 
 def _clean_files(args: argparse.Namespace) -> None:

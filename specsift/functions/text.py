@@ -27,8 +27,8 @@ def strip_blanks(text: Column) -> Column:
 
 
 def null_if_empty(text: Column) -> Column:
-    """Turn empty text into null."""
-    return F.nullif(text, F.lit(""))
+    """Turn empty text into null. Inside a condition, ``nullif`` would compute the text twice."""
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -66,7 +66,7 @@ def fill_specs_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     messages = materialize(
         cleaned_listings(spark, data_dir, *CORE_SPECS)
-        .where(F.col("outcome").isin(*outcomes.NORMALIZED))
+        .where(outcomes.is_normalized())
         .drop("sent_at")
     )
     latest = {

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from specsift.functions.times import from_epoch_micros
 from specsift.functions.values import amount, epoch_seconds, number_pair, plain_number
-from specsift.operators.skew import best_per_key
 from specsift.plans.listings import accepted_listings, current_listings
 from specsift.rules.record_types import CORE_SPECS
 from specsift.sources.storage import save_table
@@ -19,8 +18,7 @@ def latest_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes and returns the table ``latest_listings``; ``versions`` counts the messages of a key.
     """
     columns = ("url", "found_time", "brand", "model_number", "price", *CORE_SPECS)
-    accepted = accepted_listings(spark, data_dir, *columns).drop("sent_at")
-    latest = best_per_key(accepted, ["listing_key"], "record_id", F.count("*").alias("versions"))
+    latest = current_listings(spark, data_dir, *columns)
     table = latest.select("listing_key", "record_id", "versions", *columns)
     return save_table(table, output_dir, "latest_listings")
 

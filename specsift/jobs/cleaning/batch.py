@@ -9,8 +9,16 @@ from specsift.plans.cleaner import Cleaner
 from specsift.plans.listings import load_cleaner
 from specsift.plans.outputs import Outputs, accepted_of, rejected_of
 from specsift.rules.record_types import DRIVE
+from specsift.sources.endpoints import Endpoint, Folder
 from specsift.sources.storage import output_folder, save_table
-from specsift.sources.tables import read_messages
+from specsift.sources.tables import read_messages, table_path, use_all_cores
+
+
+def clean_source(
+    spark: SparkSession, cleaner: Cleaner, source: Endpoint, outputs: Outputs, batch: str = "all"
+) -> None:
+    """Clean all that a folder or topic holds now, and publish it to the two outputs."""
+    outputs.publish(cleaner.envelopes(use_all_cores(source.read(spark))), batch)
 
 
 def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -18,7 +26,8 @@ def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Returns one row per message with its outcome, its key and its clean fields.
     """
-    return _clean(load_cleaner(spark, data_dir), read_messages(spark, data_dir), output_dir)
+    cleaner = load_cleaner(spark, data_dir)
+    return _clean(spark, cleaner, table_path(data_dir, "raw_listings"), output_dir)
 
 
 def clean_drive_listings(
@@ -29,7 +38,7 @@ def clean_drive_listings(
     Returns one row per message with its outcome, its key and its clean fields.
     """
     cleaner = load_cleaner(spark, data_dir, record_type=DRIVE)
-    return _clean(cleaner, read_messages(spark, data_dir, "raw_drives"), output_dir)
+    return _clean(spark, cleaner, table_path(data_dir, "raw_drives"), output_dir)
 
 
 def sink_accepted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,9 +46,10 @@ def sink_accepted(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     Returns them as a consumer reads them, each with an outline of its payload.
     """
-    envelopes = load_cleaner(spark, data_dir).envelopes(read_messages(spark, data_dir))
+    cleaner = load_cleaner(spark, data_dir)
+    envelopes = cleaner.envelopes(read_messages(spark, data_dir))
     published = save_table(accepted_of(envelopes), output_dir, "accepted")
-    return published.select("record_id", "listing_key", "payload").transform(with_outline)
+    return with_outline(published.drop("sent_at"), cleaner.rules.groups)
 
 
 def sink_rejected(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,9 +72,8 @@ def sink_rejected(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-def _clean(cleaner: Cleaner, messages: DataFrame, output_dir: str | None) -> DataFrame:
-    spark = messages.sparkSession
+def _clean(spark: SparkSession, cleaner: Cleaner, path: str, output_dir: str | None) -> DataFrame:
     outputs = Outputs.below(output_folder(spark, output_dir))
-    outputs.publish(cleaner.envelopes(messages))
+    clean_source(spark, cleaner, Folder(path), outputs)
     published = cleaner.unpack(outputs.read(spark))
     return published.select("record_id", "outcome", "listing_key", *cleaner.record_type.columns)

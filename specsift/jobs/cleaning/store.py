@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from specsift.functions.payloads import nested_json
 from specsift.functions.text import snake_case
 from specsift.operators.outline import with_outline
-from specsift.plans.listings import accepted_listings, current_listings
+from specsift.plans.listings import current_listings
 from specsift.plans.store import STORE_SUMMARY, as_store_rows, initial_store_rows, listing_store
 from specsift.rules.record_types import CORE_SPECS, DISPLAY
 from specsift.sources.storage import output_folder
@@ -26,8 +26,9 @@ def upsert_listing_store(
     """
     store = listing_store(spark, output_folder(spark, output_dir))
     initial = initial_store_rows(spark, data_dir)
-    updates = as_store_rows(accepted_listings(spark, data_dir, *DISPLAY.columns))
-    store.replace((store.read() if store.exists() else initial).unionByName(updates))
+    newest = current_listings(spark, data_dir, *DISPLAY.columns, precedence=store.precedence)
+    previous = store.read() if store.exists() else initial
+    store.replace(previous.unionByName(as_store_rows(newest)))
 
     known = initial.select("listing_key", F.lit(True).alias("was_stored"))
     action = F.when(F.isnull("was_stored"), "inserted").when(F.isnull("record_id"), "kept")
@@ -46,7 +47,7 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
         values |= {name: F.col(f"{snake_case(group)}.{snake_case(name)}") for name in names}
     payload = nested_json(values, STORED_GROUPS, always=DISPLAY.passthrough)
     stored = read_table(spark, data_dir, "stored_listings")
-    return with_outline(stored.select("listing_key", payload.alias("payload")))
+    return with_outline(stored.select("listing_key", payload.alias("payload")), STORED_GROUPS)
 
 
 def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:

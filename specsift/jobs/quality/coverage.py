@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from specsift.functions import payloads
-from specsift.functions.fields import clean, raw, raw_column
+from specsift.functions.fields import raw, raw_column
 from specsift.functions.text import text_array
 from specsift.functions.times import week_of
 from specsift.functions.urls import shop
-from specsift.operators.normalize import normalize, with_resolution
+from specsift.operators.normalize import with_resolution
 from specsift.plans.listings import expanded_records, load_cleaner
+from specsift.rules.rule_set import RuleSet
 from specsift.sources.tables import read_messages, read_rules
 
 # Weeks with fewer messages than this say too little to raise an alarm.
@@ -17,40 +18,27 @@ _MIN_WEEKLY_MESSAGES = 20
 
 
 def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure for every ruled field how often it is scraped and how often the rules resolve it.
-
-    Spellings are counted first, so the rules run once per spelling and not once per message.
-    """
+    """Measure for every ruled field how often it is scraped and how often the rules resolve it."""
     rules = read_rules(spark, data_dir)
-    names = text_array(rules.ruled_fields)
-    texts = F.array(*map(raw_column, rules.ruled_fields)).cast("array<string>")
-    field_name = F.get(names, "position")
-    is_present = F.isnotnull("raw_text") | F.array_contains("not_text", field_name)
-    spellings = (
-        expanded_records(spark, data_dir, rules, rules.ruled_fields)
-        .withColumn("not_text", F.concat("null_names", "nested_names"))
-        .select("not_text", F.posexplode(texts).alias("position", "raw_text"))
-        .groupBy("position", "raw_text", is_present.alias("is_present"))
-        .agg(F.count("*").alias("messages"))
-        .withColumn("field_name", field_name)
+    records = expanded_records(spark, data_dir, rules, rules.ruled_fields).withColumn(
+        "listed", F.concat("null_names", "nested_names")
+    )
+    every_field = spark.range(1).select(
+        F.explode(text_array(rules.ruled_fields)).alias("field_name")
     )
-    every_field = spark.range(1).select(F.explode(names).alias("field_name"))
-
-    def messages_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("messages")).otherwise(0))
-
     has_text, method = F.isnotnull("raw_text"), F.col("method")
-    resolve_rate = F.try_divide(messages_where(method != "none"), messages_where(has_text))
+    is_listed = F.array_contains("listed", F.col("field_name"))
+    resolve_rate = F.try_divide(_messages_where(method != "none"), _messages_where(has_text))
     return (
-        with_resolution(spellings, rules)
+        _spellings(records, rules, is_present=has_text | is_listed)
         .unionByName(every_field, allowMissingColumns=True)
         .groupBy("field_name")
         .agg(
-            messages_where(~F.col("is_present")).alias("absent"),
-            messages_where(F.col("is_present") & ~has_text).alias("not_text"),
-            messages_where(method == "capture").alias("by_capture"),
-            messages_where(method == "label").alias("by_label"),
-            messages_where(has_text & (method == "none")).alias("unresolved"),
+            _messages_where(~F.col("is_present")).alias("absent"),
+            _messages_where(F.col("is_present") & ~has_text).alias("not_text"),
+            _messages_where(method == "capture").alias("by_capture"),
+            _messages_where(method == "label").alias("by_label"),
+            _messages_where(has_text & (method == "none")).alias("unresolved"),
             F.count_distinct("resolved").alias("distinct_values"),
             resolve_rate.alias("resolve_rate"),
         )
@@ -64,20 +52,23 @@ def field_coverage_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     of the week before, in which it was at least one half.
     """
     rules = read_rules(spark, data_dir)
-    names = rules.ruled_fields
-    records = normalize(expanded_records(spark, data_dir, rules, ["URL", *names]), rules, names)
-    resolved_counts = F.array(*(F.count(clean(name)) for name in names)).cast("array<bigint>")
-    # After the aggregation a shop has one row per week, so its window is small.
-    by_week = Window.partitionBy("shop").orderBy("week")
-    last_seen = F.lag(F.struct("week", "messages", "counts")).over(by_week)
+    records = expanded_records(spark, data_dir, rules, ["URL", *rules.ruled_fields]).withColumns(
+        {"shop": shop(raw("URL")), "week": week_of(F.col("sent_at"))}
+    )
+    # After the aggregation there is one row per week, so the calendar bounds the window.
+    by_week = Window.partitionBy("shop", "field_name").orderBy("week")
+    last_seen = F.lag(F.struct("week", "messages", "resolved")).over(by_week)
     weekly = (
-        records.groupBy(shop(raw("URL")).alias("shop"), week_of(F.col("sent_at")).alias("week"))
-        .agg(F.count("*").alias("messages"), resolved_counts.alias("counts"))
+        _spellings(records, rules, shop=F.col("shop"), week=F.col("week"))
+        .groupBy("shop", "week", "field_name")
+        .agg(
+            F.sum("messages").alias("messages"),
+            _messages_where(F.isnotnull("resolved")).alias("resolved"),
+        )
         .withColumn("before", F.when(F.date_add(last_seen["week"], 7) == F.col("week"), last_seen))
-        .select("*", F.posexplode("counts").alias("position", "resolved"))
     )
     messages, resolved = F.col("messages"), F.col("resolved")
-    messages_before, resolved_before = F.col("before.messages"), F.get("before.counts", "position")
+    messages_before, resolved_before = F.col("before.messages"), F.col("before.resolved")
     is_drop = (
         (messages >= _MIN_WEEKLY_MESSAGES)
         & (messages_before >= _MIN_WEEKLY_MESSAGES)
@@ -87,7 +78,7 @@ def field_coverage_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.select(
         "shop",
         "week",
-        F.get(text_array(names), "position").alias("field_name"),
+        "field_name",
         messages,
         resolved,
         (resolved / messages).alias("coverage"),
@@ -117,6 +108,22 @@ def unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _spellings(records: DataFrame, rules: RuleSet, **by: Column) -> DataFrame:
+    """Count messages by ruled field, text or its lack, and ``by``; then resolve each text once."""
+    texts = F.array(*map(raw_column, rules.ruled_fields)).cast("array<string>")
+    counts = (
+        records.select("*", F.posexplode(texts).alias("position", "raw_text"))
+        .withColumn("field_name", F.get(text_array(rules.ruled_fields), "position"))
+        .groupBy("field_name", "raw_text", *(column.alias(name) for name, column in by.items()))
+        .agg(F.count("*").alias("messages"))
+    )
+    return with_resolution(counts, rules)
+
+
+def _messages_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("messages")).otherwise(0))
+
+
 def _product(left: Column, right: Column) -> Column:
     """The exact product of two counts, which may not fit a bigint."""
     return left.cast("decimal(19,0)") * right.cast("decimal(19,0)")

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specsift.functions.resolution import by_field, on_column, resolve
+from specsift.functions.resolution import by_field, resolve
 from specsift.functions.text import snake_case
 from specsift.functions.values import number_pair, plain_number, small_integer
 from specsift.operators.decode import field_texts
 from specsift.operators.expand import target_texts
+from specsift.operators.normalize import resolve_columns
 from specsift.operators.skew import lookup
 from specsift.plans.listings import accepted_listings, expanded_records, readable_records
 from specsift.rules.record_types import PORT_FIELDS, PRESENTATION_PROFILE, STAND_FIELDS
@@ -127,12 +128,8 @@ def norm_presentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     spelling = read_rules(spark, data_dir, PRESENTATION_PROFILE)
     raw_texts = {snake_case(name): name for name in _PRESENTED}
-    values = (
-        on_column(resolve, column, spelling.for_field(name)).alias(column)
-        for column, name in raw_texts.items()
-    )
     accepted = accepted_listings(spark, data_dir, raw_texts=raw_texts)
-    return accepted.select("record_id", "listing_key", *values)
+    return resolve_columns(accepted, spelling, raw_texts).drop("sent_at")
 
 
 def _resolved(records: DataFrame, rules: RuleSet, names: Sequence[str], column: str) -> DataFrame:

@@ -80,7 +80,7 @@ def quarantine_errors(
         outcome == NULL_VALUE, ruled_nulls(cleaner.rules)
     )
     quarantined = (
-        cleaner.assess(records, fields=())
+        cleaner.assess(records)
         .where(outcome.isin(*_FAILING_STAGE))
         .select(
             "record_id",

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specsift.functions.fields import raw, raw_column
+from specsift.functions.fields import is_json_null, raw, raw_column
 from specsift.functions.patterns import any_character_of, anywhere
 from specsift.functions.resolution import no_text
 from specsift.rules.rule_set import PackedField, RuleSet
@@ -32,18 +32,8 @@ def expand(records: DataFrame, packed_fields: Iterable[PackedField]) -> DataFram
     A target takes the whole last token that mentions it, over any value of its own, even JSON
     null. One token can fill several targets, and a token that mentions none is lost.
     """
-    packed_fields = list(packed_fields)
-    targets = [target for packed in packed_fields for target in packed.targets]
-    removed = {raw_column(packed.name): no_text() for packed in packed_fields}
-    filled = {raw_column(name): F.coalesce(_token_column(name), raw(name)) for name in targets}
-    replaced = F.array(*(F.when(F.isnotnull(_token_column(name)), name) for name in targets))
-    # Guarded, so that a job that reads no target looks for tokens only where there is a JSON null.
-    null_names = F.when(F.size("null_names") > 0, F.array_except("null_names", replaced))
-    return (
-        _with_target_tokens(records, packed_fields)
-        .withColumns(removed | filled | {"null_names": F.coalesce(null_names, "null_names")})
-        .drop(*map(_token_column, targets))
-    )
+    token_lists, changes = _expansion(tuple(packed_fields))
+    return records.withColumns(token_lists).withColumns(changes).drop(*token_lists)
 
 
 def target_texts(records: DataFrame, rules: RuleSet, names: Iterable[str], *keep: str) -> DataFrame:
@@ -51,32 +41,43 @@ def target_texts(records: DataFrame, rules: RuleSet, names: Iterable[str], *keep
 
     Returns ``keep``, ``field_name``, the record's ``own_text`` and the ``token`` that replaces it.
     """
-
-    def choice(name: str) -> Column:
-        token = _token_column(name) if name in rules.target_fields else no_text()
-        return F.struct(F.lit(name), raw(name), token).cast(_CHOICE)
-
-    choices = F.array(*map(choice, names)).cast(f"array<{_CHOICE}>")
-    with_tokens = _with_target_tokens(records, rules.packed_fields.values())
-    return with_tokens.select(*keep, F.inline(choices))
+    token_lists, chosen = _chosen_tokens(rules.packed_fields.values())
+    choices = (
+        F.struct(F.lit(name), raw(name), chosen.get(name, no_text())).cast(_CHOICE)
+        for name in names
+    )
+    rows = F.inline(F.array(*choices).cast(f"array<{_CHOICE}>"))
+    return records.withColumns(token_lists).select(*keep, rows)
 
 
-def _token_column(target: str) -> str:
-    return f"token_for_{raw_column(target)}"
+@lru_cache(maxsize=64)
+def _expansion(packed_fields: tuple[PackedField, ...]) -> tuple[dict[str, Column], ...]:
+    """The columns that hold the token lists, and the columns that expansion changes."""
+    token_lists, chosen = _chosen_tokens(packed_fields)
+    removed = {raw_column(packed.name): no_text() for packed in packed_fields}
+    filled = {raw_column(name): F.coalesce(token, raw(name)) for name, token in chosen.items()}
+    # This cuts its own tokens, so a job that reads no target cuts only where it meets a JSON null.
+    overwritten_nulls = (
+        F.when(is_json_null(target) & _last_mention(tokens(packed), patterns).isNotNull(), target)
+        for packed in packed_fields
+        for target, patterns in packed.targets.items()
+    )
+    nulls = F.col("null_names")
+    remaining = F.when(F.size(nulls) > 0, F.array_except(nulls, F.array(*overwritten_nulls)))
+    return token_lists, removed | filled | {"null_names": remaining.otherwise(nulls)}
 
 
-def _with_target_tokens(records: DataFrame, packed_fields: Iterable[PackedField]) -> DataFrame:
-    """Add for each target the last token that mentions it, or null."""
-    lists = {f"tokens_of_{raw_column(packed.name)}": packed for packed in packed_fields}
-    chosen = {
-        _token_column(target): _last_mention(column, patterns)
-        for column, packed in lists.items()
-        for target, patterns in packed.targets.items()
-    }
-    split = records.withColumns({column: tokens(packed) for column, packed in lists.items()})
-    return split.withColumns(chosen).drop(*lists)
+def _chosen_tokens(packed_fields: Iterable[PackedField]) -> tuple[dict[str, Column], ...]:
+    """The columns that hold the token lists, and the token that each target takes from them."""
+    token_lists, chosen = {}, {}
+    for packed in packed_fields:
+        column = f"tokens_of_{raw_column(packed.name)}"
+        token_lists[column] = tokens(packed)
+        for target, patterns in packed.targets.items():
+            chosen[target] = _last_mention(F.col(column), patterns)
+    return token_lists, chosen
 
 
-@lru_cache(maxsize=1024)
-def _last_mention(column: str, patterns: tuple[str, ...]) -> Column:
-    return F.try_element_at(F.filter(column, lambda token: mentions(token, patterns)), F.lit(-1))
+def _last_mention(token_list: Column, patterns: Sequence[str]) -> Column:
+    mentioning = F.filter(token_list, lambda token: mentions(token, patterns))
+    return F.try_element_at(mentioning, F.lit(-1))

@@ -1,6 +1,6 @@
 """Normalizing whole records."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,15 @@ def normalize(
     return records.withColumns({clean_column(name): value(name) for name in names})
 
 
+def resolve_columns(texts: DataFrame, rules: RuleSet, columns: Mapping[str, str]) -> DataFrame:
+    """Replace the text in each column by its value under the rules of the field given with it."""
+    values = {
+        column: on_column(resolve, column, rules.for_field(name))
+        for column, name in columns.items()
+    }
+    return texts.withColumns(values)
+
+
 def has_nested_value() -> Column:
     """Whether any value of the record, ruled or not, is an object or an array."""
     return F.size("nested_names") > 0

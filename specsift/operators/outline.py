@@ -1,36 +1,31 @@
 """Describing the shape of published payloads, as a check on what consumers will see."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_OBJECT = "map<string,string>"
+
 
-def with_outline(published: DataFrame) -> DataFrame:
+def with_outline(published: DataFrame, groups: Iterable[str]) -> DataFrame:
     """Add ``member_paths`` and ``null_members``, found by parsing each ``payload``.
 
-    The paths are the top-level names and ``Group.Field`` for the members of groups, sorted and
+    The paths are the top-level names and ``Group.Field`` for the members of the groups, sorted and
     joined by commas. ``null_members`` counts the JSON nulls among them.
     """
-    top_level = F.map_entries(F.from_json("payload", "map<string,variant>"))
-    members = F.concat("_top_level", F.flatten(F.transform("_top_level", _group_members)))
+    members = F.concat(F.map_entries("_top_level"), *map(_group_members, groups))
     return (
-        published.withColumn("_top_level", top_level)
+        published.withColumn("_top_level", F.from_json("payload", _OBJECT))
         .withColumn("_members", members)
         .select(
             *published.columns,
             F.array_join(F.sort_array("_members.key"), ",").alias("member_paths"),
-            F.size(F.filter("_members", _is_json_null)).alias("null_members"),
+            (F.size("_members") - F.size(F.array_compact("_members.value"))).alias("null_members"),
         )
     )
 
 
-def _group_members(group: Column) -> Column:
-    def with_path(member: Column) -> Column:
-        path = F.concat_ws(".", group["key"], member["key"])
-        return F.struct(path.alias("key"), member["value"].alias("value"))
-
-    inside = F.map_entries(F.try_variant_get(group["value"], "$", "map<string,variant>"))
-    return F.coalesce(F.transform(inside, with_path), F.array())
-
-
-def _is_json_null(member: Column) -> Column:
-    return F.isnull(member["value"]) | F.is_variant_null(member["value"])
+def _group_members(group: str) -> Column:
+    inside = F.from_json(F.col("_top_level")[group], _OBJECT)
+    return F.map_entries(F.transform_keys(inside, lambda key, _: F.concat(F.lit(f"{group}."), key)))

@@ -7,7 +7,8 @@
                    +---------------> rejected <-----------------+
 
 Every step is a built-in expression over one row. The plan therefore has no shuffle and no Python
-worker, and it is the same for tables and streams.
+worker, and it is the same for tables and streams. Only the fields that decide the outcome are
+normalized ahead of it, so a filter on the outcome spares the work on all others.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specsift.functions.fields import clean, hashed_key, is_present, is_resolved, raw
+from specsift.functions.fields import clean, clean_column, hashed_key, is_present, is_resolved, raw
 from specsift.functions.payloads import nested_json
 from specsift.operators.decode import computed_once, decode, string_struct
 from specsift.operators.expand import expand
@@ -49,23 +50,21 @@ class Cleaner:
 
         Args:
             messages: The messages, as a table or a stream.
-            columns: The record type's columns to add, by default all. Fields that are needed
-                neither here nor for the outcome are not even parsed.
-            raw_texts: Further columns to add, each with the payload name whose text it holds.
-                Unlike clean fields, they are filled whatever the outcome.
+            columns: The record type's columns to add, by default all. Naming fewer saves parsing
+                and resolving the others.
+            raw_texts: Further columns to add, each with the payload name whose text it holds after
+                expansion. Unlike clean fields, they are filled whatever the outcome.
         """
-        known = self.record_type.columns
-        fields = known if columns is None else {column: known[column] for column in columns}
-        raw_texts = raw_texts or {}
-        names = [*self.names_read(fields.values()), *raw_texts.values()]
-        normalized = F.col("outcome").isin(*outcomes.NORMALIZED)
-        return self.assess(decode(messages, names), fields.values()).select(
-            *messages.columns,
-            "outcome",
-            "listing_key",
-            *(F.when(normalized, clean(name)).alias(column) for column, name in fields.items()),
-            *(raw(name).alias(column) for column, name in raw_texts.items()),
-        )
+        fields, raw_texts = self._fields_of(columns), raw_texts or {}
+        records = decode(messages, [*self.names_read(fields.values()), *raw_texts.values()])
+        added = [raw(name).alias(column) for column, name in raw_texts.items()]
+        if fields:
+            values = F.expr(f"struct({', '.join(map(clean_column, fields.values()))})")
+            # As in computed_once, the generator keeps filters on values from copying their rules.
+            masked = F.inline(F.array(F.when(outcomes.is_normalized(), values)))
+            added.insert(0, masked.alias(*fields))
+        normalized = self._normalize_rest(self.assess(records), fields.values())
+        return normalized.select(*messages.columns, "outcome", "listing_key", *added)
 
     def envelopes(self, messages: DataFrame) -> DataFrame:
         """What to publish: ``outcome``, ``listing_key``, ``payload`` and ``raw_payload``.
@@ -80,22 +79,21 @@ class Cleaner:
         """:meth:`envelopes` for records that were decoded with :meth:`names_read` already."""
         values = {name: clean(name) for name in self._published_fields}
         nested = nested_json(values, self.rules.groups, always=self.record_type.passthrough)
-        outcome = F.col("outcome")
-        payload = F.when(outcome.isin(*outcomes.NORMALIZED), nested).when(
-            outcome.isin(*outcomes.EARLY_REJECTS), F.col("payload")
+        outcome, original = F.col("outcome"), F.col("payload")
+        payload = F.when(outcomes.is_normalized(), nested).when(
+            outcome.isin(*outcomes.EARLY_REJECTS), original
         )
-        return self.assess(records, values).select(
+        return self._normalize_rest(self.assess(records), values).select(
             *carried,
             "outcome",
             "listing_key",
             payload.alias("payload"),
-            F.when(outcome != outcomes.ACCEPTED, F.col("payload")).alias("raw_payload"),
+            F.when(outcome != outcomes.ACCEPTED, original).alias("raw_payload"),
         )
 
     def unpack(self, envelopes: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
         """Add the columns of :meth:`table` to published envelopes, read from their nested JSON."""
-        known = self.record_type.columns
-        fields = known if columns is None else {column: known[column] for column in columns}
+        fields = self._fields_of(columns)
         schema = string_struct(name for name in fields.values() if name not in self.rules.groups)
         parent = dict.fromkeys(fields.values(), F.col("_record"))
         for group, members in self.rules.groups.items():
@@ -103,28 +101,24 @@ class Cleaner:
             if wanted:
                 schema.add(group, string_struct(wanted))
                 parent.update(dict.fromkeys(wanted, F.col("_record")[group]))
-        nested = F.when(F.col("outcome").isin(*outcomes.NORMALIZED), F.col("payload"))
-        return envelopes.withColumn("_record", computed_once(F.from_json(nested, schema))).select(
+        parsed = F.from_json(F.when(outcomes.is_normalized(), F.col("payload")), schema)
+        return envelopes.withColumn("_record", computed_once(parsed)).select(
             *envelopes.columns,
             *(parent[name][name].alias(column) for column, name in fields.items()),
         )
 
-    def assess(self, records: DataFrame, fields: Iterable[str]) -> DataFrame:
-        """Check, key, expand and normalize decoded records, keeping their working columns.
-
-        Adds ``outcome``, ``listing_key`` and the clean columns of the fields.
-        """
+    def assess(self, records: DataFrame) -> DataFrame:
+        """Add ``outcome`` and ``listing_key`` to decoded records, which get expanded on the way."""
         record_type = self.record_type
+        passes_first_check = F.coalesce(record_type.first_check.holds(is_present), F.lit(False))
         on_arrival = {
-            "_admitted": F.col("readable") & _is_true(record_type.first_check.holds(is_present)),
+            "_admitted": F.col("readable") & passes_first_check,
             "_hash": hashed_key(record_type.key_field),
         }
         records = expand(records.withColumns(on_arrival), self.rules.packed_fields.values())
         if record_type.before_normalizing:
             records = records.transform(record_type.before_normalizing)
-        records = normalize(
-            records, self.rules, self._normalized_fields(fields), record_type.passthrough
-        )
+        records = normalize(records, self.rules, self._deciding_fields, record_type.passthrough)
         if record_type.after_normalizing:
             records = records.transform(record_type.after_normalizing)
 
@@ -136,10 +130,8 @@ class Cleaner:
             .when(record_type.last_check.holds(is_resolved), outcomes.ACCEPTED)
             .otherwise(outcomes.TOO_FEW_FIELDS)
         )
-        listing_key = F.when(F.col("_admitted"), F.col("_hash")).otherwise(F.col("msg_key"))
-        return records.select(
-            "*", listing_key.alias("listing_key"), computed_once(outcome).alias("outcome")
-        )
+        listing_key = F.expr("IF(_admitted, _hash, msg_key) AS listing_key")
+        return records.select("*", listing_key, computed_once(outcome).alias("outcome"))
 
     def names_read(self, fields: Iterable[str] | None = None) -> list[str]:
         """The payload names it takes to assess a message and clean the fields, by default all."""
@@ -147,7 +139,8 @@ class Cleaner:
             self.record_type.key_field,
             *self.record_type.first_check.names,
             *self.rules.expansion_fields,
-            *self._normalized_fields(self._published_fields if fields is None else fields),
+            *self._deciding_fields,
+            *(self._published_fields if fields is None else fields),
         ]
 
     @property
@@ -161,12 +154,17 @@ class Cleaner:
         names = (*self.record_type.fields, *self.record_type.passthrough, *self.rules.ruled_fields)
         return tuple(dict.fromkeys(names))
 
-    def _normalized_fields(self, wanted: Iterable[str]) -> list[str]:
+    @property
+    def _deciding_fields(self) -> tuple[str, ...]:
+        """The fields that the outcome can depend on. A record type's own steps may read any."""
         record_type = self.record_type
-        if record_type.before_normalizing or record_type.after_normalizing:
-            wanted = self._published_fields
-        return [*wanted, *record_type.last_check.names]
+        has_steps = record_type.before_normalizing or record_type.after_normalizing
+        return (*record_type.last_check.names, *(self._published_fields if has_steps else ()))
 
+    def _fields_of(self, columns: Iterable[str] | None) -> dict[str, str]:
+        known = self.record_type.columns
+        return known if columns is None else {column: known[column] for column in columns}
 
-def _is_true(condition: Column) -> Column:
-    return F.coalesce(condition, F.lit(False))
+    def _normalize_rest(self, assessed: DataFrame, fields: Iterable[str]) -> DataFrame:
+        rest = [name for name in fields if name not in self._deciding_fields]
+        return normalize(assessed, self.rules, rest, self.record_type.passthrough)

@@ -5,12 +5,13 @@ Each takes the names of the clean columns a report needs, and cleans no others.
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specsift.functions.values import model_code
 from specsift.operators.decode import decode
 from specsift.operators.expand import expand
+from specsift.operators.normalize import resolve_columns
 from specsift.operators.skew import best_per_key
 from specsift.plans.cleaner import Cleaner
 from specsift.plans.outcomes import ACCEPTED
@@ -66,11 +67,25 @@ def accepted_listings(
 
 
 def current_listings(
-    spark: SparkSession, data_dir: str, *columns: str, raw_texts: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *columns: str,
+    raw_texts: Mapping[str, str] | None = None,
+    precedence: Column | str = "record_id",
 ) -> DataFrame:
-    """For each page, the accepted message that arrived last."""
-    accepted = accepted_listings(spark, data_dir, *columns, raw_texts=raw_texts)
-    return best_per_key(accepted.drop("sent_at"), ["listing_key"], "record_id")
+    """One accepted message per page, by default the last to arrive; ``versions`` counts them all.
+
+    Pages are scraped over and over, so fields that do not decide acceptance are resolved only for
+    the message that wins.
+    """
+    cleaner = load_cleaner(spark, data_dir)
+    at_hand = (*DISPLAY.passthrough, *DISPLAY.last_check.names)
+    early = [column for column in columns if DISPLAY.columns[column] in at_hand]
+    late = {column: DISPLAY.columns[column] for column in columns if column not in early}
+    table = cleaner.table(read_messages(spark, data_dir), early, {**late, **(raw_texts or {})})
+    accepted = only_accepted(table).drop("sent_at", "msg_key", "payload")
+    winners = best_per_key(accepted, ["listing_key"], precedence, F.count("*").alias("versions"))
+    return resolve_columns(winners, cleaner.rules, late)
 
 
 def with_product(listings: DataFrame) -> DataFrame:

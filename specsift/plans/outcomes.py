@@ -1,5 +1,8 @@
 """What can become of a message. The first reason that applies rejects it."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 MALFORMED_JSON = "malformed_json"
 MISSING_REQUIRED = "missing_required"
 NON_SCALAR_VALUE = "non_scalar_value"
@@ -11,7 +14,10 @@ ACCEPTED = "accepted"
 EARLY_REJECTS = (MALFORMED_JSON, MISSING_REQUIRED)
 # These pass the first check, so they leave under their hashed key.
 LATE_REJECTS = (NON_SCALAR_VALUE, NULL_VALUE, TOO_FEW_FIELDS)
-# These were normalized, so they have clean values.
-NORMALIZED = (TOO_FEW_FIELDS, ACCEPTED)
 
 ALL = (ACCEPTED, *EARLY_REJECTS, *LATE_REJECTS)
+
+
+def is_normalized() -> Column:
+    """Whether a row's ``outcome`` is one of the two that come with clean values."""
+    return F.col("outcome").isin(TOO_FEW_FIELDS, ACCEPTED)

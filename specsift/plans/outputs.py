@@ -63,7 +63,7 @@ class Outputs:
         """The folders ``accepted`` and ``rejected`` of an output folder."""
         return cls(Folder(child(folder, "accepted")), Folder(child(folder, "rejected")))
 
-    def publish(self, envelopes: DataFrame, batch: str = "all") -> None:
+    def publish(self, envelopes: DataFrame, batch: str) -> None:
         """Clean once and write both outputs. In folders, a batch replaces one of the same name."""
         with cached(envelopes):
             self.accepted.write(accepted_of(envelopes), batch)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import dataclasses
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
 from typing import Any, NamedTuple
@@ -51,7 +51,7 @@ class GroupRule(NamedTuple):
     field_name: str
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class FieldRules:
     """The rules that can resolve one field. In both tuples the first match wins."""
 
@@ -71,13 +71,13 @@ class FieldRules:
         )
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class PackedField:
     """A field that lists several attributes, and the patterns that send tokens to each target."""
 
     name: str
     separators: str
-    targets: Mapping[str, tuple[str, ...]]
+    targets: Mapping[str, tuple[str, ...]] = dataclasses.field(hash=False)
 
 
 class RuleSet:

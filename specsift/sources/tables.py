@@ -1,7 +1,5 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,32 +73,35 @@ def read_messages(spark: SparkSession, data_dir: str, name: str = "raw_listings"
     return use_all_cores(read_table(spark, data_dir, name))
 
 
-def use_all_cores(messages: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores; leave a larger one alone.
+def use_all_cores(messages: DataFrame, splits: int | None = None) -> DataFrame:
+    """Spread messages that come in fewer splits than there are cores; leave all others alone.
 
-    Cleaning a message costs far more than moving it, so a small input is worth one shuffle. A
-    stream has no splits of its own and is judged by the table ``like``.
+    Cleaning a message costs far more than moving it, so a small input is worth one shuffle. Pass
+    ``splits`` where Spark cannot tell how many of them hold messages, as for a stream.
     """
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    splits = (messages if like is None else like).rdd.getNumPartitions()
-    return messages if splits >= cores else messages.repartition(cores, messages.columns[0])
+    splits = messages.rdd.getNumPartitions() if splits is None else splits
+    return messages if splits >= cores else messages.repartition(cores)
 
 
 def read_rules(spark: SparkSession, data_dir: str, profile: str = DISPLAY.name) -> RuleSet:
-    """Load one profile from the four rule tables."""
-    parts = (
-        read_table(spark, data_dir, table)
+    """Load one profile from the four rule tables.
+
+    They are read in one scan, in which the kind of a rule shows in the columns that it fills.
+    """
+    columns = dict.fromkeys(column for name in _RULE_TABLES for column in SCHEMAS[name].split(", "))
+    rows = (
+        spark.read.schema(", ".join(columns))
+        .parquet(*(table_path(data_dir, name) for name in _RULE_TABLES))
         .where(F.col("profile") == profile)
-        .selectExpr(f"struct({', '.join(rule_type._fields)}) AS {table}")
-        for table, rule_type in _RULE_TABLES.items()
+        .coalesce(1)
+        .take(MAX_RULES + 1)
     )
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    rows = stacked.take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:
         raise ValueError(f"profile {profile!r} has more than {MAX_RULES} rules")
-    return RuleSet(
-        *(
-            [rule_type(*row[table]) for row in rows if row[table]]
-            for table, rule_type in _RULE_TABLES.items()
-        )
-    )
+
+    def of_kind(kind: type) -> list:
+        rules = (kind(*(row[column] for column in kind._fields)) for row in rows)
+        return [rule for rule in rules if None not in rule]
+
+    return RuleSet(*map(of_kind, _RULE_TABLES.values()))

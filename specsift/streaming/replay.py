@@ -13,7 +13,7 @@ from specsift.plans.cleaner import Cleaner
 from specsift.plans.listings import load_cleaner
 from specsift.sources.endpoints import Folder
 from specsift.sources.storage import child, output_folder
-from specsift.sources.tables import read_messages, read_table, table_path, use_all_cores
+from specsift.sources.tables import read_table, table_path, use_all_cores
 from specsift.streaming.runner import StreamJob
 
 # Starts a job on a stream of messages, with a cleaner and the folder below which it writes.
@@ -41,7 +41,8 @@ class Replay:
         """A table's own files as a stream of bounded batches, in no particular order."""
         batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         files = Folder(table_path(self.data_dir, table), {"maxBytesPerTrigger": str(batch_bytes)})
-        return use_all_cores(files.stream(self.spark), like=files.read(self.spark))
+        splits = files.read(self.spark).rdd.getNumPartitions()
+        return use_all_cores(files.stream(self.spark), splits)
 
     def run(self, start: Start, messages: DataFrame | None = None) -> None:
         """Run the job until it has caught up with a stream, by default that of the listings."""
@@ -55,11 +56,13 @@ class Replay:
         handles the portion as one batch and stops.
         """
         record_id = F.col("record_id")
-        table = read_table(self.spark, self.data_dir, "raw_listings")
-        first, last = (bound or 0 for bound in table.agg(F.min(record_id), F.max(record_id)).first())
+        messages = read_table(self.spark, self.data_dir, "raw_listings")
+        bounds = messages.agg(F.min(record_id), F.max(record_id)).first()
+        first, last = (bound or 0 for bound in bounds)
         cuts = [first + (last - first) * step // portions for step in range(1, portions + 1)]
-        messages = read_messages(self.spark, self.data_dir)
+        splits = messages.rdd.getNumPartitions() // portions
         for number, (after, up_to) in enumerate(pairwise([None, *cuts])):
-            portion = messages if after is None else messages.where(record_id > after)
-            self.feed.write_once(portion.where(record_id <= up_to), str(number))
+            later = messages if after is None else messages.where(record_id > after)
+            portion = use_all_cores(later.where(record_id <= up_to), splits)
+            self.feed.write_once(portion, str(number))
             self.run(start, self.feed.stream(self.spark))
