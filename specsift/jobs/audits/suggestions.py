@@ -60,7 +60,7 @@ def suggest_brand_aliases(spark: SparkSession, data_dir: str, max_distance: int
 def suggest_capture_rules(
     spark: SparkSession, data_dir: str, min_confirmed: int = 3, min_precision: float = 0.8
 ) -> DataFrame:
-    """Learn capture patterns for unresolved spellings from what other shops say of the same product.
+    """Learn capture patterns for unresolved spellings from what other shops say of a product.
 
     Every unresolved text proposes a few patterns, such as "the number before ``zoll``". What a
     pattern captures from one shop's text is *checked* if another shop resolves that field of the

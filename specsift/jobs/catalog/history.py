@@ -26,7 +26,8 @@ def listing_spec_history(
     the first one of the next version. Writes and returns the table ``spec_history``.
     """
     accepted = accepted_listings(spark, data_dir, *CORE_SPECS)
-    messages = materialize(accepted.select(*_PAGE, "record_id", F.struct(*CORE_SPECS).alias("specs")))
+    specs = F.struct(*CORE_SPECS).alias("specs")
+    messages = materialize(accepted.select(*_PAGE, "record_id", specs))
     blocks = with_blocks(messages, _PAGE, F.col("record_id"))
     scanned = with_preceding(
         blocks,

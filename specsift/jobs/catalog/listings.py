@@ -60,10 +60,10 @@ def spec_facets(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna("(unknown)", list(_FACETS))
         # Counting first lets the cube multiply the combinations by eight, not the listings.
         .groupBy(*_FACETS)
-        .agg(F.count("*").alias("listings"), F.min(inches).alias("low"), F.max(inches).alias("high"))
+        .agg(F.count("*").alias("n"), F.min(inches).alias("low"), F.max(inches).alias("high"))
         .cube(*_FACETS)
         .agg(
-            F.sum("listings").alias("listings"),
+            F.sum("n").alias("listings"),
             F.min("low").alias("min_inches"),
             F.max("high").alias("max_inches"),
         )

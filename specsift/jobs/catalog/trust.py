@@ -1,8 +1,8 @@
 """How far each shop's specs can be trusted.
 
-An *item* is one core spec of one product, and a *claim* is a value that a shop gives for it. A claim
-is believed in proportion to the trust of the shops that make it, and a shop is trusted as far as
-its claims are believed. The two are computed from each other in turn.
+An *item* is one core spec of one product, and a *claim* is a value that a shop gives for it.
+A claim is believed in proportion to the trust of the shops that make it, and a shop is trusted as
+far as its claims are believed. The two are computed from each other in turn.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,7 +12,7 @@ from specsift.functions.urls import shop
 from specsift.operators import skew
 from specsift.plans.listings import PRODUCT, current_listings, with_product
 from specsift.rules.record_types import CORE_SPECS
-from specsift.sources.storage import materialize
+from specsift.sources.storage import materialize, scratch_table
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -34,7 +34,7 @@ def shop_trust_scores(spark: SparkSession, data_dir: str, iterations: int = 10)
 
 
 def trust_from_claims(claims: DataFrame, iterations: int) -> DataFrame:
-    """Each shop's number of ``claims`` and its ``trust``, over items that several shops describe."""
+    """Each shop's number of ``claims`` and its ``trust``, over items that shops share."""
     claims = materialize(claims.distinct())
     shared_items = (
         claims.groupBy(*_ITEM)
@@ -73,6 +73,6 @@ def _weigh_within_tasks(claims: DataFrame, trust: DataFrame) -> DataFrame:
 def _weigh_by_joins(claims: DataFrame, trust: DataFrame) -> DataFrame:
     """For any size: nothing is broadcast, and hot shops and items are split."""
     weighted = skew.lookup(claims, trust, ["shop"])
-    values = materialize(weighted.groupBy(*_VALUE).agg(F.sum("trust").alias("support")))
+    values = scratch_table(weighted.groupBy(*_VALUE).agg(F.sum("trust").alias("support")))
     totals = values.groupBy(*_ITEM).agg(F.sum("support").alias("total"))
     return skew.lookup(claims, skew.lookup(values, totals, _ITEM), _VALUE)

@@ -31,9 +31,8 @@ _LONGEST_NAME = 40
 # Votes are whole numbers of this many parts, so that their sum does not depend on its order.
 _VOTE_PARTS = 1_000_000
 
-_ACCENTED = "".join(
-    letter for letter in map(chr, range(0xC0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1
-)
+# The accented Latin letters, and the same letters without their accents.
+_ACCENTED = "".join(map(chr, range(0xC0, 0x180)))
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 

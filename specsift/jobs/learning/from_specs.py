@@ -43,9 +43,9 @@ def learn_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_expected_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what each current listing should cost, to fill missing prices and spot bargains.
 
-    Specs multiply a price, so the model is linear in its logarithm. The Huber loss keeps prices with
-    a lost decimal point from dragging it along. Estimates stay within the range of the training
-    prices, and are null only if there are none.
+    Specs multiply a price, so the model is linear in its logarithm. The Huber loss keeps prices
+    with a lost decimal point from dragging it along. Estimates stay within the range of the
+    training prices, and are null only if there are none.
     """
     listings = _with_spec_features(spark, data_dir, "price")
     listings = listings.withColumn("amount", amount(F.col("price")))
@@ -55,7 +55,8 @@ def learn_expected_price(spark: SparkSession, data_dir: str) -> DataFrame:
     estimate = F.lit(mean).cast("double")
     if low != high:
         regression = LinearRegression(loss="huber", regParam=0.02, maxIter=40)
-        listings = regression.fit(examples.withColumn("label", log_amount - mean)).transform(listings)
+        model = regression.fit(examples.withColumn("label", log_amount - mean))
+        listings = model.transform(listings)
         estimate = F.least(F.greatest(F.col("prediction") + mean, F.lit(low)), F.lit(high))
     return listings.select(
         "listing_key", "amount", "is_held_out", F.exp(estimate).alias("expected_amount")

@@ -15,7 +15,7 @@ _CONSISTENT_RATIOS = (0.95, 1.05)
 def spec_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each current listing's stated pixel density with what its other specs imply.
 
-    The two are consistent if they are within five percent. Listings that lack a number are left out.
+    Within five percent, the two are consistent. Listings that lack a number are left out.
     """
     width, height = number_pair(F.col("resolution"), "x", number=r"\d+")
     numbers = {

@@ -12,7 +12,7 @@ from specsift.sources.tables import read_messages
 
 
 def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields of every readable message, telling text, JSON null and nested values apart."""
+    """List each readable message's fields, telling text, JSON null and nested values apart."""
     kind = F.when(F.col("kind").isin(*NESTED), "nested").otherwise(F.col("kind"))
     return explode_members(read_messages(spark, data_dir)).select(
         "record_id",

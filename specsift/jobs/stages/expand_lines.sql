@@ -1,8 +1,11 @@
-WITH chosen AS (SELECT 'display' AS profile), members AS $listing_members, counted AS (
-    SELECT record_id, count(*) AS n
-    FROM $packed_tokens
+WITH chosen AS (SELECT 'display' AS profile), members AS $listing_members, cuts AS (
+    SELECT coalesce(max(separators), '\n') AS separators
+    FROM expand_rules JOIN chosen USING (profile)
     WHERE packed_field = 'Ergonomics'
-    GROUP BY ALL
+), counted AS (
+    SELECT record_id, len(regexp_extract_all(field_text, '[^' || (FROM cuts) || ']+')) AS n
+    FROM members
+    WHERE field_name = 'Ergonomics'
 )
 SELECT record_id, coalesce(n, 0)::INT AS tokens,
     max(field_text) FILTER (field_name = 'HeightAdjustment') AS height_adjustment,

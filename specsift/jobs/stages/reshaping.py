@@ -1,4 +1,4 @@
-"""Expansion and nesting on their own. Both move texts around and leave them as they were scraped."""
+"""Expansion and nesting on their own. Both move texts around and leave them as scraped."""
 
 from collections.abc import Sequence
 

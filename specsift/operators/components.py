@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specsift.operators.skew import lookup
-from specsift.sources.storage import materialize
+from specsift.sources.storage import scratch_table
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Links have no direction. Roots themselves, and so nodes without links, get no row.
     """
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
+    edges = scratch_table(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
+        edges = _large_star(_small_star(edges))
     return edges
 
 
@@ -28,14 +28,15 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that node's own smallest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
     moved = lookup(edges, lowest, ["root"], "left")
-    return materialize(moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct())
+    root = F.coalesce("lowest", "root")
+    return scratch_table(moved.select("node", root.alias("root")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's edge to its smallest neighbour, and hand its other lower ones to that."""
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     moved = lookup(edges, _lowest_neighbours(edges), ["node"])
-    return materialize(moved.select(node.alias("node"), F.col("lowest").alias("root")).distinct())
+    return scratch_table(moved.select(node.alias("node"), F.col("lowest").alias("root")).distinct())
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

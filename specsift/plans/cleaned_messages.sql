@@ -1,4 +1,4 @@
--- Each row of `decoded` cleaned under the profile in `chosen`, with the columns of all record types.
+-- Each row of `decoded` cleaned under the profile in `chosen`, with every record type's columns.
 WITH members AS (
     SELECT record_id, unnest(members, recursive := true) FROM decoded
 ), texts AS $expanded_members, records AS (

@@ -22,5 +22,5 @@ LARGE_STATE_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with ``settings`` on top of the defaults."""
-    running = SparkSession.getActiveSession()
-    return running or SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()

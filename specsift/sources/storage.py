@@ -43,6 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for loops: the rows become a table in the shared folder.
+
+    A table has a measured size. A checkpoint inherits an estimate that every join multiplies, and
+    after a dozen iterations Spark spends more time on that number than on the data.
+    """
+    return save_table(rows, new_folder(rows.sparkSession, "scratch"), "rows")
+
+
 def save_table(
     rows: DataFrame,
     output_dir: str | None,

@@ -1,8 +1,8 @@
 """The jobs' results stated a second time, in plain SQL for DuckDB.
 
 Beside the code of most jobs lies ``<job>.sql``. It says what the job returns with no regard for
-scale, and the tests compare the two. No job runs this SQL. In a file, ``$name`` stands for the query
-in ``name.sql``.
+scale, and the tests compare the two. No job runs this SQL. In a file, ``$name`` stands for the
+query in ``name.sql``.
 """
 
 import re

@@ -21,7 +21,7 @@ from specsift.streaming.runner import StreamJob
 
 @dataclass(frozen=True)
 class TopicFlow:
-    """One source of a job that serves several: its messages, its cleaner and its accepted output."""
+    """One source of a job that serves several: its messages, cleaner and accepted output."""
 
     messages: DataFrame
     cleaner: Cleaner
@@ -41,7 +41,7 @@ def start_cleaning(
 def start_cleaning_topics(
     flows: Mapping[str, TopicFlow], job: StreamJob, rejected: Endpoint
 ) -> StreamingQuery:
-    """Clean several streams in one job. Their rejects share an output, marked with their ``topic``."""
+    """Clean several streams in one job. Rejects share an output and name their ``topic``."""
     envelopes = (
         flow.cleaner.envelopes(flow.messages).withColumn("topic", F.lit(topic))
         for topic, flow in flows.items()

@@ -94,4 +94,5 @@ def stream_price_changes(
 
 def _freshness() -> Column:
     """Orders prices by scrape time. Of equal ones, the first to arrive ranks highest."""
-    return F.struct("found_at", F.bitwise_not("record_id").alias("earliness"), "record_id", "amount")
+    earliness = F.bitwise_not("record_id").alias("earliness")
+    return F.struct("found_at", earliness, "record_id", "amount")

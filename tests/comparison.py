@@ -19,7 +19,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return pa.table(connection.sql(sql))
 
 
@@ -48,7 +49,7 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
-    """Require equal columns, types and rows. Floating-point values may differ in the last digits."""
+    """Require equal columns, types and rows. Floats may differ in the last digits."""
     table = actual.toArrow()
     assert table.schema.names == expected.schema.names
     assert table.schema.types == expected.schema.types

@@ -210,7 +210,8 @@ def write_tables(folder: Path, profiles: dict | None = None, **tables: list[dict
     folder.mkdir(exist_ok=True)
     tables |= _rule_tables(rule_profiles() if profiles is None else profiles)
     for name, schema in _SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -104,9 +105,10 @@ def test_a_thin_record_keeps_its_identity_fields_and_empty_groups(spark, cleaner
 
 
 def test_each_outcome_has_its_key_and_payload(spark, cleaner):
+    incomplete = [listing(**{name: ABSENT}) for name in DISPLAY.first_check.names]
     cases = {
         listing()[:-1]: ("malformed_json", None),
-        **{listing(**{name: ABSENT}): ("missing_required", None) for name in DISPLAY.first_check.names},
+        **dict.fromkeys(incomplete, ("missing_required", None)),
         listing(Brand=ABSENT, Extra=[]): ("missing_required", None),
         listing(Extra={"a": 1}, Brand=None): ("non_scalar_value", KEY),
         listing(URL=["a"]): ("non_scalar_value", key_of("")),
@@ -124,13 +126,11 @@ def test_each_outcome_has_its_key_and_payload(spark, cleaner):
 
 
 def test_any_two_core_specs_are_enough(spark, cleaner):
-    specs = {name: SPELLINGS[name][0][0] for name in DISPLAY.last_check.names}
-    payloads = [
-        listing(**{name: text if mask >> n & 1 else ABSENT for n, (name, text) in enumerate(specs.items())})
-        for mask in range(16)
-    ]
+    names = DISPLAY.last_check.names
+    subsets = list(product(*([SPELLINGS[name][0][0], ABSENT] for name in names)))
+    payloads = [listing(**dict(zip(names, texts))) for texts in subsets]
     accepted = [row.outcome == "accepted" for row in publish(spark, cleaner, payloads)]
-    assert accepted == [mask.bit_count() >= 2 for mask in range(16)]
+    assert accepted == [texts.count(ABSENT) <= 2 for texts in subsets]
 
 
 def test_published_payloads_unpack_to_the_flat_table(spark, cleaner, odd_tables):

@@ -38,14 +38,16 @@ def assert_decodes_like_python(spark, payloads):
     def text(value):
         return value if isinstance(value, str) else None
 
-    assert rows_of(explode_members(messages).select("record_id", "name", "kind", "text")) == in_order(
+    members = explode_members(messages).select("record_id", "name", "kind", "text")
+    assert rows_of(members) == in_order(
         (number, name, kinds[type(value)], text(value))
         for number, record in records
         for name, value in (record or {}).items()
     )
     columns = ["record_id", "readable", "null_names", "nested_names", *map(raw, NAMES)]
     decoded = rows_of(decode(messages, NAMES).select(*columns))
-    for (number, record), (_, readable, nulls, nested, *texts) in zip(records, decoded, strict=True):
+    for (number, record), row in zip(records, decoded, strict=True):
+        _, readable, nulls, nested, *texts = row
         fields = record or {}
         assert readable == (record is not None), payloads[number]
         assert sorted(nulls) == sorted(name for name in fields if fields[name] is None)
@@ -90,7 +92,8 @@ def test_randomly_damaged_payloads(spark):
         text = rng.choice(intact)
         for _ in range(rng.choice([1, 1, 2, 3])):
             at = rng.randrange(len(text))
-            text = text[:at] + rng.choice(['', *'{}[]":,\\ \n0-.e\'/#']) + text[at + rng.randrange(3) :]
+            stray = rng.choice(["", *"{}[]:,'\"\\ \n0-.e/#"])
+            text = text[:at] + stray + text[at + rng.randrange(3) :]
         payloads.append(text)
     assert_decodes_like_python(spark, payloads)
 

@@ -39,4 +39,5 @@ def test_no_rows(spark, empty_dir, name):
 
 @pytest.mark.parametrize("name", ABOUT_RULES)
 def test_rules_are_listed_as_unused(spark, empty_dir, name):
-    assert {row[ABOUT_RULES[name]] for row in getattr(jobs, name)(spark, empty_dir).collect()} == {0}
+    rows = getattr(jobs, name)(spark, empty_dir).collect()
+    assert {row[ABOUT_RULES[name]] for row in rows} == {0}

@@ -92,6 +92,12 @@ def test_components_of_long_chains_stars_and_tangles(spark):
     assert rows_of(roots) == in_order((n, min(of)) for n, of in members.items() if n != min(of))
 
 
+def test_planning_keeps_up_with_a_chain_that_takes_many_iterations(spark):
+    chain = spark.range(9_000).selectExpr("id", "id + 1 AS next")
+    roots = connected_components(chain, "id", "next")
+    assert rows_of(roots) == [(node, 0) for node in range(1, 9_001)]
+
+
 def test_trust_is_the_same_when_nothing_may_be_broadcast(spark, monkeypatch):
     rng = random.Random(4)
     claims = spark.createDataFrame(

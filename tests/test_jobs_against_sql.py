@@ -5,6 +5,7 @@ import pytest
 from specsift import jobs
 from specsift.sql_specs import sql_specs
 from tests.comparison import assert_same_result, run_sql
+from tests.made_up import rule_profiles, write_tables
 
 SQL = sql_specs()
 STATED = [name for name in jobs.__all__ if name in SQL]
@@ -20,3 +21,27 @@ def test_job_on_odd_rows_with_hot_keys(spark, odd_dir, tiny_slices, name):
 @pytest.mark.parametrize("name", ["clean_listings", "clean_drive_listings", "rule_change_impact"])
 def test_cleaning_on_the_sample_feed(spark, sample_dir, name):
     assert_same_result(getattr(jobs, name)(spark, sample_dir), run_sql(sample_dir, SQL[name]))
+
+
+def unusual_profiles() -> dict:
+    """Rules for odd names and for a passthrough field, a packed core spec, and other groups."""
+    display = rule_profiles()["display"]
+    display["fields"] |= {
+        "Spec.Note": {"labels": {"json": "json"}},
+        "Größe": {"captures": r"(\d+)"},
+        "hdmi": {"captures": "no group"},
+        "Price": {"captures": r"\$(\d+)"},
+        "ResponseTime": {"labels": {"9": "usb"}},
+    }
+    display["packed"] = {
+        "Connectors": {"separators": ",", "targets": {"ResponseTime": "usb", "Other": "dvi"}}
+    }
+    display["groups"] = {"Offer": ["Price", "Brand"], "A.B": ["ScreenSize"], "Void": ["Nothing"]}
+    return {"display": display}
+
+
+@pytest.mark.parametrize("profiles", [{}, unusual_profiles()], ids=["no rules", "unusual rules"])
+@pytest.mark.parametrize("name", ["clean_listings", "expand_lines", "field_coverage", "rule_usage"])
+def test_job_under_other_rules(spark, odd_tables, tmp_path, profiles, name):
+    data_dir = write_tables(tmp_path, profiles, **odd_tables)
+    assert_same_result(getattr(jobs, name)(spark, data_dir), run_sql(data_dir, SQL[name]))

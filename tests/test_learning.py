@@ -17,7 +17,8 @@ def reviews(data_dir, name):
 
 
 def test_brands_are_predicted_for_held_out_messages(spark, large_sample_dir):
-    predictions = {row[0]: row[1:] for row in rows_of(jobs.learn_brand_labels(spark, large_sample_dir))}
+    rows = rows_of(jobs.learn_brand_labels(spark, large_sample_dir))
+    predictions = {row[0]: row[1:] for row in rows}
     agrees = [
         predictions[review["record_id"]][0] == review["brand"]
         for review in reviews(large_sample_dir, "brand_reviews")
@@ -40,7 +41,7 @@ def test_brands_are_told_by_typo_accent_title_or_model(spark, tmp_path):
         listing(Brand="acer"),
         listing(Brand=None),
     ]
-    verdicts = [(1, "Wibblo"), (2, "Wobbix"), (3, "Wobbix"), (4, None), (5, "Held out"), (99, "Gone")]
+    verdicts = [(1, "Wibblo"), (2, "Wobbix"), (3, "Wobbix"), (4, None), (5, "Held"), (99, "Gone")]
     data_dir = write_tables(
         tmp_path,
         raw_listings=as_messages(payloads, first_id=1),
@@ -51,7 +52,8 @@ def test_brands_are_told_by_typo_accent_title_or_model(spark, tmp_path):
 
 
 def test_held_out_pairs_are_matched(spark, large_sample_dir):
-    scored = {row.review_id: row for row in jobs.learn_product_match(spark, large_sample_dir).collect()}
+    rows = jobs.learn_product_match(spark, large_sample_dir).collect()
+    scored = {row.review_id: row for row in rows}
     judged = reviews(large_sample_dir, "match_reviews")
     assert len(scored) == len(judged)
     pairs = [
@@ -91,7 +93,7 @@ def test_held_out_categories_are_predicted(spark, large_sample_dir):
 def test_held_out_prices_beat_the_median_price(spark, large_sample_dir):
     rows = jobs.learn_expected_price(spark, large_sample_dir).collect()
     assert all(0 < row.expected_amount < math.inf for row in rows)
-    usual = statistics.median(float(row.amount) for row in rows if row.amount and not row.is_held_out)
+    usual = statistics.median(float(r.amount) for r in rows if r.amount and not r.is_held_out)
     held_out = [(float(r.amount), r.expected_amount) for r in rows if r.amount and r.is_held_out]
     error = statistics.median(abs(estimate / price - 1) for price, estimate in held_out)
     assert error <= 0.6 * statistics.median(abs(usual / price - 1) for price, _ in held_out)
@@ -107,7 +109,8 @@ def test_held_out_listings_teach_nothing(spark, tmp_path):
     ]
     mixed = write_tables(tmp_path / "mixed", raw_listings=as_messages(payloads))
     assert {row[-1] for row in rows_of(jobs.learn_missing_category(spark, mixed))} == {"Monitor"}
-    assert all(math.isclose(row[-1], 100) for row in rows_of(jobs.learn_expected_price(spark, mixed)))
+    estimates = rows_of(jobs.learn_expected_price(spark, mixed))
+    assert all(math.isclose(row[-1], 100) for row in estimates)
 
     held_out = [payload for payload in payloads if "Television" in payload]
     untrained = write_tables(tmp_path / "untrained", raw_listings=as_messages(held_out))

@@ -68,7 +68,7 @@ def test_hot_keys(spark, data_dir, accepted):
 
 
 def test_hot_keys_among_far_more_keys_than_the_sketch_holds(spark):
-    key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 661 < 20 THEN 'warm' || id % 661 ELSE '' || id END"
+    key = "IF(id % 3 = 0, 'hot', IF(id % 661 < 20, 'warm' || id % 661, 'cold' || id))"
     keys = spark.range(600_000, numPartitions=6).selectExpr(f"{key} AS listing_key")
     counts = Counter(keys.toArrow()["listing_key"].to_pylist())
     reported = rows_of(frequent_keys(keys))

@@ -43,7 +43,10 @@ def test_envelopes_become_kafka_records(spark):
         [(7, "k", None, "null_value")],
         "record_id bigint, listing_key string, payload string, reject_reason string",
     )
-    headers = [{"key": "record_id", "value": b"7"}, {"key": "reject_reason", "value": b"null_value"}]
+    headers = [
+        {"key": "record_id", "value": b"7"},
+        {"key": "reject_reason", "value": b"null_value"},
+    ]
     assert rows_of(to_kafka(rows)) == [("k", None, headers)]
 
 
@@ -68,7 +71,7 @@ def test_messages_survive_an_archive_and_other_lines_are_set_aside(spark, odd_di
     messages, archive = read_table(spark, odd_dir, "raw_listings"), tmp_path / "archive"
     write_archive(messages, str(archive))
     # Made-up damage.
-    misfits = ['{"record_id": "x", "sent_at": "2025-01-01T00:00:00"}', '{"record_id": 1}', "[]", "{"]
+    misfits = ['{"record_id": "x", "sent_at": "2025-01-01T00:00"}', '{"record_id": 1}', "[]", "{"]
     (archive / "damaged.json").write_text("\n".join([*misfits, " "]))
 
     restored, bad_lines = read_archive(spark, str(archive))

@@ -146,9 +146,11 @@ def test_recoveries_do_not_depend_on_the_order_of_batches(spark, rig, odd_dir, s
 
 def test_a_recovery_comes_strictly_later_and_within_three_days(spark, rig):
     rejects = as_messages([listing(Brand=None)] * 3, [-0.001, 0, 72 * HOUR])
-    rig.feed(recovery.start_reject_recovery, rejects, as_messages([listing()] * 2, [72 * HOUR] * 2, 3))
+    accepted = as_messages([listing()] * 2, [72 * HOUR] * 2, first_id=3)
+    rig.feed(recovery.start_reject_recovery, rejects, accepted)
     found = recovery.recoveries_table(spark, rig.output_dir).read()
-    assert rows_of(found.select("record_id", "recovery_record_id")) == [(0, None), (1, 3), (2, None)]
+    pairs = rows_of(found.select("record_id", "recovery_record_id"))
+    assert pairs == [(0, None), (1, 3), (2, None)]
 
 
 def test_prices_are_remembered_across_restarts_and_repeats(rig):

@@ -28,10 +28,12 @@ def test_only_patterns_that_other_shops_confirm_are_suggested_and_they_work(spar
 
     profiles = rule_profiles()
     for row in suggestions:
-        profiles["display"]["fields"][row.field_name] = {"captures": row.pattern, "joiner": row.joiner}
+        rule = {"captures": row.pattern, "joiner": row.joiner}
+        profiles["display"]["fields"][row.field_name] = rule
     after = write_tables(tmp_path / "after", profiles, raw_listings=messages)
     values = jobs.normalize_record(spark, after).where("record_id < 6")
-    assert rows_of(values.select("screen_size", "vesa_mount")) == [(f"{n}", f"{n} 75") for n in sizes]
+    resolved = rows_of(values.select("screen_size", "vesa_mount"))
+    assert resolved == [(f"{n}", f"{n} 75") for n in sizes]
 
 
 def test_suggested_patterns_capture_their_examples(spark, sample_dir):
