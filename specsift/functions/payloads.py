@@ -21,6 +21,7 @@ NESTED = (OBJECT, ARRAY)
 # Quantifiers are possessive so that long values cannot exhaust the matcher's stack.
 _SCALAR = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+|true|false)'
 _UNQUOTED_VALUE = r':(?!")(?<=["\s]:)\s*+[^"]'
+_NUMBER_OR_NESTED = r':(?!")(?<=["\s]:)\s*+[^"ntf]'
 
 
 def may_hold_unquoted_value(payload: Column) -> Column:
@@ -36,11 +37,10 @@ def members(payload: Column) -> Column:
     and booleans are text and keep their spelling, and a string that looks like JSON stays text.
     """
     parsed = _entries(payload)
-    strings = F.transform(parsed, lambda entry: _member(entry["key"], F.lit(TEXT), entry["value"]))
     # Spark reads a nested value as its JSON text and respells numbers. Rewriting each scalar as a
     # string with a leading mark keeps its spelling and tells it from a nested value.
     marked = _entries(F.regexp_replace(payload, _SCALAR, '"=$1$2"'))
-    listed = F.when(~may_hold_unquoted_value(payload), strings).when(
+    listed = F.when(~payload.rlike(_NUMBER_OR_NESTED), F.transform(parsed, _plain)).when(
         F.isnotnull(parsed), F.transform(marked, _unmarked)
     )
     return F.get(F.transform(F.array(F.reverse(listed)), _first_of_each_name), 0)
@@ -81,10 +81,15 @@ def _member(name: Column, kind: Column, text: Column) -> Column:
     return F.struct(name.alias("name"), kind.alias("kind"), text.alias("text"))
 
 
+def _plain(entry: Column) -> Column:
+    kind = F.when(F.isnull(entry["value"]), JSON_NULL).otherwise(TEXT)
+    return _member(entry["key"], kind, entry["value"])
+
+
 def _unmarked(entry: Column) -> Column:
-    mark = F.substring(entry["value"], 1, 1)
-    kind = F.when(mark == "=", TEXT).when(mark == "{", OBJECT).when(mark == "[", ARRAY)
-    text = F.when(mark == "=", F.substr(entry["value"], F.lit(2)))
+    is_scalar, is_object, is_array = (entry["value"].startswith(mark) for mark in "={[")
+    kind = F.when(is_scalar, TEXT).when(is_object, OBJECT).when(is_array, ARRAY)
+    text = F.when(is_scalar, F.substr(entry["value"], F.lit(2)))
     return _member(F.substr(entry["key"], F.lit(2)), kind.otherwise(JSON_NULL), text)
 
 

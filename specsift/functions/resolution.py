@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from specsift.functions.patterns import anywhere, group_count, whole_text
-from specsift.functions.text import null_if_empty, strip_blanks
+from specsift.functions.text import strip_blanks
 from specsift.rules.rule_set import CaptureRule, FieldRules, RuleSet
 
 RuleFunction = Callable[[Column, FieldRules], Column]
@@ -44,7 +44,10 @@ def capture(text: Column, rules: FieldRules) -> Column:
         # A failed extraction is empty, so the weakest rule needs no test of its own.
         guarded, otherwise = guarded[:-1], _extract(text, guarded[-1])
     cases = ((text.rlike(whole_text(rule.pattern)), _extract(text, rule)) for rule in guarded)
-    return null_if_empty(strip_blanks(first_match(cases, otherwise)))
+    extracted = strip_blanks(first_match(cases, otherwise))
+    # Unlike nullif, the lambda extracts only once, and it has Spark compile the rules into many
+    # small methods. Fused into one they exceed what the JVM compiles, and run up to 3 times slower.
+    return F.get(F.filter(F.array(extracted), lambda value: value != ""), 0)
 
 
 def resolve(text: Column, rules: FieldRules) -> Column:

@@ -12,39 +12,56 @@ from specsift.sources.storage import materialize
 from specsift.sources.tables import read_messages
 
 
-def suggest_field_renames(spark: SparkSession, data_dir: str, min_share: float = 0.6) -> DataFrame:
-    """Propose the known field behind each unknown payload name, so that it can be repaired.
+def suggest_field_renames(spark: SparkSession, data_dir: str, margin: float = 0.4) -> DataFrame:
+    """Propose the known field behind an unknown payload name, so that it can be repaired.
 
     A message supports a field if it lacks that field, and the unknown name's text is, but for its
-    digits, one that the field has elsewhere in the feed. Returns the best supported field of each
-    unknown name, the most similar name winning a tie, if ``min_share`` of its messages support it.
+    digits, one that the field has elsewhere in the feed. Rare fields are missing anyway, so the
+    ``share`` of supporting messages must exceed the share of all messages that lack the field by
+    ``margin``. Returns the best such field of each name.
     """
     known = load_cleaner(spark, data_dir).known_names
-    is_unknown = ~F.col("name").isin(*known)
-    lacking = F.array_except(text_array(known), F.col("members.name"))
-    shape = F.translate(F.lower("text"), "123456789", "0" * 9)
-    texts = materialize(
-        read_messages(spark, data_dir)
-        .select(computed_once(members(F.col("payload"))).alias("members"))
-        .select("members", F.inline("members"))
-        .where(F.isnotnull("text"))
-        .groupBy("name", shape.alias("shape"), F.when(is_unknown, lacking).alias("lacking"))
-        .count()
+    texts = materialize(_count_texts(read_messages(spark, data_dir), known))
+    records = texts.agg(F.sum("records")).first()[0]
+    totals = texts.groupBy("name").agg(F.sum("messages").alias("messages"))
+    is_known = F.col("name").isin(*known)
+    # The rules bound the number of known names, and so this table and the sets of owners.
+    usual = totals.where(is_known).select(
+        F.col("name").alias("suggested_field"),
+        (1 - F.col("messages") / F.lit(records)).alias("usually_lacking"),
     )
-    unknown = texts.where(is_unknown)
-    # The rules bound the number of known names, and so the size of these sets.
-    owners = texts.where(~is_unknown).groupBy("shape").agg(F.collect_set("name").alias("owners"))
+    owners = texts.where(is_known).groupBy("shape").agg(F.collect_set("name").alias("owners"))
+    # Placeholders are no evidence: bare punctuation, and texts like "n/a" that most fields have.
+    telling = owners.where(F.col("shape").rlike(r"[\p{L}\d]") & (2 * F.size("owners") < len(known)))
+    excess = F.col("share") - F.col("usually_lacking")
     candidates = (
-        lookup(unknown, owners, ["shape"])
+        lookup(texts.where(~is_known), telling, ["shape"])
         .withColumn("suggested_field", F.explode(F.array_intersect("lacking", "owners")))
         .groupBy("name", "suggested_field")
-        .agg(F.sum("count").alias("supporting"))
+        .agg(F.sum("messages").alias("supporting"))
+        .join(totals, "name")
+        .join(F.broadcast(usual), "suggested_field")
+        .withColumn("share", F.col("supporting") / F.col("messages"))
+        .where(excess >= margin)
+    )
+    return best_per_key(candidates, ["name"], F.struct(excess, "suggested_field")).select(
+        F.col("name").alias("field_name"), "suggested_field", "messages", "share", "usually_lacking"
     )
-    similarity = -F.levenshtein(F.lower("name"), F.lower("suggested_field"))
+
+
+def _count_texts(messages: DataFrame, known: list[str]) -> DataFrame:
+    """Count members by name, shape of text and, for unknown names, the known ones that are lacking.
+
+    ``records`` counts only the first member of each message, so it adds up to their number.
+    """
+    shape = F.translate(F.lower("member.text"), "123456789", "0" * 9)
+    lacking = F.array_except(text_array(known), F.col("members.name"))
+    name = F.col("member.name")
     return (
-        best_per_key(candidates, ["name"], F.struct("supporting", similarity, "suggested_field"))
-        .join(unknown.groupBy("name").agg(F.sum("count").alias("messages")), "name")
-        .withColumnRenamed("name", "field_name")
-        .withColumn("share", F.col("supporting") / F.col("messages"))
-        .where(F.col("share") >= min_share)
+        messages.select(computed_once(members(F.col("payload"))).alias("members"))
+        .select(lacking.alias("lacking"), "members")
+        .select("lacking", F.posexplode("members").alias("position", "member"))
+        .withColumn("lacking", F.when(~name.isin(*known), F.col("lacking")))
+        .groupBy(name.alias("name"), shape.alias("shape"), "lacking")
+        .agg(F.count("*").alias("messages"), F.count_if(F.col("position") == 0).alias("records"))
     )

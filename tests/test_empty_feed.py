@@ -26,9 +26,11 @@ AT_RISK = [
     "route_records",
     "shop_trust_scores",
     "spec_facets",
+    "stale_listings",
     "stream_crawl_sessions",
     "stream_price_changes",
     "stream_reject_recovery",
+    "suggest_field_renames",
 ]
 
 

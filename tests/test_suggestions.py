@@ -44,11 +44,12 @@ def test_suggested_patterns_capture_their_examples(spark, sample_dir):
         assert row.joiner.join(match.groups()) == row.example_value
 
 
-def test_a_rename_needs_a_missing_field_and_a_text_that_fits_it(spark, tmp_path):
+def test_a_rename_needs_an_unusually_missing_field_and_a_text_that_fits_it(spark, tmp_path):
     payloads = [
-        listing(VGA="1", HDMI="2"),
+        *[listing()] * 3,
+        listing(VGA="1"),
         listing(FoundTime=ABSENT, When="2345"),
-        listing(FoundTime=ABSENT, When="3456", hdmi="3"),
+        listing(FoundTime=ABSENT, When="3456", Stock="3"),
         listing(When="4567", Extra=None, Nested={}),
         listing(Diagonal='24"', Seller="Someone"),
         "{",
@@ -56,8 +57,7 @@ def test_a_rename_needs_a_missing_field_and_a_text_that_fits_it(spark, tmp_path)
     ]
     data_dir = write_tables(tmp_path, raw_listings=as_messages(payloads))
     assert rows_of(jobs.suggest_field_renames(spark, data_dir)) == [
-        ("When", "FoundTime", 2, 3, 2 / 3),
-        ("hdmi", "HDMI", 1, 1, 1.0),
+        ("When", "FoundTime", 3, 2 / 3, 0.25)
     ]
 
 
@@ -65,4 +65,4 @@ def test_the_renames_of_the_sample_feed_are_found(spark, sample_dir):
     found = {row[0]: row[1] for row in rows_of(jobs.suggest_field_renames(spark, sample_dir))}
     expected = {"FoundEpoch": "FoundTime", "url": "URL", "spec_refreshrate": "RefreshRate"}
     assert expected.items() <= found.items()
-    assert not {"Barcode", "Title", "Seller"} & found.keys()
+    assert not {"Barcode", "Title", "Seller", "Stock", "Spec.Note"} & found.keys()
