@@ -5,9 +5,10 @@ import inspect
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from specsift import jobs
@@ -18,7 +19,7 @@ from specsift.plans.cleaner import Cleaner
 from specsift.plans.outputs import Outputs
 from specsift.rules.record_types import DISPLAY, RECORD_TYPES
 from specsift.rules.rule_set import RuleSet
-from specsift.session import LARGE_STATE_SETTINGS, build_session
+from specsift.session import build_session
 from specsift.sources.endpoints import endpoint
 from specsift.sources.storage import exists, save_table
 from specsift.sources.tables import read_rules
@@ -88,14 +89,14 @@ def _stream(args: argparse.Namespace) -> None:
     """Clean a source continuously, resuming where the job left off."""
     spark = _session(args)
     job, outputs = _stream_job(args), Outputs(args.accepted, args.rejected)
-    _serve(start_cleaning(args.source.stream(spark), job, _cleaner(spark, args), outputs), args)
+    _serve(start_cleaning(_messages(spark, args), job, _cleaner(spark, args), outputs), args)
 
 
 def _follow(args: argparse.Namespace) -> None:
     """Keep a table or an event log current from a source of display listings."""
     spark = _session(args)
     start, cleaner = _FOLLOWERS[args.name], _cleaner(spark, args)
-    _serve(start(args.source.stream(spark), _stream_job(args), cleaner, args.output), args)
+    _serve(start(_messages(spark, args), _stream_job(args), cleaner, args.output), args)
 
 
 def _serve(query: StreamingQuery, args: argparse.Namespace) -> None:
@@ -112,7 +113,12 @@ def _serve(query: StreamingQuery, args: argparse.Namespace) -> None:
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
-    return build_session(LARGE_STATE_SETTINGS | dict(args.conf))
+    return build_session(dict(args.conf))
+
+
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    options = {**args.source.options, **dict(args.source_option)}
+    return replace(args.source, options=options).stream(spark)
 
 
 def _stream_job(args: argparse.Namespace) -> StreamJob:
@@ -154,9 +160,8 @@ def _parser() -> argparse.ArgumentParser:
     spark, rules, source, outputs, tables, streaming = (
         argparse.ArgumentParser(add_help=False) for _ in range(6)
     )
-    spark.add_argument(
-        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
-    )
+    settings = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    spark.add_argument("--conf", **settings, help="a Spark setting")
     rules.add_argument("--rules", required=True, help="a folder of rule tables, or a .json file")
     rules.add_argument("--record-type", choices=RECORD_TYPES, default=DISPLAY.name)
     rules.add_argument("--profile", help="a profile of the rule tables; default: the record type's")
@@ -169,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--interval", default="10 seconds", help="how often to look for more")
     streaming.add_argument("--once", action="store_true", help="catch up, then end")
     streaming.add_argument("--stop-file", help="stop once this path exists, as on SIGTERM")
+    streaming.add_argument("--source-option", **settings, help="such as maxFilesPerTrigger=1000")
 
     command("list", _list)
 

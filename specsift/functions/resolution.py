@@ -1,4 +1,9 @@
-"""Turning free text into a clean value by the rules of its field."""
+"""Turning free text into a clean value by the rules of its field.
+
+Both :func:`label` and :func:`capture` contain a lambda on purpose. It makes Spark compile the rules
+into many small methods. Without it they are fused into one that is too large for the JVM's
+just-in-time compiler, and run up to three times slower.
+"""
 
 from collections.abc import Callable, Iterable
 from functools import lru_cache
@@ -6,6 +11,7 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from specsift.functions.expressions import first_match, no_text
 from specsift.functions.patterns import anywhere, group_count, whole_text
 from specsift.functions.text import strip_blanks
 from specsift.rules.rule_set import CaptureRule, FieldRules, RuleSet
@@ -13,24 +19,11 @@ from specsift.rules.rule_set import CaptureRule, FieldRules, RuleSet
 RuleFunction = Callable[[Column, FieldRules], Column]
 
 
-def first_match(cases: Iterable[tuple[Column, Column | str]], otherwise: Column | str) -> Column:
-    """The value of the first case whose condition is true. Strings stand for themselves."""
-    chain = None
-    for condition, value in cases:
-        chain = F.when(condition, value) if chain is None else chain.when(condition, value)
-    return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
-
-
-def no_text() -> Column:
-    """A null of type string."""
-    return F.lit(None).cast("string")
-
-
 def label(text: Column, rules: FieldRules) -> Column:
     """The longest label whose pattern is found in the text; the earlier rule wins a tie."""
-    return first_match(
-        ((text.rlike(anywhere(rule.pattern)), rule.label) for rule in rules.labels), no_text()
-    )
+    cases = ((text.rlike(anywhere(rule.pattern)), rule.label) for rule in rules.labels)
+    has_text = F.exists(F.array(text), lambda value: value.isNotNull())
+    return F.when(has_text, first_match(cases, no_text()))
 
 
 def capture(text: Column, rules: FieldRules) -> Column:
@@ -45,8 +38,6 @@ def capture(text: Column, rules: FieldRules) -> Column:
         guarded, otherwise = guarded[:-1], _extract(text, guarded[-1])
     cases = ((text.rlike(whole_text(rule.pattern)), _extract(text, rule)) for rule in guarded)
     extracted = strip_blanks(first_match(cases, otherwise))
-    # Unlike nullif, the lambda extracts only once, and it has Spark compile the rules into many
-    # small methods. Fused into one they exceed what the JVM compiles, and run up to 3 times slower.
     return F.get(F.filter(F.array(extracted), lambda value: value != ""), 0)
 
 
@@ -54,7 +45,8 @@ def resolve(text: Column, rules: FieldRules) -> Column:
     """The text's capture, else its label, else null."""
     if not rules.captures:
         return label(text, rules)
-    return F.coalesce(capture(text, rules), label(text, rules))
+    captured = capture(text, rules)
+    return F.coalesce(captured, label(text, rules)) if rules.labels else captured
 
 
 def matching_labels(text: Column, rules: FieldRules) -> Column:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specsift.functions.expressions import computed_once
 from specsift.functions.resolution import by_field, resolve
 from specsift.functions.text import ascii_lower, strip_blanks
-from specsift.operators.decode import computed_once
 from specsift.operators.expand import mentions, target_texts, tokens
 from specsift.plans.listings import readable_records
 from specsift.rules.rule_set import PackedField

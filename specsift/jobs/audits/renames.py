@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specsift.functions.expressions import computed_once
 from specsift.functions.payloads import members
 from specsift.functions.text import text_array
-from specsift.operators.decode import computed_once
 from specsift.operators.skew import best_per_key, lookup
 from specsift.plans.listings import load_cleaner
 from specsift.sources.storage import materialize

@@ -6,6 +6,7 @@ Texts repeat a lot, so they are counted first and the rules run once per distinc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specsift.functions.expressions import computed_once
 from specsift.functions.resolution import (
     by_field,
     capture,
@@ -13,7 +14,7 @@ from specsift.functions.resolution import (
     matching_labels,
     resolve,
 )
-from specsift.operators.decode import computed_once, field_texts
+from specsift.operators.decode import field_texts
 from specsift.operators.skew import top_per_group
 from specsift.plans.listings import expanded_records
 from specsift.rules.record_types import DISPLAY

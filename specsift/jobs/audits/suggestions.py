@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specsift.functions.expressions import computed_once
 from specsift.functions.fields import clean, raw
 from specsift.functions.resolution import by_field, on_column, resolve
 from specsift.functions.text import ascii_lower, letters_and_digits, null_if_empty, text_array
 from specsift.functions.urls import shop
 from specsift.functions.values import NUMBER, model_code
-from specsift.operators.decode import computed_once, field_texts
+from specsift.operators.decode import field_texts
 from specsift.operators.normalize import normalize
 from specsift.operators.skew import lookup
 from specsift.plans.listings import PRODUCT, expanded_records, readable_records

@@ -11,8 +11,8 @@ import unicodedata
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specsift.functions.expressions import no_text
 from specsift.functions.fields import is_resolved, raw
-from specsift.functions.resolution import no_text
 from specsift.functions.text import letters_and_digits
 from specsift.functions.values import barcode, model_code
 from specsift.operators.normalize import normalize

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specsift.functions.expressions import first_match, no_text
 from specsift.functions.fields import is_present, is_resolved, raw
-from specsift.functions.resolution import first_match, no_text
 from specsift.operators.decode import decode
 from specsift.operators.normalize import normalize, ruled_nulls
 from specsift.operators.route import route

@@ -8,22 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from specsift.functions import payloads
+from specsift.functions.expressions import computed_once, first_match, no_text
 from specsift.functions.fields import is_present, raw, raw_column
-from specsift.functions.resolution import first_match, no_text
 from specsift.functions.text import text_array
 
 _CORRUPT = "_corrupt_record"
 
 
-def computed_once(column: Column) -> Column:
-    """The same value, behind a step that filters are not pushed through.
-
-    Catalyst pushes a filter down by copying the expressions it depends on, here the parsing of the
-    payload for each field it mentions. A generator of one row stops that.
-    """
-    return F.explode(F.array(column))
-
-
 def string_struct(names: Iterable[str]) -> StructType:
     """A struct type with one string field per name."""
     return StructType([StructField(name, StringType()) for name in names])

@@ -7,9 +7,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from specsift.functions.expressions import no_text
 from specsift.functions.fields import is_json_null, raw, raw_column
 from specsift.functions.patterns import any_character_of, anywhere
-from specsift.functions.resolution import no_text
 from specsift.rules.rule_set import PackedField, RuleSet
 
 _CHOICE = "struct<field_name:string,own_text:string,token:string>"

@@ -5,6 +5,7 @@ from collections.abc import Collection, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from specsift.functions.expressions import all_computed_once
 from specsift.functions.fields import clean_column, raw, raw_column
 from specsift.functions.resolution import by_field, capture, label, on_column, resolve
 from specsift.functions.text import text_array
@@ -30,11 +31,11 @@ def normalize(
 
 def resolve_columns(texts: DataFrame, rules: RuleSet, columns: Mapping[str, str]) -> DataFrame:
     """Replace the text in each column by its value under the rules of the field given with it."""
-    values = {
-        column: on_column(resolve, column, rules.for_field(name))
-        for column, name in columns.items()
-    }
-    return texts.withColumns(values)
+    if not columns:
+        return texts
+    values = (on_column(resolve, old, rules.for_field(name)) for old, name in columns.items())
+    others = [column for column in texts.columns if column not in columns]
+    return texts.select(*others, all_computed_once(F.struct(*values), columns))
 
 
 def has_nested_value() -> Column:

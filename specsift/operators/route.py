@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 
-from specsift.functions.resolution import first_match
+from specsift.functions.expressions import first_match
 
 
 def route(rows: DataFrame, branches: Mapping[str, Column], otherwise: str) -> DataFrame:

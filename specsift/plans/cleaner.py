@@ -19,9 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from specsift.functions.expressions import all_computed_once, computed_once
 from specsift.functions.fields import clean, clean_column, hashed_key, is_present, is_resolved, raw
 from specsift.functions.payloads import nested_json
-from specsift.operators.decode import computed_once, decode, string_struct
+from specsift.operators.decode import decode, string_struct
 from specsift.operators.expand import expand
 from specsift.operators.normalize import has_nested_value, normalize, ruled_nulls
 from specsift.plans import outcomes
@@ -60,9 +61,7 @@ class Cleaner:
         added = [raw(name).alias(column) for column, name in raw_texts.items()]
         if fields:
             values = F.expr(f"struct({', '.join(map(clean_column, fields.values()))})")
-            # As in computed_once, the generator keeps filters on values from copying their rules.
-            masked = F.inline(F.array(F.when(outcomes.is_normalized(), values)))
-            added.insert(0, masked.alias(*fields))
+            added.insert(0, all_computed_once(F.when(outcomes.is_normalized(), values), fields))
         normalized = self._normalize_rest(self.assess(records), fields.values())
         return normalized.select(*messages.columns, "outcome", "listing_key", *added)
 

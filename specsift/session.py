@@ -11,14 +11,6 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For streams that remember every payload or page: their state belongs on disk, not on the heap.
-LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with ``settings`` on top of the defaults."""

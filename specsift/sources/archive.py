@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specsift.functions.expressions import computed_once
 from specsift.functions.payloads import STRICT_JSON
-from specsift.operators.decode import computed_once
 from specsift.sources.tables import MESSAGE_SCHEMA
 
 _MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"

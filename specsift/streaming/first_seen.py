@@ -1,7 +1,6 @@
 """Streams that pass something on only the first time: payloads and pages.
 
-Both remember for ever, in Spark's state store. On a cluster that should be the RocksDB one, which
-keeps state on disk.
+Both remember for ever, so they keep their state on disk.
 """
 
 from functools import partial
@@ -45,7 +44,8 @@ def start_dropping_resent(
         .select(*messages.columns, F.md5("payload").alias("payload_md5"))
     )
     output = Folder(child(output_dir, "passed"))
-    return job.start(cleaner.table(first_copies, columns=()).drop("listing_key"), output.write_once)
+    passed = cleaner.table(first_copies, columns=()).drop("listing_key")
+    return job.with_state_on_disk().start(passed, output.write_once)
 
 
 def stream_drop_resent(
@@ -94,7 +94,8 @@ def start_announcing(
     def announce(new_pages: DataFrame, name: str) -> None:
         output.write_once(new_pages.join(known, "listing_key", "left_anti"), name)
 
-    return job.start(pages.where("is_new").select("listing_key", "first.*"), announce, "update")
+    first_messages = pages.where("is_new").select("listing_key", "first.*")
+    return job.with_state_on_disk().start(first_messages, announce, mode="update")
 
 
 def stream_new_listings(

@@ -20,6 +20,7 @@ from specsift.streaming.runner import StreamJob
 Start = Callable[[DataFrame, StreamJob, Cleaner, str], StreamingQuery]
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Replay:
@@ -33,7 +34,12 @@ class Replay:
         self.spark = spark
         self.data_dir = data_dir
         self.output_dir = output_folder(spark, output_dir)
-        self.job = StreamJob(name, child(self.output_dir, "checkpoints"))
+        self._listings = read_table(spark, data_dir, "raw_listings")
+        self._splits = self._listings.rdd.getNumPartitions()
+        # Spark does not merge the small partitions of a stateful stream, so ask for few enough.
+        useful = max(self._splits, spark.sparkContext.defaultParallelism)
+        settings = {_PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS))))}
+        self.job = StreamJob(name, child(self.output_dir, "checkpoints"), settings=settings)
         self.cleaner = load_cleaner(spark, data_dir)
         self.feed = Folder(child(self.output_dir, "feeds", name))
 
@@ -55,14 +61,12 @@ class Replay:
         Each portion arrives while the job is down. ``start`` then brings it up on the feed, and it
         handles the portion as one batch and stops.
         """
-        record_id = F.col("record_id")
-        messages = read_table(self.spark, self.data_dir, "raw_listings")
+        messages, record_id = self._listings, F.col("record_id")
         bounds = messages.agg(F.min(record_id), F.max(record_id)).first()
         first, last = (bound or 0 for bound in bounds)
         cuts = [first + (last - first) * step // portions for step in range(1, portions + 1)]
-        splits = messages.rdd.getNumPartitions() // portions
         for number, (after, up_to) in enumerate(pairwise([None, *cuts])):
             later = messages if after is None else messages.where(record_id > after)
-            portion = use_all_cores(later.where(record_id <= up_to), splits)
+            portion = use_all_cores(later.where(record_id <= up_to), self._splits // portions)
             self.feed.write_once(portion, str(number))
             self.run(start, self.feed.stream(self.spark))

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from specsift.sources.storage import child
 
 BatchHandler = Callable[[DataFrame, str], None]
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -22,11 +30,17 @@ class StreamJob:
         checkpoint_dir: A durable folder that all executors share.
         interval: How often to look for new messages, such as ``"10 seconds"``. Without it, the job
             handles what is there and ends.
+        settings: Spark SQL settings for this job alone.
     """
 
     name: str
     checkpoint_dir: str
     interval: str | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def with_state_on_disk(self) -> StreamJob:
+        """The same job with its state in RocksDB and not on the heap, unless it says otherwise."""
+        return replace(self, settings={**_STATE_ON_DISK, **self.settings})
 
     def start(self, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Pass each batch of a stream to ``handle``, together with a name for it.
@@ -41,13 +55,15 @@ class StreamJob:
             handle(batch, f"{self.name}-{query_id}-{number:010d}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", child(self.checkpoint_dir, self.name))
             .trigger(**trigger)
             .foreachBatch(on_batch)
-            .start()
         )
+        # A query copies the session's settings as it starts.
+        with _temporarily(rows.sparkSession, self.settings):
+            return writer.start()
 
 
 def run_until(
@@ -70,3 +86,18 @@ def run_until(
 def _last_report(query: StreamingQuery) -> str | None:
     progress = query.lastProgress
     return progress.timestamp if progress else None
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

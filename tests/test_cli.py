@@ -55,7 +55,8 @@ def test_stream_resumes_under_its_name(spark, data_dir, tmp_path):
     places = {name: tmp_path / name for name in ("source", "accepted", "rejected", "checkpoints")}
     for message in MESSAGES:
         deliver(places["source"], [message])
-        specsift("stream", "--once", job="displays", rules=data_dir, **places)
+        limit = "--source-option=maxFilesPerTrigger=1"
+        specsift("stream", "--once", limit, job="displays", rules=data_dir, **places)
     assert outcomes(spark, tmp_path) == ["accepted", "too_few_fields"]
 
 

@@ -180,6 +180,14 @@ def test_payloads_are_remembered_across_restarts_and_repeats(rig):
     assert rows_of(passed.select("payload")) == [("",), ("a",), ("a ",), ("b",)]
 
 
+def test_large_state_goes_to_disk_without_changing_the_session(spark, rig):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    rig.feed(first_seen.start_dropping_resent, as_messages(["a"]))
+    assert "RocksDB" in Path(rig.job.checkpoint_dir, rig.job.name, "offsets", "0").read_text()
+    assert spark.conf.get(setting) == before
+
+
 def test_each_payload_is_passed_on_once(spark, odd_dir):
     cleaned = {
         row["record_id"]: (hashlib.md5(row["payload"].encode()).hexdigest(), row["outcome"])
