@@ -9,6 +9,7 @@ from specsift.rules.checks import all_of, any_of, at_least
 from specsift.rules.record_types import DISPLAY, DRIVE, RecordType
 from specsift.rules.rule_set import RuleSet, starter_display_rules
 from specsift.sources.endpoints import Folder, Topic, endpoint
+from specsift.sources.saved_tables import read_saved
 from specsift.sources.tables import read_rules
 from specsift.streaming.cleaning import start_cleaning
 from specsift.streaming.runner import StreamJob
@@ -28,6 +29,7 @@ __all__ = [
     "at_least",
     "endpoint",
     "read_rules",
+    "read_saved",
     "start_cleaning",
     "starter_display_rules",
 ]

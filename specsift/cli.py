@@ -20,8 +20,10 @@ from specsift.plans.outputs import Outputs
 from specsift.rules.record_types import DISPLAY, RECORD_TYPES
 from specsift.rules.rule_set import RuleSet
 from specsift.session import build_session
+from specsift.sources.archive import write_archive
 from specsift.sources.endpoints import endpoint
-from specsift.sources.storage import exists, save_table
+from specsift.sources.saved_tables import save_table
+from specsift.sources.storage import exists
 from specsift.sources.tables import read_rules
 from specsift.streaming.cleaning import start_cleaning
 from specsift.streaming.first_seen import start_announcing, start_dropping_resent
@@ -72,6 +74,11 @@ def _clean(args: argparse.Namespace) -> None:
     clean_source(spark, _cleaner(spark, args), args.source, outputs, args.batch)
 
 
+def _archive(args: argparse.Namespace) -> None:
+    """Dump everything that a source holds now into JSON-lines files."""
+    write_archive(args.source.read(_session(args)), args.archive)
+
+
 def _clean_files(args: argparse.Namespace) -> None:
     """Clean an archive of JSON-lines files into folders divided by day."""
     spark = _session(args)
@@ -184,7 +191,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--show", type=int, default=20, help="how many rows of the result to print")
 
     option = command("clean", _clean, spark, rules, source, outputs)
-    option("--batch", default="all", help="in folders, a batch replaces one of the same name")
+    option("--batch", default="all", help="a folder takes a batch of one name only once")
+
+    option = command("archive", _archive, spark, source)
+    option("--archive", required=True, help="a folder that does not exist yet")
 
     option = command("clean-files", _clean_files, spark, rules)
     option("--archive", required=True, help="a folder of JSON-lines files")

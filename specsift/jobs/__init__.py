@@ -23,7 +23,6 @@ from specsift.jobs.cleaning.batch import (
     sink_rejected,
 )
 from specsift.jobs.cleaning.dead_letters import dead_letter_triage, replay_dead_letters
-from specsift.jobs.cleaning.files import clean_listing_files
 from specsift.jobs.cleaning.store import encode_records, reconcile_store, upsert_listing_store
 from specsift.jobs.learning.brands import learn_brand_labels
 from specsift.jobs.learning.from_specs import learn_expected_price, learn_missing_category
@@ -82,7 +81,6 @@ __all__ = [
     "best_offers",
     "capture_value",
     "clean_drive_listings",
-    "clean_listing_files",
     "clean_listings",
     "clean_listings_restart",
     "clean_listings_stream",

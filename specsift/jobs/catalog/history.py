@@ -12,7 +12,8 @@ from specsift.operators.ordered import with_blocks, with_preceding
 from specsift.plans import outcomes
 from specsift.plans.listings import accepted_listings, cleaned_listings
 from specsift.rules.record_types import CORE_SPECS, ENOUGH_CORE_SPECS
-from specsift.sources.storage import materialize, save_table
+from specsift.sources.saved_tables import save_table
+from specsift.sources.storage import materialize
 
 _PAGE = ["listing_key"]
 

@@ -7,7 +7,7 @@ from specsift.functions.times import from_epoch_micros
 from specsift.functions.values import amount, epoch_seconds, number_pair, plain_number
 from specsift.plans.listings import accepted_listings, current_listings
 from specsift.rules.record_types import CORE_SPECS
-from specsift.sources.storage import save_table
+from specsift.sources.saved_tables import save_table
 
 _FACETS = ("brand", "panel_type", "resolution")
 

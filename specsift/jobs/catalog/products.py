@@ -8,7 +8,8 @@ from specsift.operators.components import connected_components
 from specsift.operators.skew import lookup
 from specsift.plans.listings import PRODUCT, current_listings, with_product
 from specsift.rules.record_types import CORE_SPECS
-from specsift.sources.storage import materialize, save_table
+from specsift.sources.saved_tables import save_table
+from specsift.sources.storage import materialize
 
 
 def product_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from specsift.functions.times import day_of, on_days
 from specsift.plans.listings import load_cleaner
 from specsift.rules.record_types import CORE_SPECS, DISPLAY, NEXT_DISPLAY_PROFILE
-from specsift.sources.storage import output_folder, save_table
+from specsift.sources.saved_tables import save_table
+from specsift.sources.storage import output_folder
 from specsift.sources.tables import read_messages
 
 

@@ -10,14 +10,18 @@ from specsift.plans.listings import load_cleaner
 from specsift.plans.outputs import Outputs, accepted_of, rejected_of
 from specsift.rules.record_types import DRIVE
 from specsift.sources.endpoints import Endpoint, Folder
-from specsift.sources.storage import output_folder, save_table
+from specsift.sources.saved_tables import save_table
+from specsift.sources.storage import output_folder
 from specsift.sources.tables import read_messages, table_path, use_all_cores
 
 
 def clean_source(
     spark: SparkSession, cleaner: Cleaner, source: Endpoint, outputs: Outputs, batch: str = "all"
 ) -> None:
-    """Clean all that a folder or topic holds now, and publish it to the two outputs."""
+    """Clean all that a folder or topic holds now, and publish it to the two outputs.
+
+    Folders take a batch of one name once, so a repeated run only completes a failed one.
+    """
     outputs.publish(cleaner.envelopes(use_all_cores(source.read(spark))), batch)
 
 
@@ -44,24 +48,24 @@ def clean_drive_listings(
 def sink_accepted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish accepted listings as nested JSON under their hashed key.
 
-    Returns them as a consumer reads them, each with an outline of its payload.
+    Returns the table ``accepted_listings`` as a consumer reads it, with an outline of each payload.
     """
     cleaner = load_cleaner(spark, data_dir)
     envelopes = cleaner.envelopes(read_messages(spark, data_dir))
-    published = save_table(accepted_of(envelopes), output_dir, "accepted")
+    published = save_table(accepted_of(envelopes), output_dir, "accepted_listings")
     return with_outline(published.drop("sent_at"), cleaner.rules.groups)
 
 
 def sink_rejected(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collect the rejects of both checks in one dead-letter output, ready to be replayed.
 
-    Returns them with the check they failed and the form that their published payload has.
+    Returns the table ``rejected_listings``, with the failed check and the form of each payload.
     """
     envelopes = load_cleaner(spark, data_dir).envelopes(read_messages(spark, data_dir))
     reason = F.col("reject_reason")
     is_early = reason.isin(*outcomes.EARLY_REJECTS)
     form = F.when(is_early, "original").when(reason == outcomes.TOO_FEW_FIELDS, "cleaned")
-    return save_table(rejected_of(envelopes), output_dir, "rejected").select(
+    return save_table(rejected_of(envelopes), output_dir, "rejected_listings").select(
         "record_id",
         F.when(is_early, "pre").otherwise("post").alias("failed_check"),
         "reject_reason",

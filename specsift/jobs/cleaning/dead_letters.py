@@ -13,10 +13,12 @@ from specsift.operators.normalize import has_nested_value
 from specsift.plans.cleaner import Cleaner
 from specsift.plans.listings import load_cleaner
 from specsift.plans.outcomes import MISSING_REQUIRED
-from specsift.plans.outputs import ACCEPTED_SCHEMA, Outputs, accepted_of, rejected_of
+from specsift.plans.outputs import ACCEPTED_SCHEMA, accepted_of, as_envelopes, rejected_of
 from specsift.rules.checks import missing_names
 from specsift.rules.record_types import CORE_SPECS, DISPLAY, NEXT_DISPLAY_PROFILE
-from specsift.sources.storage import materialize, output_folder
+from specsift.sources.endpoints import Folder
+from specsift.sources.saved_tables import save_table
+from specsift.sources.storage import child, materialize, output_folder
 from specsift.sources.tables import STORED_GROUPS, read_messages
 
 SKIPPED = "skipped"
@@ -84,24 +86,27 @@ def replay_dead_letters(
 ) -> DataFrame:
     """Recover old rejects by repairing their names and cleaning them under newer rules.
 
-    Recovered letters are added to ``accepted`` and are never replayed again. ``rejected`` is
-    replaced by the letters that still fail, so the job can be repeated as the rules improve.
-    Returns one row per letter.
+    Recovered letters are added to the accepted output ``recovered`` and are never replayed again.
+    The table ``still_rejected`` is replaced by the letters that fail now, so the job can be
+    repeated as the rules improve. Returns one row per letter.
     """
-    outputs = Outputs.below(output_folder(spark, output_dir))
+    output_dir = output_folder(spark, output_dir)
+    accepted = Folder(child(output_dir, "recovered"))
+    schema = f"{ACCEPTED_SCHEMA}, repaired boolean"
     cleaner = load_cleaner(spark, data_dir, profile)
     pending = (
         read_messages(spark, data_dir, "dead_letters")
         .withColumnRenamed("letter_id", "record_id")
         .dropDuplicates(["record_id"])
-        .join(outputs.accepted.read_written(spark, ACCEPTED_SCHEMA), "record_id", "left_anti")
+        .join(accepted.read_written(spark, schema), "record_id", "left_anti")
     )
     envelopes = materialize(replay(pending, cleaner))
-    outputs.accepted.write(accepted_of(envelopes), batch=f"replay-{uuid.uuid4().hex}")
-    outputs.rejected.write(rejected_of(envelopes), batch="replay")
+    accepted.write(accepted_of(envelopes), batch=f"replay-{uuid.uuid4().hex}")
+    rejected = save_table(rejected_of(envelopes), output_dir, "still_rejected")
 
     shown = ("found_time", "brand", *CORE_SPECS)
-    return cleaner.unpack(outputs.read(spark, "repaired boolean"), shown).select(
+    written = as_envelopes(accepted.read_written(spark, schema), rejected)
+    return cleaner.unpack(written, shown).select(
         F.col("record_id").alias("letter_id"), "repaired", "outcome", "listing_key", *shown
     )
 

@@ -5,17 +5,15 @@ from pyspark.sql import functions as F
 
 from specsift.functions.times import day_of
 from specsift.plans.cleaner import Cleaner
-from specsift.plans.listings import load_cleaner
 from specsift.plans.outputs import accepted_of, as_envelopes, cached, rejected_of
-from specsift.sources.archive import read_archive, write_archive
-from specsift.sources.storage import new_folder, output_folder, save_table
-from specsift.sources.tables import read_messages
+from specsift.sources.archive import read_archive
+from specsift.sources.saved_tables import save_table
 
 
 def clean_archive(
     spark: SparkSession, cleaner: Cleaner, archive_dir: str, output_dir: str
 ) -> DataFrame:
-    """Clean a folder of JSON-lines files, and return the envelopes that were written.
+    """Clean a folder of JSON-lines files, and count what was written by day and outcome.
 
     Writes ``accepted`` and ``rejected``, both divided by the UTC day on which a message was sent,
     and ``bad_lines`` for lines that are no messages. A second run replaces all three.
@@ -26,20 +24,7 @@ def clean_archive(
     with cached(envelopes):
         accepted = save_table(accepted_of(envelopes), output_dir, "accepted", partition_by="day")
         rejected = save_table(rejected_of(envelopes), output_dir, "rejected", partition_by="day")
-    return as_envelopes(accepted, rejected)
-
-
-def clean_listing_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Archive the feed as JSON-lines files and clean the archive into dated folders.
-
-    Returns what was written, counted by day and outcome.
-    """
-    archive_dir = new_folder(spark, "archive")
-    write_archive(read_messages(spark, data_dir), archive_dir)
-    cleaner = load_cleaner(spark, data_dir)
-    written = clean_archive(spark, cleaner, archive_dir, output_folder(spark, output_dir))
+    written = as_envelopes(accepted, rejected)
     return written.groupBy("day", "outcome").agg(
         F.count("*").alias("messages"),
         F.count_distinct("listing_key").alias("distinct_keys"),

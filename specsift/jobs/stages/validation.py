@@ -12,7 +12,7 @@ from specsift.plans.listings import load_cleaner
 from specsift.plans.outcomes import MALFORMED_JSON, NON_SCALAR_VALUE, NULL_VALUE
 from specsift.rules.checks import missing_names
 from specsift.rules.record_types import DISPLAY, ENOUGH_CORE_SPECS
-from specsift.sources.storage import save_table
+from specsift.sources.saved_tables import save_table
 from specsift.sources.tables import read_messages, read_rules
 
 _FAILING_STAGE = {MALFORMED_JSON: "decode", NON_SCALAR_VALUE: "expand", NULL_VALUE: "normalize"}

@@ -64,17 +64,11 @@ class Outputs:
         return cls(Folder(child(folder, "accepted")), Folder(child(folder, "rejected")))
 
     def publish(self, envelopes: DataFrame, batch: str) -> None:
-        """Clean once and write both outputs. In folders, a batch replaces one of the same name."""
+        """Clean once and write both outputs. A folder that has the batch is left as it is."""
         with cached(envelopes):
             self.accepted.write(accepted_of(envelopes), batch)
             self.rejected.write(rejected_of(envelopes), batch)
 
-    def publish_once(self, envelopes: DataFrame, batch: str) -> None:
-        """Like :meth:`publish`, but a folder that has the batch already is left as it is."""
-        with cached(envelopes):
-            self.accepted.write_once(accepted_of(envelopes), batch)
-            self.rejected.write_once(rejected_of(envelopes), batch)
-
     def read(self, spark: SparkSession, *carried: str) -> DataFrame:
         """The envelopes in two output folders. ``carried`` declares further columns, with types."""
         return as_envelopes(

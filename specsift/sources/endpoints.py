@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from specsift.functions.times import from_epoch_micros
-from specsift.sources.storage import child, exists, is_complete, no_rows
+from specsift.sources.saved_tables import SNAPSHOT, Versions
+from specsift.sources.storage import child, list_names, no_rows
 from specsift.sources.tables import MESSAGE_SCHEMA
 
+_BATCH = "batch-"
 _PARTITION_BITS = 16
 
 
@@ -21,8 +23,8 @@ _PARTITION_BITS = 16
 class Folder:
     """A folder of Parquet files that stands in for a topic.
 
-    Each batch is written to a subfolder of its own, so writing it again doubles nothing and never
-    touches other batches. ``options`` go to Spark's file stream source.
+    Like a topic it only grows. Each batch is a saved table in a subfolder of its own, and is
+    written once. ``options`` go to Spark's file stream source.
     """
 
     path: str
@@ -33,8 +35,14 @@ class Folder:
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
 
     def read_written(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        """Like :meth:`read`, for an output that may not have received a batch yet."""
-        return self.read(spark, schema) if exists(spark, self.path) else no_rows(spark, schema)
+        """The batches written so far, if any, without the remains of interrupted attempts."""
+        paths = list(self.batches(spark).values())
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+    def batches(self, spark: SparkSession) -> dict[str, str]:
+        """The names of the complete batches, each with the folder that holds its files."""
+        names = (name.removeprefix(_BATCH) for name in list_names(spark, self.path))
+        return {name: path for name in names for path in self._attempts(spark, name).live()}
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The folder's messages from its first file on, followed by those of new files."""
@@ -42,21 +50,18 @@ class Folder:
         return reader.options(**self.options).parquet(self.path)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        """Write a batch, in place of an earlier one of the same name."""
-        rows.write.parquet(self._batch_path(batch), mode="overwrite")
-
-    def write_once(self, rows: DataFrame, batch: str) -> None:
-        """Write a batch unless it is there already, so that consumers never see it change.
+        """Write a batch unless it is there already, so that consumers never see it twice.
 
         The rows are computed either way, because a stateful stream saves its state only then.
         """
-        if is_complete(rows.sparkSession, self._batch_path(batch)):
+        attempts = self._attempts(rows.sparkSession, batch)
+        if attempts.live():
             rows.write.format("noop").mode("append").save()
         else:
-            self.write(rows, batch)
+            attempts.add(rows, SNAPSHOT)
 
-    def _batch_path(self, batch: str) -> str:
-        return child(self.path, f"batch={batch}")
+    def _attempts(self, spark: SparkSession, batch: str) -> Versions:
+        return Versions(spark, child(self.path, _BATCH + batch))
 
 
 @dataclass(frozen=True)
@@ -84,8 +89,6 @@ class Topic:
         records = to_kafka(rows.withColumn("batch", F.lit(batch)))
         records.write.format("kafka").options(**self.write_options).save()
 
-    write_once = write
-
     @property
     def read_options(self) -> dict[str, str]:
         """The connector's options for reading."""

@@ -1,29 +1,24 @@
-"""A Parquet table with one row per key that jobs can merge into safely."""
+"""A saved table with one row per key, which jobs can merge into safely."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from specsift.operators.skew import best_per_key
-from specsift.sources.storage import child, is_complete, list_names, no_rows
-
-_VERSION = re.compile(r"(\d+)-(snapshot|changes)")
+from specsift.sources.saved_tables import CHANGES, SNAPSHOT, Versions
+from specsift.sources.storage import no_rows
 
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A table in which the row with the greatest ``precedence`` represents its key.
 
-    The outcome of merges therefore depends neither on their order nor on how often they run.
-
-    Each write adds a numbered folder that counts only once it is complete, so a failed write leaves
-    the table as it was. A merge writes just its own rows as *changes*; after ``max_changes`` of
-    those, the next one folds everything into a *snapshot*. Folders older than the last complete
-    snapshot are no longer read and may be expired. There must be one writer at a time.
+    The outcome of merges therefore depends neither on their order nor on how often they run. A
+    merge writes just its own rows; after ``max_changes`` of those, the next one folds everything
+    into a snapshot. See :mod:`specsift.sources.saved_tables` for the layout.
     """
 
     spark: SparkSession
@@ -35,15 +30,14 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written to the table."""
-        return bool(self._live_versions())
+        return bool(self._versions.live())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or just those whose key occurs in ``matching``."""
-        versions = self._live_versions()
+        versions = self._versions.live()
         if not versions:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema)
-        rows = reader.parquet(*(child(self.path, version) for version in versions))
+        rows = self.spark.read.schema(self.schema).parquet(*versions)
         columns = rows.columns
         if matching is not None:
             rows = rows.join(matching.select(*self.keys).distinct(), list(self.keys), "left_semi")
@@ -53,31 +47,15 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame) -> None:
         """Insert new keys, and replace rows by those with a greater precedence."""
-        if sum(name.endswith("changes") for name in self._live_versions()) < self.max_changes:
-            self._add_version(rows, "changes")
+        if sum(path.endswith(CHANGES) for path in self._versions.live()) < self.max_changes:
+            self._versions.add(best_per_key(rows, self.keys, self.precedence), CHANGES)
         else:
             self.replace(self.read().unionByName(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make the best of the rows for each key the table's whole content."""
-        self._add_version(rows, "snapshot")
-
-    def _add_version(self, rows: DataFrame, kind: str) -> None:
-        versions = self._versions()
-        number = int(_VERSION.fullmatch(versions[-1])[1]) + 1 if versions else 0
-        folder = child(self.path, f"{number:010d}-{kind}")
-        best_per_key(rows, self.keys, self.precedence).write.parquet(folder)
-        if not is_complete(self.spark, folder):
-            raise RuntimeError(f"{folder} has no _SUCCESS file; keyed tables need success markers")
-
-    def _versions(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.path) if _VERSION.fullmatch(name)]
+        self._versions.add(best_per_key(rows, self.keys, self.precedence), SNAPSHOT)
 
-    def _live_versions(self) -> list[str]:
-        live = []
-        for name in reversed(self._versions()):
-            if is_complete(self.spark, child(self.path, name)):
-                live.append(name)
-                if name.endswith("snapshot"):
-                    break
-        return live
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.path)

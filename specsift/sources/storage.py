@@ -49,30 +49,9 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     A table has a measured size. A checkpoint inherits an estimate that every join multiplies, and
     after a dozen iterations Spark spends more time on that number than on the data.
     """
-    return save_table(rows, new_folder(rows.sparkSession, "scratch"), "rows")
-
-
-def save_table(
-    rows: DataFrame,
-    output_dir: str | None,
-    name: str,
-    partition_by: str | None = None,
-    keep_other_partitions: bool = False,
-) -> DataFrame:
-    """Write rows as the Parquet table ``name`` of a job's output folder, and read the table back.
-
-    This replaces the table of an earlier run or, with ``keep_other_partitions``, just the
-    partitions that the rows belong to. Nothing else in the output folder is touched.
-    """
-    spark = rows.sparkSession
-    path = child(output_folder(spark, output_dir), name)
-    if partition_by:
-        # Gives each partition a few large files, and splits one that is too big for a task.
-        rows = rows.hint("rebalance", partition_by)
-    scope = "dynamic" if keep_other_partitions else "static"
-    writer = rows.write.option("partitionOverwriteMode", scope)
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    folder = new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -6,15 +6,21 @@ query in ``name.sql``.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 
 def sql_specs() -> dict[str, str]:
-    """Every SQL file of the package by name, with the queries it builds on filled in."""
-    files = sorted(Path(__file__).parent.rglob("*.sql"))
-    texts = {file.stem: file.read_text(encoding="utf-8") for file in files}
+    """Every SQL file of the package by name, ready to run."""
+    return {name: complete_sql(text) for name, text in _files().items()}
 
-    def complete(name: str) -> str:
-        return re.sub(r"\$([a-z_]+)", lambda used: f"(\n{complete(used[1])})", texts[name])
 
-    return {name: complete(name) for name in texts}
+def complete_sql(text: str) -> str:
+    """Fill in the queries that a piece of SQL builds on."""
+    return re.sub(r"\$([a-z_]+)", lambda used: f"(\n{complete_sql(_files()[used[1]])})", text)
+
+
+@cache
+def _files() -> dict[str, str]:
+    paths = sorted(Path(__file__).parent.rglob("*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}

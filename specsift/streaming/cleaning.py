@@ -35,7 +35,7 @@ def start_cleaning(
 
     Folders receive every message exactly once, and topics at least once.
     """
-    return job.start(cleaner.envelopes(messages), outputs.publish_once)
+    return job.start(cleaner.envelopes(messages), outputs.publish)
 
 
 def start_cleaning_topics(
@@ -50,8 +50,8 @@ def start_cleaning_topics(
     def publish(batch: DataFrame, name: str) -> None:
         with cached(batch):
             for topic, flow in flows.items():
-                flow.accepted.write_once(accepted_of(batch.where(F.col("topic") == topic)), name)
-            rejected.write_once(rejected_of(batch), name)
+                flow.accepted.write(accepted_of(batch.where(F.col("topic") == topic)), name)
+            rejected.write(rejected_of(batch), name)
 
     return job.start(reduce(DataFrame.unionByName, envelopes), publish)
 

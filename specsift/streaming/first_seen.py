@@ -45,7 +45,7 @@ def start_dropping_resent(
     )
     output = Folder(child(output_dir, "passed"))
     passed = cleaner.table(first_copies, columns=()).drop("listing_key")
-    return job.with_state_on_disk().start(passed, output.write_once)
+    return job.with_state_on_disk().start(passed, output.write)
 
 
 def stream_drop_resent(
@@ -92,7 +92,7 @@ def start_announcing(
         known = listing_store(messages.sparkSession, output_dir).read()
 
     def announce(new_pages: DataFrame, name: str) -> None:
-        output.write_once(new_pages.join(known, "listing_key", "left_anti"), name)
+        output.write(new_pages.join(known, "listing_key", "left_anti"), name)
 
     first_messages = pages.where("is_new").select("listing_key", "first.*")
     return job.with_state_on_disk().start(first_messages, announce, mode="update")

@@ -73,7 +73,7 @@ def start_price_changes(
     def emit(batch: DataFrame, name: str) -> None:
         # Events go first: once the prices are merged, a repeat of the batch would find no change.
         with cached(batch):
-            output.write_once(price_changes(batch, last_prices.read(matching=batch)), name)
+            output.write(price_changes(batch, last_prices.read(matching=batch)), name)
             last_prices.merge(batch)
 
     return job.start(prices, emit)

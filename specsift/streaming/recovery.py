@@ -81,14 +81,14 @@ def start_reject_recovery(
 
     def update(batch: DataFrame, name: str) -> None:
         with cached(batch):
-            log.write_once(batch, name)
+            log.write(batch, name)
             sent_at = F.col("sent_at")
             first, last = batch.agg(day_of(F.min(sent_at)), day_of(F.max(sent_at))).first()
             if first is None:
                 return
             in_reach = on_days(sent_at, first - LONGEST_WAIT, last + LONGEST_WAIT)
             pages = batch.select(*_PAGE).distinct()
-            logged = log.read(batch.sparkSession, batch.schema).where(in_reach)
+            logged = log.read_written(batch.sparkSession, batch.schema).where(in_reach)
             with cached(lookup(logged, pages, _PAGE)) as affected:
                 table.merge(recoveries(affected))
 

@@ -20,14 +20,15 @@ from specsift.streaming.runner import StreamJob
 Start = Callable[[DataFrame, StreamJob, Cleaner, str], StreamingQuery]
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+_LOWEST_ID = -(2**63)
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Replay:
     """Feeds the message tables of a data folder to one streaming job.
 
-    The job keeps its progress beside its outputs, so a second replay into the same folder finds
-    nothing left to do.
+    The job keeps its progress beside its outputs, so a second replay into the same folder handles
+    only what has arrived since.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, name: str):
@@ -61,12 +62,17 @@ class Replay:
         Each portion arrives while the job is down. ``start`` then brings it up on the feed, and it
         handles the portion as one batch and stops.
         """
-        messages, record_id = self._listings, F.col("record_id")
-        bounds = messages.agg(F.min(record_id), F.max(record_id)).first()
-        first, last = (bound or 0 for bound in bounds)
-        cuts = [first + (last - first) * step // portions for step in range(1, portions + 1)]
-        for number, (after, up_to) in enumerate(pairwise([None, *cuts])):
-            later = messages if after is None else messages.where(record_id > after)
-            portion = use_all_cores(later.where(record_id <= up_to), self._splits // portions)
-            self.feed.write_once(portion, str(number))
+        record_id = F.col("record_id")
+
+        def after(delivered: int | None) -> DataFrame:
+            return self._listings.where(F.lit(True) if delivered is None else record_id > delivered)
+
+        # A portion is named after the highest id that it covers.
+        delivered = max(map(int, self.feed.batches(self.spark)), default=None)
+        bounds = after(delivered).agg(F.min(record_id), F.max(record_id)).first()
+        first, last = (_LOWEST_ID if bound is None else bound for bound in bounds)
+        cuts = {first + (last - first) * step // portions for step in range(1, portions + 1)}
+        for previous, cut in pairwise([delivered, *sorted(cuts)]):
+            portion = after(previous).where(record_id <= cut)
+            self.feed.write(use_all_cores(portion, self._splits // portions), batch=str(cut))
             self.run(start, self.feed.stream(self.spark))

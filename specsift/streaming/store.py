@@ -25,7 +25,7 @@ def start_store_updates(
 
     def merge(envelopes: DataFrame, name: str) -> None:
         with cached(envelopes):
-            rejected.write_once(rejected_of(envelopes), name)
+            rejected.write(rejected_of(envelopes), name)
             store.merge(as_store_rows(only_accepted(cleaner.unpack(envelopes))))
 
     return job.start(cleaner.envelopes(messages), merge)

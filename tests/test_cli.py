@@ -2,11 +2,9 @@
 
 import pytest
 
-from specsift import Outputs, jobs
+from specsift import Outputs, jobs, read_saved
 from specsift.cli import main
 from specsift.rules.rule_set import STARTER_DISPLAY_FILE
-from specsift.sources.archive import write_archive
-from specsift.sources.tables import read_table
 from specsift.streaming.monitoring import outcome_windows_table
 from tests.comparison import rows_of
 from tests.made_up import as_messages, deliver, listing, write_tables
@@ -37,18 +35,20 @@ def test_list_describes_every_job(capsys):
 
 def test_run_saves_the_result_of_a_report(spark, data_dir, tmp_path):
     specsift("run", "require_fields", data=data_dir, output=tmp_path)
-    assert spark.read.parquet(str(tmp_path / "require_fields")).count() == 2
+    assert read_saved(spark, str(tmp_path), "require_fields").count() == 2
 
 
-def test_clean_again_under_another_profile(spark, data_dir, tmp_path):
-    places = {name: tmp_path / name for name in ("accepted", "rejected")}
-    source = f"{data_dir}/raw_listings.parquet"
-    specsift("clean", source=source, rules=STARTER_DISPLAY_FILE, **places)
-    assert outcomes(spark, tmp_path) == ["accepted", "too_few_fields"]
-    specsift("clean", source=source, rules=data_dir, profile="display_next", **places)
-    assert outcomes(spark, tmp_path) == ["accepted", "accepted"]
+def test_clean_takes_its_rules_from_a_file_or_a_profile(spark, data_dir, tmp_path):
+    def clean(folder, **rules):
+        places = {name: tmp_path / folder / name for name in ("accepted", "rejected")}
+        specsift("clean", source=f"{data_dir}/raw_listings.parquet", **rules, **places)
+        return outcomes(spark, tmp_path / folder)
+
+    for _ in range(2):
+        assert clean("a", rules=STARTER_DISPLAY_FILE) == ["accepted", "too_few_fields"]
+    assert clean("b", rules=data_dir, profile="display_next") == ["accepted", "accepted"]
     with pytest.raises(SystemExit, match="no label or capture rules"):
-        specsift("clean", source=source, rules=data_dir, profile="mistyped", **places)
+        clean("c", rules=data_dir, profile="mistyped")
 
 
 def test_stream_resumes_under_its_name(spark, data_dir, tmp_path):
@@ -70,8 +70,8 @@ def test_follow_runs_until_the_stop_file_appears(spark, data_dir, tmp_path):
 
 
 def test_archives_and_backfills_are_divided_by_day(spark, data_dir, tmp_path):
-    write_archive(read_table(spark, data_dir, "raw_listings"), str(tmp_path / "archive"))
+    specsift("archive", source=f"{data_dir}/raw_listings.parquet", archive=tmp_path / "archive")
     specsift("clean-files", archive=tmp_path / "archive", rules=data_dir, output=tmp_path)
     specsift("backfill", "--days", "2025-03-06", "2025-03-07", data=data_dir, output=tmp_path)
-    tables = sorted(path.parent.name for path in tmp_path.glob("*/day=2025-03-06"))
+    tables = sorted(path.parts[-3] for path in tmp_path.glob("*/*/day=2025-03-06"))
     assert tables == ["accepted", "cleaned_by_day", "rejected"]

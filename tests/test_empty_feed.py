@@ -11,7 +11,6 @@ ABOUT_RULES = {"field_coverage": "absent", "rule_usage": "hits"}
 AT_RISK = [
     "approx_hot_keys",
     "backfill_rule_change",
-    "clean_listing_files",
     "clean_listings_restart",
     "daily_brand_prices",
     "late_messages",

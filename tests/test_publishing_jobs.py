@@ -5,11 +5,13 @@ from datetime import date
 
 import pytest
 
-from specsift import Outputs, jobs
+from specsift import Outputs, jobs, read_saved
 from specsift.functions.text import snake_case
 from specsift.jobs.cleaning.backfill import clean_days
+from specsift.jobs.cleaning.files import clean_archive
 from specsift.plans.store import listing_store
 from specsift.rules.record_types import DISPLAY, IDENTITY_FIELDS
+from specsift.sources.archive import write_archive
 from specsift.sources.tables import STORED_GROUPS, read_table
 from specsift.sql_specs import sql_specs
 from tests.comparison import rows_of, run_sql
@@ -95,13 +97,17 @@ def test_drives_are_nested_by_their_own_groups(spark, tmp_path):
     assert (record["Performance"], record["Fitting"]) == ({"Cache": "8"}, {"Interface": "mSATA"})
 
 
-def test_a_second_run_over_files_replaces_every_day(spark, tmp_path):
-    first = write_tables(tmp_path / "a", raw_listings=as_messages([listing(), "{"], [0, DAY]))
-    second = write_tables(tmp_path / "b", raw_listings=as_messages([listing()], [DAY]))
-    jobs.clean_listing_files(spark, first, str(tmp_path / "out"))
-    result = jobs.clean_listing_files(spark, second, str(tmp_path / "out"))
-    assert rows_of(result) == [(date(2025, 3, 7), "accepted", 1, 1, 0, 0)]
-    assert (tmp_path / "out" / "accepted" / "day=2025-03-07").is_dir()
+def test_a_second_run_over_files_replaces_every_day(spark, cleaner, tmp_path):
+    def clean(name, payloads, minutes):
+        data_dir = write_tables(tmp_path / name, raw_listings=as_messages(payloads, minutes))
+        write_archive(read_table(spark, data_dir, "raw_listings"), f"{data_dir}/archive")
+        return rows_of(clean_archive(spark, cleaner, f"{data_dir}/archive", str(tmp_path / "out")))
+
+    assert clean("first", [listing(), listing(), "{"], [0, DAY - 1, DAY]) == [
+        (date(2025, 3, 6), "accepted", 2, 1, 0, 1),
+        (date(2025, 3, 7), "malformed_json", 1, 1, 2, 2),
+    ]
+    assert clean("second", [listing()], [DAY]) == [(date(2025, 3, 7), "accepted", 1, 1, 0, 0)]
 
 
 def test_a_backfill_rewrites_only_its_days_and_can_be_repeated(spark, tmp_path):
@@ -109,7 +115,6 @@ def test_a_backfill_rewrites_only_its_days_and_can_be_repeated(spark, tmp_path):
     messages = as_messages([listing(ScreenSize="27 Zoll")] * 4, minutes)
     data_dir, out = write_tables(tmp_path / "data", raw_listings=messages), tmp_path / "out"
     clean_days(spark, data_dir, str(out), "display")
-    untouched = sorted(out.glob("cleaned_by_day/day=2025-03-0[68]/*"))
     for _ in range(2):
         table = clean_days(spark, data_dir, str(out), "display_next", (date(2025, 3, 7),) * 2)
         assert rows_of(table.select("record_id", "profile", "outcome")) == [
@@ -118,7 +123,8 @@ def test_a_backfill_rewrites_only_its_days_and_can_be_repeated(spark, tmp_path):
             (2, "display_next", "accepted"),
             (3, "display", "too_few_fields"),
         ]
-    assert untouched and all(path.exists() for path in untouched)
+    rewritten = {path.name for path in out.glob("cleaned_by_day/*-changes/day=*")}
+    assert rewritten == {"day=2025-03-07"}
 
 
 def test_a_repeated_merge_changes_no_stored_value(spark, odd_dir, tmp_path):
@@ -141,7 +147,7 @@ def test_replays_recover_more_as_rules_improve_but_nothing_twice(spark, tmp_path
         return [outcome for _, outcome in rows_of(replayed.select("letter_id", "outcome"))]
 
     assert outcomes("display") == ["accepted", "too_few_fields", "skipped"]
-    kept = Outputs.below(out).read(spark).select("record_id", "raw_payload")
-    assert rows_of(kept) == [(0, None), (1, payloads[1]), (2, "{")]
+    kept = read_saved(spark, out, "still_rejected").select("record_id", "raw_payload")
+    assert rows_of(kept) == [(1, payloads[1]), (2, "{")]
     assert outcomes("display_next") == ["accepted", "accepted", "skipped"]
     assert outcomes("display_next") == ["accepted", "accepted", "skipped"]

@@ -11,13 +11,20 @@ from specsift import Folder, Topic, endpoint
 from specsift.sources.archive import read_archive, write_archive
 from specsift.sources.endpoints import from_kafka, to_kafka
 from specsift.sources.keyed_table import KeyedTable
-from specsift.sources.storage import output_folder, save_table, shared_folder
+from specsift.sources.saved_tables import read_saved, save_table
+from specsift.sources.storage import output_folder, shared_folder
 from specsift.sources.tables import read_table, use_all_cores
 from tests.comparison import rows_of
 
 SCHEMA = "key string, version int"
 
 
+def leave_unfinished(rows, folder) -> None:
+    """Act like a writer that died while committing: data files, but no success marker."""
+    rows.write.parquet(str(folder))
+    (folder / "_SUCCESS").unlink()
+
+
 def test_locations_name_a_folder_or_a_topic():
     assert endpoint("s3a://bucket/feed") == Folder("s3a://bucket/feed")
     topic = endpoint("kafka://a:9092,b:9092/displays?maxOffsetsPerTrigger=500")
@@ -53,18 +60,34 @@ def test_envelopes_become_kafka_records(spark):
 def test_a_folder_holds_each_batch_once(spark, tmp_path):
     folder = Folder(str(tmp_path / "out"))
     assert folder.read_written(spark, "id bigint").isEmpty()
-    folder.write(spark.range(0, 5), "a")
     folder.write(spark.range(0, 1), "a")
-    folder.write_once(spark.range(1, 2), "b")
-    folder.write_once(spark.range(2, 9), "b")
-    assert rows_of(folder.read(spark, "id bigint")) == [(0,), (1,)]
+    folder.write(spark.range(0, 5), "a")
+    leave_unfinished(spark.range(1, 2), tmp_path / "out" / "batch-b" / "0000000000-snapshot")
+    assert rows_of(folder.read_written(spark, "id bigint")) == [(0,)]
+    folder.write(spark.range(1, 3), "b")
+    assert rows_of(folder.read_written(spark, "id bigint")) == [(0,), (1,), (2,)]
 
 
-def test_saving_a_table_leaves_the_rest_of_the_folder_alone(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
+def test_saving_a_table_replaces_it_without_deleting_anything(spark, tmp_path):
     save_table(spark.range(5), str(tmp_path), "numbers")
+    (tmp_path / "numbers" / "notes.txt").write_text("keep")
+    files = set(tmp_path.rglob("*"))
     assert rows_of(save_table(spark.range(1), str(tmp_path), "numbers")) == [(0,)]
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+    assert files < set(tmp_path.rglob("*"))
+
+
+def test_each_partition_comes_from_the_last_complete_save_that_has_it(spark, tmp_path):
+    def save(keys, version):
+        rows = spark.createDataFrame([(key, version) for key in keys], SCHEMA)
+        save_table(rows, str(tmp_path), "table", "key", keep_other_partitions=version > 1)
+
+    with pytest.raises(FileNotFoundError):
+        read_saved(spark, str(tmp_path), "table")
+    for version, keys in enumerate(["az", "abc", "bc", "cd"]):
+        save(keys, version)
+    leave_unfinished(spark.range(1), tmp_path / "table" / "0000000009-snapshot")
+    saved = read_saved(spark, str(tmp_path), "table").select("key", "version")
+    assert rows_of(saved) == [("a", 1), ("b", 2), ("c", 3), ("d", 3)]
 
 
 def test_messages_survive_an_archive_and_other_lines_are_set_aside(spark, odd_dir, tmp_path):
@@ -96,10 +119,7 @@ def test_a_failed_write_leaves_a_keyed_table_as_it_was(spark, tmp_path):
     table.replace(rows)
     with pytest.raises(PySparkException, match="made-up failure"):
         table.replace(rows.withColumn("version", F.raise_error("made-up failure").cast("int")))
-    # A writer that died while committing leaves data files, but no success marker.
-    unfinished = tmp_path / "0000000007-snapshot"
-    rows.withColumn("version", F.lit(9)).write.parquet(str(unfinished))
-    (unfinished / "_SUCCESS").unlink()
+    leave_unfinished(rows.withColumn("version", F.lit(9)), tmp_path / "0000000007-snapshot")
 
     assert rows_of(table.read()) == [("a", 1)]
     table.merge(spark.createDataFrame([("b", 1)], SCHEMA))
