@@ -2,7 +2,7 @@
 
 A stream-to-stream join would pair every reject of a hot page with every accepted scrape in reach,
 and drop what arrives after its watermark. Instead, each batch is added to a log of scrapes, and the
-part of the log that the batch can affect is scanned backwards in time.
+days and pages that the batch can affect are scanned backwards in time.
 """
 
 from datetime import timedelta
@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from specsift.functions.times import day_of, interval, on_days, seconds_since_epoch, whole_seconds
+from specsift.functions.times import day_of, interval, seconds_since_epoch, whole_seconds
 from specsift.operators.ordered import with_blocks, with_preceding
 from specsift.operators.skew import lookup
 from specsift.plans.cleaner import Cleaner
 from specsift.plans.outcomes import ACCEPTED, LATE_REJECTS
 from specsift.plans.outputs import cached
-from specsift.sources.endpoints import Folder
 from specsift.sources.keyed_table import KeyedTable
-from specsift.sources.storage import child
+from specsift.sources.storage import child, list_names
 from specsift.streaming.replay import Replay
 from specsift.streaming.runner import StreamJob
 
@@ -76,20 +75,12 @@ def start_reject_recovery(
         .where(F.col("outcome").isin(ACCEPTED, *LATE_REJECTS))
         .select("record_id", "sent_at", "listing_key", "outcome")
     )
-    log = Folder(child(output_dir, "scrape_log"))
     table = recoveries_table(messages.sparkSession, output_dir)
 
-    def update(batch: DataFrame, name: str) -> None:
+    def update(batch: DataFrame, _: str) -> None:
         with cached(batch):
-            log.write(batch, name)
-            sent_at = F.col("sent_at")
-            first, last = batch.agg(day_of(F.min(sent_at)), day_of(F.max(sent_at))).first()
-            if first is None:
-                return
-            in_reach = on_days(sent_at, first - LONGEST_WAIT, last + LONGEST_WAIT)
-            pages = batch.select(*_PAGE).distinct()
-            logged = log.read_written(batch.sparkSession, batch.schema).where(in_reach)
-            with cached(lookup(logged, pages, _PAGE)) as affected:
+            nearby = _log_and_read_nearby(batch, child(output_dir, "scrape_log"))
+            with cached(lookup(nearby, batch.select(*_PAGE).distinct(), _PAGE)) as affected:
                 table.merge(recoveries(affected))
 
     return job.start(scrapes, update)
@@ -108,3 +99,18 @@ def stream_reject_recovery(
     table = recoveries_table(spark, replay.output_dir)
     wait = whole_seconds(F.col("sent_at"), F.col("recovered_at"))
     return table.read().withColumn("wait_seconds", wait).drop("sent_at", "recovered_at")
+
+
+def _log_and_read_nearby(batch: DataFrame, log: str) -> DataFrame:
+    """Append a batch to the log, and return what is logged on the days within its reach.
+
+    A repeated batch is logged twice, which changes no recovery.
+    """
+    spark = batch.sparkSession
+    dated = batch.withColumn("day", day_of(F.col("sent_at")))
+    dated.hint("rebalance", "day").write.parquet(log, mode="append", partitionBy="day")
+    reach = range(-LONGEST_WAIT.days, LONGEST_WAIT.days + 1)
+    days = [row.day for row in dated.select("day").distinct().collect()]
+    wanted = {f"day={day + timedelta(days=offset)}" for day in days for offset in reach}
+    paths = [child(log, name) for name in list_names(spark, log) if name in wanted]
+    return spark.read.schema(batch.schema).parquet(*paths) if paths else batch

@@ -15,7 +15,7 @@ from specsift.streaming import first_seen, monitoring, price_changes, recovery
 from specsift.streaming.runner import run_until
 from specsift.streaming.store import start_store_updates
 from tests.comparison import assert_same_result, rows_of, run_sql
-from tests.made_up import ABSENT, as_messages, deliver, listing
+from tests.made_up import ABSENT, as_messages, deliver, listing, write_tables
 
 SQL = sql_specs()
 HOUR = 60
@@ -109,6 +109,14 @@ def test_a_stop_request_lets_the_batch_in_hand_finish(rig):
     assert published_ids(rig) == [0, 1]
 
 
+def test_a_second_replay_handles_only_what_has_arrived_since(spark, tmp_path):
+    messages = as_messages([listing()] * 5, first_id=-1)
+    for run, size in enumerate([0, 2, 2, 5]):
+        data_dir = write_tables(tmp_path / f"data{run}", raw_listings=messages[:size])
+        result = jobs.clean_listings_restart(spark, data_dir, str(tmp_path / "out"))
+        assert rows_of(result.select("record_id", "copies")) == [(n - 1, 1) for n in range(size)]
+
+
 def test_the_store_does_not_depend_on_the_order_of_batches(spark, rig, odd_dir, shuffled):
     store = seeded_store(spark, odd_dir, rig.output_dir)
     rig.feed(start_store_updates, *shuffled)
