@@ -1,10 +1,24 @@
 """Small building blocks for other expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
+
+def remembered(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Reuse the expressions that a function builds, for as long as the Spark context lives.
+
+    Every node of an expression takes several calls to the JVM, and a rule set has thousands.
+    """
+    cache = lru_cache(maxsize=4096)(lambda context, *args: build(*args))
+    return wraps(build)(lambda *args: cache(SparkContext._active_spark_context, *args))
+
 
 def first_match(cases: Iterable[tuple[Column, Column | str]], otherwise: Column | str) -> Column:
     """The value of the first case whose condition is true. Strings stand for themselves."""
@@ -19,6 +33,11 @@ def no_text() -> Column:
     return F.lit(None).cast("string")
 
 
+def using(value: Column, function: Callable[[Column], Column]) -> Column:
+    """Apply a function to a value that is computed once, however often the function mentions it."""
+    return F.get(F.transform(F.array(value), function), 0)
+
+
 def computed_once(column: Column) -> Column:
     """The same value, behind a step that filters are not pushed through.
 

@@ -6,11 +6,11 @@ one *clean* column per name. Both hold text or null. Two arrays tell the reasons
 object or an array, and a name in neither is absent.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from specsift.functions.expressions import remembered
+
 
 def raw_column(name: str) -> str:
     """The name of the column that holds a field's text as scraped."""
@@ -22,13 +22,13 @@ def clean_column(name: str) -> str:
     return f"clean_{_identifier(name)}"
 
 
-@cache
+@remembered
 def raw(name: str) -> Column:
     """A field's text as scraped; null if it is absent, JSON null or nested."""
     return F.col(raw_column(name))
 
 
-@cache
+@remembered
 def clean(name: str) -> Column:
     """A field's normalized value; null if it has none."""
     return F.col(clean_column(name))
@@ -44,19 +44,19 @@ def is_nested(name: str) -> Column:
     return F.array_contains("nested_names", name)
 
 
-@cache
+@remembered
 def is_present(name: str) -> Column:
     """Whether the payload has the name, whatever its value. False for an unreadable payload."""
     return F.isnotnull(raw(name)) | is_json_null(name) | is_nested(name)
 
 
-@cache
+@remembered
 def is_resolved(name: str) -> Column:
     """Whether the field has a normalized value."""
     return F.isnotnull(clean(name))
 
 
-@cache
+@remembered
 def hashed_key(name: str) -> Column:
     """A stable identifier: the hexadecimal MD5 of a field's text, which is not tidied first.
 

@@ -5,6 +5,8 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from specsift.functions.expressions import no_text, using
+
 # The options under which Spark reads standard JSON, no more and no less.
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -43,7 +45,7 @@ def members(payload: Column) -> Column:
     listed = F.when(~payload.rlike(_NUMBER_OR_NESTED), F.transform(parsed, _plain)).when(
         F.isnotnull(parsed), F.transform(marked, _unmarked)
     )
-    return F.get(F.transform(F.array(F.reverse(listed)), _first_of_each_name), 0)
+    return using(listed, _last_of_each_name)
 
 
 def names_of_kind(listed: Column, *kinds: str) -> Column:
@@ -62,7 +64,7 @@ def nested_json(
     """
 
     def member(name: str) -> Column:
-        value = values[name] if name in values else F.lit(None).cast("string")
+        value = values[name] if name in values else no_text()
         if name in always:
             value = F.coalesce(value.cast("variant"), F.parse_json(F.lit("null")))
         return value.alias(name)
@@ -93,7 +95,15 @@ def _unmarked(entry: Column) -> Column:
     return _member(F.substr(entry["key"], F.lit(2)), kind.otherwise(JSON_NULL), text)
 
 
-def _first_of_each_name(listed: Column) -> Column:
-    names = listed["name"]
-    firsts = F.filter(listed, lambda member, at: F.array_position(names, member["name"]) == at + 1)
-    return F.when(F.size(F.array_distinct(names)) < F.size(names), firsts).otherwise(listed)
+def _last_of_each_name(listed: Column) -> Column:
+    def ends_of_runs(by_name: Column) -> Column:
+        return F.filter(
+            by_name, lambda entry, at: ~entry["name"].eqNullSafe(F.get(by_name, at + 1)["name"])
+        )
+
+    def with_position(member: Column, at: Column) -> Column:
+        return F.struct(member["name"].alias("name"), at.alias("at"), member.alias("member"))
+
+    lasts = using(F.sort_array(F.transform(listed, with_position)), ends_of_runs)["member"]
+    has_repeats = F.size(F.array_distinct(listed["name"])) < F.size(listed)
+    return F.when(has_repeats, lasts).otherwise(listed)

@@ -6,12 +6,11 @@ just-in-time compiler, and run up to three times slower.
 """
 
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from specsift.functions.expressions import first_match, no_text
+from specsift.functions.expressions import first_match, no_text, remembered
 from specsift.functions.patterns import anywhere, group_count, whole_text
 from specsift.functions.text import strip_blanks
 from specsift.rules.rule_set import CaptureRule, FieldRules, RuleSet
@@ -64,13 +63,9 @@ def matching_captures(text: Column, rules: FieldRules) -> Column:
     return F.array_compact(F.array(*hits).cast("array<bigint>"))
 
 
-@lru_cache(maxsize=4096)
+@remembered
 def on_column(function: RuleFunction, column: str, rules: FieldRules) -> Column:
-    """Apply a function of this module to a named column.
-
-    The expression is remembered, because building it takes several JVM calls per rule and a
-    streaming job asks for it again in every batch.
-    """
+    """Apply a function of this module to a named column."""
     return function(F.col(column), rules)
 
 

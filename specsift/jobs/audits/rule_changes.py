@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specsift.functions.text import text_array
+from specsift.operators.decode import decode
 from specsift.plans.listings import load_cleaner
 from specsift.rules.record_types import DISPLAY, NEXT_DISPLAY_PROFILE
 from specsift.sources.tables import read_messages
@@ -17,17 +18,20 @@ def rule_change_impact(
 ) -> DataFrame:
     """List every outcome and clean value that the proposed rules would gain, lose or change.
 
-    Each message is cleaned both ways in the same task, so there is no join.
+    Each message is parsed once and cleaned both ways in the same task, so there is no join.
     """
     items = ["outcome", *DISPLAY.columns]
-    rows = read_messages(spark, data_dir)
-    for side, profile in (("old_value", old_profile), ("new_value", new_profile)):
-        cleaned = load_cleaner(spark, data_dir, profile).table(rows)
-        rows = cleaned.select(*rows.columns, F.array(*items).alias(side))
+    old, new = (load_cleaner(spark, data_dir, profile) for profile in (old_profile, new_profile))
+    records = decode(read_messages(spark, data_dir), [*old.names_read(), *new.names_read()])
+    # Expansion changes a record's columns, so a copy is put aside for the second profile.
+    records = records.drop("payload").withColumn("as_decoded", F.struct("*"))
+    once = old.table_of_records(records, DISPLAY.columns)
+    once = once.select("as_decoded.*", F.array(*items).alias("old_value"))
+    twice = new.table_of_records(once, DISPLAY.columns).withColumn("new_value", F.array(*items))
     pairs = F.arrays_zip(text_array(items).alias("item"), "old_value", "new_value")
     kind = F.when(F.isnull("old_value"), "gained").when(F.isnull("new_value"), "lost")
     return (
-        rows.select("record_id", F.inline(pairs))
+        twice.select("record_id", F.inline(pairs))
         .where(~F.equal_null("old_value", "new_value"))
         .withColumn("change_kind", kind.otherwise("changed"))
     )

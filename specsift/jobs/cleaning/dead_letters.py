@@ -19,7 +19,7 @@ from specsift.rules.record_types import CORE_SPECS, DISPLAY, NEXT_DISPLAY_PROFIL
 from specsift.sources.endpoints import Folder
 from specsift.sources.saved_tables import save_table
 from specsift.sources.storage import child, materialize, output_folder
-from specsift.sources.tables import STORED_GROUPS, read_messages
+from specsift.sources.tables import STORED_GROUPS, read_messages, read_table
 
 SKIPPED = "skipped"
 
@@ -95,7 +95,7 @@ def replay_dead_letters(
     schema = f"{ACCEPTED_SCHEMA}, repaired boolean"
     cleaner = load_cleaner(spark, data_dir, profile)
     pending = (
-        read_messages(spark, data_dir, "dead_letters")
+        read_table(spark, data_dir, "dead_letters")
         .withColumnRenamed("letter_id", "record_id")
         .dropDuplicates(["record_id"])
         .join(accepted.read_written(spark, schema), "record_id", "left_anti")

@@ -1,14 +1,13 @@
 """From JSON payloads to records; see :mod:`specsift.functions.fields` for their layout."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from specsift.functions import payloads
-from specsift.functions.expressions import computed_once, first_match, no_text
+from specsift.functions.expressions import computed_once, first_match, no_text, remembered, using
 from specsift.functions.fields import is_present, raw, raw_column
 from specsift.functions.text import text_array
 
@@ -97,7 +96,7 @@ def _restore_name(records: DataFrame, name: str, candidates: Sequence[str]) -> D
     )
 
 
-@cache
+@remembered
 def _irregular_payload() -> Column:
     """What :func:`decode` needs to know of a payload that holds more than strings, else null."""
 
@@ -109,5 +108,5 @@ def _irregular_payload() -> Column:
         )
 
     payload = F.col("payload")
-    described = F.get(F.transform(F.array(payloads.members(payload)), describe), 0)
+    described = using(payloads.members(payload), describe)
     return F.when(payloads.may_hold_unquoted_value(payload), described).alias("_irregular")

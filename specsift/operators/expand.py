@@ -1,13 +1,13 @@
 """Unpacking fields that list several attributes in one text."""
 
 from collections.abc import Iterable, Sequence
-from functools import lru_cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specsift.functions.expressions import no_text
+from specsift.functions.expressions import no_text, remembered
 from specsift.functions.fields import is_json_null, raw, raw_column
 from specsift.functions.patterns import any_character_of, anywhere
 from specsift.rules.rule_set import PackedField, RuleSet
@@ -50,7 +50,7 @@ def target_texts(records: DataFrame, rules: RuleSet, names: Iterable[str], *keep
     return records.withColumns(token_lists).select(*keep, rows)
 
 
-@lru_cache(maxsize=64)
+@remembered
 def _expansion(packed_fields: tuple[PackedField, ...]) -> tuple[dict[str, Column], ...]:
     """The columns that hold the token lists, and the columns that expansion changes."""
     token_lists, chosen = _chosen_tokens(packed_fields)

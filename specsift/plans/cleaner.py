@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from specsift.functions.expressions import all_computed_once, computed_once
-from specsift.functions.fields import clean, clean_column, hashed_key, is_present, is_resolved, raw
+from specsift.functions.fields import clean, hashed_key, is_present, is_resolved, raw
 from specsift.functions.payloads import nested_json
 from specsift.operators.decode import decode, string_struct
 from specsift.operators.expand import expand
@@ -58,12 +58,18 @@ class Cleaner:
         """
         fields, raw_texts = self._fields_of(columns), raw_texts or {}
         records = decode(messages, [*self.names_read(fields.values()), *raw_texts.values()])
-        added = [raw(name).alias(column) for column, name in raw_texts.items()]
-        if fields:
-            values = F.expr(f"struct({', '.join(map(clean_column, fields.values()))})")
-            added.insert(0, all_computed_once(F.when(outcomes.is_normalized(), values), fields))
+        texts = (raw(name).alias(column) for column, name in raw_texts.items())
+        table = self.table_of_records(records, fields)
+        return table.select(*messages.columns, "outcome", "listing_key", *fields, *texts)
+
+    def table_of_records(self, records: DataFrame, columns: Iterable[str]) -> DataFrame:
+        """:meth:`table` for decoded records, whose working columns are kept."""
+        fields = self._fields_of(columns)
         normalized = self._normalize_rest(self.assess(records), fields.values())
-        return normalized.select(*messages.columns, "outcome", "listing_key", *added)
+        if not fields:
+            return normalized
+        values = F.when(outcomes.is_normalized(), F.struct(*map(clean, fields.values())))
+        return normalized.select("*", all_computed_once(values, fields))
 
     def envelopes(self, messages: DataFrame) -> DataFrame:
         """What to publish: ``outcome``, ``listing_key``, ``payload`` and ``raw_payload``.

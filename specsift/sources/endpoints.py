@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
@@ -15,6 +16,7 @@ from specsift.sources.saved_tables import SNAPSHOT, Versions
 from specsift.sources.storage import child, list_names, no_rows
 from specsift.sources.tables import MESSAGE_SCHEMA
 
+_LOG = logging.getLogger(__name__)
 _BATCH = "batch-"
 _PARTITION_BITS = 16
 
@@ -56,6 +58,7 @@ class Folder:
         """
         attempts = self._attempts(rows.sparkSession, batch)
         if attempts.live():
+            _LOG.warning("%s has the batch %s already, and keeps it as it is", self.path, batch)
             rows.write.format("noop").mode("append").save()
         else:
             attempts.add(rows, SNAPSHOT)

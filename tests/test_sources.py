@@ -12,7 +12,7 @@ from specsift.sources.archive import read_archive, write_archive
 from specsift.sources.endpoints import from_kafka, to_kafka
 from specsift.sources.keyed_table import KeyedTable
 from specsift.sources.saved_tables import read_saved, save_table
-from specsift.sources.storage import output_folder, shared_folder
+from specsift.sources.storage import materialize, output_folder, shared_folder
 from specsift.sources.tables import read_table, use_all_cores
 from tests.comparison import rows_of
 
@@ -132,6 +132,16 @@ def test_scratch_output_goes_to_the_configured_shared_folder(spark):
     assert output_folder(spark, None) != output_folder(spark, None)
 
 
+def test_checkpoints_follow_the_setting_when_it_changes(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", tmp_path.as_uri())
+    assert materialize(session.range(3)).count() == 3
+    assert list(tmp_path.glob("*/rdd-*"))
+    shared_folder(spark)
+    assert str(tmp_path) not in spark.sparkContext.getCheckpointDir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
