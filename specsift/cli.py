@@ -7,6 +7,7 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -103,6 +104,8 @@ def _follow(args: argparse.Namespace) -> None:
     """Keep a table or an event log current from a source of display listings."""
     spark = _session(args)
     start, cleaner = _FOLLOWERS[args.name], _cleaner(spark, args)
+    if start is start_announcing:
+        start = partial(start, known_path=args.known)
     _serve(start(_messages(spark, args), _stream_job(args), cleaner, args.output), args)
 
 
@@ -209,5 +212,6 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("follow", _follow, spark, rules, source, streaming)
     option("name", choices=_FOLLOWERS)
+    option("--known", help="for new-listings: a Parquet table of listing keys not to announce")
     option("--output", required=True, help="the folder below which the job writes")
     return parser

@@ -46,9 +46,9 @@ class Folder:
         names = (name.removeprefix(_BATCH) for name in list_names(spark, self.path))
         return {name: path for name in names for path in self._attempts(spark, name).live()}
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The folder's messages from its first file on, followed by those of new files."""
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+    def stream(self, spark: SparkSession, schema: StructType | str = MESSAGE_SCHEMA) -> DataFrame:
+        """The folder's rows from its first file on, followed by those of new files."""
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         return reader.options(**self.options).parquet(self.path)
 
     def write(self, rows: DataFrame, batch: str) -> None:

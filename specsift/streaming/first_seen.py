@@ -11,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from specsift.plans.cleaner import Cleaner
 from specsift.plans.listings import only_accepted
-from specsift.plans.store import listing_store
 from specsift.sources.endpoints import Folder
 from specsift.sources.storage import child
-from specsift.sources.tables import MESSAGE_SCHEMA, read_table
+from specsift.sources.tables import MESSAGE_SCHEMA, table_path
 from specsift.streaming.replay import Replay
 from specsift.streaming.runner import StreamJob
 
@@ -66,36 +65,34 @@ def start_announcing(
     job: StreamJob,
     cleaner: Cleaner,
     output_dir: str,
-    known: DataFrame | None = None,
+    known_path: str | None = None,
 ) -> StreamingQuery:
     """Append the first accepted message of each unknown page to the folder ``new_listings``.
 
-    A page is known if its ``listing_key`` is in ``known``, by default the output folder's store as
-    it is at the start.
+    ``known_path`` is a Parquet table whose values of ``listing_key`` are never announced. They
+    enter the state with the first batch, so later batches need not look at the table again.
 
     This aggregates instead of dropping duplicates, which picks the earliest message and reduces a
     hot page before the shuffle. A page is new while all its messages stem from a single batch.
     """
     shown = ("url", "brand", "price")
-    pages = (
-        only_accepted(cleaner.table(messages, shown))
+    sightings = only_accepted(cleaner.table(messages, shown)).select(
+        "listing_key", F.struct("record_id", "sent_at", *shown).alias("message")
+    )
+    if known_path:
+        known = Folder(known_path).stream(messages.sparkSession, "listing_key string")
+        sightings = sightings.unionByName(known, allowMissingColumns=True)
+    is_new = F.every(F.isnotnull("message")) & (F.min("batch_time") == F.max("batch_time"))
+    first_messages = (
         # In a stream this is the time of the batch, and it stays the same if the batch is repeated.
-        .withColumn("batch_time", F.current_timestamp())
+        sightings.withColumn("batch_time", F.current_timestamp())
         .groupBy("listing_key")
-        .agg(
-            F.min_by(F.struct("record_id", "sent_at", *shown), "record_id").alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
+        .agg(F.min("message").alias("first"), is_new.alias("is_new"))
+        .where("is_new")
+        .select("listing_key", "first.*")
     )
     output = Folder(child(output_dir, "new_listings"))
-    if known is None:
-        known = listing_store(messages.sparkSession, output_dir).read()
-
-    def announce(new_pages: DataFrame, name: str) -> None:
-        output.write(new_pages.join(known, "listing_key", "left_anti"), name)
-
-    first_messages = pages.where("is_new").select("listing_key", "first.*")
-    return job.with_state_on_disk().start(first_messages, announce, mode="update")
+    return job.with_state_on_disk().start(first_messages, output.write, mode="update")
 
 
 def stream_new_listings(
@@ -106,7 +103,7 @@ def stream_new_listings(
     Returns the announcements in the folder ``new_listings``.
     """
     replay = Replay(spark, data_dir, output_dir, "new_listings")
-    stored = read_table(spark, data_dir, "stored_listings")
-    replay.run_in_portions(partial(start_announcing, known=stored))
+    stored = table_path(data_dir, "stored_listings")
+    replay.run_in_portions(partial(start_announcing, known_path=stored))
     announced = Folder(child(replay.output_dir, "new_listings"))
     return announced.read_written(spark, ANNOUNCEMENT_SCHEMA)

@@ -66,6 +66,16 @@ def test_lookup_equals_a_join_however_few_keys_are_split(spark, rows, monkeypatc
     assert rows_of(skew.lookup(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 
+def test_lookup_spreads_a_hot_key_over_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(4_000).withColumn("key", F.col("id") < 10)
+    joined = skew.lookup(rows, rows.groupBy("key").agg(F.max("id").alias("top")), ["key"])
+    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 4_000 and max(sizes) < 1_400
+
+
 def test_the_list_of_hot_keys_is_bounded(rows, monkeypatch):
     assert skew.hot_keys(rows, ["key"]).count() == 2
     monkeypatch.setattr(skew, "MAX_SLICES", 1)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from specsift.streaming import first_seen, monitoring, price_changes, recovery
 from specsift.streaming.runner import run_until
 from specsift.streaming.store import start_store_updates
 from tests.comparison import assert_same_result, rows_of, run_sql
-from tests.made_up import ABSENT, as_messages, deliver, listing, write_tables
+from tests.made_up import ABSENT, as_messages, deliver, key_of, listing, write_tables
 
 SQL = sql_specs()
 HOUR = 60
@@ -170,11 +171,12 @@ def test_prices_are_remembered_across_restarts_and_repeats(rig):
     assert rows_of(events) == [(1, 0, 5, 6, "up"), (5, 4, 6, 4, "down")]
 
 
-def test_a_page_is_announced_once_across_restarts_and_repeats(rig):
-    pages = [listing(URL="a", Brand=None), listing(URL="b"), *map(lambda u: listing(URL=u), "baa")]
-    messages = as_messages(pages)
-    rig.feed(first_seen.start_announcing, messages[:2], messages[:1:-1])
-    rig.repeat_last_batch(first_seen.start_announcing)
+def test_an_unknown_page_is_announced_once_across_restarts_and_repeats(rig, tmp_path):
+    data_dir = write_tables(tmp_path / "data", stored_listings=[{"listing_key": key_of("k")}])
+    start = partial(first_seen.start_announcing, known_path=f"{data_dir}/stored_listings.parquet")
+    messages = as_messages([listing(URL="a", Brand=None), *(listing(URL=url) for url in "bbaak")])
+    rig.feed(start, messages[:2], messages[:1:-1])
+    rig.repeat_last_batch(start)
     announced = rig.output("new_listings", first_seen.ANNOUNCEMENT_SCHEMA)
     assert rows_of(announced.select("record_id", "url")) == [(1, "b"), (3, "a")]
 
