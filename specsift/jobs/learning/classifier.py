@@ -19,6 +19,6 @@ def with_probability(rows: DataFrame, examples: DataFrame, regularization: float
     share_of_yes = examples.agg(F.avg("label")).first()[0]
     if share_of_yes in (None, 0.0, 1.0):
         return rows.withColumn("probability", F.lit(share_of_yes).cast("double"))
-    model = LogisticRegression(regParam=regularization, maxIter=25).fit(examples)
+    model = LogisticRegression(regParam=regularization, maxIter=25, tol=1e-4).fit(examples)
     probability = F.bround(vector_to_array(F.col("probability"))[1], _DIGITS)
     return model.transform(rows).select(*rows.columns, probability.alias("probability"))

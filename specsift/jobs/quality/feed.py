@@ -49,6 +49,7 @@ def late_messages(
     """Find messages that arrived long after newer ones, to size how long consumers must wait.
 
     A message is late if one that arrived before it was sent more than ``tolerance`` after it.
+    The feed is scanned in blocks; only their maxima meet in one task.
     """
     messages = read_table(spark, data_dir, "raw_listings").select("record_id", "msg_key", "sent_at")
     sent_at, newest = F.col("sent_at"), F.col("newest_before")

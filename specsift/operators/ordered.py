@@ -59,6 +59,7 @@ def with_preceding(
         return {name: combine(name).over(before) for name, (combine, _) in aggregates.items()}
 
     rows = blocks.withColumns({name: value for name, (_, value) in aggregates.items()})
+    # This window sees one row per block, so it is small however large the key is.
     carried_in = (
         rows.where(F.col("_block") != _UNCUT)
         .groupBy(*keys, "_block")

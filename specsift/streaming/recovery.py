@@ -110,6 +110,7 @@ def _log_and_read_nearby(batch: DataFrame, log: str) -> DataFrame:
     dated = batch.withColumn("day", day_of(F.col("sent_at")))
     dated.hint("rebalance", "day").write.parquet(log, mode="append", partitionBy="day")
     reach = range(-LONGEST_WAIT.days, LONGEST_WAIT.days + 1)
+    # The calendar bounds this list.
     days = [row.day for row in dated.select("day").distinct().collect()]
     wanted = {f"day={day + timedelta(days=offset)}" for day in days for offset in reach}
     paths = [child(log, name) for name in list_names(spark, log) if name in wanted]
