@@ -8,43 +8,46 @@ only with the logarithm of a component's size, however long its chains are.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specsift.operators.skew import lookup
-from specsift.sources.storage import scratch_table
+from specsift.operators.skew import hot_keys, lookup
+from specsift.sources.storage import Scratch
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Map each ``node`` to its ``root``, the smallest node it is connected to.
 
-    Links have no direction. Roots themselves, and so nodes without links, get no row.
+    Links have no direction. Roots themselves, and so nodes without links, get no row. An iteration
+    writes one table, and learns during the write whether any edge has moved.
     """
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    edges = scratch_table(edges.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(edges):
-        edges = _large_star(_small_star(edges))
-    return edges
+    current = Scratch(edges.where(F.col("node") != F.col("root")).distinct(), moved=F.count("*"))
+    while current.totals["moved"]:
+        previous, edges = current, current.rows.select("node", "root")
+        hot = hot_keys(edges.select(F.explode(F.array("node", "root")).alias("end")), ["end"])
+        current = Scratch(_large_star(_small_star(edges, hot), hot), moved=F.count_if("moved"))
+        previous.release()
+    return current.rows.select("node", "root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the lower end of each edge on to that node's own smallest neighbour."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = lookup(edges, lowest, ["root"], "left")
-    root = F.coalesce("lowest", "root")
-    return scratch_table(moved.select("node", root.alias("root")).distinct())
+def _small_star(edges: DataFrame, hot: DataFrame) -> DataFrame:
+    """Keep each node's edge to its smallest neighbour, and hand its other lower ones to that."""
+    moved = F.col("root") != F.col("lowest")
+    joined = lookup(edges, _lowest_neighbours(edges), ["node"], hot=hot)
+    node = F.when(moved, F.col("root")).otherwise(F.col("node"))
+    return _distinct(joined.select(node, "lowest", moved))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Keep each node's edge to its smallest neighbour, and hand its other lower ones to that."""
-    node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    moved = lookup(edges, _lowest_neighbours(edges), ["node"])
-    return scratch_table(moved.select(node.alias("node"), F.col("lowest").alias("root")).distinct())
+def _large_star(edges: DataFrame, hot: DataFrame) -> DataFrame:
+    """Move the lower end of each edge on to that node's own smallest neighbour."""
+    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
+    joined = lookup(edges, lowest, ["root"], "left", hot)
+    moved = F.col("moved") | F.col("lowest").isNotNull()
+    return _distinct(joined.select("node", F.coalesce("lowest", "root"), moved))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a lower one has no other edge."""
-    ends = edges.unpivot([], ["node", "root"], "role", "end")
-    tangled = (F.count("*") > 1) & F.bool_or(F.col("role") == "node")
-    return ends.groupBy("end").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+def _distinct(edges: DataFrame) -> DataFrame:
+    named = edges.toDF("node", "root", "moved")
+    return named.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))

@@ -14,19 +14,22 @@ SLICE_ROWS = 5_000
 # Bounds both the list of hot keys and the slices of each. Only the largest keys make the list, so
 # no other key can hold more than this fraction of the rows, and neither can a slice.
 MAX_SLICES = 10_000
+# The largest table, in bytes of plain values, that :func:`broadcast_if_small` sends to every task.
+BROADCAST_BYTES = 16 << 20
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], slice_rows: int | None = None) -> DataFrame:
     """The hot keys as ``_key_hash``, with the number of ``_slices`` that each deserves.
 
     At most :data:`MAX_SLICES` rows of two numbers, which is safe to broadcast. A hash collision
-    merely slices a key that did not need it.
+    merely slices a key that did not need it. Wide rows call for a smaller ``slice_rows``.
     """
-    slices = F.least(F.ceil(F.col("count") / SLICE_ROWS), F.lit(MAX_SLICES))
+    slice_rows = slice_rows or SLICE_ROWS
+    slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(MAX_SLICES))
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .count()
-        .where(F.col("count") > SLICE_ROWS)
+        .where(F.col("count") > slice_rows)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_SLICES)
         .select("_key_hash", slices.alias("_slices"))
@@ -43,20 +46,47 @@ def with_slices(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFra
     )
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
+) -> DataFrame:
     """Join rows to a table that has one row per key, where neither side is small.
 
-    The rows of a hot key are salted over its slices, and the table's row is copied to each. Rows
-    are salted by their content, so they should differ in some column. ``how`` is inner or left.
+    ``how`` is inner or left. The hot keys are counted in ``rows`` unless ``hot`` names them.
+    """
+    hot = hot_keys(rows, keys) if hot is None else hot
+    rows, table = with_slices(rows, keys, hot), with_slices(table, keys, hot)
+    return salted_join(rows, table, keys, how, salt_by)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
+) -> DataFrame:
+    """Join two sides that agree on the ``_slices`` of each key.
+
+    The rows of a key are salted over its slices, and the table's row is copied to each. Rows are
+    salted by the columns ``salt_by``, or else by all, and should differ in one of them.
     """
-    hot = hot_keys(rows, keys)
-    salt = F.pmod(F.xxhash64(*rows.columns), F.col("_slices"))
+    salt = F.pmod(F.xxhash64(*(salt_by or rows.columns)), F.col("_slices"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    salted = with_slices(rows, keys, hot).withColumn("_salt", salt).drop("_slices")
-    copied = with_slices(table, keys, hot).withColumn("_salt", every_salt).drop("_slices")
+    salted = rows.withColumn("_salt", salt).drop("_slices")
+    copied = table.withColumn("_salt", every_salt).drop("_slices")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Have a join broadcast the table if it is small enough, and shuffle it otherwise."""
+    return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
+
+
 def best_per_key(
     rows: DataFrame, keys: Sequence[str], precedence: Column | str, *aggregates: Column
 ) -> DataFrame:

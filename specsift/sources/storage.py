@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -48,15 +48,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for loops: the rows become a table in the shared folder.
+class Scratch:
+    """Intermediate rows, written once as a table in a new folder below the shared one.
+
+    ``rows`` reads them back. ``totals`` has the values of the given aggregates, which are taken
+    during the write and cost no second pass.
 
-    A table has a measured size. A checkpoint inherits an estimate that every join multiplies, and
-    after a dozen iterations Spark spends more time on that number than on the data.
+    Loops should prefer this to :func:`materialize`. A table has a measured size, whereas a
+    checkpoint inherits an estimate that every join multiplies.
     """
-    folder = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self, rows: DataFrame, **totals: Column):
+        self._folder = new_folder(rows.sparkSession, "scratch")
+        seen = Observation()
+        if totals:
+            rows = rows.observe(seen, *(total.alias(name) for name, total in totals.items()))
+        rows.write.parquet(self._folder)
+        self.totals = seen.get if totals else {}
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder)
+
+    def release(self) -> None:
+        """Delete the folder that this object made. Call it when nothing reads ``rows`` any more."""
+        file_system, location = _locate(self.rows.sparkSession, self._folder)
+        file_system.delete(location, True)
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """The rows of a :class:`Scratch` that stays, because a job's result reads it."""
+    return Scratch(rows).rows
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -83,6 +102,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def _locate(spark: SparkSession, path: str):
     # PySpark has no file API of its own; Hadoop's is the one that its readers and writers use.
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
