@@ -1,11 +1,21 @@
 """The operators with their production settings, applied to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specsift.llm.chat import format_dialogues, masked_texts, parse_turns
+from specsift.llm.embedding_dedup import find_similar_vectors
 from specsift.llm.exact_dedup import find_exact_duplicates
+from specsift.llm.html_extraction import extract_main_text, train_block_labeller
 from specsift.llm.labelled import in_fold
+from specsift.llm.lattice import Vocabulary
 from specsift.llm.mixing import Mix, repeating_weights
+from specsift.llm.pieces import encode_pieces
+from specsift.llm.pii import find_personal_data
+from specsift.llm.pii_kinds import KINDS
+from specsift.llm.quality import train_quality
 from specsift.llm.simhash import find_near_duplicates
 from specsift.llm.survivors import row_key
 from specsift.llm.tables import read_corpus_table
@@ -14,9 +24,13 @@ from specsift.llm.toxicity import ToxicityModel, train_toxicity
 
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
+MIN_COSINE = 0.98
+GOOD_FROM = 0.7
 TOXIC_FROM = 0.5
+PIECE_MODEL = "piece_bpe_32k.model"
 SOURCE_MIX = Mix(repeating_weights([5, 2, 1]), share=1.0, max_repeats=3)
 # The number of folds, and the one whose labels are held out.
+QUALITY_FOLD = (4, 2)
 TOXICITY_FOLD = (5, 0)
 
 
@@ -36,6 +50,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id", "kept")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates under its label, and the smallest id they reach."""
+    return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), MIN_COSINE)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, beside its source's size and target."""
     return SOURCE_MIX.plan(read_corpus_table(spark, data_dir, "documents"))
@@ -54,6 +73,69 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scores, TOXICITY_FOLD, TOXIC_FROM)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and whether its label was held out."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = train_quality(documents, _training_labels(spark, data_dir, "quality", QUALITY_FOLD))
+    return _predictions(model.score(documents, score_at_cut=GOOD_FROM), QUALITY_FOLD, GOOD_FROM)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the base spans."""
+
+    def listed(spans: Column | str) -> Column:
+        described = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(described, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint")
+
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.is_base),
+        F.sha2(listed(F.filter("spans", lambda span: span["is_base"])), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, train_block_labeller(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def piece_vocabulary(model_file: str | None = None) -> Vocabulary:
+    """A SentencePiece model, by default :data:`PIECE_MODEL` in the folder ``TOKENIZER_DIR``."""
+    return Vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """A sampled segmentation of every document, and whether it decodes to the text again."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode_pieces(documents, piece_vocabulary(model_file))
+    return encoded.withColumn("n_pieces", F.array_size("piece_ids").cast("bigint"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and describe the turns and the loss mask as read back from the text."""
+    read_back = format_dialogues(turns).select(
+        "conv_id",
+        parse_turns("text").alias("turns"),
+        F.array_join(masked_texts("text", "loss_spans"), "").alias("trained"),
+        F.length("text").cast("bigint").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def _training_labels(
     spark: SparkSession, data_dir: str, label: str, held_out: tuple[int, int]
 ) -> DataFrame:

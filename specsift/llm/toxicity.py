@@ -1,15 +1,18 @@
 """Toxicity scores from FTRL-proximal logistic regression (McMahan et al., 2013).
 
-The features of a text are the hashes of its words, of adjacent pairs and of pairs with one word
-skipped. They count as present or absent, so one insult weighs as much in a long text as in a short
-one. Every coordinate has its own learning rate, and the L1 penalty holds nearly all weights at zero.
+The features of a text are the hashes of its words and their stems, of adjacent pairs, and of pairs
+with one word skipped. They count as present or absent, so one insult weighs as much in a long text
+as in a short one. Every coordinate has its own learning rate, and the L1 penalty holds nearly all
+weights at zero.
 
 The updates are sequential, so the examples are dealt into shards of bounded size. Each shard is
 learned in a task, and Spark averages the sparse weights. Scoring needs no shuffle.
 """
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +30,22 @@ from specsift.sources.storage import Scratch
 SHARD_BYTES = 24 << 20
 
 _WORD = re.compile(r"\w+")
+_STEM_LETTERS = 5
 # An odd multiplier for each distance between the two words of a pair.
 _PAIR_MIXERS = {1: np.uint64(0x9E3779B97F4A7C15), 2: np.uint64(0xC2B2AE3D27D4EB4F)}
 # Pairs far outnumber words, so a pair must show more evidence before it gets a weight.
 _PAIR_VALUE = 0.25
+# How many average texts are assumed to have each feature, which tempers the value of rare ones.
+_SMOOTHING_TEXTS = 5
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """The settings of the learner. A feature takes part if ``min_texts`` of a shard have it."""
 
-    alpha: float = 0.5
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 0.05
     l2: float = 0.01
     epochs: int = 10
     min_texts: int = 2
@@ -50,7 +56,7 @@ class Ftrl:
         for number, features in enumerate(texts):
             # The coordinate after the last feature is the bias, which every text has.
             texts[number] = np.append(_places(known, features), len(known)).astype(np.int32)
-        values = np.append(_values(known), 1.0)
+        values = _values(known, texts, labels)
         l1 = np.append(np.full(len(known), self.l1), 0.0)
         pull, squares = np.zeros(len(values)), np.zeros(len(values))
         shuffler = np.random.default_rng(0)
@@ -152,18 +158,35 @@ def train_toxicity(
 
 
 def hashed_features(text: str) -> np.ndarray:
-    """The distinct 32-bit features of a text in rising order: even for words, odd for pairs."""
+    """The distinct 32-bit features of a text in rising order: odd for pairs, otherwise even."""
     words = _WORD.findall(text.casefold())
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+    stems = {word[:_STEM_LETTERS] for word in words if len(word) >= _STEM_LETTERS}
+    in_order = _hashes(words, seed=0)
+    singles = np.append(in_order, _hashes(stems, seed=1)) >> 33 << 1
     pairs = (
-        (hashes[:-distance] * mixer + hashes[distance:]) >> 32 | 1
+        (in_order[:-distance] * mixer + in_order[distance:]) >> 32 | 1
         for distance, mixer in _PAIR_MIXERS.items()
     )
-    return _frequent([(hashes >> 33 << 1).astype(np.uint32), *(p.astype(np.uint32) for p in pairs)], 1)
+    return _frequent([hashes.astype(np.uint32) for hashes in (singles, *pairs)], times=1)
 
 
-def _values(features: np.ndarray) -> np.ndarray:
-    return np.where(features & 1, _PAIR_VALUE, 1.0)
+def _hashes(words: Collection[str], seed: int) -> np.ndarray:
+    digests = map(xxhash.xxh3_64_intdigest, map(str.encode, words), repeat(seed))
+    return np.fromiter(digests, np.uint64, len(words))
+
+
+def _values(known: np.ndarray, texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The value of each coordinate where it is present; that of the bias is 1.
+
+    It is how far the labels of a feature's texts depart from the average, much as in Wang and
+    Manning (2012). Common neutral words thus stay out of the way of the few that matter.
+    """
+    seen, surplus = np.zeros(len(known) + 1), np.zeros(len(known) + 1)
+    for active, departure in zip(texts, labels - labels.mean()):
+        seen[active] += 1
+        surplus[active] += departure
+    departures = np.abs(surplus[:-1]) / (seen[:-1] + _SMOOTHING_TEXTS)
+    return np.append(departures * np.where(known & 1, _PAIR_VALUE, 1.0), 1.0)
 
 
 def _frequent(arrays: list[np.ndarray], times: int) -> np.ndarray:
