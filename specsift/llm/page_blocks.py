@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from contextlib import suppress
 from html.parser import HTMLParser
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ _BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
     pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SILENT_TAGS = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg
     template textarea title video""".split()
@@ -82,10 +83,11 @@ def parse_blocks(html: str | None) -> list[Block]:
 def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
     """One row for each of some blocks: its tag path, its hashed words and a few measures."""
     width = (_TAG_SLOTS + _NAME_SLOTS) // 8
-    paths = b"".join((block.tags << _NAME_SLOTS | block.names).to_bytes(width, "big") for block in blocks)
+    paths = ((block.tags << _NAME_SLOTS | block.names).to_bytes(width, "big") for block in blocks)
+    on_path = np.unpackbits(np.frombuffer(b"".join(paths), np.uint8)).reshape(len(blocks), -1)
     words = [block.text.encode().lower().split() for block in blocks]
     counts = np.array([len(some) for some in words])
-    hashes = np.fromiter((zlib.crc32(word) for some in words for word in some), np.int64, counts.sum())
+    hashes = np.fromiter(map(zlib.crc32, chain(*words)), np.int64, counts.sum())
     slots = np.repeat(np.arange(len(blocks)) * _WORD_SLOTS, counts) + hashes % _WORD_SLOTS
     bags = np.bincount(slots, minlength=len(blocks) * _WORD_SLOTS).reshape(-1, _WORD_SLOTS)
     measures = [
@@ -100,7 +102,6 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
         )
         for block, count in zip(blocks, counts)
     ]
-    on_path = np.unpackbits(np.frombuffer(paths, np.uint8)).reshape(len(blocks), -1)
     return np.hstack([on_path / 4, bags / (counts[:, None] + 2), measures], dtype=np.float32)
 
 
@@ -125,11 +126,11 @@ class _BlockParser(HTMLParser):
         self._climb = self._descent = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _BLOCK_TAGS and not self._open[-1].is_silent
-        if is_block:
+        is_block = tag in _BLOCK_TAGS
+        while is_block and self._is_closed_by(tag):
+            self._close_from(self._open[-1].block)
+        if is_block and not self._open[-1].is_silent:
             self._end_block()
-            while self._open[self._open[-1].block].tag in ("p", *_CLOSED_BY.get(tag, ())):
-                self._close_from(self._open[-1].block)
         if tag == "br":
             self.handle_data(" ")
         if tag in _VOID_TAGS or tag in ("html", "head", "body"):
@@ -154,7 +155,10 @@ class _BlockParser(HTMLParser):
         if not depths:
             if tag == "p" and not self._open[-1].is_silent:
                 self._end_block()
-        elif tag in _BLOCK_TAGS or depths[-1] > self._open[-1].block:
+            return
+        # An inline element that was left open does not end the blocks that began after it.
+        ends_blocks = tag in _BLOCK_TAGS or self._open[depths[-1]].is_silent
+        if ends_blocks or depths[-1] > self._open[-1].block:
             self._close_from(depths[-1])
 
     def handle_data(self, data: str) -> None:
@@ -171,14 +175,21 @@ class _BlockParser(HTMLParser):
         super().close()
         self._end_block()
 
+    def _is_closed_by(self, tag: str) -> bool:
+        """Whether a start tag implies the end of the current block."""
+        innermost, block = self._open[-1], self._open[self._open[-1].block]
+        is_in_reach = innermost.is_silent == block.is_silent
+        return is_in_reach and block.tag in ("p", *_CLOSED_BY.get(tag, ()))
+
     def _close_from(self, depth: int) -> None:
-        if depth <= self._open[-1].block:
+        if depth <= self._open[-1].block and not self._open[depth].is_silent:
             self._end_block()
         while len(self._open) > depth:
             closed = self._open.pop()
             self._depths[closed.tag].pop()
             if closed.block == len(self._open):
-                self._climb, self._descent = self._climb + (not self._descent), max(self._descent - 1, 0)
+                self._climb += not self._descent
+                self._descent = max(self._descent - 1, 0)
 
     def _end_block(self) -> None:
         leaves, self._leaves = self._leaves, []
@@ -203,8 +214,8 @@ def _zone(outer: int, tag: str, words: set[str]) -> int:
     if tag == "main" or (tag == "h1" and outer == MAIN_HEADER):
         return MAIN
     # The id of a heading repeats its words, whatever they are.
-    framing = (_FRAME_TAGS & {tag}) | (set() if re.match(r"h\d", tag) else _BOILERPLATE_WORDS & words)
-    if framing:
+    declared = set() if re.match(r"h\d", tag) else _BOILERPLATE_WORDS & words
+    if framing := (_FRAME_TAGS & {tag}) | declared:
         return MAIN_HEADER if framing == {"header"} and outer == MAIN else BOILERPLATE
     if outer in (BOILERPLATE, MAIN_HEADER):
         return outer

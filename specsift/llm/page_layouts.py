@@ -23,6 +23,8 @@ _DECLARATIONS = {
     "comments": (['section id="comments"'], ["comments", "replies"]),
     "footer": (["footer"], ["footer", "copyright"]),
 }
+_ABOVE_ARTICLE = ("notice", "header", "menu", "sidebar")
+_BELOW_ARTICLE = ("comments", "form", "sidebar", "menu", "footer")
 
 
 class PageComposer:
@@ -36,36 +38,41 @@ class PageComposer:
         """The blocks of a new page, and which of them belong to its article."""
         choose, chance = self._random.choice, self._random.random
         candour, clutter = choose([0.0, 0.7, 1.0, 1.0]), choose([0.0, 0.3, 0.6, 0.6, 0.9])
-        before = [part for part in ("notice", "header", "menu", "sidebar") if chance() < clutter]
-        after = [part for part in ("comments", "form", "sidebar", "footer") if chance() < clutter]
+        before = [part for part in _ABOVE_ARTICLE if chance() < clutter]
+        after = [part for part in _BELOW_ARTICLE if chance() < clutter]
         has_article = chance() < 0.93 or candour < 1 or not clutter
-        article = self._wrap("article", self._article(), choose([0.0, 1.0])) if has_article else ""
+        article = self._article(is_declared=chance() < 0.5) if has_article else ""
         above, below = ("".join(self._part(part, candour) for part in x) for x in (before, after))
         blocks = parse_blocks(self._nest(above + article + below))
         unmarked = [block._replace(text=block.text.lstrip(_MARK)) for block in blocks]
         return unmarked, [block.text.startswith(_MARK) for block in blocks]
 
-    def _article(self) -> str:
+    def _article(self, is_declared: bool) -> str:
         def line(tag: str, longest: int) -> str:
             return f"<{tag}>{_MARK}{self._phrase(longest)}</{tag}>"
 
         def lines(tag: str, longest: int) -> str:
             return "".join(line(tag, longest) for _ in self._some(4))
 
-        choose, tag = self._random.choice, self._random.choice(["p", "p", "p", "div"])
+        def paragraph() -> str:
+            return f"<{tag}>{_MARK}{self._prose()}</{tag}>"
+
+        choose, chance = self._random.choice, self._random.random
+        tag = choose(["p", "p", "p", "div"])
+        intruders = ["notice", "menu", "form", "sidebar", "comments", "footer"]
         others = (
-            lambda: line(choose(["h2", "h3", "h4", "pre", "blockquote", "figcaption", "dd", tag]), 9),
+            lambda: line(choose(["h2", "h3", "pre", "blockquote", "figcaption", "dd", tag]), 9),
             lambda: f"<ul>{lines('li', 12)}</ul>",
             lambda: f"<table><tr>{lines('th', 2)}</tr><tr>{lines('td', 4)}</tr></table>",
             lambda: f"<p>{_MARK}{self._prose()} {self._link()} <em>{self._prose()}</em></p>",
             lambda: f"<p>{_MARK}{self._link()}</p>",
-            lambda: self._part(choose(["notice", "menu", "form", "sidebar", "comments", "footer"]), 1),
-        )
-        body = (
-            choose(others)() if self._random.random() < 0.3 else f"<{tag}>{_MARK}{self._prose()}</{tag}>"
-            for _ in self._some(choose([1, 5, 14]))
+            lambda: self._part(choose(intruders), candour=1),
         )
-        return choose(["", line("h1", 9), line("h1", 9)]) + self._nest("".join(body))
+        length = self._some(choose([1, 5, 14]))
+        body = "".join(choose(others)() if chance() < 0.3 else paragraph() for _ in length)
+        with_byline = f"<header>{line('h1', 9)}<p>{self._phrase(9)}</p></header>"
+        title = choose(["", line("h1", 9), with_byline if is_declared else line("h1", 9)])
+        return self._wrap("article", title + self._nest(body), candour=is_declared)
 
     def _part(self, part: str, candour: float) -> str:
         def links() -> str:
@@ -74,7 +81,8 @@ class PageComposer:
             return f"<ul>{''.join(f'<li>{self._link()}</li>' for _ in self._some(5))}</ul>"
 
         def comment() -> str:
-            return f"<div><p><b>{self._phrase(2)}</b> says:</p><p>{self._prose()}</p><a>Reply</a></div>"
+            author = f"<p><b>{self._phrase(2)}</b> says:</p>"
+            return f"<div>{author}<p>{self._prose()}</p><a>Reply</a></div>"
 
         usual = {
             "header": lambda: f"<h1>{self._link()}</h1><p>{self._phrase(6)}</p>",
@@ -93,7 +101,8 @@ class PageComposer:
         """Put a part into an element that declares it with the probability ``candour``."""
         elements, names = _DECLARATIONS[part]
         if self._random.random() >= candour:
-            return f'<div class="c{self._random.randrange(1000)}">{inner}</div>'
+            anonymous = f'<div class="c{self._random.randrange(1000)}">{inner}</div>'
+            return self._random.choice([anonymous, anonymous, f"<table><tr><td>{inner}</table>"])
         element = self._random.choice([*elements, f'div class="{self._random.choice(names)}"'])
         return f"<{element}>{inner}</{element.split()[0]}>"
 
@@ -108,7 +117,8 @@ class PageComposer:
         return " ".join(self._random.choices(self._words, k=len(self._some(longest))))
 
     def _prose(self) -> str:
-        return self._phrase(self._random.choice([6, 30, 90])) + self._random.choice([".", ".", ".", ""])
+        choose = self._random.choice
+        return self._phrase(choose([6, 30, 90])) + choose([".", ".", ".", ""])
 
     def _link(self) -> str:
         return f"<a>{self._phrase(4)}</a>"
