@@ -12,7 +12,7 @@ from specsift.llm.logistic import fit_logistic
 
 VOTES = (-1, 0, 1)
 # What a labeler is assumed to vote on a false (first row) and on a true candidate, before any data.
-_ASSUMED_VOTES = np.array([[0.30, 0.65, 0.05], [0.02, 0.48, 0.50]])
+_ASSUMED_VOTES = np.array([[0.30, 0.60, 0.10], [0.01, 0.49, 0.50]])
 # The assumption weighs as much as this many candidates of either truth.
 _ASSUMED_CANDIDATES = 4.0
 _TOLERANCE = 1e-6
