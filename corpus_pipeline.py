@@ -2,8 +2,8 @@
 
 A stage takes the documents that the stage before it kept. All but the last return them with their
 columns unchanged, whatever other columns there are. Every stage reads whole texts, takes a null
-text for an empty one unless it says otherwise, and gives no rows for no rows. The operators say more
-about null ids and repeated rows.
+text for an empty one unless it says otherwise, and gives no rows for no rows. The operators say
+more about null ids and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +32,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows until each source, null too, nears its target. Copies keep their id."""
+    """Repeat or leave out rows until each source, null too, nears its target. Ids stay."""
     return queries.SOURCE_MIX.apply(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``piece_ids`` (null for a null text) and whether they are ``lossless``."""
+    """Each row's ``doc_id``, its ``piece_ids`` (null for a null text) and ``lossless``."""
     return encode_pieces(docs, queries.piece_vocabulary())
 
 

@@ -32,8 +32,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     Takes ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``; see
     :func:`~specsift.llm.reply_trees.best_paths` for the ranking and for broken trees. Returns
-    ``conv_id``, ``branch``, ``score``, the formatted ``text``, and ``loss_spans``: the ``start`` and
-    exclusive ``end``, in code points, of each assistant text in it.
+    ``conv_id``, ``branch``, ``score``, the formatted ``text``, and ``loss_spans``: the ``start``
+    and exclusive ``end``, in code points, of each assistant text in it.
 
     Null roles and texts are empty, and texts are kept whole. Of rows that share an id, the smallest
     role and text count. Null is a ``conv_id`` like any other. Other columns are ignored, and no
@@ -48,7 +48,7 @@ def format_dialogues(turns: DataFrame) -> DataFrame:
     Each row replies to the one before it, so every row appears, repeated ones too. Rows are ordered
     by ``turn``, null last, then by role and text.
     """
-    turns = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    turns = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
     content = F.unhex(F.sha2(F.concat(F.url_encode("role"), F.lit("\n"), "text"), 256))
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "tied_text")
     numbered = scratch_table(
@@ -67,12 +67,12 @@ def format_dialogues(turns: DataFrame) -> DataFrame:
 
 def parse_turns(formatted: Column | str) -> Column:
     """The original turns of a formatted conversation, as ``array<struct<role, text>>``."""
+
+    def original(role: Column, text: Column) -> Column:
+        return F.struct(F.url_decode(role).alias("role"), _unescape(text).alias("text"))
+
     roles, texts = (F.regexp_extract_all(formatted, F.lit(_TURN), group) for group in (1, 2))
-    return F.zip_with(
-        roles,
-        texts,
-        lambda role, text: F.struct(F.url_decode(role).alias("role"), _unescape(text).alias("text")),
-    )
+    return F.zip_with(roles, texts, original)
 
 
 def masked_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
@@ -110,13 +110,14 @@ def _format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
         (F.col("end") - F.length("turn") + F.col("loss_from")).alias("start"),
         (F.col("end") - len(TURN_END)).alias("end"),
     )
+    spans = F.collect_list(F.when(F.isnotnull("loss_from"), span))
     in_order = F.sort_array(F.collect_list(F.struct("position", "turn")))
     return (
         turns.withColumn("end", end)
         .groupBy("conv_id", "branch", "score")
         .agg(
             F.array_join(in_order["turn"], "").alias("text"),
-            F.sort_array(F.collect_list(F.when(F.isnotnull("loss_from"), span))).alias("loss_spans"),
+            F.sort_array(spans).alias("loss_spans"),
         )
     )
 

@@ -2,8 +2,8 @@
 
 Identical vectors are merged first. The others are range-joined in each block of
 :mod:`specsift.llm.subspaces`, cell by cell, and the candidates are verified on the whole vectors. A
-pair counts only in the first block that finds it, so the union needs no list of pairs. Crowded cells
-are cut into tiles, and a tile reports a count and one link per vector, however dense it is.
+pair counts only in the first block that finds it, so the union needs no list of pairs. Crowded
+cells are cut into tiles, and a tile reports a count and one link per vector, however dense it is.
 """
 
 from collections.abc import Iterator

@@ -86,7 +86,8 @@ def name_texts(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
 
 def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     """The blocks of every text, which has ``length`` of them. The empty text has an empty one."""
-    texts = documents.select(row_key().alias("row"), ascii_lower("text").cast("binary").alias("utf8"))
+    utf8 = ascii_lower("text").cast("binary")
+    texts = documents.select(row_key().alias("row"), utf8.alias("utf8"))
     length = F.greatest(F.ceil(F.length("utf8") / block_bytes), F.lit(1)).cast("int")
     return texts.withColumn("position", F.explode(F.sequence(F.lit(0), length - 1))).select(
         "row",
@@ -98,7 +99,7 @@ def _blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _sort_into_names(items: DataFrame) -> Scratch:
-    """Replace each value by a name. A sliced value gets one per slice, and a ``witness`` in each."""
+    """Replace each value by a name. A sliced value gets a name and a ``witness`` per slice."""
     salt = F.pmod(F.xxhash64("row", "position"), F.col("_slices"))
     sharded = items.withColumn("shard", F.pmod(F.xxhash64("value", salt), F.lit(_SHARDS)))
     in_order = Window.partitionBy("shard").orderBy("value")

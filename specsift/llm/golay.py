@@ -5,9 +5,9 @@ bits, a word halfway between them decodes to a codeword within four bits of both
 within four bits of a word, of which there are one or six, are keys that survive two errors.
 
 A fingerprint has three segments. A *layout* says how each enters a key: by its nearby codewords
-(``~``), by its exact bits (``=``) or not at all (``.``). With at most four errors, either no segment
-has more than two (``~~~``), or one has three or more, which leaves one segment intact and at most
-one error for the third (``=~.`` in some order). That makes about 180 keys of 33 to 36 bits.
+(``~``), by its exact bits (``=``) or not at all (``.``). With at most four errors, either no
+segment has more than two (``~~~``), or one has three or more, which leaves one segment intact and
+at most one error for the third (``=~.`` in some order). That makes about 180 keys of 33 to 36 bits.
 """
 
 from itertools import combinations, permutations

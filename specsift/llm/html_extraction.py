@@ -2,8 +2,8 @@
 
 A page is a sequence of text blocks, each described by its tag path and its hashed words, much as in
 Leonhardt et al. (2020). A bidirectional LSTM reads the whole sequence and decides for every block
-whether it belongs to the article. It needs no hand labels: it learns from pages whose markup declares
-their main content, and from the practice pages of :mod:`specsift.llm.page_layouts`.
+whether it belongs to the article. It needs no hand labels: it learns from pages whose markup
+declares their main content, and from the practice pages of :mod:`specsift.llm.page_layouts`.
 
 Extraction reads each page once, where it is stored, and needs no shuffle.
 """

@@ -146,7 +146,8 @@ def _cuts_outside(pieces: list[bytes]) -> np.ndarray:
     """For every two adjacent bytes, whether a cut between them splits no piece and no character."""
     may_cut = np.ones((256, 256), bool)
     may_cut[:, 0x80:0xC0] = False
-    before, after = (b"".join(piece[part] for piece in pieces) for part in (slice(-1), slice(1, None)))
+    before = b"".join(piece[:-1] for piece in pieces)
+    after = b"".join(piece[1:] for piece in pieces)
     may_cut[np.frombuffer(before, np.uint8), np.frombuffer(after, np.uint8)] = False
     return may_cut
 

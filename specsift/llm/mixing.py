@@ -145,7 +145,8 @@ def _water_level(sources: DataFrame, supply: Column, budget: float) -> float:
     while True:
         exhausted = F.col("weight") * level > supply
         given, open_weight = weighted.agg(
-            F.sum(F.when(exhausted, supply).otherwise(0)), F.sum(F.when(~exhausted, F.col("weight")))
+            F.sum(F.when(exhausted, supply).otherwise(0)),
+            F.sum(F.when(~exhausted, F.col("weight"))),
         ).first()
         if not open_weight or (budget - given) / open_weight <= level:
             return level

@@ -39,10 +39,12 @@ def encode_pieces(
             texts, seeds = chunk["text"].to_pylist(), chunk["seed"].to_numpy().view(np.uint64)
             ids = sample_ids(texts, seeds, vocabulary, sharpness)
             lossless = [back == text for back, text in zip(decode_ids(ids, vocabulary), texts)]
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "piece_ids": ids, "lossless": lossless})
+            columns = {"doc_id": chunk["doc_id"], "piece_ids": ids, "lossless": lossless}
+            yield pa.record_batch(columns)
 
     seeded = documents.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id").alias("seed"))
-    return seeded.mapInArrow(encode, f"{_id_column(documents)}, piece_ids array<int>, lossless boolean")
+    schema = f"{_id_column(documents)}, piece_ids array<int>, lossless boolean"
+    return seeded.mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -81,7 +83,8 @@ def sample_ids(
     for first, last in pairwise(np.unique(stretches)):
         offsets, starts = cuts[first : last + 1], cuts[first:last]
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        segments = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
+        in_order = pa.Array.from_buffers(pa.large_string(), len(starts), buffers)
+        segments = in_order.dictionary_encode()
         owners = np.searchsorted(text_starts, starts, "right") - 1
         places = (starts - text_starts[owners]).astype(np.uint64)
         ids, counts = Lattice(segments.dictionary, vocabulary, sharpness).sample_backward(
@@ -98,7 +101,8 @@ def sample_ids(
 def decode_ids(ids: pa.ListArray, vocabulary: Vocabulary) -> list[str | None]:
     """The text that each list of ids spells."""
     flat = ids.flatten().fill_null(-1).to_numpy()
-    spelled = vocabulary.spellings.take(np.where(flat < 0, vocabulary.size, flat.clip(max=vocabulary.size)))
+    is_id = (flat >= 0) & (flat < vocabulary.size)
+    spelled = vocabulary.spellings.take(np.where(is_id, flat, vocabulary.size))
     lengths = ids.value_lengths().fill_null(0).to_numpy()
     bounds = pa.array(np.append(0, lengths.cumsum()), pa.int32())
     joined = pc.binary_join(pa.ListArray.from_arrays(bounds, spelled, mask=ids.is_null()), b"")

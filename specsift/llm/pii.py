@@ -46,8 +46,8 @@ def find_personal_data(documents: DataFrame, kinds: Sequence[Kind] = KINDS) -> D
             "is_base": F.get(F.lit([kind.is_base for kind in kinds]), "kind"),
         }
     )
-    is_well_formed = F.col("votes")[0] > 0
-    accepted = scored.where(F.when(F.col("is_base"), is_well_formed).otherwise(F.col("probability") > 0.5))
+    is_well_formed, is_likely = F.col("votes")[0] > 0, F.col("probability") > 0.5
+    accepted = scored.where(F.when(F.col("is_base"), is_well_formed).otherwise(is_likely))
     name = F.get(F.lit([kind.name for kind in kinds]), "kind").alias("kind")
     span = F.struct(name, "start", "end", "probability", "is_base").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct("start", "kind", span)))["span"]
@@ -57,7 +57,7 @@ def find_personal_data(documents: DataFrame, kinds: Sequence[Kind] = KINDS) -> D
 
 
 def voted_candidates(documents: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-    """Every candidate's ``row``, ``kind`` (by index), ``start``, ``end``, ``votes`` and ``traits``."""
+    """Each candidate's ``row``, ``kind`` (an index), ``start``, ``end``, ``votes``, ``traits``."""
     match, before, after = (F.col(f"found.{part}") for part in ("match", "before", "after"))
     found = _matches(documents, kinds).select(
         "row",
@@ -75,12 +75,13 @@ def voted_candidates(documents: DataFrame, kinds: Sequence[Kind] = KINDS) -> Dat
         voted.drop("match", "before", "after")
         .distinct()
         .withColumn("end", F.sum(F.col("skipped") + F.col("length")).over(in_text_order))
-        .select("row", "kind", (F.col("end") - F.col("length")).alias("start"), "end", "votes", "traits")
+        .withColumn("start", F.col("end") - F.col("length"))
+        .select("row", "kind", "start", "end", "votes", "traits")
     )
 
 
 def _matches(documents: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    """Each match, with the text ``before`` and ``after`` it up to the neighbouring ones of its kind."""
+    """Each match, with the text ``before`` and ``after`` it up to its neighbours of that kind."""
     text = F.col("text")
     screens = {needs: f"has_{i}" for i, needs in enumerate(dict.fromkeys(k.needs for k in kinds))}
     screened = documents.select(row_key().alias("row"), or_empty("text").alias("text")).withColumns(
@@ -91,12 +92,13 @@ def _matches(documents: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         for kind in kinds
     )
     splits = ((F.col("kind") == i, F.split(text, kind.pattern)) for i, kind in enumerate(kinds))
+    with_context = F.arrays_zip("match", "before", "after")
     return (
         screened.select("row", "text", F.posexplode(F.array(*searches)).alias("kind", "match"))
         .where(F.size("match") > 0)
         .withColumn("before", first_match(splits, None))
         .withColumn("after", F.slice("before", 2, F.size("match")))
-        .select("row", "kind", F.posexplode(F.arrays_zip("match", "before", "after")).alias("number", "found"))
+        .select("row", "kind", F.posexplode(with_context).alias("number", "found"))
         .where(F.isnotnull("found.match"))
     )
 
@@ -144,7 +146,8 @@ def _train(candidates: DataFrame) -> Column:
     fitted = []
     for kind in sorted({pattern.kind for pattern in patterns}):
         columns = zip(*(pattern[1:] for pattern in patterns if pattern.kind == kind))
-        fitted.append((F.col("kind") == kind, F.lit(fit_classifier(*map(np.array, columns)).tolist())))
+        learned = fit_classifier(*map(np.array, columns))
+        fitted.append((F.col("kind") == kind, F.lit(learned.tolist())))
     weights = first_match(fitted, F.array().cast("array<double>"))
     terms = F.zip_with(inputs, weights, lambda holds, weight: holds.cast("double") * weight)
     return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))

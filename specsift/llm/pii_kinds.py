@@ -37,6 +37,7 @@ _MAIL_CUES = "email mail contact write reach"
 _PHONE_CUES = "phone telephone tel mobile cell fax call dial reach"
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_NAME_PART = r"\p{Lu}\p{Ll}++"
 _SPELLED_DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 
 
@@ -193,7 +194,7 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{any_of(_TITLES)} )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++){{1,2}}",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{any_of(_TITLES)} ){_NAME_PART}(?: {_NAME_PART}){{1,2}}",
         known_start=f"{any_of(_GIVEN_NAMES)} ",
         known_end=f" {any_of(_FAMILY_NAMES)}",
         cues=f"{_TITLES} name named signed regards",

@@ -76,7 +76,7 @@ def measures(text: str) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class QualityModel:
-    """The weights of the features, and the slope and offset that turn merit into log odds of good."""
+    """The feature weights, and the slope and offset that turn merit into the log odds of good."""
 
     weights: np.ndarray
     calibration: tuple[float, float]
@@ -134,7 +134,8 @@ def train_quality(
     features = _features(np.reshape([row.measures for row in rows], (len(rows), len(measures("")))))
     is_good = np.array([row.label == 1 for row in rows], bool)
     if is_good.all() or not is_good.any():
-        return QualityModel(np.zeros(features.shape[1]), (0.0, np.inf if is_good.all() else -np.inf))
+        certainty = np.inf if is_good.all() else -np.inf
+        return QualityModel(np.zeros(features.shape[1]), (0.0, certainty))
     draw = np.random.default_rng(0).choice
     winners, losers = (draw(np.flatnonzero(side), pairs) for side in (is_good, ~is_good))
     weights = fit_bradley_terry(features, winners, losers)

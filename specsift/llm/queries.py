@@ -125,7 +125,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.array_join(masked_texts("text", "loss_spans"), "").alias("trained"),
         F.length("text").cast("bigint").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return read_back.select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),

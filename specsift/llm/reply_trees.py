@@ -15,10 +15,9 @@ from specsift.operators.skew import lookup, top_per_group
 from specsift.sources.storage import Scratch
 
 
-def message_key(message_id: Column | str = "message_id") -> Column:
+def message_key(id_column: str = "message_id") -> Column:
     """A message's identity among all trees. Inside this struct, null joins with null."""
-    message_id = F.col(message_id) if isinstance(message_id, str) else message_id
-    return F.struct("conv_id", message_id.alias("message_id"))
+    return F.struct("conv_id", F.col(id_column).alias("message_id"))
 
 
 def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
@@ -34,14 +33,15 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     parent = F.when(F.col("parent_id").isNotNull(), message_key("parent_id"))
-    step = F.struct(parent.alias("ancestor"), F.lit(1).cast("bigint").alias("length"), score.alias("total"))
+    step = F.struct(parent.alias("ancestor"), score.alias("total"))
     steps = replies.groupBy(message_key().alias("node")).agg(F.min(step).alias("step"))
-    levels = _double_until_rooted(steps.select("node", "step.*"))
+    levels = _double_until_rooted(steps.selectExpr("node", "step.*", "1L AS length"))
 
     parents = levels[0].select(F.col("ancestor").alias("node")).dropna().distinct()
     leaves = _rooted(levels).join(parents, "node", "left_anti")
-    paths = leaves.withColumns({"conv_id": F.col("node.conv_id"), "score": F.col("total") / F.col("length")})
-    chosen = top_per_group(paths, ["conv_id"], [F.desc("score"), F.desc("length"), "node"], branches)
+    paths = leaves.selectExpr("node", "node.conv_id", "length", "total / length AS score")
+    best_first = [F.desc("score"), F.desc("length"), "node"]
+    chosen = top_per_group(paths, ["conv_id"], best_first, branches)
     members = chosen.select(
         F.col("place").alias("branch"), "score", "node", (F.col("length") - 1).alias("position")
     )
@@ -82,6 +82,7 @@ def _with_ancestors(members: DataFrame, level: DataFrame, distance: int) -> Data
     """The members, and the message so many steps above each that has one."""
     jumps = level.where(F.col("ancestor").isNotNull()).select("node", "ancestor")
     itself = F.struct("node", "position")
-    above = F.struct(F.col("ancestor").alias("node"), (F.col("position") - distance).alias("position"))
+    higher = F.col("position") - distance
+    above = F.struct(F.col("ancestor").alias("node"), higher.alias("position"))
     both = F.when(F.col("position") >= distance, F.array(itself, above)).otherwise(F.array(itself))
     return members.join(jumps, "node", "left").select("branch", "score", F.inline(both))

@@ -91,7 +91,7 @@ def _intervals(axes: int, radius: float, crowding: float) -> list[int]:
     def share(count: int) -> float:
         return (1 + (count - 1) * radius * _DENSITY) / count
 
-    counts = [1] * axes
-    while crowding * math.prod(map(share, counts)) > 1 and (min(counts) + 1) * radius * _DENSITY <= 1:
+    counts, finest = [1] * axes, 1 // (radius * _DENSITY)
+    while crowding * math.prod(map(share, counts)) > 1 and min(counts) < finest:
         counts[counts.index(min(counts))] += 1
     return counts

@@ -20,7 +20,7 @@ def survivors(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     ``verdicts`` has the :func:`row_key` as ``row``, and ``kept``, for every row of ``documents``.
     As long as the list of rows that go is small enough to broadcast, no text is shuffled.
     """
-    by_key = verdicts.groupBy("row").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    by_key = verdicts.groupBy("row").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     affected = Scratch(
         by_key.where(~F.col("kept") | (F.col("rows") > 1)),
         keys=F.count("*"),
