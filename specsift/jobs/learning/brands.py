@@ -1,7 +1,7 @@
 """Learning brands from messages that were labelled by hand.
 
 The model is a table, not a matrix, so it can hold any number of brands and spellings. For each
-*clue* in the labelled messages (a spelling of the brand, a word of the title, a model code, a
+*clue* in the labelled messages (a piece of the brand text, a word of the title, a model code, a
 barcode) it records how strongly the clue points to a brand. A new message gets the brand that its
 clues vote for.
 """
@@ -26,8 +26,8 @@ HOLD_OUT_EVERY = 5
 
 # A clue votes only for brands with at least this share of its examples; the rest is noise.
 _MIN_SHARE = 0.1
-# Longer texts are not a brand name with a typo in it. They still count whole and word by word.
-_LONGEST_NAME = 40
+# A typo spoils only the few overlapping pieces of a name that it lies in. These are their sizes.
+_PIECE_LETTERS = (3, 4)
 # Votes are whole numbers of this many parts, so that their sum does not depend on its order.
 _VOTE_PARTS = 1_000_000
 
@@ -101,11 +101,9 @@ def _winners(votes: DataFrame, keys: list[str]) -> DataFrame:
 
 def _with_clues(rows: DataFrame) -> DataFrame:
     name = F.col("name")
-    # Two spellings that are one typo apart become equal when each drops at most one letter.
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(name) + 1), lambda at: F.overlay(name, F.lit(""), at, 1)
-    )
-    spellings = F.when(F.length(name) <= _LONGEST_NAME, shortened).otherwise(F.array(name))
+    bounded = F.concat(F.lit("<"), name, F.lit(">"))
+    pieces = (F.regexp_extract_all(bounded, F.lit(f"(?=(.{{{n}}}))")) for n in _PIECE_LETTERS)
+    spellings = F.concat(F.array(name), *pieces)
     words = F.split(_folded(F.concat_ws(" ", "evidence.text", "evidence.title")), "[^a-z]+")
     identifiers = F.array(
         F.concat(F.lit("model:"), "evidence.model_code"),

@@ -1,13 +1,31 @@
-"""A yes-or-no classifier that copes with too few examples."""
+"""Fitting linear models to convergence, and a yes-or-no classifier that copes with few examples."""
 
+import json
+import logging
+
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# MLlib insists on a limit. This one lies far beyond the few dozen iterations that a fit takes.
+MAX_ITERATIONS = 10_000
+
+_LOG = logging.getLogger(__name__)
 _DIGITS = 6
 
 
+def fit_to_convergence(
+    learner: LogisticRegression | LinearRegression, examples: DataFrame
+) -> Model:
+    """Train until the learner's tolerance is met, and warn if it never was."""
+    model = learner.setMaxIter(MAX_ITERATIONS).fit(examples)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        _LOG.warning("%s did not converge in %d iterations", learner.uid, MAX_ITERATIONS)
+    return model
+
+
 def with_probability(rows: DataFrame, examples: DataFrame, regularization: float) -> DataFrame:
     """Add the ``probability`` of a yes, by logistic regression on the vector ``features``.
 
@@ -19,6 +37,19 @@ def with_probability(rows: DataFrame, examples: DataFrame, regularization: float
     share_of_yes = examples.agg(F.avg("label")).first()[0]
     if share_of_yes in (None, 0.0, 1.0):
         return rows.withColumn("probability", F.lit(share_of_yes).cast("double"))
-    model = LogisticRegression(regParam=regularization, maxIter=25, tol=1e-4).fit(examples)
-    probability = F.bround(vector_to_array(F.col("probability"))[1], _DIGITS)
-    return model.transform(rows).select(*rows.columns, probability.alias("probability"))
+    model = fit_to_convergence(LogisticRegression(regParam=regularization, tol=1e-4), examples)
+    margin = model.intercept + _dot(F.col("features"), model.coefficients.toArray().tolist())
+    return rows.withColumn("probability", F.bround(1 / (1 + F.exp(-margin)), _DIGITS))
+
+
+def _dot(vector: Column, weights: list[float]) -> Column:
+    """The dot product with a dense or sparse vector.
+
+    The fitted model is not sent to the tasks, because it drags its session along, and that cannot
+    be serialized once any job has observed a metric in it.
+    """
+    parts, table = F.unwrap_udt(vector), F.from_json(F.lit(json.dumps(weights)), "array<double>")
+    terms = F.transform(
+        parts["values"], lambda value, at: value * table[F.coalesce(parts["indices"][at], at)]
+    )
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -1,12 +1,15 @@
 """Predicting a listing's category and price from its cleaned specs alone."""
 
+import math
+import sys
+
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specsift.functions.values import amount, plain_number
-from specsift.jobs.learning.classifier import with_probability
+from specsift.jobs.learning.classifier import fit_to_convergence, with_probability
 from specsift.plans.listings import current_listings
 from specsift.rules.record_types import DISPLAY
 from specsift.sources.storage import materialize
@@ -17,7 +20,8 @@ HELD_OUT_KEYS = "^[012]"
 _SPECS = [column for column, name in DISPLAY.columns.items() if name not in DISPLAY.passthrough]
 # These also count as magnitudes, so that a size never seen in training is not a stranger.
 _MAGNITUDES = ("screen_size", "refresh_rate", "brightness", "pixel_pitch", "pixel_density")
-_LARGEST_MAGNITUDE = 1e6
+# Beyond this exponent, in either direction, a double is no longer finite and positive.
+_LARGEST_EXPONENT = math.floor(math.log(sys.float_info.max))
 # Values are hashed into this many features, so a model's size does not grow with the data.
 _FEATURES = 2**13
 
@@ -44,8 +48,8 @@ def learn_expected_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what each current listing should cost, to fill missing prices and spot bargains.
 
     Specs multiply a price, so the model is linear in its logarithm. The Huber loss keeps prices
-    with a lost decimal point from dragging it along. Estimates stay within the range of the
-    training prices, and are null only if there are none.
+    with a lost decimal point from dragging it along. Estimates are finite and positive, and null
+    only if there is no price to train on.
     """
     listings = _with_spec_features(spark, data_dir, "price")
     listings = listings.withColumn("amount", amount(F.col("price")))
@@ -54,10 +58,10 @@ def learn_expected_price(spark: SparkSession, data_dir: str) -> DataFrame:
     low, mean, high = examples.agg(F.min(log_amount), F.avg(log_amount), F.max(log_amount)).first()
     estimate = F.lit(mean).cast("double")
     if low != high:
-        regression = LinearRegression(loss="huber", regParam=0.02, maxIter=40)
-        model = regression.fit(examples.withColumn("label", log_amount - mean))
-        listings = model.transform(listings)
-        estimate = F.least(F.greatest(F.col("prediction") + mean, F.lit(low)), F.lit(high))
+        regression = LinearRegression(loss="huber", regParam=0.02)
+        model = fit_to_convergence(regression, examples.withColumn("label", log_amount - mean))
+        listings, largest = model.transform(listings), F.lit(_LARGEST_EXPONENT)
+        estimate = F.least(F.greatest(F.col("prediction") + mean, -largest), largest)
     return listings.select(
         "listing_key", "amount", "is_held_out", F.exp(estimate).alias("expected_amount")
     )
@@ -68,7 +72,7 @@ def _with_spec_features(spark: SparkSession, data_dir: str, target: str) -> Data
     derived = {}
     for spec in _MAGNITUDES:
         number = plain_number(F.col(spec))
-        derived[f"log_{spec}"] = F.when(number < _LARGEST_MAGNITUDE, F.log1p(number))
+        derived[f"log_{spec}"] = F.when(number < math.inf, F.log1p(number))
         derived[f"has_{spec}"] = F.isnotnull(spec)
     hasher = FeatureHasher(
         inputCols=[*_SPECS, *derived], outputCol="features", numFeatures=_FEATURES

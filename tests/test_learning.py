@@ -1,12 +1,17 @@
 """Models are accurate on held-out examples, and never learn from them."""
 
 import math
+import random
 import statistics
+import string
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from specsift import jobs
+from specsift.jobs.learning import classifier
 from tests.comparison import rows_of
 from tests.made_up import as_messages, key_of, listing, write_tables
 
@@ -116,3 +121,39 @@ def test_held_out_listings_teach_nothing(spark, tmp_path):
     untrained = write_tables(tmp_path / "untrained", raw_listings=as_messages(held_out))
     for job in (jobs.learn_missing_category, jobs.learn_expected_price):
         assert [row[-1] for row in rows_of(job(spark, untrained))] == [None] * len(held_out)
+
+
+def test_a_typo_is_forgiven_in_a_name_of_any_length(spark, tmp_path):
+    rng = random.Random(1)
+    names = ["".join(rng.choices(string.ascii_lowercase, k=size)) for size in (40, 41, 3_000)]
+    texts = [*names, *(f"{name[:9]}0{name[10:]}" for name in names)]
+    payloads = [listing(Brand=text, ModelNumber=str(n)) for n, text in enumerate(texts)]
+    data_dir = write_tables(
+        tmp_path,
+        profiles={},
+        raw_listings=as_messages(payloads, first_id=1),
+        brand_reviews=[{"review_id": n, "record_id": n, "brand": f"B{n}"} for n in (1, 2, 3)],
+    )
+    predicted = [brand for _, brand, _ in rows_of(jobs.learn_brand_labels(spark, data_dir))]
+    assert predicted == ["B1", "B2", "B3"] * 2
+
+
+def test_prices_are_extrapolated_to_sizes_beyond_those_seen(spark, tmp_path):
+    priced = [{"ScreenSize": f'{2**n}"', "Price": f"${2**n}"} for n in range(1, 16)]
+    huge = [{"ScreenSize": f'1{"0" * zeros}"'} for zeros in (6, 9, 300, 400)]
+    payloads = [listing(URL=str(n), **fields) for n, fields in enumerate(huge + priced)]
+    data_dir = write_tables(tmp_path, raw_listings=as_messages(payloads))
+    estimates = {row[0]: row[-1] for row in rows_of(jobs.learn_expected_price(spark, data_dir))}
+    million, billion, vast, endless = (estimates[key_of(str(n))] for n in range(4))
+    assert million < billion < vast < math.inf and vast > 2**15 and 0 < endless < math.inf
+
+
+def test_a_fit_that_does_not_converge_is_reported(spark, monkeypatch, caplog):
+    examples = spark.range(20).select(
+        array_to_vector(F.array(F.col("id") / 3)).alias("features"), F.expr("id > 5 AS label")
+    )
+    classifier.with_probability(examples, examples, regularization=0.01)
+    assert "did not converge" not in caplog.text
+    monkeypatch.setattr(classifier, "MAX_ITERATIONS", 1)
+    classifier.with_probability(examples, examples, regularization=0.01)
+    assert "did not converge" in caplog.text
