@@ -15,6 +15,11 @@ _LITERALS = re.compile(r"\\Q.*?\\E|\\.|\[\^?\]?(?:\\.|[^\]\\])*\]", re.DOTALL)
 # The start of a pattern that must begin with a word character: a word, or a choice of words.
 _WORD = r"\w(?![?*{])(?:\\[^Q]|[^()|\\\[])*"
 _WORD_START = re.compile(rf"(?:\w|\(\?:{_WORD}(?:\|{_WORD})*\))(?![?*{{])", re.ASCII)
+# A pattern that skips as little as it can, and then captures a number such as (\d+(?:\.\d+)?).
+_SKIP_TO_NUMBER = re.compile(
+    r"(?:\.|\[(?:\\.|[^\]\[\\])+\])\*\?"
+    r"(?=\(\\d\+(?:\(\?:\\\.\\d\+\)\?)?(?::\\d\+)?\)(?![?*{])(?!.*\\[1-9k]))"
+)
 _GROUP_OPENING = re.compile(r"\((?!\?)|\(\?<\w")
 
 
@@ -25,6 +30,10 @@ def anywhere(pattern: str) -> str:
 
 def whole_text(pattern: str) -> str:
     """The form of a rule's pattern that must cover a text, a final line break included."""
+    if skip := _SKIP_TO_NUMBER.match(pattern):
+        # If a number cannot match from its first digit, it cannot from a later one. Not trying
+        # those changes no result, and makes a long run of digits cost linear time.
+        pattern = rf"{skip[0]}(?<!\d){pattern[skip.end():]}"
     return rf"(?i)\A(?:{_with_ascii_boundaries(pattern)})\z"
 
 

@@ -172,13 +172,11 @@ def rule_profiles() -> dict[str, dict]:
     display = json.loads(STARTER_DISPLAY_FILE.read_text())
     fields = display["fields"]
     for name, later in {
-        "ResponseTime": r".*?(\d+)\s*ms\s*\(?gtg.*",
-        "HeightAdjustment": r"\s*no\b.*()",
-        "AspectRatio": "wide.*",
+        "ResponseTime": r"[^\r\n]*?(\d+)\s*ms\s*\(?gtg[^\r\n]*",
+        "HeightAdjustment": r"\s*no\b[^\r\n]*()",
+        "AspectRatio": r"wide[^\r\n]*",
     }.items():
         fields[name]["captures"] = [fields[name]["captures"], later]
-    # Engines disagree on whether a dot matches a carriage return.
-    display = json.loads(json.dumps(display).replace(".*", r"[^\\r\\n]*"))
     proposed, presentation = json.loads(json.dumps([display, display]))
     proposed["fields"]["ScreenSize"] = {"captures": r'(\d+)(?:\.\d+)?\s*(?:"|inches|zoll)'}
     proposed["fields"]["hdmi"] = {"captures": r"(\d)"}
@@ -220,12 +218,12 @@ def frame(spark: SparkSession, payloads: list[str | None]) -> DataFrame:
     return spark.createDataFrame(_message_table(as_messages(payloads)), MESSAGE_SCHEMA)
 
 
-def deliver(feed: Path, messages: list[dict]) -> None:
-    """Let a file of messages appear in a folder, all at once."""
+def deliver(feed: Path, messages: list[dict]) -> Path:
+    """Let a file of messages appear in a folder, all at once, and return its path."""
     feed.mkdir(exist_ok=True)
     name = f"part-{len(list(feed.iterdir()))}.parquet"
     pq.write_table(_message_table(messages), feed / f".{name}")
-    (feed / f".{name}").rename(feed / name)
+    return (feed / f".{name}").rename(feed / name)
 
 
 def _listed(value) -> list:

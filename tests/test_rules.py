@@ -1,10 +1,14 @@
 """Rule sets, and how their labels, captures and expansions behave."""
 
+import random
+import re
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from specsift import RuleSet, at_least, read_rules
-from specsift.functions.fields import is_present, raw
+from specsift import RuleSet, at_least, read_rules, starter_display_rules
+from specsift.functions.fields import hashed_key, is_present, raw
 from specsift.functions.patterns import group_count
 from specsift.functions.resolution import resolve
 from specsift.operators.decode import decode
@@ -106,3 +110,34 @@ def test_contradictory_declarations_are_refused():
         RuleSet(expansions=[ExpandRule(1, "L", ",", "a", "A"), ExpandRule(2, "L", ";", "b", "B")])
     with pytest.raises(ValueError, match="3 of 2"):
         at_least(3, "A", "B")
+
+
+def test_the_starter_rules_read_across_line_ends(spark):
+    rules = starter_display_rules().for_field("ScreenSize")
+    texts = ['27"', '27"\r', '27"\r\n', 'Size:\r\n27"']
+    assert set(evaluate(spark, lambda text: resolve(text, rules), texts).values()) == {"27"}
+
+
+def test_a_long_run_of_digits_is_resolved_in_linear_time(spark):
+    rules, digits = starter_display_rules().for_field("PixelDensity"), "7" * 200_000
+    started = time.monotonic()
+    resolved = evaluate(spark, lambda text: resolve(text, rules), [digits, f"{digits}, 109 ppi"])
+    assert list(resolved.values()) == [None, "109"] and time.monotonic() - started < 30
+
+
+@pytest.mark.parametrize(
+    "pattern",
+    [r".*?(\d+(?:\.\d+)?) ?m.*", r"[^m]*?(\d+)1m", r".*?(\d+)?m", r".*?(\d+)m\1", r".*(\d+)m"],
+)
+def test_skipping_to_a_number_captures_what_the_pattern_says(spark, pattern):
+    rng = random.Random(2)
+    texts = {"".join(rng.choices("1122. m", k=rng.randrange(8))) for _ in range(2_000)}
+    rules = RuleSet.from_dict({"fields": {"F": {"captures": pattern}}}).for_field("F")
+    expected = {text: (found := re.fullmatch(pattern, text)) and found[1] for text in texts}
+    assert evaluate(spark, lambda text: resolve(text, rules), texts) == expected
+
+
+def test_the_key_of_a_known_url_never_changes(spark):
+    url = "https://www.newegg.ca/Product/Product.aspx?Item=N82E16824014378"
+    keys = decode(frame(spark, [listing(URL=url)]), ["URL"]).select(hashed_key("URL"))
+    assert rows_of(keys) == [("916972655fc2d994c5837b8479f13f08",)]
