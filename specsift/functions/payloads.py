@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from specsift.functions.expressions import no_text, using
 
-# The options under which Spark reads standard JSON, no more and no less.
+# The options under which Spark reads standard JSON. No option lifts two limits of its parser, so
+# more than 1,000 levels or a name of over 50,000 characters makes a payload unreadable.
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,6 +23,7 @@ NESTED = (OBJECT, ARRAY)
 
 # Quantifiers are possessive so that long values cannot exhaust the matcher's stack.
 _SCALAR = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+|true|false)'
+_FENCED_SCALAR = r'"#([-+.\w]++)"|(")((?:[^"\\#]++|\\.|#(?!"))*+)#"'
 _UNQUOTED_VALUE = r':(?!")(?<=["\s]:)\s*+[^"]'
 _NUMBER_OR_NESTED = r':(?!")(?<=["\s]:)\s*+[^"ntf]'
 
@@ -48,6 +50,42 @@ def members(payload: Column) -> Column:
     return using(listed, _last_of_each_name)
 
 
+def json_members(payload: Column) -> Column:
+    """Like :func:`members`, as ``array<struct<name, json>>``, each value as exact JSON text."""
+
+    def restored(entry: Column) -> Column:
+        value = entry["value"]
+        fenced = F.when(value.endswith("}") | value.endswith("]"), value).otherwise(as_json(value))
+        name = F.left(entry["key"], F.length(entry["key"]) - 1)
+        return json_member(name, F.regexp_replace(fenced, _FENCED_SCALAR, "$1$2$3$2"))
+
+    # Every scalar is parsed as a string, with its text before a # or its bare spelling after it.
+    entries = _entries(F.regexp_replace(payload, _SCALAR, '"$1#$2"'))
+    listed = F.when(F.isnotnull(_entries(payload)), F.transform(entries, restored))
+    return using(listed, _last_of_each_name)
+
+
+def json_member(name: Column, json: Column) -> Column:
+    """One entry of :func:`json_members`."""
+    return F.struct(name.alias("name"), json.alias("json"))
+
+
+def json_object(listed: Column) -> Column:
+    """The JSON object that has the given :func:`json_members`."""
+    pairs = F.transform(listed, lambda pair: F.concat_ws(":", as_json(pair["name"]), pair["json"]))
+    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+
+def as_json(text: Column) -> Column:
+    """A text as a JSON string, and null as JSON null."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def member_named(listed: Column, name: str) -> Column:
+    """The member of a list that has this name, or null."""
+    return F.get(F.filter(listed, lambda member: member["name"] == name), 0)
+
+
 def names_of_kind(listed: Column, *kinds: str) -> Column:
     """The names of those :func:`members` that are of one of the kinds; never null."""
     chosen = F.filter(listed, lambda member: member["kind"].isin(*kinds))

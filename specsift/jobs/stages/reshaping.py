@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from specsift.functions.fields import raw
 from specsift.functions.text import snake_case
-from specsift.operators.expand import expand, tokens
-from specsift.operators.nest import nest
+from specsift.operators.expand import expand, expand_payload, tokens
+from specsift.operators.nest import nest, nest_payload
+from specsift.operators.outline import with_member_texts
 from specsift.plans.listings import readable_records
 from specsift.rules.record_types import DISPLAY, PORT_FIELDS
 from specsift.rules.rule_set import PackedField
-from specsift.sources.tables import read_rules
+from specsift.sources.tables import read_messages, read_rules
 
 _ADJUSTMENTS = ("HeightAdjustment", "TiltAdjustment", "SwivelAdjustment", "PivotAdjustment")
 
@@ -38,6 +39,26 @@ def nest_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return nest(readable_records(spark, data_dir, names).select("record_id", *texts), groups)
 
 
+def expand_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run expansion alone, from JSON payload to JSON payload, keeping every unknown name.
+
+    Returns each message with its new payload and a listing of that payload's ``members``.
+    """
+    messages = read_messages(spark, data_dir).drop("sent_at")
+    packed_fields = read_rules(spark, data_dir).packed_fields.values()
+    return with_member_texts(expand_payload(messages, packed_fields))
+
+
+def nest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run nesting alone, from JSON payload to JSON payload, keeping the members of no group.
+
+    Returns each message with its new payload and a listing of that payload's ``members``.
+    """
+    messages = read_messages(spark, data_dir).drop("sent_at")
+    groups = read_rules(spark, data_dir).groups
+    return with_member_texts(nest_payload(messages, groups), groups)
+
+
 def _unpack(
     spark: SparkSession, data_dir: str, name: str, usual_separators: str, shown: Sequence[str]
 ) -> DataFrame:

@@ -7,17 +7,20 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specsift.functions.expressions import no_text, remembered
+from specsift.functions import payloads
+from specsift.functions.expressions import no_text, remembered, using
 from specsift.functions.fields import is_json_null, raw, raw_column
 from specsift.functions.patterns import any_character_of, anywhere
 from specsift.rules.rule_set import PackedField, RuleSet
 
+_TEXTS = "array<struct<name:string,text:string>>"
 _CHOICE = "struct<field_name:string,own_text:string,token:string>"
 
 
-def tokens(packed: PackedField) -> Column:
-    """The packed field's text cut at its separators. Empty tokens go; none is trimmed."""
-    pieces = F.split(raw(packed.name), any_character_of(packed.separators))
+def tokens(packed: PackedField, text: Column | None = None) -> Column:
+    """A text, by default the field's, cut at its separators. Empty tokens go; none is trimmed."""
+    text = raw(packed.name) if text is None else text
+    pieces = F.split(text, any_character_of(packed.separators))
     return F.coalesce(F.array_remove(pieces, ""), F.array())
 
 
@@ -36,6 +39,35 @@ def expand(records: DataFrame, packed_fields: Iterable[PackedField]) -> DataFram
     return records.withColumns(token_lists).withColumns(changes).drop(*token_lists)
 
 
+def expand_payload(messages: DataFrame, packed_fields: Iterable[PackedField]) -> DataFrame:
+    """:func:`expand` from ``payload`` to ``payload``, which keeps the names that no rule knows.
+
+    All values are written as strings or JSON null. A packed field that is JSON null stays. The
+    payload becomes null if it is unreadable or holds an object or an array.
+    """
+    packed_fields = list(packed_fields)
+
+    def expanded(listed: Column) -> Column:
+        chosen = {}
+        for packed in packed_fields:
+            token_list = tokens(packed, payloads.member_named(listed, packed.name)["text"])
+            chosen |= {name: _last_mention(token_list, p) for name, p in packed.targets.items()}
+        offers = F.array(*(F.struct(F.lit(name), token) for name, token in chosen.items()))
+        filled = F.filter(offers.cast(_TEXTS), lambda offer: offer["text"].isNotNull())
+        is_flat = F.size(payloads.names_of_kind(listed, *payloads.NESTED)) == 0
+        return F.when(is_flat, using(filled, lambda targets: merged(listed, targets)))
+
+    def merged(listed: Column, targets: Column) -> Column:
+        def stays(name: Column, text: Column) -> Column:
+            is_unpacked = name.isin([packed.name for packed in packed_fields]) & text.isNotNull()
+            return ~is_unpacked & ~F.array_contains(targets["name"], name)
+
+        own = F.map_filter(F.map_from_arrays(listed["name"], listed["text"]), stays)
+        return F.to_json(F.map_concat(own, F.map_from_entries(targets)))
+
+    return messages.withColumn("payload", using(payloads.members(F.col("payload")), expanded))
+
+
 def target_texts(records: DataFrame, rules: RuleSet, names: Iterable[str], *keep: str) -> DataFrame:
     """What expansion chooses between, for each record and name.
 

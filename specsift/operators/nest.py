@@ -1,10 +1,12 @@
-"""Moving flat columns into structs."""
+"""Moving flat fields into groups."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from specsift.functions.expressions import using
+from specsift.functions.payloads import json_member, json_members, json_object, member_named
 from specsift.functions.text import snake_case
 
 
@@ -20,3 +22,30 @@ def nest(table: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
         *(column for column in table.columns if column not in moved),
         *(F.struct(*columns).alias(group) for group, columns in members.items()),
     )
+
+
+def nest_payload(messages: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    """:func:`nest` from ``payload`` to ``payload``. Members of no group keep their JSON value.
+
+    Inside a group every value is a string: JSON null becomes ``"null"``, and an object or an array
+    the empty string. Every group appears, even if empty. An unreadable payload becomes null.
+    """
+    moved = [*groups, *(name for names in groups.values() for name in names)]
+
+    def group_of(listed: Column, names: Sequence[str]) -> Column:
+        present = F.array_compact(F.array(*(member_named(listed, name) for name in names)))
+        return json_object(F.transform(present, _as_string)) if names else F.lit("{}")
+
+    def nested(listed: Column) -> Column:
+        others = F.filter(listed, lambda member: ~member["name"].isin(moved))
+        made = (json_member(F.lit(name), group_of(listed, groups[name])) for name in groups)
+        return json_object(F.concat(others, F.array(*made)))
+
+    return messages.withColumn("payload", using(json_members(F.col("payload")), nested))
+
+
+def _as_string(member: Column) -> Column:
+    json, quote = member["json"], F.lit('"')
+    first = F.left(json, F.lit(1))
+    string = F.when(first == quote, json).when(first.isin("{", "["), '""')
+    return json_member(member["name"], string.otherwise(F.concat(quote, json, quote)))

@@ -5,6 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from specsift.functions import payloads
+from specsift.functions.expressions import computed_once
+
 _OBJECT = "map<string,string>"
 
 
@@ -26,6 +29,25 @@ def with_outline(published: DataFrame, groups: Iterable[str]) -> DataFrame:
     )
 
 
+def with_member_texts(messages: DataFrame, groups: Iterable[str] = ()) -> DataFrame:
+    """Add ``members``: a sorted line for each member of the ``payload`` and of its groups.
+
+    A line is the member's path, followed by ``=`` and its text if it has text.
+    """
+
+    def lines(entries: Column, path: str, text: str) -> Column:
+        return F.transform(entries, lambda entry: F.concat_ws("=", entry[path], entry[text]))
+
+    top_level = lines(payloads.members(F.col("payload")), "name", "text")
+    grouped = (lines(_group_members(group), "key", "value") for group in groups)
+    return (
+        messages.withColumn("payload", computed_once(F.col("payload")))
+        .withColumn("_top_level", F.from_json("payload", _OBJECT, payloads.STRICT_JSON))
+        .withColumn("members", F.array_join(F.sort_array(F.concat(top_level, *grouped)), "\n"))
+        .drop("_top_level")
+    )
+
+
 def _group_members(group: str) -> Column:
     inside = F.from_json(F.col("_top_level")[group], _OBJECT)
     return F.map_entries(F.transform_keys(inside, lambda key, _: F.concat(F.lit(f"{group}."), key)))

@@ -81,6 +81,18 @@ def test_huge_and_deep_payloads(spark):
     assert_decodes_like_python(spark, payloads)
 
 
+def test_the_two_limits_of_sparks_parser(spark):
+    def nested(depth):
+        return '{"a": ' + "[" * depth + "]" * depth + "}"
+
+    def named(length):
+        return json.dumps({"n" * length: "text"})
+
+    payloads = [nested(999), nested(1_000), named(50_000), named(50_001)]
+    readable = rows_of(decode(frame(spark, payloads), ["URL"]).select("record_id", "readable"))
+    assert readable == [(0, True), (1, False), (2, True), (3, False)]
+
+
 def test_randomly_damaged_payloads(spark):
     rng = random.Random(3)
     intact = [
