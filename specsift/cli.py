@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
@@ -26,6 +27,7 @@ from specsift.sources.endpoints import endpoint
 from specsift.sources.saved_tables import save_table
 from specsift.sources.storage import exists
 from specsift.sources.tables import read_rules
+from specsift.streaming.batch_reports import start_reporting
 from specsift.streaming.cleaning import start_cleaning
 from specsift.streaming.first_seen import start_announcing, start_dropping_resent
 from specsift.streaming.monitoring import start_crawl_activity, start_outcome_windows
@@ -36,6 +38,7 @@ from specsift.streaming.store import start_store_updates
 
 _FOLLOWERS = {
     "store": start_store_updates,
+    "batch-reports": start_reporting,
     "outcome-windows": start_outcome_windows,
     "crawl-activity": start_crawl_activity,
     "drop-resent": start_dropping_resent,
@@ -49,6 +52,8 @@ _LOCATION = "a folder of Parquet files, or kafka://servers/topic"
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("specsift").setLevel(logging.INFO)
     args.command(args)
 
 
@@ -194,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--show", type=int, default=20, help="how many rows of the result to print")
 
     option = command("clean", _clean, spark, rules, source, outputs)
-    option("--batch", default="all", help="a folder takes a batch of one name only once")
+    option("--batch", default="all", help="in folders, replaces the run of the same name")
 
     option = command("archive", _archive, spark, source)
     option("--archive", required=True, help="a folder that does not exist yet")

@@ -42,6 +42,11 @@ def seconds_since_epoch(timestamp: Column) -> Column:
     return whole_seconds(F.expr(_EPOCH), timestamp)
 
 
+def micros_since_epoch(timestamp: Column) -> Column:
+    """The timestamp as epoch microseconds."""
+    return ((timestamp - F.expr(_EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
 def from_epoch_micros(micros: Column) -> Column:
     """The timestamp that lies so many microseconds after the epoch."""
     return F.expr(_EPOCH) + interval(timedelta(microseconds=1)) * micros

@@ -5,6 +5,7 @@ write something also take an ``output_dir``; without one they write to a new fol
 session's shared folder.
 """
 
+from specsift.jobs.audits.accuracy import brand_rule_accuracy
 from specsift.jobs.audits.packed_lists import expansion_overwrites, lost_tokens
 from specsift.jobs.audits.renames import suggest_field_renames
 from specsift.jobs.audits.rule_changes import rule_change_impact
@@ -23,7 +24,12 @@ from specsift.jobs.cleaning.batch import (
     sink_rejected,
 )
 from specsift.jobs.cleaning.dead_letters import dead_letter_triage, replay_dead_letters
-from specsift.jobs.cleaning.store import encode_records, reconcile_store, upsert_listing_store
+from specsift.jobs.cleaning.store import (
+    audit_stored_listings,
+    encode_records,
+    reconcile_store,
+    upsert_listing_store,
+)
 from specsift.jobs.learning.brands import learn_brand_labels
 from specsift.jobs.learning.from_specs import learn_expected_price, learn_missing_category
 from specsift.jobs.learning.matching import learn_product_match
@@ -49,7 +55,13 @@ from specsift.jobs.stages.display_values import (
     norm_presentation,
     norm_stand_features,
 )
-from specsift.jobs.stages.reshaping import expand_lines, expand_lists, nest_fields
+from specsift.jobs.stages.reshaping import (
+    expand_lines,
+    expand_lists,
+    expand_payloads,
+    nest_fields,
+    nest_payloads,
+)
 from specsift.jobs.stages.resolution import (
     capture_value,
     match_label,
@@ -62,6 +74,7 @@ from specsift.jobs.stages.validation import (
     require_k_of_n,
     route_records,
 )
+from specsift.streaming.batch_reports import stream_batch_reports
 from specsift.streaming.cleaning import (
     clean_listings_restart,
     clean_listings_stream,
@@ -77,8 +90,10 @@ __all__ = [
     "approx_distinct_listings",
     "approx_hot_keys",
     "approx_spec_quantiles",
+    "audit_stored_listings",
     "backfill_rule_change",
     "best_offers",
+    "brand_rule_accuracy",
     "capture_value",
     "clean_drive_listings",
     "clean_listings",
@@ -91,6 +106,7 @@ __all__ = [
     "encode_records",
     "expand_lines",
     "expand_lists",
+    "expand_payloads",
     "expansion_overwrites",
     "field_coverage",
     "field_coverage_drops",
@@ -107,6 +123,7 @@ __all__ = [
     "lost_tokens",
     "match_label",
     "nest_fields",
+    "nest_payloads",
     "norm_label_spellings",
     "norm_measures",
     "norm_port_counts",
@@ -133,6 +150,7 @@ __all__ = [
     "spec_consistency",
     "spec_facets",
     "stale_listings",
+    "stream_batch_reports",
     "stream_crawl_sessions",
     "stream_drop_resent",
     "stream_new_listings",

@@ -12,7 +12,7 @@ from specsift.functions.urls import shop
 from specsift.operators import skew
 from specsift.plans.listings import PRODUCT, current_listings, with_product
 from specsift.rules.record_types import CORE_SPECS
-from specsift.sources.storage import materialize, scratch_table
+from specsift.sources.storage import Scratch, materialize
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -48,18 +48,24 @@ def trust_from_claims(claims: DataFrame, iterations: int) -> DataFrame:
     ).first()
 
     is_compact = (shop_bytes or 0) <= MAX_BROADCAST_BYTES and (widest_item or 0) <= skew.SLICE_ROWS
-    weigh = _weigh_within_tasks if is_compact else _weigh_by_joins
+    claims, written = claims.drop("width"), None
     trust = shops.select("shop", "claims", F.lit(1.0).alias("trust"))
-    belief = F.try_divide("support", "total")
     for _ in range(iterations):
-        trust = (
-            weigh(claims.drop("width"), trust.drop("claims"))
-            .groupBy("shop")
-            .agg(F.count("*").alias("claims"), F.avg(belief).alias("trust"))
-        )
+        if is_compact:
+            trust = _mean_beliefs(_weigh_within_tasks(claims, trust.drop("claims")))
+        else:
+            previous, written = written, _trust_by_joins(claims, trust.drop("claims"))
+            trust = written.rows
+            if previous:
+                previous.release()
     return trust
 
 
+def _mean_beliefs(weighed: DataFrame) -> DataFrame:
+    belief = F.try_divide("support", "total")
+    return weighed.groupBy("shop").agg(F.count("*").alias("claims"), F.avg(belief).alias("trust"))
+
+
 def _weigh_within_tasks(claims: DataFrame, trust: DataFrame) -> DataFrame:
     """For few shops and narrow items: all iterations share one shuffle of the claims."""
     return (
@@ -70,9 +76,12 @@ def _weigh_within_tasks(claims: DataFrame, trust: DataFrame) -> DataFrame:
     )
 
 
-def _weigh_by_joins(claims: DataFrame, trust: DataFrame) -> DataFrame:
-    """For any size: nothing is broadcast, and hot shops and items are split."""
+def _trust_by_joins(claims: DataFrame, trust: DataFrame) -> Scratch:
+    """One iteration for any size: no shops are broadcast, and hot shops and items are split."""
     weighted = skew.lookup(claims, trust, ["shop"])
-    values = scratch_table(weighted.groupBy(*_VALUE).agg(F.sum("trust").alias("support")))
-    totals = values.groupBy(*_ITEM).agg(F.sum("support").alias("total"))
-    return skew.lookup(claims, skew.lookup(values, totals, _ITEM), _VALUE)
+    values = Scratch(weighted.groupBy(*_VALUE).agg(F.sum("trust").alias("support")))
+    totals = values.rows.groupBy(*_ITEM).agg(F.sum("support").alias("total"))
+    weighed = skew.lookup(claims, skew.lookup(values.rows, totals, _ITEM), _VALUE)
+    next_trust = Scratch(_mean_beliefs(weighed))
+    values.release()
+    return next_trust

@@ -20,9 +20,9 @@ def clean_source(
 ) -> None:
     """Clean all that a folder or topic holds now, and publish it to the two outputs.
 
-    Folders take a batch of one name once, so a repeated run only completes a failed one.
+    In folders, the run takes the place of an earlier one with the same ``batch`` name.
     """
-    outputs.publish(cleaner.envelopes(use_all_cores(source.read(spark))), batch)
+    outputs.publish(cleaner.envelopes(use_all_cores(source.read(spark))), batch, replace=True)
 
 
 def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

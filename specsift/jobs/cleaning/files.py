@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from specsift.functions.times import day_of
 from specsift.plans.cleaner import Cleaner
-from specsift.plans.outputs import accepted_of, as_envelopes, cached, rejected_of
+from specsift.plans.outputs import as_envelopes, for_both_outputs
 from specsift.sources.archive import read_archive
-from specsift.sources.saved_tables import save_table
+from specsift.sources.endpoints import write_routes
+from specsift.sources.saved_tables import read_saved, save_table, swap_in
+from specsift.sources.storage import staging
 
 
 def clean_archive(
@@ -16,15 +18,32 @@ def clean_archive(
     """Clean a folder of JSON-lines files, and count what was written by day and outcome.
 
     Writes ``accepted`` and ``rejected``, both divided by the UTC day on which a message was sent,
-    and ``bad_lines`` for lines that are no messages. A second run replaces all three.
+    and ``bad_lines`` for lines that are no messages. A second run replaces all three. The archive
+    is read once, and nothing is shuffled or cached on the way to the files.
     """
-    messages, bad_lines = read_archive(spark, archive_dir)
-    save_table(bad_lines, output_dir, "bad_lines")
-    envelopes = cleaner.envelopes(messages).withColumn("day", day_of(F.col("sent_at")))
-    with cached(envelopes):
-        accepted = save_table(accepted_of(envelopes), output_dir, "accepted", partition_by="day")
-        rejected = save_table(rejected_of(envelopes), output_dir, "rejected", partition_by="day")
-    written = as_envelopes(accepted, rejected)
+    is_bad = F.isnotnull("bad_line")
+    # A bad line passes as a reject without an id, whose key is the name of its file.
+    if_bad = {
+        "record_id": F.lit(None),
+        "listing_key": F.col("bad_line.file"),
+        "raw_payload": F.col("bad_line.line"),
+    }
+    rows = (
+        for_both_outputs(cleaner.envelopes(read_archive(spark, archive_dir)))
+        .withColumns({name: F.when(is_bad, v).otherwise(F.col(name)) for name, v in if_bad.items()})
+        .withColumn("day", day_of(F.col("sent_at")))
+        .drop("bad_line")
+    )
+    route = F.when(F.isnull("record_id"), 2).otherwise(F.isnotnull("reject_reason").cast("int"))
+    with staging(spark, output_dir) as staged:
+        accepted, rejected, bad = write_routes(rows, route, 3, staged, "day")
+        lines = spark.read.schema(rows.schema).parquet(bad).select("listing_key", "raw_payload")
+        save_table(lines.toDF("file", "line"), output_dir, "bad_lines")
+        swap_in(spark, accepted, output_dir, "accepted")
+        swap_in(spark, rejected, output_dir, "rejected")
+    written = as_envelopes(
+        *(read_saved(spark, output_dir, name, rows.schema) for name in ("accepted", "rejected"))
+    )
     return written.groupBy("day", "outcome").agg(
         F.count("*").alias("messages"),
         F.count_distinct("listing_key").alias("distinct_keys"),

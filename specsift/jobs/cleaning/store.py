@@ -8,9 +8,10 @@ from specsift.functions.text import snake_case
 from specsift.operators.outline import with_outline
 from specsift.plans.listings import current_listings
 from specsift.plans.store import STORE_SUMMARY, as_store_rows, initial_store_rows, listing_store
-from specsift.rules.record_types import CORE_SPECS, DISPLAY
+from specsift.rules.record_types import CORE_SPECS, DISPLAY, ENOUGH_CORE_SPECS
+from specsift.sources.saved_tables import save_table
 from specsift.sources.storage import output_folder
-from specsift.sources.tables import STORED_FLAT_FIELDS, STORED_GROUPS, read_table
+from specsift.sources.tables import STORED_FLAT_FIELDS, STORED_GROUPS, read_rules, read_table
 
 _RECONCILED = ("brand", "model_number", *CORE_SPECS, "price")
 
@@ -25,31 +26,57 @@ def upsert_listing_store(
     ``stored_listings``.
     """
     store = listing_store(spark, output_folder(spark, output_dir))
-    initial = initial_store_rows(spark, data_dir)
+    initial = initial_store_rows(spark, data_dir).withColumn("is_initial", F.lit(True))
     newest = current_listings(spark, data_dir, *DISPLAY.columns, precedence=store.precedence)
-    previous = store.read() if store.exists() else initial
-    store.replace(previous.unionByName(as_store_rows(newest)))
-
-    known = initial.select("listing_key", F.lit(True).alias("was_stored"))
+    candidates = initial.unionByName(as_store_rows(newest), allowMissingColumns=True)
+    merged = store.rebuild(candidates, F.max("is_initial").alias("was_stored"))
     action = F.when(F.isnull("was_stored"), "inserted").when(F.isnull("record_id"), "kept")
-    return (
-        store.read()
-        .join(known, "listing_key", "left")
-        .withColumn("action", action.otherwise("updated"))
-        .select("listing_key", "action", *STORE_SUMMARY, "connectivity.hdmi")
-    )
+    action = action.otherwise("updated").alias("action")
+    return merged.select("listing_key", action, *STORE_SUMMARY, "connectivity.hdmi")
 
 
 def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the stored listings as JSON messages in the format of the accepted output."""
-    values = {name: F.col(snake_case(name)) for name in STORED_FLAT_FIELDS}
-    for group, names in STORED_GROUPS.items():
-        values |= {name: F.col(f"{snake_case(group)}.{snake_case(name)}") for name in names}
-    payload = nested_json(values, STORED_GROUPS, always=DISPLAY.passthrough)
+    payload = nested_json(_stored_values(), STORED_GROUPS, always=DISPLAY.passthrough)
     stored = read_table(spark, data_dir, "stored_listings")
     return with_outline(stored.select("listing_key", payload.alias("payload")), STORED_GROUPS)
 
 
+def audit_stored_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Set aside the stored listings that cleaning under the current rules could not have written.
+
+    A row is valid if its key is the hash of its URL, no ruled field holds a value that its rules
+    cannot give, and enough core specs are left. The rows go, unchanged and with their findings, to
+    the partitions ``valid`` and ``quarantine`` of ``audited_listings``. Returns the findings.
+    """
+    rules, values = read_rules(spark, data_dir), _stored_values()
+
+    def is_impossible(name: str) -> Column:
+        if name in rules.capture_fields:
+            return values[name].eqNullSafe("")
+        labels = {rule.label for rule in rules.for_field(name).labels} - {""}
+        is_ruled = F.lit(name in rules.ruled_fields)
+        return is_ruled & values[name].isNotNull() & ~values[name].isin(*sorted(labels))
+
+    bad_fields = F.concat_ws(",", *(F.when(is_impossible(name), name) for name in sorted(values)))
+    findings = {
+        "key_ok": F.col("listing_key") == F.md5(F.coalesce("url", F.lit("null"))),
+        "bad_fields": bad_fields,
+        "core_specs": ENOUGH_CORE_SPECS.count(lambda n: values[n].isNotNull() & ~is_impossible(n)),
+    }
+    has_enough = ENOUGH_CORE_SPECS.holds(lambda name: values[name].isNotNull())
+    audited = (
+        read_table(spark, data_dir, "stored_listings")
+        .withColumns(findings)
+        .withColumn("is_valid", F.col("key_ok") & (F.col("bad_fields") == "") & has_enough)
+        .withColumn("verdict", F.when(F.col("is_valid"), "valid").otherwise("quarantine"))
+    )
+    written = save_table(audited, output_dir, "audited_listings", partition_by="verdict")
+    return written.select("listing_key", *findings, "is_valid")
+
+
 def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stored listings with the current state of the feed, changing neither.
 
@@ -75,5 +102,13 @@ def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored_values() -> dict[str, Column]:
+    """The columns and struct members of a stored listing by their payload names."""
+    values = {name: F.col(snake_case(name)) for name in STORED_FLAT_FIELDS}
+    for group, names in STORED_GROUPS.items():
+        values |= {name: F.col(f"{snake_case(group)}.{snake_case(name)}") for name in names}
+    return values
+
+
 def _differs(name: str) -> Column:
     return ~F.equal_null(f"feed.{name}", f"stored.{name}")

@@ -20,7 +20,7 @@ def outcomes_by_shop_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Messages without a usable URL fall under the empty shop.
     """
-    counts = (F.count_if(F.col("outcome") == name).alias(name) for name in outcomes.ALL)
+    counts = (F.count_if(F.col("outcome") == name).alias(name) for name in outcomes.OUTCOMES)
     return (
         _outcomes_with_shop(spark, data_dir)
         .groupBy("shop", day_of(F.col("sent_at")).alias("day"))

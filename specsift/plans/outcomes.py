@@ -15,7 +15,7 @@ EARLY_REJECTS = (MALFORMED_JSON, MISSING_REQUIRED)
 # These pass the first check, so they leave under their hashed key.
 LATE_REJECTS = (NON_SCALAR_VALUE, NULL_VALUE, TOO_FEW_FIELDS)
 
-ALL = (ACCEPTED, *EARLY_REJECTS, *LATE_REJECTS)
+OUTCOMES = (ACCEPTED, *EARLY_REJECTS, *LATE_REJECTS)
 
 
 def is_normalized() -> Column:

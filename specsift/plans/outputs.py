@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from specsift.plans.outcomes import ACCEPTED
-from specsift.sources.endpoints import Endpoint, Folder
+from specsift.plans.outcomes import ACCEPTED, OUTCOMES
+from specsift.sources.endpoints import Endpoint, Folder, distribute
 from specsift.sources.storage import child
 
+_LOG = logging.getLogger(__name__)
+
 ACCEPTED_SCHEMA = "record_id bigint, sent_at timestamp_ntz, listing_key string, payload string"
 REJECTED_SCHEMA = f"{ACCEPTED_SCHEMA}, reject_reason string, raw_payload string"
 
 
+class Tally(NamedTuple):
+    """The messages of a batch that had one outcome. Without any, both ids are ``None``."""
+
+    outcome: str
+    messages: int
+    first_record_id: int | None
+    last_record_id: int | None
+
+
 def accepted_of(envelopes: DataFrame) -> DataFrame:
     """The rows for the accepted output: a listing key and nested JSON."""
     return envelopes.where(F.col("outcome") == ACCEPTED).drop("outcome", "raw_payload")
@@ -29,6 +42,34 @@ def rejected_of(envelopes: DataFrame) -> DataFrame:
     return rejects.withColumnRenamed("outcome", "reject_reason")
 
 
+def for_both_outputs(envelopes: DataFrame) -> DataFrame:
+    """The rows of both outputs in one layout, in which accepted ones have no ``reject_reason``."""
+    reasons = envelopes.withColumn("outcome", F.nullif("outcome", F.lit(ACCEPTED)))
+    return reasons.withColumnRenamed("outcome", "reject_reason")
+
+
+def publish_envelopes(
+    envelopes: DataFrame,
+    accepted_route: Column,
+    endpoints: Sequence[Endpoint],
+    batch: str,
+    replace: bool = False,
+) -> list[Tally]:
+    """Send rejects to the last endpoint, and the others to the one that their route numbers.
+
+    The outcomes are counted on the way, logged and returned.
+    """
+    seen = Observation()
+    counted = envelopes.observe(seen, *map(_tally, OUTCOMES))
+    route = F.when(F.isnull("reject_reason"), accepted_route).otherwise(len(endpoints) - 1)
+    distribute(for_both_outputs(counted), route, endpoints, batch, replace)
+    tallies = [Tally(outcome, *values) for outcome, values in seen.get.items()]
+    counts = {tally.outcome: tally.messages for tally in tallies}
+    accepts_nothing = any(counts.values()) and not counts[ACCEPTED]
+    _LOG.log(logging.WARNING if accepts_nothing else logging.INFO, "batch %s: %s", batch, counts)
+    return tallies
+
+
 def as_envelopes(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """Put the rows of both outputs together again."""
     return accepted.withColumn("outcome", F.lit(ACCEPTED)).unionByName(
@@ -43,7 +84,7 @@ def destination() -> Column:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the duration of several writes. Blocks that get lost are computed again."""
+    """Keep a stream's bounded batch for several uses. Blocks that get lost are computed again."""
     rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield rows
@@ -63,11 +104,10 @@ class Outputs:
         """The folders ``accepted`` and ``rejected`` of an output folder."""
         return cls(Folder(child(folder, "accepted")), Folder(child(folder, "rejected")))
 
-    def publish(self, envelopes: DataFrame, batch: str) -> None:
-        """Clean once and write both outputs. A folder that has the batch is left as it is."""
-        with cached(envelopes):
-            self.accepted.write(accepted_of(envelopes), batch)
-            self.rejected.write(rejected_of(envelopes), batch)
+    def publish(self, envelopes: DataFrame, batch: str, replace: bool = False) -> list[Tally]:
+        """Clean once and write both outputs; see :meth:`Folder.take` for a batch that is there."""
+        endpoints = [self.accepted, self.rejected]
+        return publish_envelopes(envelopes, F.lit(0), endpoints, batch, replace)
 
     def read(self, spark: SparkSession, *carried: str) -> DataFrame:
         """The envelopes in two output folders. ``carried`` declares further columns, with types."""
@@ -75,3 +115,8 @@ class Outputs:
             self.accepted.read_written(spark, ", ".join([ACCEPTED_SCHEMA, *carried])),
             self.rejected.read_written(spark, ", ".join([REJECTED_SCHEMA, *carried])),
         )
+
+
+def _tally(outcome: str) -> Column:
+    ids = f"IF(outcome = '{outcome}', record_id, NULL)"
+    return F.expr(f"struct(count({ids}), min({ids}), max({ids})) AS {outcome}")

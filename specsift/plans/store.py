@@ -36,10 +36,9 @@ def initial_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seeded_store(spark: SparkSession, data_dir: str, output_dir: str) -> KeyedTable:
-    """The store of an output folder, filled with a copy of ``stored_listings`` if it is new."""
+    """The store of an output folder, with ``stored_listings`` merged in. Repeats change nothing."""
     store = listing_store(spark, output_dir)
-    if not store.exists():
-        store.replace(initial_store_rows(spark, data_dir))
+    store.merge(initial_store_rows(spark, data_dir))
     return store
 
 

@@ -16,23 +16,20 @@ def write_archive(messages: DataFrame, folder: str) -> None:
     writer.json(folder)
 
 
-def read_archive(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The archive's messages, and the lines that are no messages as ``file`` and ``line``.
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per line that is not blank: the columns of a message, and ``bad_line``.
 
-    A line is no message if it does not fit the message schema or lacks its id or time. Blank lines
-    are skipped.
+    A line is no message if it does not fit the message schema or lacks its id or time. Then
+    ``bad_line`` has its ``file`` and the ``line`` itself, and otherwise it is null.
     """
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_misfit"}
     parsed = F.from_json("value", f"{MESSAGE_SCHEMA}, _misfit string", options)
-    lines = spark.read.text(folder).select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("value").alias("line"),
-        computed_once(parsed).alias("message"),
+    origin = F.struct(F.col("_metadata.file_name").alias("file"), F.col("value").alias("line"))
+    lines = spark.read.text(folder).where(F.col("value").rlike(r"\S"))
+    fits = F.isnull("_misfit") & F.isnotnull("record_id") & F.isnotnull("sent_at")
+    return (
+        lines.select(origin.alias("bad_line"), computed_once(parsed).alias("message"))
+        .select("message.*", "bad_line")
+        .withColumn("bad_line", F.when(~fits, F.col("bad_line")))
+        .drop("_misfit")
     )
-    fits = (
-        F.isnull("message._misfit")
-        & F.isnotnull("message.record_id")
-        & F.isnotnull("message.sent_at")
-    )
-    messages = lines.where(fits).select("message.*").drop("_misfit")
-    return messages, lines.where(~fits & F.col("line").rlike(r"\S")).drop("message")

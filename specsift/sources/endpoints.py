@@ -3,30 +3,41 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from specsift.functions.times import from_epoch_micros
-from specsift.sources.saved_tables import SNAPSHOT, Versions
-from specsift.sources.storage import child, list_names, no_rows
+from specsift.functions.times import from_epoch_micros, micros_since_epoch
+from specsift.sources import storage
+from specsift.sources.saved_tables import swap_in
+from specsift.sources.storage import child
 from specsift.sources.tables import MESSAGE_SCHEMA
 
+# What a stream takes into one batch for each core, unless its options say otherwise. The rest waits
+# for the next batch.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+BATCH_MESSAGES_PER_CORE = 500_000
+
 _LOG = logging.getLogger(__name__)
-_BATCH = "batch-"
+_BATCH = "batch="
+_ROUTE = "route"
 _PARTITION_BITS = 16
+# Marks a record_id that tells the order of arrival only within a partition of its topic.
+_RISES_PER_PARTITION = "rises_per_partition"
+# By default Spark skips a new file that is dated a week before the newest, as restored ones are.
+_ANY_FILE_AGE = "1000000d"
 
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder of Parquet files that stands in for a topic.
+    """A folder of Parquet files that stands in for a topic, and that any Parquet reader can use.
 
-    Like a topic it only grows. Each batch is a saved table in a subfolder of its own, and is
-    written once. ``options`` go to Spark's file stream source.
+    Each batch lies in a subfolder ``batch=<name>``, which appears only when it is complete.
+    ``options`` go to Spark's file stream source.
     """
 
     path: str
@@ -37,34 +48,34 @@ class Folder:
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
 
     def read_written(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        """The batches written so far, if any, without the remains of interrupted attempts."""
-        paths = list(self.batches(spark).values())
-        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
-
-    def batches(self, spark: SparkSession) -> dict[str, str]:
-        """The names of the complete batches, each with the folder that holds its files."""
-        names = (name.removeprefix(_BATCH) for name in list_names(spark, self.path))
-        return {name: path for name in names for path in self._attempts(spark, name).live()}
+        """Like :meth:`read`, for an output that may not have received anything yet."""
+        is_there = storage.exists(spark, self.path)
+        return self.read(spark, schema) if is_there else storage.no_rows(spark, schema)
 
     def stream(self, spark: SparkSession, schema: StructType | str = MESSAGE_SCHEMA) -> DataFrame:
-        """The folder's rows from its first file on, followed by those of new files."""
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        """The folder's rows in bounded batches, followed by those of new files of any date."""
+        options = {"recursiveFileLookup": True, "maxFileAge": _ANY_FILE_AGE}
+        if "maxfilespertrigger" not in map(str.lower, self.options):
+            options["maxBytesPerTrigger"] = batch_bytes(spark)
+        reader = spark.readStream.schema(schema).options(**options)
         return reader.options(**self.options).parquet(self.path)
 
-    def write(self, rows: DataFrame, batch: str) -> None:
-        """Write a batch unless it is there already, so that consumers never see it twice.
+    def write(self, rows: DataFrame, batch: str, replace: bool = False) -> None:
+        """Add a batch. The rows are always computed, because only then does a stream save state."""
+        with storage.staging(rows.sparkSession, self.path) as staged:
+            rows.write.parquet(staged)
+            self.take(rows.sparkSession, staged, batch, replace)
 
-        The rows are computed either way, because a stateful stream saves its state only then.
+    def take(self, spark: SparkSession, staged: str, batch: str, replace: bool = False) -> None:
+        """Make complete files of the same file system a batch of this folder.
+
+        If it has that batch already, ``replace`` says whether the new one takes its place. A stream
+        that repeats a batch keeps the old one, so that consumers never see its rows twice.
         """
-        attempts = self._attempts(rows.sparkSession, batch)
-        if attempts.live():
-            _LOG.warning("%s has the batch %s already, and keeps it as it is", self.path, batch)
-            rows.write.format("noop").mode("append").save()
+        if replace or not storage.exists(spark, child(self.path, _BATCH + batch)):
+            swap_in(spark, staged, self.path, _BATCH + batch)
         else:
-            attempts.add(rows, SNAPSHOT)
-
-    def _attempts(self, spark: SparkSession, batch: str) -> Versions:
-        return Versions(spark, child(self.path, _BATCH + batch))
+            _LOG.warning("%s has the batch %s already, and keeps it as it is", self.path, batch)
 
 
 @dataclass(frozen=True)
@@ -85,10 +96,12 @@ class Topic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages from its beginning, or from where the job left off."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.read_options).load())
+        bound = BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", bound)
+        return from_kafka(reader.options(**self.read_options).load())
 
-    def write(self, rows: DataFrame, batch: str) -> None:
-        """Append a batch to the topic. Its name travels as a header, to help spot a repeat."""
+    def write(self, rows: DataFrame, batch: str, replace: bool = False) -> None:
+        """Append a batch, which can replace nothing here. A header names it, to spot a repeat."""
         records = to_kafka(rows.withColumn("batch", F.lit(batch)))
         records.write.format("kafka").options(**self.write_options).save()
 
@@ -118,10 +131,57 @@ def endpoint(location: str) -> Endpoint:
     return Topic(parts.netloc, name, dict(parse_qsl(parts.query)))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of files a stream takes into one batch by default."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def distribute(
+    rows: DataFrame, route: Column, endpoints: Sequence[Endpoint], batch: str, replace: bool = False
+) -> None:
+    """Publish each row to the endpoint whose index is its ``route``, computing the rows once.
+
+    They are written in one pass, divided by route, with no shuffle and no cache. Folders in the
+    file system of that write take their files by a rename. Other endpoints are fed from the files.
+    """
+    spark = rows.sparkSession
+    folders = [target.path for target in endpoints if isinstance(target, Folder)]
+    with storage.staging(spark, folders[0] if folders else storage.shared_folder(spark)) as staged:
+        for target, part in zip(endpoints, write_routes(rows, route, len(endpoints), staged)):
+            if isinstance(target, Folder) and storage.can_move(spark, part, target.path):
+                target.take(spark, part, batch, replace)
+            else:
+                target.write(spark.read.schema(rows.schema).parquet(part), batch, replace)
+
+
+def write_routes(
+    rows: DataFrame, route: Column, routes: int, folder: str, *partition_by: str
+) -> list[str]:
+    """Write rows in one pass, and return the subfolder of each route from zero on, empty or not."""
+    spark = rows.sparkSession
+    rows.withColumn(_ROUTE, route).write.parquet(folder, partitionBy=[_ROUTE, *partition_by])
+    parts = [child(folder, f"{_ROUTE}={number}") for number in range(routes)]
+    for part in parts:
+        if not storage.exists(spark, part):
+            storage.no_rows(spark, rows.schema).write.parquet(part)
+    return parts
+
+
+def arrival(messages: DataFrame) -> Column:
+    """A number that orders messages by their arrival, with ties left to ``record_id``.
+
+    Offsets of different partitions cannot be compared, so for a topic it is the record's timestamp.
+    """
+    if messages.schema["record_id"].metadata.get(_RISES_PER_PARTITION):
+        return micros_since_epoch(F.col("sent_at")).alias("arrival")
+    return F.col("record_id").alias("arrival")
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. ``record_id`` is unique and rises within each partition."""
+    """Kafka records as messages. ``record_id`` is unique; for their order, see :func:`arrival`."""
+    record_id = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
     return records.select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("record_id"),
+        record_id.alias("record_id", metadata={_RISES_PER_PARTITION: True}),
         from_epoch_micros(F.unix_micros("timestamp")).alias("sent_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
@@ -129,7 +189,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(rows: DataFrame) -> DataFrame:
-    """Rows as Kafka records of ``listing_key`` and ``payload``; other columns become headers."""
+    """Rows as Kafka records of ``listing_key`` and ``payload``; other values become headers."""
     headers = (
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in rows.columns
@@ -138,5 +198,5 @@ def to_kafka(rows: DataFrame) -> DataFrame:
     return rows.select(
         F.col("listing_key").alias("key"),
         F.col("payload").alias("value"),
-        F.array(*headers).alias("headers"),
+        F.filter(F.array(*headers), lambda header: header["value"].isNotNull()).alias("headers"),
     )

@@ -1,24 +1,43 @@
-"""A saved table with one row per key, which jobs can merge into safely."""
+"""A table with one row per key, whose merges cost what they change and not what it holds.
+
+Keys are hashed into *buckets*, and a bucket is a folder of a few *runs* in plain Parquet. A merge
+adds a run to the buckets that it touches. Runs of a bucket are folded into one when the smaller
+ones together have outgrown a larger one, so a bucket of n rows has about log n runs, and a row is
+rewritten about as often.
+
+The best row of a key wins wherever it lies, so a merge may fail or be repeated at any point, and no
+log of commits is needed. A table must have one writer at a time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from specsift.operators.skew import best_per_key
-from specsift.sources.saved_tables import CHANGES, SNAPSHOT, Versions
-from specsift.sources.storage import no_rows
+from specsift.sources import storage
+from specsift.sources.saved_tables import keep_previous
+from specsift.sources.storage import OwnFolder, child, list_names
+
+# Fewer runs than this are not worth a job to fold them.
+_FEWEST_FOLDED = 6
+_BUCKET = "bucket"
 
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A table in which the row with the greatest ``precedence`` represents its key.
 
-    The outcome of merges therefore depends neither on their order nor on how often they run. A
-    merge writes just its own rows; after ``max_changes`` of those, the next one folds everything
-    into a snapshot. See :mod:`specsift.sources.saved_tables` for the layout.
+    The number of buckets is that of the shuffle partitions when the table is first used.
+    ``bucket_by`` may name some of the keys to hash in place of all. If ``period`` names an integer
+    column that a key never changes, each of its values has buckets of its own.
+
+    Folded runs are deleted if this object wrote them. Those of an earlier start are kept below
+    ``_previous``.
     """
 
     spark: SparkSession
@@ -26,36 +45,99 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     precedence: Column | str
-    max_changes: int = 32
-
-    def exists(self) -> bool:
-        """Whether anything has been written to the table."""
-        return bool(self._versions.live())
+    bucket_by: Sequence[str] = ()
+    period: str | None = None
+    _own_runs: dict[str, OwnFolder] = field(default_factory=dict, init=False)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or just those whose key occurs in ``matching``."""
-        versions = self._versions.live()
-        if not versions:
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*versions)
-        columns = rows.columns
-        if matching is not None:
-            rows = rows.join(matching.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        if len(versions) > 1:
-            rows = best_per_key(rows, self.keys, self.precedence)
-        return rows.select(*columns)
+        if matching is None:
+            return self._best(self._scan(self._runs(self._buckets())))
+        keys = matching.select(*self.keys).distinct()
+        return self._best(self.stored_near(matching).join(keys, list(self.keys), "left_semi"))
+
+    def stored_near(self, rows: DataFrame) -> DataFrame:
+        """All that is stored in the buckets to which the rows belong, superseded rows included."""
+        # The layout of the table bounds this list, and for periods the calendar.
+        numbers = rows.select(self._bucket_number()).distinct().collect()
+        return self._scan(self._runs(f"{_BUCKET}={number}" for (number,) in numbers))
 
     def merge(self, rows: DataFrame) -> None:
         """Insert new keys, and replace rows by those with a greater precedence."""
-        if sum(path.endswith(CHANGES) for path in self._versions.live()) < self.max_changes:
-            self._versions.add(best_per_key(rows, self.keys, self.precedence), CHANGES)
-        else:
-            self.replace(self.read().unionByName(rows))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make the best of the rows for each key the table's whole content."""
-        self._versions.add(best_per_key(rows, self.keys, self.precedence), SNAPSHOT)
-
-    @property
-    def _versions(self) -> Versions:
-        return Versions(self.spark, self.path)
+        touched = self._add_runs(self._best(rows))
+        if crowded := [run for bucket in touched for run in self._worth_folding(bucket)]:
+            self._add_runs(self._best(self._scan(crowded)))
+            self._retire(crowded)
+
+    def rebuild(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Merge rows and fold every bucket. Returns the table, with aggregates over each key."""
+        folded = self._runs(self._buckets())
+        candidates = rows.unionByName(self._scan(folded), allowMissingColumns=True)
+        merged = best_per_key(candidates, self.keys, self.precedence, *aggregates)
+        touched = self._add_runs(merged)
+        self._retire(folded)
+        return self._scan(self._runs(touched), merged.schema.toDDL())
+
+    def _best(self, rows: DataFrame) -> DataFrame:
+        return best_per_key(rows, self.keys, self.precedence).select(*rows.columns)
+
+    def _scan(self, runs: list[str], schema: str | None = None) -> DataFrame:
+        if not runs:
+            return storage.no_rows(self.spark, schema or self.schema)
+        paths = (child(self.path, run) for run in runs)
+        return self.spark.read.schema(schema or self.schema).parquet(*paths)
+
+    def _add_runs(self, rows: DataFrame) -> list[str]:
+        """Write rows that were grouped by key. Plain buckets use that shuffle's own hash."""
+        with storage.staging(self.spark, self.path) as staged:
+            placed = rows.withColumn(_BUCKET, self._bucket_number())
+            if self.bucket_by or self.period:
+                placed = placed.hint("rebalance", _BUCKET)
+            placed.write.parquet(staged, partitionBy=_BUCKET)
+            buckets = self._buckets(staged)
+            for bucket in buckets:
+                run = OwnFolder(self.spark, child(self.path, bucket), "run")
+                storage.move(self.spark, child(staged, bucket), run.path)
+                self._own_runs[run.path] = run
+        return buckets
+
+    def _worth_folding(self, bucket: str) -> list[str]:
+        runs = self._runs([bucket])
+        if len(runs) < _FEWEST_FOLDED:
+            return []
+        sizes = {run: storage.stored_bytes(self.spark, child(self.path, run)) for run in runs}
+        runs.sort(key=sizes.get)
+        while runs and 2 * sizes[runs[-1]] > sum(map(sizes.get, runs)):
+            runs.pop()
+        return runs if len(runs) >= _FEWEST_FOLDED else []
+
+    def _retire(self, runs: list[str]) -> None:
+        for run in runs:
+            if own := self._own_runs.pop(child(self.path, run), None):
+                own.release()
+            else:
+                keep_previous(self.spark, self.path, run)
+
+    def _buckets(self, folder: str | None = None) -> list[str]:
+        names = list_names(self.spark, folder or self.path)
+        return [name for name in names if name.startswith(f"{_BUCKET}=")]
+
+    def _runs(self, buckets: Iterable[str]) -> list[str]:
+        return [
+            child(bucket, run)
+            for bucket in buckets
+            for run in list_names(self.spark, child(self.path, bucket))
+        ]
+
+    def _bucket_number(self) -> Column:
+        number = F.pmod(F.hash(*(self.bucket_by or self.keys)), F.lit(self._bucket_count))
+        return F.col(self.period) * self._bucket_count + number if self.period else number
+
+    @cached_property
+    def _bucket_count(self) -> int:
+        """Recorded as the name of a folder, so that later sessions place keys alike."""
+        record = child(self.path, "_buckets")
+        if not list_names(self.spark, record):
+            partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
+            storage.make_folder(self.spark, child(record, partitions))
+        return int(list_names(self.spark, record)[0])

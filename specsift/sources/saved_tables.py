@@ -1,57 +1,18 @@
-"""The tables that jobs write.
+"""The tables that jobs write: plain Parquet folders that any reader can use.
 
-A table is a folder of numbered versions in plain Parquet. A *snapshot* replaces all that came
-before it, and *changes* amend it. A version counts only once it is complete, so readers never see
-half a run and a failed run leaves the table as it was.
-
-Nothing is ever deleted here. Versions older than the last complete snapshot are no longer read and
-may be expired. A table must have one writer at a time.
+A table is written aside and moved into place when it is complete, so a failed run leaves the old
+one as it was. What it replaces is not deleted, but kept below ``_previous``, from where it can be
+restored. A table must have one writer at a time.
 """
 
-from __future__ import annotations
-
-import re
-from dataclasses import dataclass
-from itertools import pairwise
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from specsift.sources.storage import child, is_complete, list_names, output_folder
-
-SNAPSHOT = "snapshot"
-CHANGES = "changes"
-
-_VERSION = re.compile(rf"(\d+)-(?:{SNAPSHOT}|{CHANGES})")
-
-
-@dataclass(frozen=True)
-class Versions:
-    """The versions in a table's folder."""
-
-    spark: SparkSession
-    path: str
+from specsift.sources.storage import child, exists, list_names, move, output_folder, staging
 
-    def live(self) -> list[str]:
-        """The paths of the complete versions, from the newest back to the last snapshot."""
-        live = []
-        for name in reversed(self._names()):
-            if is_complete(self.spark, child(self.path, name)):
-                live.append(child(self.path, name))
-                if name.endswith(SNAPSHOT):
-                    break
-        return live
-
-    def add(self, rows: DataFrame, kind: str, partition_by: str | None = None) -> None:
-        """Write rows as the next version."""
-        number = 1 + max((int(_VERSION.match(name)[1]) for name in self._names()), default=-1)
-        folder = child(self.path, f"{number:010d}-{kind}")
-        rows.write.parquet(folder, partitionBy=partition_by)
-        if not is_complete(self.spark, folder):
-            raise RuntimeError(f"{folder} has no _SUCCESS file; switch success markers on")
-
-    def _names(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.path) if _VERSION.fullmatch(name)]
+PREVIOUS = "_previous"
 
 
 def save_table(
@@ -64,34 +25,45 @@ def save_table(
     """Write rows as the table ``name`` of a job's output folder, and read the table back.
 
     The rows replace the table of an earlier run or, with ``keep_other_partitions``, just the
-    partitions that they belong to.
+    partitions that they belong to. Rows are not shuffled for that.
     """
     spark = rows.sparkSession
     output_dir = output_folder(spark, output_dir)
-    if partition_by:
-        # Gives each partition a few large files, and splits one that is too big for a task.
-        rows = rows.hint("rebalance", partition_by)
-    kind = CHANGES if keep_other_partitions else SNAPSHOT
-    Versions(spark, child(output_dir, name)).add(rows, kind, partition_by)
+    with staging(spark, output_dir) as staged:
+        rows.write.parquet(staged, partitionBy=partition_by)
+        if keep_other_partitions and exists(spark, child(output_dir, name)):
+            for partition in filter(_is_partition, list_names(spark, staged)):
+                swap_in(spark, child(staged, partition), output_dir, child(name, partition))
+        else:
+            swap_in(spark, staged, output_dir, name)
     return read_saved(spark, output_dir, name, rows.schema).select(*rows.columns)
 
 
 def read_saved(
     spark: SparkSession, output_dir: str, name: str, schema: StructType | str | None = None
 ) -> DataFrame:
-    """A table of :func:`save_table`, each partition taken from the newest version that has it."""
-    versions = Versions(spark, child(output_dir, name)).live()
-    if not versions:
-        raise FileNotFoundError(f"{output_dir} holds no complete table {name!r}")
+    """The table ``name`` of an output folder."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    table, replaced = reader.parquet(versions[0]), set()
-    for newer, older in pairwise(versions):
-        replaced |= _partitions(spark, newer)
-        if kept := sorted(_partitions(spark, older) - replaced):
-            paths = (child(older, partition) for partition in kept)
-            table = table.unionByName(reader.option("basePath", older).parquet(*paths))
-    return table
+    return reader.parquet(child(output_dir, name))
+
+
+def swap_in(spark: SparkSession, staged: str, folder: str, name: str) -> None:
+    """Make staged files the entry ``name`` of a folder, in place of what an earlier run wrote."""
+    target = child(folder, name)
+    if exists(spark, target):
+        written_by_spark = ("part-", "_", ".")
+        for entry in list_names(spark, target):
+            if not (entry.startswith(written_by_spark) or _is_partition(entry)):
+                raise FileExistsError(f"{target} holds {entry}, which no job has written")
+        keep_previous(spark, folder, name)
+    move(spark, staged, target)
+
+
+def keep_previous(spark: SparkSession, folder: str, name: str) -> None:
+    """Move an entry of a folder into its history, under the present time."""
+    now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+    move(spark, child(folder, name), child(folder, PREVIOUS, now, name))
 
 
-def _partitions(spark: SparkSession, version: str) -> set[str]:
-    return {name for name in list_names(spark, version) if "=" in name}
+def _is_partition(name: str) -> bool:
+    return "=" in name

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -48,7 +50,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class Scratch:
+class OwnFolder:
+    """A folder under a new name, which only this object may delete.
+
+    The library deletes in no other way, so it never removes what it has not just written itself.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self._spark = spark
+        self.path = child(parent, f"{purpose}-{uuid.uuid4().hex}")
+
+    def release(self) -> None:
+        """Delete the folder. Call this when nothing reads it any more."""
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def staging(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A folder that readers of ``parent`` ignore, for files that are moved out once complete."""
+    folder = OwnFolder(spark, parent, "_staging")
+    try:
+        yield folder.path
+    finally:
+        folder.release()
+
+
+class Scratch(OwnFolder):
     """Intermediate rows, written once as a table in a new folder below the shared one.
 
     ``rows`` reads them back. ``totals`` has the values of the given aggregates, which are taken
@@ -59,18 +87,13 @@ class Scratch:
     """
 
     def __init__(self, rows: DataFrame, **totals: Column):
-        self._folder = new_folder(rows.sparkSession, "scratch")
-        seen = Observation()
+        spark, seen = rows.sparkSession, Observation()
+        super().__init__(spark, shared_folder(spark), "scratch")
         if totals:
             rows = rows.observe(seen, *(total.alias(name) for name, total in totals.items()))
-        rows.write.parquet(self._folder)
+        rows.write.parquet(self.path)
         self.totals = seen.get if totals else {}
-        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._folder)
-
-    def release(self) -> None:
-        """Delete the folder that this object made. Call it when nothing reads ``rows`` any more."""
-        file_system, location = _locate(self.rows.sparkSession, self._folder)
-        file_system.delete(location, True)
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
@@ -89,11 +112,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark job has finished writing the folder."""
-    return exists(spark, child(folder, "_SUCCESS"))
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
@@ -108,6 +126,27 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def can_move(spark: SparkSession, source: str, target: str) -> bool:
+    """Whether two paths lie in the same file system."""
+    return _locate(spark, source)[0].getUri().equals(_locate(spark, target)[0].getUri())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is still free. Readers then see all its files appear at once."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new):
+        raise FileExistsError(target)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _locate(spark: SparkSession, path: str):
     # PySpark has no file API of its own; Hadoop's is the one that its readers and writers use.
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

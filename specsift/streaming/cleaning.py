@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from specsift.functions.expressions import first_match
 from specsift.plans.cleaner import Cleaner
 from specsift.plans.listings import load_cleaner
 from specsift.plans.outcomes import ACCEPTED
-from specsift.plans.outputs import Outputs, accepted_of, cached, destination, rejected_of
+from specsift.plans.outputs import Outputs, destination, publish_envelopes
 from specsift.rules.record_types import CORE_SPECS, DISPLAY, DRIVE
 from specsift.sources.endpoints import Endpoint, Folder
 from specsift.sources.storage import child
@@ -33,7 +34,8 @@ def start_cleaning(
 ) -> StreamingQuery:
     """Clean a stream of messages into an accepted and a rejected output.
 
-    Folders receive every message exactly once, and topics at least once.
+    Folders receive every message exactly once, and topics at least once. The outcomes of every
+    batch are logged.
     """
     return job.start(cleaner.envelopes(messages), outputs.publish)
 
@@ -46,12 +48,11 @@ def start_cleaning_topics(
         flow.cleaner.envelopes(flow.messages).withColumn("topic", F.lit(topic))
         for topic, flow in flows.items()
     )
+    route = first_match(((F.col("topic") == topic, n) for n, topic in enumerate(flows)), F.lit(0))
+    endpoints = [*(flow.accepted for flow in flows.values()), rejected]
 
     def publish(batch: DataFrame, name: str) -> None:
-        with cached(batch):
-            for topic, flow in flows.items():
-                flow.accepted.write(accepted_of(batch.where(F.col("topic") == topic)), name)
-            rejected.write(rejected_of(batch), name)
+        publish_envelopes(batch, route, endpoints, name)
 
     return job.start(reduce(DataFrame.unionByName, envelopes), publish)
 
@@ -86,7 +87,7 @@ def clean_listings_restart(
     """
     replay = Replay(spark, data_dir, output_dir, "clean_listings_restart")
     replay.run_in_portions(_start_cleaning_below)
-    replay.run(_start_cleaning_below, replay.feed.stream(spark))
+    replay.resume(_start_cleaning_below)
     return (
         Outputs.below(replay.output_dir)
         .read(spark)
@@ -104,27 +105,31 @@ def clean_mixed_topics_stream(
 ) -> DataFrame:
     """Serve the display feed and the drive feed in one streaming job, each under its own profile.
 
-    Returns every message of both as read back from the outputs.
+    The job is stopped halfway through both feeds and resumes. Returns every message of both as read
+    back from the outputs.
     """
     replay = Replay(spark, data_dir, output_dir, "clean_mixed_topics")
-    displays, drives, rejected = (
-        Folder(child(replay.output_dir, name))
-        for name in ("accepted_display", "accepted_drive", "rejected")
-    )
+    tables = {DISPLAY.name: "raw_listings", DRIVE.name: "raw_drives"}
     drive_cleaner = load_cleaner(spark, data_dir, record_type=DRIVE)
-    flows = {
-        DISPLAY.name: TopicFlow(replay.stream("raw_listings"), replay.cleaner, displays),
-        DRIVE.name: TopicFlow(replay.stream("raw_drives"), drive_cleaner, drives),
-    }
-    start_cleaning_topics(flows, replay.job, rejected).awaitTermination()
-
-    def read_back(topic: str, flow: TopicFlow) -> DataFrame:
-        published = Outputs(flow.accepted, rejected).read(spark, "topic string")
+    cleaners = {DISPLAY.name: replay.cleaner, DRIVE.name: drive_cleaner}
+    accepted = {topic: Folder(child(replay.output_dir, f"accepted_{topic}")) for topic in tables}
+    rejected = Folder(child(replay.output_dir, "rejected"))
+
+    def start(*_) -> StreamingQuery:
+        flows = {
+            topic: TopicFlow(replay.feed(table), cleaners[topic], accepted[topic])
+            for topic, table in tables.items()
+        }
+        return start_cleaning_topics(flows, replay.job, rejected)
+
+    def read_back(topic: str) -> DataFrame:
+        published = Outputs(accepted[topic], rejected).read(spark, "topic string")
         shown = ("brand", "model_number")
-        unpacked = flow.cleaner.unpack(published.where(F.col("topic") == topic), shown)
+        unpacked = cleaners[topic].unpack(published.where(F.col("topic") == topic), shown)
         return unpacked.select("topic", "record_id", "outcome", "listing_key", *shown)
 
-    return reduce(DataFrame.unionByName, (read_back(topic, flow) for topic, flow in flows.items()))
+    replay.run_in_portions(start, tables=tuple(tables.values()))
+    return reduce(DataFrame.unionByName, map(read_back, tables))
 
 
 def _start_cleaning_below(

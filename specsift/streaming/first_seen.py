@@ -1,17 +1,20 @@
 """Streams that pass something on only the first time: payloads and pages.
 
-Both remember for ever, so they keep their state on disk.
+Both remember for ever, so they keep their state on disk, one row for each payload or page. They
+aggregate instead of dropping duplicates, which picks the earliest message and reduces a hot key
+before the shuffle.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from specsift.plans.cleaner import Cleaner
 from specsift.plans.listings import only_accepted
-from specsift.sources.endpoints import Folder
+from specsift.plans.outputs import cached
+from specsift.sources.endpoints import Folder, arrival
 from specsift.sources.storage import child
 from specsift.sources.tables import MESSAGE_SCHEMA, table_path
 from specsift.streaming.replay import Replay
@@ -23,28 +26,34 @@ ANNOUNCEMENT_SCHEMA = (
     "price string"
 )
 
-_SALTS = 1024
-
 
 def start_dropping_resent(
     messages: DataFrame, job: StreamJob, cleaner: Cleaner, output_dir: str
 ) -> StreamingQuery:
     """Append one message per distinct payload to the folder ``passed``, with its outcome.
 
-    The state holds digests, not payloads. Copies are first thinned out under a salt, so that a
-    payload that floods the stream reaches its final task a bounded number of times.
+    Only digests and ids go through the state. The messages travel beside it, and are picked from
+    the batch by the ids that it reports as new.
     """
+    present = messages.where(F.isnotnull("payload"))
     first_copies = (
-        messages.where(F.isnotnull("payload"))
-        .withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        .withColumn("salt", F.pmod(F.xxhash64("record_id"), F.lit(_SALTS)))
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-        .select(*messages.columns, F.md5("payload").alias("payload_md5"))
+        _with_batch_time(present)
+        .groupBy(F.unhex(F.sha2("payload", 256)).alias("digest"))
+        .agg(F.min("record_id").alias("record_id"), _is_of_one_batch().alias("is_new"))
+        .where("is_new")
+        .select("record_id")
     )
     output = Folder(child(output_dir, "passed"))
-    passed = cleaner.table(first_copies, columns=()).drop("listing_key")
-    return job.with_state_on_disk().start(passed, output.write)
+
+    def pass_on(batch: DataFrame, name: str) -> None:
+        with cached(batch):
+            new_ids = batch.where(F.isnull("payload")).select("record_id")
+            passed = batch.where(F.isnotnull("payload")).join(new_ids, "record_id", "left_semi")
+            digested = passed.withColumn("payload_md5", F.md5("payload"))
+            output.write(cleaner.table(digested, columns=()).drop("listing_key"), name)
+
+    rows = present.unionByName(first_copies, allowMissingColumns=True)
+    return job.with_state_on_disk().start(rows, pass_on, mode="update")
 
 
 def stream_drop_resent(
@@ -71,25 +80,23 @@ def start_announcing(
 
     ``known_path`` is a Parquet table whose values of ``listing_key`` are never announced. They
     enter the state with the first batch, so later batches need not look at the table again.
-
-    This aggregates instead of dropping duplicates, which picks the earliest message and reduces a
-    hot page before the shuffle. A page is new while all its messages stem from a single batch.
     """
     shown = ("url", "brand", "price")
+    message = F.struct(arrival(messages), "record_id", "sent_at", *shown)
     sightings = only_accepted(cleaner.table(messages, shown)).select(
-        "listing_key", F.struct("record_id", "sent_at", *shown).alias("message")
+        "listing_key", message.alias("message")
     )
     if known_path:
         known = Folder(known_path).stream(messages.sparkSession, "listing_key string")
         sightings = sightings.unionByName(known, allowMissingColumns=True)
-    is_new = F.every(F.isnotnull("message")) & (F.min("batch_time") == F.max("batch_time"))
+    is_new = F.every(F.isnotnull("message")) & _is_of_one_batch()
     first_messages = (
-        # In a stream this is the time of the batch, and it stays the same if the batch is repeated.
-        sightings.withColumn("batch_time", F.current_timestamp())
+        _with_batch_time(sightings)
         .groupBy("listing_key")
         .agg(F.min("message").alias("first"), is_new.alias("is_new"))
         .where("is_new")
         .select("listing_key", "first.*")
+        .drop("arrival")
     )
     output = Folder(child(output_dir, "new_listings"))
     return job.with_state_on_disk().start(first_messages, output.write, mode="update")
@@ -107,3 +114,13 @@ def stream_new_listings(
     replay.run_in_portions(partial(start_announcing, known_path=stored))
     announced = Folder(child(replay.output_dir, "new_listings"))
     return announced.read_written(spark, ANNOUNCEMENT_SCHEMA)
+
+
+def _with_batch_time(stream: DataFrame) -> DataFrame:
+    """In a stream, the current time is that of the batch, and stays if the batch is repeated."""
+    return stream.withColumn("batch_time", F.current_timestamp())
+
+
+def _is_of_one_batch() -> Column:
+    """Whether all rows of a key stem from a single batch, so that the key is new in it."""
+    return F.min("batch_time") == F.max("batch_time")

@@ -3,6 +3,7 @@
 A message is *fresh* if it was scraped later than every earlier message of its page, so the previous
 fresh message is simply the latest scrape so far. That is a running maximum, which can be computed
 in blocks. A per-key state function would instead take all of a hot page's messages in one task.
+Between batches the maximum is kept in a table, of which a batch reads only the buckets it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from specsift.operators.ordered import with_blocks, with_preceding
 from specsift.plans.cleaner import Cleaner
 from specsift.plans.listings import only_accepted
 from specsift.plans.outputs import cached
-from specsift.sources.endpoints import Folder
+from specsift.sources.endpoints import Folder, arrival
 from specsift.sources.keyed_table import KeyedTable
 from specsift.sources.storage import child
 from specsift.streaming.replay import Replay
@@ -30,17 +31,21 @@ _PAGE = ["listing_key"]
 
 def last_prices_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table ``last_prices``: the last fresh message of each page."""
-    schema = f"listing_key string, record_id bigint, found_at bigint, amount {AMOUNT_TYPE}"
+    schema = (
+        "listing_key string, arrival bigint, record_id bigint, found_at bigint, "
+        f"amount {AMOUNT_TYPE}"
+    )
     return KeyedTable(spark, child(output_dir, "last_prices"), schema, _PAGE, _freshness())
 
 
 def price_changes(prices: DataFrame, last_prices: DataFrame) -> DataFrame:
     """The changes within a batch of prices, given the last price of each page before the batch."""
-    blocks = with_blocks(prices, _PAGE, F.col("record_id"))
+    blocks = with_blocks(prices, _PAGE, F.col("arrival"))
     # Each block of a page starts from the stored price, which sorts ahead of the batch's own rows.
     stored = blocks.select(*_PAGE, "_block").distinct().join(last_prices, _PAGE)
     rows = blocks.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-    scanned = with_preceding(rows, _PAGE, ["is_new", "record_id"], last=(F.max, _freshness()))
+    order = ["is_new", "arrival", "record_id"]
+    scanned = with_preceding(rows, _PAGE, order, last=(F.max, _freshness()))
     old, new = F.col("last.amount"), F.col("amount")
     is_fresh = F.col("is_new") & (F.col("found_at") > F.col("last.found_at"))
     return scanned.where(is_fresh & (new != old)).select(
@@ -61,6 +66,7 @@ def start_price_changes(
         only_accepted(cleaner.table(messages, ["found_time", "price"]))
         .select(
             "listing_key",
+            arrival(messages),
             "record_id",
             epoch_seconds(F.col("found_time")).alias("found_at"),
             amount(F.col("price")).alias("amount"),
@@ -94,5 +100,5 @@ def stream_price_changes(
 
 def _freshness() -> Column:
     """Orders prices by scrape time. Of equal ones, the first to arrive ranks highest."""
-    earliness = F.bitwise_not("record_id").alias("earliness")
+    earliness = F.array(F.bitwise_not("arrival"), F.bitwise_not("record_id")).alias("earliness")
     return F.struct("found_at", earliness, "record_id", "amount")

@@ -2,7 +2,8 @@
 
 A stream-to-stream join would pair every reject of a hot page with every accepted scrape in reach,
 and drop what arrives after its watermark. Instead, each batch is added to a log of scrapes, and the
-days and pages that the batch can affect are scanned backwards in time.
+pages of the batch are scanned backwards in time. The log is divided by page and period, so a batch
+reads only what lies within its reach, and it writes only the recoveries that it changes.
 """
 
 from datetime import timedelta
@@ -11,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from specsift.functions.times import day_of, interval, seconds_since_epoch, whole_seconds
+from specsift.functions.times import interval, seconds_since_epoch, whole_seconds
 from specsift.operators.ordered import with_blocks, with_preceding
 from specsift.operators.skew import lookup
 from specsift.plans.cleaner import Cleaner
 from specsift.plans.outcomes import ACCEPTED, LATE_REJECTS
 from specsift.plans.outputs import cached
 from specsift.sources.keyed_table import KeyedTable
-from specsift.sources.storage import child, list_names
+from specsift.sources.storage import child
 from specsift.streaming.replay import Replay
 from specsift.streaming.runner import StreamJob
 
@@ -40,28 +41,37 @@ def recoveries_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, child(output_dir, "recoveries"), schema, ["record_id"], earliest)
 
 
-def recoveries(scrapes: DataFrame) -> DataFrame:
-    """Each reject among the scrapes, with the next accepted one of its page if that is in time."""
-    accepted_id = F.when(F.col("outcome") == ACCEPTED, F.col("record_id"))
+def scrape_log(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table ``scrape_log``: every accepted or late-rejected message, by page and period."""
+    schema = (
+        "record_id bigint, sent_at timestamp_ntz, listing_key string, outcome string, period bigint"
+    )
+    path, keys = child(output_dir, "scrape_log"), [*_PAGE, "record_id"]
+    return KeyedTable(spark, path, schema, keys, "sent_at", bucket_by=_PAGE, period="period")
+
+
+def changed_recoveries(scrapes: DataFrame) -> DataFrame:
+    """Rejects with the next accepted scrape of their page, where either of the two ``is_new``."""
+    accepted = F.when(F.col("outcome") == ACCEPTED, F.struct("record_id", "is_new"))
     position = -seconds_since_epoch(F.col("sent_at"))
     moments = (
         with_blocks(scrapes, _PAGE, position)
         .groupBy(*_MOMENT, "_block")
-        .agg(F.min(accepted_id).alias("accepted_id"))
+        .agg(F.min(accepted).alias("accepted"))
     )
-    acceptance = F.when(F.isnotnull("accepted_id"), F.struct("sent_at", "accepted_id"))
+    acceptance = F.when(F.isnotnull("accepted"), F.struct("sent_at", "accepted"))
     followed = (
         with_preceding(moments, _PAGE, [F.desc("sent_at")], next=(F.min, acceptance))
         .where(F.col("next.sent_at") - F.col("sent_at") <= interval(LONGEST_WAIT))
         .select(*_MOMENT, "next")
     )
-    rejects = scrapes.where(F.col("outcome") != ACCEPTED)
-    return lookup(rejects, followed, _MOMENT, "left").select(
+    rejects = lookup(scrapes.where(F.col("outcome") != ACCEPTED), followed, _MOMENT, "left")
+    return rejects.where(F.col("is_new") | F.col("next.accepted.is_new")).select(
         "record_id",
         "listing_key",
         F.col("outcome").alias("reject_reason"),
         "sent_at",
-        F.col("next.accepted_id").alias("recovery_record_id"),
+        F.col("next.accepted.record_id").alias("recovery_record_id"),
         F.col("next.sent_at").alias("recovered_at"),
     )
 
@@ -70,18 +80,22 @@ def start_reject_recovery(
     messages: DataFrame, job: StreamJob, cleaner: Cleaner, output_dir: str
 ) -> StreamingQuery:
     """Keep the recovery of every late reject current, in whatever order the messages arrive."""
+    period = F.floor(seconds_since_epoch(F.col("sent_at")) / LONGEST_WAIT.total_seconds())
     scrapes = (
         cleaner.table(messages, columns=())
         .where(F.col("outcome").isin(ACCEPTED, *LATE_REJECTS))
-        .select("record_id", "sent_at", "listing_key", "outcome")
+        .select("record_id", "sent_at", "listing_key", "outcome", period.alias("period"))
     )
+    log = scrape_log(messages.sparkSession, output_dir)
     table = recoveries_table(messages.sparkSession, output_dir)
 
     def update(batch: DataFrame, _: str) -> None:
+        # The log comes last, so a repeated batch that finds itself there has nothing left to do.
         with cached(batch):
-            nearby = _log_and_read_nearby(batch, child(output_dir, "scrape_log"))
-            with cached(lookup(nearby, batch.select(*_PAGE).distinct(), _PAGE)) as affected:
-                table.merge(recoveries(affected))
+            logged = _within_reach(log, batch).withColumn("is_new", F.lit(False))
+            with cached(batch.withColumn("is_new", F.lit(True)).unionByName(logged)) as affected:
+                table.merge(changed_recoveries(affected))
+            log.merge(batch)
 
     return job.start(scrapes, update)
 
@@ -101,17 +115,11 @@ def stream_reject_recovery(
     return table.read().withColumn("wait_seconds", wait).drop("sent_at", "recovered_at")
 
 
-def _log_and_read_nearby(batch: DataFrame, log: str) -> DataFrame:
-    """Append a batch to the log, and return what is logged on the days within its reach.
+def _within_reach(log: KeyedTable, batch: DataFrame) -> DataFrame:
+    """What is logged of the batch's pages in their periods, and in the adjacent ones that matter.
 
-    A repeated batch is logged twice, which changes no recovery.
+    An accepted scrape looks back for rejects, and a reject looks ahead.
     """
-    spark = batch.sparkSession
-    dated = batch.withColumn("day", day_of(F.col("sent_at")))
-    dated.hint("rebalance", "day").write.parquet(log, mode="append", partitionBy="day")
-    reach = range(-LONGEST_WAIT.days, LONGEST_WAIT.days + 1)
-    # The calendar bounds this list.
-    days = [row.day for row in dated.select("day").distinct().collect()]
-    wanted = {f"day={day + timedelta(days=offset)}" for day in days for offset in reach}
-    paths = [child(log, name) for name in list_names(spark, log) if name in wanted]
-    return spark.read.schema(batch.schema).parquet(*paths) if paths else batch
+    adjacent = F.col("period") + F.when(F.col("outcome") == ACCEPTED, -1).otherwise(1)
+    reach = batch.select(*_PAGE, F.explode(F.array("period", adjacent)).alias("period"))
+    return lookup(log.stored_near(reach), reach.distinct(), reach.columns)

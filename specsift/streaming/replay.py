@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import pairwise
+import math
+from collections.abc import Callable, Iterator
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from specsift.functions.expressions import first_match
 from specsift.plans.cleaner import Cleaner
 from specsift.plans.listings import load_cleaner
-from specsift.sources.endpoints import Folder
-from specsift.sources.storage import child, output_folder
+from specsift.sources import storage
+from specsift.sources.endpoints import Folder, batch_bytes, write_routes
+from specsift.sources.storage import OwnFolder, child
 from specsift.sources.tables import read_table, table_path, use_all_cores
 from specsift.streaming.runner import StreamJob
 
 # Starts a job on a stream of messages, with a cleaner and the folder below which it writes.
 Start = Callable[[DataFrame, StreamJob, Cleaner, str], StreamingQuery]
 
-_BATCH_BYTES_PER_CORE = 256 * 2**20
-_LOWEST_ID = -(2**63)
+_LISTINGS = "raw_listings"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Replay:
-    """Feeds the message tables of a data folder to one streaming job.
+    """Feeds the message tables of a data folder to one streaming job, in bounded batches.
 
     The job keeps its progress beside its outputs, so a second replay into the same folder handles
     only what has arrived since.
@@ -34,45 +36,71 @@ class Replay:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, name: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.output_dir = output_folder(spark, output_dir)
-        self._listings = read_table(spark, data_dir, "raw_listings")
-        self._splits = self._listings.rdd.getNumPartitions()
+        self.output_dir = storage.output_folder(spark, output_dir)
         # Spark does not merge the small partitions of a stateful stream, so ask for few enough.
-        useful = max(self._splits, spark.sparkContext.defaultParallelism)
+        splits = read_table(spark, data_dir, _LISTINGS).rdd.getNumPartitions()
+        useful = max(splits, spark.sparkContext.defaultParallelism)
         settings = {_PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS))))}
         self.job = StreamJob(name, child(self.output_dir, "checkpoints"), settings=settings)
         self.cleaner = load_cleaner(spark, data_dir)
-        self.feed = Folder(child(self.output_dir, "feeds", name))
 
-    def stream(self, table: str = "raw_listings") -> DataFrame:
-        """A table's own files as a stream of bounded batches, in no particular order."""
-        batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        files = Folder(table_path(self.data_dir, table), {"maxBytesPerTrigger": str(batch_bytes)})
+    def run(self, start: Start) -> None:
+        """Run the job over the files of the listings, in no particular order."""
+        files = Folder(table_path(self.data_dir, _LISTINGS))
         splits = files.read(self.spark).rdd.getNumPartitions()
-        return use_all_cores(files.stream(self.spark), splits)
-
-    def run(self, start: Start, messages: DataFrame | None = None) -> None:
-        """Run the job until it has caught up with a stream, by default that of the listings."""
-        messages = self.stream() if messages is None else messages
+        messages = use_all_cores(files.stream(self.spark), splits)
         start(messages, self.job, self.cleaner, self.output_dir).awaitTermination()
 
-    def run_in_portions(self, start: Start, portions: int = 2) -> None:
-        """Deliver the listings in order of arrival, in ranges of ``record_id``.
+    def run_in_portions(
+        self, start: Start, portions: int = 2, tables: tuple[str, ...] = (_LISTINGS,)
+    ) -> None:
+        """Deliver messages to their :meth:`feed` in ranges of ``record_id``, in order of arrival.
+
+        There are at least so many portions, and none is much larger than a batch. Each arrives
+        while the job is down, which is then resumed.
+        """
+        for _ in zip_longest(*(self._deliveries(table, portions) for table in tables)):
+            self.resume(start)
+
+    def resume(self, start: Start) -> None:
+        """Start the job on the feed of the listings, and wait until it has caught up."""
+        start(self.feed(), self.job, self.cleaner, self.output_dir).awaitTermination()
+
+    def feed(self, table: str = _LISTINGS) -> DataFrame:
+        """The stream of a table's portions. Their files have no order, so each is one batch."""
+        whole_portions = {"maxFilesPerTrigger": str(2**31 - 1)}
+        return Folder(self._feed_path(table), whole_portions).stream(self.spark)
+
+    def _feed_path(self, table: str) -> str:
+        return child(self.output_dir, "feeds", self.job.name, table)
+
+    def _deliveries(self, table: str, portions: int) -> Iterator[None]:
+        """Add one portion to the feed for every step, and release it after the step.
 
-        Each portion arrives while the job is down. ``start`` then brings it up on the feed, and it
-        handles the portion as one batch and stops.
+        A portion lies in a folder that is named after its highest id, and that stays as a record.
         """
-        record_id = F.col("record_id")
-
-        def after(delivered: int | None) -> DataFrame:
-            return self._listings.where(F.lit(True) if delivered is None else record_id > delivered)
-
-        # A portion is named after the highest id that it covers.
-        delivered = max(map(int, self.feed.batches(self.spark)), default=None)
-        bounds = after(delivered).agg(F.min(record_id), F.max(record_id)).first()
-        first, last = (_LOWEST_ID if bound is None else bound for bound in bounds)
-        cuts = {first + (last - first) * step // portions for step in range(1, portions + 1)}
-        for previous, cut in pairwise([delivered, *sorted(cuts)]):
-            portion = after(previous).where(record_id <= cut)
-            self.feed.write(use_all_cores(portion, self._splits // portions), batch=str(cut))
-            self.run(start, self.feed.stream(self.spark))
+        spark, feed, record_id = self.spark, self._feed_path(table), F.col("record_id")
+        storage.make_folder(spark, feed)
+        pending = read_table(spark, self.data_dir, table)
+        if delivered := [int(name) for name in storage.list_names(spark, feed)]:
+            # An earlier replay may have been interrupted with a portion in the feed.
+            yield
+            pending = pending.where(record_id > max(delivered))
+        size = storage.stored_bytes(spark, table_path(self.data_dir, table))
+        cuts = _cuts(pending, max(portions, math.ceil(size / batch_bytes(spark))))
+        portion = first_match(((record_id <= cut, n) for n, cut in enumerate(cuts)), F.lit(0))
+        with storage.staging(spark, self.output_dir) as staged:
+            parts = write_routes(use_all_cores(pending), portion, len(cuts), staged)
+            for cut, part in zip(cuts, parts):
+                files = OwnFolder(spark, child(feed, str(cut)), "portion")
+                storage.move(spark, part, files.path)
+                yield
+                files.release()
+
+
+def _cuts(messages: DataFrame, portions: int) -> list[int]:
+    """The highest ids of about so many portions with equally many messages."""
+    shares = [step / portions for step in range(1, portions + 1)]
+    ids = F.col("record_id")
+    quantiles, last = messages.agg(F.percentile_approx(ids, shares), F.max(ids)).first()
+    return [] if last is None else sorted({*(min(cut, last) for cut in quantiles[:-1]), last})

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from specsift.sources.storage import child
 
-BatchHandler = Callable[[DataFrame, str], None]
+BatchHandler = Callable[[DataFrame, str], object]
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

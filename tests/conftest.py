@@ -27,15 +27,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def samples():
+    """The folder that holds the sample tables in their three sizes."""
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
     """Realistic tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
+def large_sample_dir(samples):
     """Realistic tables with enough held-out examples to measure a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")

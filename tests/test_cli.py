@@ -46,7 +46,7 @@ def test_clean_takes_its_rules_from_a_file_or_a_profile(spark, data_dir, tmp_pat
 
     for _ in range(2):
         assert clean("a", rules=STARTER_DISPLAY_FILE) == ["accepted", "too_few_fields"]
-    assert clean("b", rules=data_dir, profile="display_next") == ["accepted", "accepted"]
+    assert clean("a", rules=data_dir, profile="display_next") == ["accepted", "accepted"]
     with pytest.raises(SystemExit, match="no label or capture rules"):
         clean("c", rules=data_dir, profile="mistyped")
 
@@ -73,5 +73,5 @@ def test_archives_and_backfills_are_divided_by_day(spark, data_dir, tmp_path):
     specsift("archive", source=f"{data_dir}/raw_listings.parquet", archive=tmp_path / "archive")
     specsift("clean-files", archive=tmp_path / "archive", rules=data_dir, output=tmp_path)
     specsift("backfill", "--days", "2025-03-06", "2025-03-07", data=data_dir, output=tmp_path)
-    tables = sorted(path.parts[-3] for path in tmp_path.glob("*/*/day=2025-03-06"))
+    tables = sorted(path.parent.name for path in tmp_path.glob("*/day=2025-03-06"))
     assert tables == ["accepted", "cleaned_by_day", "rejected"]

@@ -114,6 +114,6 @@ def test_trust_is_the_same_when_nothing_may_be_broadcast(spark, monkeypatch):
         [(f"s{rng.randrange(5)}", "b", f"m{n % 30}", "size", rng.choice("aab")) for n in range(90)],
         ["shop", "brand", "model_code", "spec", "value"],
     )
-    compact = trust.trust_from_claims(claims, iterations=2).toArrow()
+    compact = trust.trust_from_claims(claims, iterations=10).toArrow()
     monkeypatch.setattr(trust, "MAX_BROADCAST_BYTES", 0)
-    assert_same_result(trust.trust_from_claims(claims, iterations=2), compact)
+    assert_same_result(trust.trust_from_claims(claims, iterations=10), compact)

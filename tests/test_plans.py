@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from specsift import jobs
@@ -57,6 +58,20 @@ def test_a_range_of_days_reaches_the_scan(spark, odd_dir):
     assert "GreaterThanOrEqual(sent_at" in plan.partition("PushedFilters")[2]
 
 
+@pytest.mark.parametrize("name", ["clean_listings", "route_records", "backfill_rule_change"])
+def test_outputs_are_divided_without_a_shuffle_or_a_cache(spark, odd_dir, monkeypatch, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    getattr(jobs, name)(spark, odd_dir)
+    assert len(plans) == (2 if name == "backfill_rule_change" else 1)
+    assert not any("hashpartitioning" in plan or "InMemoryRelation" in plan for plan in plans)
+
+
 def test_lateness_is_found_without_reading_payloads_or_one_big_window(spark, odd_dir):
     plan = plan_of(jobs.late_messages(spark, odd_dir))
     assert "payload" not in plan

@@ -15,7 +15,7 @@ from specsift.sources.archive import write_archive
 from specsift.sources.tables import STORED_GROUPS, read_table
 from specsift.sql_specs import sql_specs
 from tests.comparison import rows_of, run_sql
-from tests.made_up import ABSENT, as_messages, listing, write_tables
+from tests.made_up import ABSENT, as_messages, key_of, listing, write_tables
 
 DAY = 24 * 60
 
@@ -108,6 +108,17 @@ def test_a_second_run_over_files_replaces_every_day(spark, cleaner, tmp_path):
         (date(2025, 3, 7), "malformed_json", 1, 1, 2, 2),
     ]
     assert clean("second", [listing()], [DAY]) == [(date(2025, 3, 7), "accepted", 1, 1, 0, 0)]
+    tables = ("accepted", "rejected", "bad_lines")
+    assert [spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in tables] == [1, 0, 0]
+
+
+def test_lines_that_are_no_messages_reach_neither_output(spark, cleaner, tmp_path):
+    # Made-up damage. The last line has an acceptable payload, but no time.
+    lines = ["{", listing(), json.dumps({"record_id": 1, "payload": listing()})]
+    (tmp_path / "dump.json").write_text("\n".join(lines))
+    assert clean_archive(spark, cleaner, str(tmp_path / "dump.json"), f"{tmp_path}/out").isEmpty()
+    bad_lines = read_saved(spark, f"{tmp_path}/out", "bad_lines")
+    assert rows_of(bad_lines) == [("dump.json", line) for line in sorted(lines)]
 
 
 def test_a_backfill_rewrites_only_its_days_and_can_be_repeated(spark, tmp_path):
@@ -115,6 +126,7 @@ def test_a_backfill_rewrites_only_its_days_and_can_be_repeated(spark, tmp_path):
     messages = as_messages([listing(ScreenSize="27 Zoll")] * 4, minutes)
     data_dir, out = write_tables(tmp_path / "data", raw_listings=messages), tmp_path / "out"
     clean_days(spark, data_dir, str(out), "display")
+    before = {path: path.stat().st_mtime_ns for path in out.glob("cleaned_by_day/*/part-*")}
     for _ in range(2):
         table = clean_days(spark, data_dir, str(out), "display_next", (date(2025, 3, 7),) * 2)
         assert rows_of(table.select("record_id", "profile", "outcome")) == [
@@ -123,8 +135,55 @@ def test_a_backfill_rewrites_only_its_days_and_can_be_repeated(spark, tmp_path):
             (2, "display_next", "accepted"),
             (3, "display", "too_few_fields"),
         ]
-    rewritten = {path.name for path in out.glob("cleaned_by_day/*-changes/day=*")}
-    assert rewritten == {"day=2025-03-07"}
+    after = {path: path.stat().st_mtime_ns for path in out.glob("cleaned_by_day/*/part-*")}
+    assert {path.parent.name for path, _ in before.items() ^ after.items()} == {"day=2025-03-07"}
+    assert spark.read.parquet(str(out / "cleaned_by_day")).count() == 4
+
+
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("clean_listings", {"accepted": [0, 1, 2, 4], "rejected": [3]}),
+        ("sink_accepted", {"accepted_listings": [0, 1, 2, 4]}),
+        ("route_records", {"branches": [0, 1, 2, 3, 4]}),
+    ],
+)
+def test_after_a_second_run_a_plain_reader_sees_each_row_once(spark, tmp_path, name, tables):
+    for run, payloads in enumerate([[listing(), "{"], [*[listing()] * 3, "{", listing()]]):
+        data_dir = write_tables(tmp_path / f"data{run}", raw_listings=as_messages(payloads))
+        getattr(jobs, name)(spark, data_dir, str(tmp_path / "out"))
+    for table, ids in tables.items():
+        written = spark.read.parquet(str(tmp_path / "out" / table))
+        assert sorted(row.record_id for row in written.collect()) == ids
+
+
+def test_stored_rows_that_cleaning_could_not_have_written_are_set_aside(spark, tmp_path):
+    def stored(url, **changes):
+        specs = {"screen_size": "any text", "resolution": "1920x1080"}
+        return {"listing_key": key_of(url or "null"), "url": url, **specs, **changes}
+
+    rows = [
+        stored("a", brand="Acer", price="", connectivity={"hdmi": "2"}),
+        stored(None),
+        stored("b", listing_key=key_of("b").upper()),
+        stored("c", brand="acer", ergonomics={"vesa_mount": ""}, connectivity={"vga": ""}),
+        stored("d", resolution="1920 x 1080", refresh_rate="60"),
+        stored("e", resolution=None),
+    ]
+    data_dir = write_tables(tmp_path / "data", stored_listings=rows)
+    findings = jobs.audit_stored_listings(spark, data_dir, str(tmp_path))
+    by_key = {row[0]: row[1:] for row in rows_of(findings)}
+    assert [by_key[row["listing_key"]] for row in rows] == [
+        (True, "", 2, True),
+        (True, "", 2, True),
+        (False, "", 2, False),
+        (True, "Brand,VGA,VesaMount", 2, False),
+        (True, "Resolution", 2, False),
+        (True, "", 1, False),
+    ]
+    given = read_table(spark, data_dir, "stored_listings")
+    valid = read_saved(spark, str(tmp_path), "audited_listings/verdict=valid", given.schema)
+    assert set(valid.collect()) == set(given.where("url IS NULL OR url = 'a'").collect())
 
 
 def test_a_repeated_merge_changes_no_stored_value(spark, odd_dir, tmp_path):

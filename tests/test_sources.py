@@ -3,26 +3,30 @@
 from datetime import datetime, timezone
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from specsift import Folder, Topic, endpoint
 from specsift.sources.archive import read_archive, write_archive
-from specsift.sources.endpoints import from_kafka, to_kafka
+from specsift.sources.endpoints import distribute, from_kafka, to_kafka
 from specsift.sources.keyed_table import KeyedTable
 from specsift.sources.saved_tables import read_saved, save_table
-from specsift.sources.storage import materialize, output_folder, shared_folder
+from specsift.sources.storage import Scratch, exists, materialize, output_folder, shared_folder
 from specsift.sources.tables import read_table, use_all_cores
 from tests.comparison import rows_of
 
 SCHEMA = "key string, version int"
 
 
-def leave_unfinished(rows, folder) -> None:
-    """Act like a writer that died while committing: data files, but no success marker."""
-    rows.write.parquet(str(folder))
-    (folder / "_SUCCESS").unlink()
+def failing(rows):
+    return rows.withColumn("version", F.raise_error("made-up failure").cast("int"))
+
+
+def data_files(folder):
+    return {path.name for path in folder.rglob("part-*")}
 
 
 def test_locations_name_a_folder_or_a_topic():
@@ -62,30 +66,49 @@ def test_a_folder_holds_each_batch_once(spark, tmp_path):
     assert folder.read_written(spark, "id bigint").isEmpty()
     folder.write(spark.range(0, 1), "a")
     folder.write(spark.range(0, 5), "a")
-    leave_unfinished(spark.range(1, 2), tmp_path / "out" / "batch-b" / "0000000000-snapshot")
+    # What a writer leaves behind if it dies before its batch is in place.
+    spark.range(1, 2).write.parquet(str(tmp_path / "out" / "_staging-1"))
     assert rows_of(folder.read_written(spark, "id bigint")) == [(0,)]
-    folder.write(spark.range(1, 3), "b")
-    assert rows_of(folder.read_written(spark, "id bigint")) == [(0,), (1,), (2,)]
+    folder.write(spark.range(7, 9), "b")
+    folder.write(spark.range(1, 3), "b", replace=True)
+    assert rows_of(spark.read.parquet(folder.path)) == [(0, "a"), (1, "b"), (2, "b")]
+
 
+def test_rows_are_computed_once_for_endpoints_of_any_kind(spark, tmp_path):
+    received = []
+    elsewhere = SimpleNamespace(write=lambda rows, *_: received.extend(rows_of(rows)))
+    folders = [Folder(str(tmp_path / name)) for name in ("even", "unused")]
+    computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: computed.add(1) or number, "bigint")
+    rows = spark.range(4).select(counted("id").alias("id"))
+    distribute(rows, (F.col("id") % 2 * 2).cast("int"), [*folders, elsewhere], "b")
+    written = [rows_of(spark.read.parquet(folder.path).select("id")) for folder in folders]
+    assert (written, received, computed.value) == ([[(0,), (2,)], []], [(1,), (3,)], 4)
 
-def test_saving_a_table_replaces_it_without_deleting_anything(spark, tmp_path):
+
+def test_saving_a_table_replaces_it_for_any_reader_and_keeps_the_old_files(spark, tmp_path):
     save_table(spark.range(5), str(tmp_path), "numbers")
+    old_files = data_files(tmp_path)
+    with pytest.raises(PySparkException, match="made-up failure"):
+        save_table(failing(spark.range(1)), str(tmp_path), "numbers")
+    assert data_files(tmp_path / "numbers") == data_files(tmp_path) == old_files
+    save_table(spark.range(1), str(tmp_path), "numbers")
+    assert pq.read_table(tmp_path / "numbers").to_pylist() == [{"id": 0}]
+    assert data_files(tmp_path / "_previous") == old_files
+
+
+def test_a_folder_with_foreign_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
     (tmp_path / "numbers" / "notes.txt").write_text("keep")
-    files = set(tmp_path.rglob("*"))
-    assert rows_of(save_table(spark.range(1), str(tmp_path), "numbers")) == [(0,)]
-    assert files < set(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        save_table(spark.range(1), str(tmp_path), "numbers")
+    assert [path.name for path in tmp_path.rglob("*")] == ["numbers", "notes.txt"]
 
 
-def test_each_partition_comes_from_the_last_complete_save_that_has_it(spark, tmp_path):
-    def save(keys, version):
+def test_each_partition_comes_from_the_last_save_that_has_it(spark, tmp_path):
+    for version, keys in enumerate(["az", "abc", "bc", "cd"]):
         rows = spark.createDataFrame([(key, version) for key in keys], SCHEMA)
         save_table(rows, str(tmp_path), "table", "key", keep_other_partitions=version > 1)
-
-    with pytest.raises(FileNotFoundError):
-        read_saved(spark, str(tmp_path), "table")
-    for version, keys in enumerate(["az", "abc", "bc", "cd"]):
-        save(keys, version)
-    leave_unfinished(spark.range(1), tmp_path / "table" / "0000000009-snapshot")
     saved = read_saved(spark, str(tmp_path), "table").select("key", "version")
     assert rows_of(saved) == [("a", 1), ("b", 2), ("c", 3), ("d", 3)]
 
@@ -97,33 +120,53 @@ def test_messages_survive_an_archive_and_other_lines_are_set_aside(spark, odd_di
     misfits = ['{"record_id": "x", "sent_at": "2025-01-01T00:00"}', '{"record_id": 1}', "[]", "{"]
     (archive / "damaged.json").write_text("\n".join([*misfits, " "]))
 
-    restored, bad_lines = read_archive(spark, str(archive))
-    assert rows_of(restored) == rows_of(messages)
+    lines = read_archive(spark, str(archive))
+    bad_lines = lines.where("bad_line IS NOT NULL").select("bad_line.*")
+    assert rows_of(lines.where("bad_line IS NULL").drop("bad_line")) == rows_of(messages)
     assert rows_of(bad_lines) == [("damaged.json", line) for line in sorted(misfits)]
 
 
-def test_a_keyed_table_keeps_the_best_row_through_merges_and_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], "version", max_changes=2)
-    assert not table.exists() and table.read().isEmpty()
-    for rows in ([("a", 2), ("a", 1)], [("b", 1)], [("a", 1), ("b", 3)], [("c", 1), ("b", 2)]):
-        table.merge(spark.createDataFrame(rows, SCHEMA))
-    assert rows_of(table.read()) == [("a", 2), ("b", 3), ("c", 1)]
-    assert rows_of(table.read(matching=spark.createDataFrame([("b", 0)], SCHEMA))) == [("b", 3)]
-    kinds = [path.name.partition("-")[2] for path in sorted(tmp_path.iterdir())]
-    assert kinds == ["changes", "changes", "snapshot", "changes"]
+def test_a_keyed_table_keeps_the_best_row_and_few_runs(spark, tmp_path):
+    def merge(table, *rows):
+        table.merge(spark.createDataFrame(pa.table(list(zip(*rows)), ["key", "version"]), SCHEMA))
+
+    earlier, table = (KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], "version") for _ in "12")
+    assert table.read().isEmpty()
+    merge(earlier, ("a", 2), ("a", 1))
+    for version in [99, *range(11)]:
+        merge(table, ("a", version), ("b", -version))
+    assert rows_of(table.read()) == [("a", 99), ("b", 0)]
+    assert rows_of(table.read(matching=spark.createDataFrame([("b", 7)], SCHEMA))) == [("b", 0)]
+    assert max(len(list(bucket.iterdir())) for bucket in tmp_path.glob("bucket=*")) < 6
+    # Of the folded runs, only the one that another object wrote is kept.
+    assert len(list(tmp_path.glob("_previous/*/bucket=*/run-*"))) == 1
+
+
+def test_small_merges_leave_a_large_table_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], "version")
+    table.merge(spark.range(20_000).selectExpr("sha1(string(id)) AS key", "1 AS version"))
+    history, one = set(table.read().inputFiles()), spark.sql("SELECT 'a' AS key, 1 AS version")
+    assert len(table.read(matching=one).inputFiles()) == 1 < len(history)
+    for _ in range(7):
+        table.merge(one)
+    assert history < set(table.read().inputFiles()) and len(table.read().inputFiles()) < 8
 
 
 def test_a_failed_write_leaves_a_keyed_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], "version")
     rows = spark.createDataFrame([("a", 1)], SCHEMA)
-    table.replace(rows)
+    table.merge(rows)
     with pytest.raises(PySparkException, match="made-up failure"):
-        table.replace(rows.withColumn("version", F.raise_error("made-up failure").cast("int")))
-    leave_unfinished(rows.withColumn("version", F.lit(9)), tmp_path / "0000000007-snapshot")
-
+        table.rebuild(failing(rows))
     assert rows_of(table.read()) == [("a", 1)]
-    table.merge(spark.createDataFrame([("b", 1)], SCHEMA))
-    assert rows_of(table.read()) == [("a", 1), ("b", 1)]
+    assert rows_of(table.rebuild(spark.createDataFrame([("b", 1)], SCHEMA))) == [("a", 1), ("b", 1)]
+
+
+def test_a_scratch_table_has_totals_and_releases_only_itself(spark):
+    kept, released = Scratch(spark.range(2)), Scratch(spark.range(4), total=F.sum("id"))
+    released.release()
+    assert released.totals == {"total": 6} and not exists(spark, released.path)
+    assert kept.rows.count() == 2
 
 
 def test_scratch_output_goes_to_the_configured_shared_folder(spark):

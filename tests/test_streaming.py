@@ -1,18 +1,24 @@
 """Streams give the same result however they are cut, stopped or interrupted."""
 
 import hashlib
+import logging
+import os
 import random
+import time
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from specsift import Folder, Outputs, StreamJob, jobs, start_cleaning
 from specsift.plans.listings import load_cleaner
 from specsift.plans.store import STORE_SUMMARY, seeded_store
+from specsift.sources import endpoints
+from specsift.sources.keyed_table import KeyedTable
 from specsift.sql_specs import sql_specs
-from specsift.streaming import first_seen, monitoring, price_changes, recovery
+from specsift.streaming import batch_reports, first_seen, monitoring, price_changes, recovery
 from specsift.streaming.runner import run_until
 from specsift.streaming.store import start_store_updates
 from tests.comparison import assert_same_result, rows_of, run_sql
@@ -39,7 +45,8 @@ class Rig:
             self.run(start)
 
     def run(self, start):
-        start(self.stream(), self.job, self.cleaner, self.output_dir).awaitTermination()
+        self.query = start(self.stream(), self.job, self.cleaner, self.output_dir)
+        self.query.awaitTermination()
 
     def repeat_last_batch(self, start):
         """Act as if the job had died after writing a batch but before recording that."""
@@ -76,7 +83,7 @@ def published_ids(rig):
 
 def test_a_failure_between_the_two_outputs_loses_and_doubles_nothing(rig):
     class BrokenFolder(Folder):
-        def write(self, rows, batch):
+        def take(self, *_):
             raise OSError("made-up failure")
 
     def failing(messages, job, cleaner, output_dir):
@@ -164,7 +171,7 @@ def test_a_recovery_comes_strictly_later_and_within_three_days(spark, rig):
 
 def test_prices_are_remembered_across_restarts_and_repeats(rig):
     scrapes = [("10", "$5"), ("20", "$6"), ("15", "$1"), ("20", "$2"), ("30", "$6"), ("40", "$4")]
-    messages = as_messages([listing(FoundTime=time, Price=price) for time, price in scrapes])
+    messages = as_messages([listing(FoundTime=found, Price=price) for found, price in scrapes])
     rig.feed(price_changes.start_price_changes, messages[:2], messages[2:4], messages[4:])
     rig.repeat_last_batch(price_changes.start_price_changes)
     events = rig.output("price_changes", price_changes.CHANGE_SCHEMA).drop("listing_key")
@@ -186,8 +193,9 @@ def test_payloads_are_remembered_across_restarts_and_repeats(rig):
     rig.feed(first_seen.start_dropping_resent, messages[:4], messages[4:6])
     rig.repeat_last_batch(first_seen.start_dropping_resent)
     rig.feed(first_seen.start_dropping_resent, messages[6:])
-    passed = rig.output("passed", first_seen.PASSED_SCHEMA)
-    assert rows_of(passed.select("payload")) == [("",), ("a",), ("a ",), ("b",)]
+    passed = rig.output("passed", first_seen.PASSED_SCHEMA).select("payload", "record_id")
+    assert rows_of(passed) == [("", 3), ("a", 0), ("a ", 8), ("b", 5)]
+    assert [state.numRowsTotal for state in rig.query.lastProgress.stateOperators] == [4]
 
 
 def test_large_state_goes_to_disk_without_changing_the_session(spark, rig):
@@ -208,3 +216,104 @@ def test_each_payload_is_passed_on_once(spark, odd_dir):
     assert [row[0] for row in passed] == sorted({digest for digest, _ in cleaned.values()})
     assert len(passed) < len(cleaned)
     assert all(cleaned[number] == (digest, outcome) for digest, number, outcome in passed)
+
+
+def test_a_file_that_is_dated_a_month_back_is_published_after_a_restart(rig):
+    rig.feed(clean_below, as_messages([listing()] * 2))
+    restored = deliver(rig.folder / "feed", as_messages([listing()] * 3, first_id=2))
+    os.utime(restored, (time.time() - 30 * 24 * 3600,) * 2)
+    rig.run(clean_below)
+    assert published_ids(rig) == [0, 1, 2, 3, 4]
+
+
+def test_a_backlog_is_taken_in_bounded_batches_that_are_each_reported(rig, monkeypatch, caplog):
+    monkeypatch.setattr(endpoints, "BATCH_BYTES_PER_CORE", 1)
+    deliver(rig.folder / "feed", as_messages([listing(), "{", listing()]))
+    with caplog.at_level(logging.INFO, "specsift"):
+        rig.feed(batch_reports.start_reporting, as_messages(["{}"], first_id=3))
+    logged = {record.levelname: record.args[1] for record in caplog.records}
+    assert (logged["INFO"]["accepted"], logged["WARNING"]["missing_required"]) == (2, 1)
+    rig.repeat_last_batch(batch_reports.start_reporting)
+    reports = rig.output("batch_reports", batch_reports.REPORT_SCHEMA)
+    assert reports.count() == 12 and rows_of(reports.where("messages > 0")) == [
+        ("accepted", 2, 0, 2),
+        ("malformed_json", 1, 1, 1),
+        ("missing_required", 1, 3, 3),
+    ]
+
+
+def test_batch_reports_add_up_to_the_outcomes_of_the_feed(spark, odd_dir, empty_dir):
+    for data_dir, most_batches in ((odd_dir, 2), (empty_dir, 0)):
+        totals = jobs.stream_batch_reports(spark, data_dir)
+        assert_same_result(totals.drop("batches"), run_sql(data_dir, SQL["outcome_totals"]))
+        assert max(row.batches for row in totals.collect()) == most_batches
+
+
+@pytest.mark.parametrize("name", ["stream_new_listings", "stream_price_changes"])
+def test_a_large_table_is_replayed_in_order(spark, odd_dir, tmp_path, monkeypatch, name):
+    size = Path(odd_dir, "raw_listings.parquet").stat().st_size
+    per_core = size // (4 * spark.sparkContext.defaultParallelism) + 1
+    monkeypatch.setattr(endpoints, "BATCH_BYTES_PER_CORE", per_core)
+    result = getattr(jobs, name)(spark, odd_dir, str(tmp_path))
+    assert_same_result(result, run_sql(odd_dir, SQL[name]))
+    assert len(list(tmp_path.glob("checkpoints/*/commits/[0-9]*"))) == 4
+    assert not list(tmp_path.glob("feeds/**/part-*"))
+
+
+def test_two_topics_both_resume_where_they_stopped(spark, tmp_path):
+    drive = listing(Capacity="2 TB", Interface="sata")
+    for run, (displays, drives) in enumerate([(1, 1), (1, 2), (2, 2)]):
+        tables = {
+            "raw_listings": as_messages([listing()] * displays),
+            "raw_drives": as_messages([drive, "{"][:drives]),
+        }
+        data_dir = write_tables(tmp_path / f"data{run}", **tables)
+        result = jobs.clean_mixed_topics_stream(spark, data_dir, str(tmp_path / "out"))
+    assert rows_of(result.select("topic", "record_id", "outcome")) == [
+        ("display", 0, "accepted"),
+        ("display", 1, "accepted"),
+        ("drive", 0, "accepted"),
+        ("drive", 1, "malformed_json"),
+    ]
+
+
+def test_a_page_in_two_partitions_of_a_topic_is_ordered_by_time(rig, monkeypatch):
+    def as_topic():
+        """Messages alternate between two partitions, of which the first is far ahead in offsets."""
+        partition = (F.col("record_id") % 2).cast("int")
+        records = Rig.stream(rig).select(
+            partition.alias("partition"),
+            (F.col("record_id") + 1_000 * (1 - partition)).alias("offset"),
+            F.timestamp_millis("record_id").alias("timestamp"),
+            F.lit(None).cast("binary").alias("key"),
+            F.col("payload").cast("binary").alias("value"),
+        )
+        return endpoints.from_kafka(records)
+
+    monkeypatch.setattr(rig, "stream", as_topic)
+    messages = as_messages([listing(FoundTime=str(n), Price=f"${n + 5}") for n in range(4)])
+    rig.feed(price_changes.start_price_changes, messages)
+    events = rig.output("price_changes", price_changes.CHANGE_SCHEMA)
+    assert rows_of(events.select("old_amount", "new_amount")) == [(5, 6), (6, 7), (7, 8)]
+    rig.job = StreamJob("announcer", rig.job.checkpoint_dir)
+    rig.run(first_seen.start_announcing)
+    assert rig.output("new_listings", first_seen.ANNOUNCEMENT_SCHEMA).first().price == "$5"
+
+
+def test_one_message_reads_and_writes_little_of_a_long_history(spark, rig, monkeypatch):
+    payloads = [listing(URL=f"page {n % 9}", Brand=None if n % 2 else "acer") for n in range(400)]
+    history = as_messages(payloads, [n * HOUR for n in range(400)])
+    rig.feed(recovery.start_reject_recovery, history)
+    table = recovery.recoveries_table(spark, rig.output_dir)
+    settled, scanned, stored_near = set(table.read().inputFiles()), [], KeyedTable.stored_near
+
+    def counting(log, rows):
+        scanned.append(stored_near(log, rows).count())
+        return stored_near(log, rows)
+
+    monkeypatch.setattr(KeyedTable, "stored_near", counting)
+    latest = as_messages([listing(URL="page 3")], [400 * HOUR], first_id=400)
+    rig.feed(recovery.start_reject_recovery, latest)
+    added = spark.read.parquet(*set(table.read().inputFiles()) - settled)
+    assert rows_of(added.select("record_id", "recovery_record_id")) == [(399, 400)]
+    assert 0 < sum(scanned) < len(history) / 6
