@@ -1,17 +1,22 @@
 """Running Python over whole texts inside tasks, with little of the input unpacked at a time."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
 
 def per_text(function: Callable[[str], object], result: pa.DataType, text: Column | str) -> Column:
     """A column of ``function`` applied to each text. Null is passed as the empty text."""
@@ -20,13 +25,37 @@ def per_text(function: Callable[[str], object], result: pa.DataType, text: Colum
     def of_texts(texts: pa.Array) -> pa.Array:
         return pa.array([function(value.as_py() or "") for value in texts], result)
 
+    _prefer_small_batches(SparkSession.active())
     return of_texts(text)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into chunks that exceed :data:`CHUNK_BYTES` by one text at most."""
+def map_chunks(
+    rows: DataFrame, text: str, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` on chunks whose texts exceed :data:`CHUNK_BYTES` by one text at most."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(_chunks(batches, text)), schema)
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their task, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _chunks(batches: Batches, text: str) -> Batches:
     for batch in batches:
         sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy().astype(np.int64)
         _, firsts = np.unique((np.cumsum(sizes) - sizes) // CHUNK_BYTES, return_index=True)
         for start, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(start, end - start)
+    return_memory()
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size for Python, unless one has been chosen.
+
+    Texts fill Spark's default of 64 MB, and both sides buffer a batch several times off the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 * CHUNK_BYTES))

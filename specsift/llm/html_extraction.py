@@ -8,7 +8,7 @@ declares their main content, and from the practice pages of :mod:`specsift.llm.p
 Extraction reads each page once, where it is stored, and needs no shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import chain, compress
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specsift.llm.batches import chunks
+from specsift.llm.batches import Batches, map_chunks
 from specsift.llm.bilstm import BiLstm
 from specsift.llm.page_blocks import MAIN, block_vectors, parse_blocks
 from specsift.llm.page_layouts import PageComposer
@@ -71,13 +71,13 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     ignored, and no rows give no rows.
     """
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "html"):
+    def extract(chunks: Batches) -> Batches:
+        for chunk in chunks:
             texts = pa.array(main_texts(chunk["html"].to_pylist(), labeller), pa.string())
             yield chunk.drop_columns("html").append_column("text", texts)
 
     result = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
-    return pages.select("page_id", "url", "html").mapInArrow(extract, result)
+    return map_chunks(pages.select("page_id", "url", "html"), "html", extract, result)
 
 
 def main_texts(pages: Sequence[str | None], labeller: BiLstm) -> list[str]:

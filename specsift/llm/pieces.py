@@ -6,7 +6,6 @@ draw follows from the row's key and a position in its text, so results do not de
 partitioning, batching or retries. Neither direction needs a shuffle.
 """
 
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specsift.llm.batches import CHUNK_BYTES, chunks
+from specsift.llm.batches import CHUNK_BYTES, Batches, map_chunks
 from specsift.llm.lattice import Lattice, Vocabulary, scramble
 
 _ROWS_DECODED_AT_ONCE = 256
@@ -34,8 +33,8 @@ def encode_pieces(
     pieces. Other columns are ignored, and no rows give no rows.
     """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text"):
+    def encode(chunks: Batches) -> Batches:
+        for chunk in chunks:
             texts, seeds = chunk["text"].to_pylist(), chunk["seed"].to_numpy().view(np.uint64)
             ids = sample_ids(texts, seeds, vocabulary, sharpness)
             lossless = [back == text for back, text in zip(decode_ids(ids, vocabulary), texts)]
@@ -44,7 +43,7 @@ def encode_pieces(
 
     seeded = documents.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id").alias("seed"))
     schema = f"{_id_column(documents)}, piece_ids array<int>, lossless boolean"
-    return seeded.mapInArrow(encode, schema)
+    return map_chunks(seeded, "text", encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -54,7 +53,7 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     UTF-8, become U+FFFD.
     """
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_DECODED_AT_ONCE):
                 some = batch.slice(start, _ROWS_DECODED_AT_ONCE)

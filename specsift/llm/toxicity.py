@@ -10,7 +10,7 @@ learned in a task, and Spark averages the sparse weights. Scoring needs no shuff
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specsift.llm.batches import per_text
+from specsift.llm.batches import per_text, return_memory
 from specsift.llm.labelled import with_labels
 from specsift.llm.logistic import sigmoid
 from specsift.sources.storage import Scratch
@@ -50,8 +50,9 @@ class Ftrl:
     epochs: int = 10
     min_texts: int = 2
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray) -> "ToxicityModel":
-        """Learn from the features of some texts, which are renumbered in place to save memory."""
+    def fit(self, texts: Iterable[np.ndarray], labels: np.ndarray) -> "ToxicityModel":
+        """Learn from the :func:`hashed_features` of some texts."""
+        texts = list(texts)
         known = _frequent(texts, self.min_texts)
         for number, features in enumerate(texts):
             # The coordinate after the last feature is the bias, which every text has.
@@ -126,8 +127,9 @@ def train_toxicity(
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         order = pc.sort_indices(shard, [("doc_id", "ascending"), ("text", "ascending")])
-        texts = [hashed_features(shard["text"][row].as_py() or "") for row in order.to_pylist()]
-        model = learner.fit(texts, shard["label"].take(order).to_numpy())
+        texts = (shard["text"][row].as_py() or "" for row in order.to_pylist())
+        model = learner.fit(map(hashed_features, texts), shard["label"].take(order).to_numpy())
+        return_memory()
         features = pa.array([*model.features.tolist(), None], pa.int64())
         return pa.table({"feature": features, "weight": np.append(model.weights, model.bias)})
 
