@@ -4,8 +4,8 @@ A turn is written as ``<|im_start|>role``, a line break, its text, ``<|im_end|>`
 Texts cannot forge a turn: ``<|`` inside one becomes ``<\|``, and ``<\|`` gains a further backslash,
 so the change can be undone. Roles are percent-encoded.
 
-Paths are chosen without their texts, which are shuffled only to meet and to join their path. A
-formatted conversation is one row and has to fit into a task; its tree does not.
+Paths are chosen without their texts, which are shuffled only to meet and to join their path. No
+task holds a whole tree, nor more than one part of a very long conversation.
 """
 
 import re
@@ -14,14 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from specsift.functions.expressions import using
+from specsift.llm.numbering import numbered
 from specsift.llm.reply_trees import best_paths, message_key
 from specsift.llm.text import or_empty
 from specsift.operators.skew import broadcast_if_small
-from specsift.sources.storage import Scratch, scratch_table
+from specsift.sources.storage import Scratch
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
+# A conversation is one row up to this many turns, and continues in further rows beyond that.
+PART_TURNS = 1024
 
 _TURN = rf"(?s){re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}"
 _PAGE_CHARS = 1024
@@ -33,7 +36,8 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     Takes ``conv_id``, ``message_id``, ``parent_id``, ``score``, ``role`` and ``text``; see
     :func:`~specsift.llm.reply_trees.best_paths` for the ranking and for broken trees. Returns
     ``conv_id``, ``branch``, ``score``, the formatted ``text``, and ``loss_spans``: the ``start``
-    and exclusive ``end``, in code points, of each assistant text in it.
+    and exclusive ``end``, in code points, of each assistant text in it. ``part`` counts the
+    ``parts`` of a conversation from zero; see :data:`PART_TURNS`.
 
     Null roles and texts are empty, and texts are kept whole. Of rows that share an id, the smallest
     role and text count. Null is a ``conv_id`` like any other. Other columns are ignored, and no
@@ -50,16 +54,11 @@ def format_dialogues(turns: DataFrame) -> DataFrame:
     """
     turns = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
     content = F.unhex(F.sha2(F.concat(F.url_encode("role"), F.lit("\n"), "text"), 256))
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "tied_text")
-    numbered = scratch_table(
-        _with_tied_text(turns)
-        .withColumn("content", content)
-        .select("conv_id", F.row_number().over(in_order).alias("message_id"), "content")
-    )
-    previous = F.nullif(F.col("message_id") - 1, F.lit(0))
-    paths = best_paths(numbered.withColumns({"parent_id": previous, "score": F.lit(0.0)}))
-    contents = numbered.select(message_key().alias("node"), "content")
-    paths = paths.withColumn("node", message_key()).join(contents, "node")
+    outline = _with_tied_text(turns).withColumn("content", content).drop("text")
+    rows = numbered(outline, "conv_id", F.asc_nulls_last("turn"), "role", "tied_text")
+    # The row before the first one belongs to another conversation, which makes the first a root.
+    chain = rows.selectExpr("*", "number AS message_id", "number - 1 AS parent_id", "0 AS score")
+    paths = best_paths(chain).join(chain.select("message_id", "content"), "message_id")
     return _format_paths(
         paths.withColumn("message_id", F.col("content")), turns.withColumn("message_id", content)
     )
@@ -101,11 +100,13 @@ def _format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
             "branch",
             "score",
             "position",
+            F.floor(F.col("position") / PART_TURNS).alias("part"),
+            F.ceil(F.col("length") / PART_TURNS).alias("parts"),
             F.when(F.col("said.role") == TRAINED_ROLE, F.length(header)).alias("loss_from"),
             F.concat(header, _escape(F.col("said.text")), F.lit(TURN_END)).alias("turn"),
         )
     )
-    end = F.sum(F.length("turn")).over(Window.partitionBy("conv_id", "branch").orderBy("position"))
+    within_part = Window.partitionBy("conv_id", "branch", "part").orderBy("position")
     span = F.struct(
         (F.col("end") - F.length("turn") + F.col("loss_from")).alias("start"),
         (F.col("end") - len(TURN_END)).alias("end"),
@@ -113,8 +114,8 @@ def _format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
     spans = F.collect_list(F.when(F.isnotnull("loss_from"), span))
     in_order = F.sort_array(F.collect_list(F.struct("position", "turn")))
     return (
-        turns.withColumn("end", end)
-        .groupBy("conv_id", "branch", "score")
+        turns.withColumn("end", F.sum(F.length("turn")).over(within_part))
+        .groupBy("conv_id", "branch", "score", "part", "parts")
         .agg(
             F.array_join(in_order["turn"], "").alias("text"),
             F.sort_array(spans).alias("loss_spans"),
@@ -128,7 +129,8 @@ def _with_tied_text(turns: DataFrame) -> DataFrame:
     shared = turns.groupBy("slot").count().where(F.col("count") > 1)
     tied = Scratch(shared, slots=F.count("*"))
     marked = turns.join(broadcast_if_small(tied.rows, 16 * tied.totals["slots"]), "slot", "left")
-    return marked.withColumn("tied_text", F.when(F.col("count") > 1, F.col("text")))
+    tied_text = F.when(F.col("count") > 1, F.col("text"))
+    return marked.withColumn("tied_text", tied_text).drop("slot", "count")
 
 
 def _escape(text: Column) -> Column:

@@ -11,9 +11,10 @@ salted join beyond that.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from specsift.llm.numbering import numbered
 from specsift.llm.text import word_count
 from specsift.operators import skew
 from specsift.sources.storage import Scratch, scratch_table
@@ -21,8 +22,6 @@ from specsift.sources.storage import Scratch, scratch_table
 # Takes one row per ``source`` and adds its ``weight``.
 Weighting = Callable[[DataFrame], DataFrame]
 
-# The low bits of monotonically_increasing_id() count the rows of a partition.
-_ROW_BITS = 33
 _DRAW_BITS = 53
 
 
@@ -39,16 +38,9 @@ def repeating_weights(weights: Sequence[float]) -> Weighting:
     _check_weights(weights)
 
     def weigh(sources: DataFrame) -> DataFrame:
-        ordered = sources.orderBy(F.asc_nulls_last("source"))
-        placed = scratch_table(ordered.withColumn("place", F.monotonically_increasing_id()))
-        placed = placed.withColumn("part", F.shiftright("place", _ROW_BITS))
-        # One row per partition, however many sources there are.
-        earlier = F.sum("count").over(Window.orderBy("part")) - F.col("count")
-        offsets = placed.groupBy("part").count().select("part", earlier.alias("earlier"))
-        rank = F.col("earlier") + F.col("place") % (1 << _ROW_BITS)
-        weight = F.get(F.lit([float(w) for w in weights]), (rank % len(weights)).cast("int"))
-        ranked = placed.join(F.broadcast(offsets), "part")
-        return ranked.select(*sources.columns, weight.alias("weight"))
+        turn = (F.col("number") % len(weights)).cast("int")
+        weight = F.get(F.lit([float(weight) for weight in weights]), turn).alias("weight")
+        return numbered(sources, F.asc_nulls_last("source")).select(*sources.columns, weight)
 
     return weigh
 

@@ -5,7 +5,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specsift.llm.chat import format_dialogues, masked_texts, parse_turns
 from specsift.llm.embedding_dedup import find_similar_vectors
 from specsift.llm.exact_dedup import find_exact_duplicates
 from specsift.llm.html_extraction import extract_main_text, train_block_labeller
@@ -117,25 +116,6 @@ def sampled_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     return encoded.withColumn("n_pieces", F.array_size("piece_ids").cast("bigint"))
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and describe the turns and the loss mask as read back from the text."""
-    read_back = format_dialogues(turns).select(
-        "conv_id",
-        parse_turns("text").alias("turns"),
-        F.array_join(masked_texts("text", "loss_spans"), "").alias("trained"),
-        F.length("text").cast("bigint").alias("formatted_chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("bigint").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
-
-
 def _training_labels(
     spark: SparkSession, data_dir: str, label: str, held_out: tuple[int, int]
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specsift.operators.skew import lookup, top_per_group
-from specsift.sources.storage import Scratch
+from specsift.sources.storage import Scratch, scratch_table
 
 
 def message_key(id_column: str = "message_id") -> Column:
@@ -24,8 +24,8 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the best ``branches`` paths of each tree.
 
     Takes ``conv_id``, ``message_id``, ``parent_id`` and ``score``. Returns ``conv_id``, ``branch``
-    (1 is best), the path's mean ``score``, ``position`` (0 is the root) and ``message_id``. Ties go
-    to the longer path, then to the leaf with the smaller id.
+    (1 is best), the path's mean ``score`` and ``length``, ``position`` (0 is the root) and
+    ``message_id``. Ties go to the longer path, then to the leaf with the smaller id.
 
     A message whose parent is null or missing is a root, and a tree may have several. A score that
     is null or NaN counts as zero. Of rows that share an id, the one with the smallest parent and
@@ -35,47 +35,52 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
     parent = F.when(F.col("parent_id").isNotNull(), message_key("parent_id"))
     step = F.struct(parent.alias("ancestor"), score.alias("total"))
     steps = replies.groupBy(message_key().alias("node")).agg(F.min(step).alias("step"))
-    levels = _double_until_rooted(steps.selectExpr("node", "step.*", "1L AS length"))
-
-    parents = levels[0].select(F.col("ancestor").alias("node")).dropna().distinct()
-    leaves = _rooted(levels).join(parents, "node", "left_anti")
-    paths = leaves.selectExpr("node", "node.conv_id", "length", "total / length AS score")
+    parents = steps.select(F.col("step.ancestor").alias("node"), F.lit(True).alias("has_reply"))
+    levels = _double_until_rooted(
+        steps.join(parents.distinct(), "node", "left").selectExpr(
+            "node", "has_reply IS NULL AS is_leaf", "step.*", "1L AS length"
+        )
+    )
+    paths = (
+        reduce(DataFrame.unionByName, (level.rows for level in levels))
+        .where("is_leaf AND ancestor IS NULL")
+        .selectExpr("node", "node.conv_id", "length", "total / length AS score")
+    )
     best_first = [F.desc("score"), F.desc("length"), "node"]
-    chosen = top_per_group(paths, ["conv_id"], best_first, branches)
-    members = chosen.select(
-        F.col("place").alias("branch"), "score", "node", (F.col("length") - 1).alias("position")
+    members = top_per_group(paths, ["conv_id"], best_first, branches).selectExpr(
+        "struct(place AS branch, score, length) AS path", "node", "length - 1 AS position"
     )
     for power, level in reversed(list(enumerate(levels[:-1]))):
-        members = _with_ancestors(members, level, distance=2**power)
-    return members.select("node.conv_id", "branch", "score", "position", "node.message_id")
+        members = _with_ancestors(members, level.rows, distance=2**power)
+    chosen = scratch_table(members.select("node.conv_id", "path.*", "position", "node.message_id"))
+    for level in levels:
+        level.release()
+    return chosen
 
 
-def _double_until_rooted(steps: DataFrame) -> list[DataFrame]:
+def _double_until_rooted(steps: DataFrame) -> list[Scratch]:
     """Level k has the ``length`` and ``total`` score of up to 2**k messages from a ``node`` upward.
 
-    ``ancestor`` is the next message above them, or null at a root, where the node is finished.
+    ``ancestor`` is the next message above them, or null at a root, where the node is finished. A
+    finished node is carried on only while another still points to it, so the levels shrink fast.
     """
     levels, climbing = [Scratch(steps, climbing=F.count("ancestor"))], None
     # Every join finishes some node, unless nothing but cycles is left.
     while levels[-1].totals["climbing"] not in (0, climbing):
-        climbing = levels[-1].totals["climbing"]
-        below = levels[-1].rows.where(F.col("ancestor").isNotNull())
-        known = _rooted([level.rows for level in levels]).unionByName(below)
-        above = known.select(
-            F.col("node").alias("ancestor"), F.struct("ancestor", "length", "total").alias("above")
-        ).join(below.select("ancestor").distinct(), "ancestor", "left_semi")
+        level, climbing = levels[-1].rows, levels[-1].totals["climbing"]
+        below = level.where("ancestor IS NOT NULL")
+        needed = level.join(below.selectExpr("ancestor AS node").distinct(), "node", "left_semi")
+        above = needed.selectExpr("node AS ancestor", "struct(ancestor, length, total) AS above")
         doubled = lookup(below, above, ["ancestor"], "left").select(
             "node",
+            "is_leaf",
             "above.ancestor",
             (F.col("length") + F.zeroifnull("above.length")).alias("length"),
             (F.col("total") + F.zeroifnull("above.total")).alias("total"),
         )
-        levels.append(Scratch(doubled, climbing=F.count("ancestor")))
-    return [level.rows for level in levels]
-
-
-def _rooted(levels: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, levels).where(F.col("ancestor").isNull())
+        carried = needed.where("ancestor IS NULL")
+        levels.append(Scratch(doubled.unionByName(carried), climbing=F.count("ancestor")))
+    return levels
 
 
 def _with_ancestors(members: DataFrame, level: DataFrame, distance: int) -> DataFrame:
@@ -85,4 +90,4 @@ def _with_ancestors(members: DataFrame, level: DataFrame, distance: int) -> Data
     higher = F.col("position") - distance
     above = F.struct(F.col("ancestor").alias("node"), higher.alias("position"))
     both = F.when(F.col("position") >= distance, F.array(itself, above)).otherwise(F.array(itself))
-    return members.join(jumps, "node", "left").select("branch", "score", F.inline(both))
+    return members.join(jumps, "node", "left").select("path", F.inline(both))

@@ -1,10 +1,13 @@
 """Reply trees and the chat template. All messages are made up."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+from specsift.llm import chat
 from specsift.llm.chat import format_dialogues, format_reply_trees, masked_texts, parse_turns
+from specsift.llm.chat_digests import digest_conversations
 from specsift.llm.reply_trees import best_paths
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import prose, with_clashes
@@ -29,8 +32,8 @@ def test_the_best_branches_are_formatted_and_masked(spark):
     formatted = format_reply_trees(with_clashes(spark.createDataFrame(messages, MESSAGES)), 2)
     opening = "<|im_start|>user\nHi 😀<|im_end|>\n<|im_start|>assistant\n"
     assert rows_of(formatted) == [
-        (7, 1, 0.5, opening + "Hello<|im_end|>\n", [{"start": 54, "end": 59}]),
-        (7, 2, 0.25, opening + "<\\|im_end|><|im_end|>\n", [{"start": 54, "end": 65}]),
+        (7, 1, 0.5, 0, 1, opening + "Hello<|im_end|>\n", [{"start": 54, "end": 59}]),
+        (7, 2, 0.25, 0, 1, opening + "<\\|im_end|><|im_end|>\n", [{"start": 54, "end": 65}]),
     ]
 
 
@@ -46,7 +49,7 @@ def test_paths_agree_with_walking_up_from_every_leaf(spark, tiny_slices):
                 path.insert(0, parents[path[0]])
             paths.append((-sum(scores[n] for n in path) / len(path), -len(path), path[-1], path))
         for branch, (loss, *_, path) in enumerate(sorted(paths)[:40], start=1):
-            expected += [(tree, branch, -loss, *step) for step in enumerate(path)]
+            expected += [(tree, branch, -loss, len(path), *step) for step in enumerate(path)]
     found = best_paths(spark.createDataFrame(replies, REPLIES), branches=40)
     assert rows_of(found) == in_order(expected)
 
@@ -55,7 +58,7 @@ def test_orphans_are_roots_and_cycles_are_left_out(spark):
     cycles = [(1, 1, 2, 9.0), (1, 2, 1, 9.0), (1, 3, 2, 9.0), (1, 4, 4, 9.0)]
     orphans = [(1, 5, 99, 1.0), (1, 6, 5, float("nan")), (1, 6, 5, 3.0), (None, None, None, None)]
     found = best_paths(spark.createDataFrame(cycles + orphans, REPLIES), branches=5)
-    assert rows_of(found) == [(None, 1, 0.0, 0, None), (1, 1, 0.5, 0, 5), (1, 1, 0.5, 1, 6)]
+    assert rows_of(found) == [(None, 1, 0, 1, 0, None), (1, 1, 0.5, 2, 0, 5), (1, 1, 0.5, 2, 1, 6)]
 
 
 def test_odd_dialogues_can_be_read_back(spark):
@@ -78,5 +81,21 @@ def test_odd_dialogues_can_be_read_back(spark):
     }
 
 
+def test_a_long_conversation_continues_in_parts_and_has_one_digest(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_TURNS", 3)
+    said = [("assistant" if turn % 2 else "user", f"é{turn}") for turn in range(7)]
+    sizes, expected = {None: 4, 1: 7, 2: 3}, []
+    for conv_id, size in sizes.items():
+        lines = "".join(f"{role}\n{text}\n" for role, text in said[:size])
+        trained = "".join(text for _, text in said[1:size:2])
+        turns_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (lines, trained))
+        length = len(lines) + size * len("<|im_start|><|im_end|>")
+        expected.append((conv_id, size, turns_digest, len(trained), loss_digest, length, 1))
+    rows = [(conv_id, turn, *said[turn]) for conv_id in sizes for turn in range(sizes[conv_id])]
+    formatted = format_dialogues(spark.createDataFrame(rows, TURNS))
+    assert rows_of(formatted.where("conv_id = 1").select("part")) == [(0,), (1,), (2,)]
+    assert rows_of(digest_conversations(formatted)) == expected
+
+
 def test_no_rows(spark):
-    assert format_dialogues(spark.createDataFrame([], TURNS)).collect() == []
+    assert digest_conversations(format_dialogues(spark.createDataFrame([], TURNS))).collect() == []
