@@ -26,8 +26,11 @@ HOLD_OUT_EVERY = 5
 
 # A clue votes only for brands with at least this share of its examples; the rest is noise.
 _MIN_SHARE = 0.1
-# A typo spoils only the few overlapping pieces of a name that it lies in. These are their sizes.
-_PIECE_LETTERS = (3, 4)
+# A *piece* is a stretch of a name with this many letters, less one of them. Two spellings that are
+# a typo apart share most of their pieces, even those around the typo.
+_STRETCH_LETTERS = 6
+# All pieces of a name together weigh as much as this many other clues, however long it is.
+_PIECES_WEIGHT = 6
 # Votes are whole numbers of this many parts, so that their sum does not depend on its order.
 _VOTE_PARTS = 1_000_000
 
@@ -68,9 +71,13 @@ def learn_brand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         nothing = {"predicted_brand": no_text(), "confidence": F.lit(None).cast("double")}
         return unresolved.select("record_id").withColumns(nothing)
 
-    clues = materialize(_with_clues(unresolved.select("evidence").distinct()))
-    winners = _winners(lookup(clues, _train(examples), ["clue"]), ["evidence"])
-    return lookup(unresolved, winners, ["evidence"], "left").select(
+    # Clues carry a digest of their evidence, so that a long text is not repeated for each.
+    unresolved = unresolved.withColumn("digest", F.unhex(F.sha2(F.to_json("evidence"), 224)))
+    clues = materialize(_with_clues(unresolved.select("evidence", "digest").distinct(), "digest"))
+    weighted = (F.col("votes") * F.col("weight")).cast("bigint")
+    votes = lookup(clues, _train(examples), ["clue"]).withColumn("votes", weighted)
+    winners = _winners(votes, ["digest"])
+    return lookup(unresolved.drop("evidence"), winners, ["digest"], "left").select(
         "record_id",
         F.coalesce("brand", F.lit(most_common)).alias("predicted_brand"),
         F.coalesce("confidence", F.lit(0.0)).alias("confidence"),
@@ -79,9 +86,8 @@ def learn_brand_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train(examples: DataFrame) -> DataFrame:
     """The ``votes`` of each ``clue`` for each ``brand``: many only if it is seen often and pure."""
-    counts = materialize(
-        _with_clues(examples).groupBy("clue", "brand").agg(F.sum("reviews").alias("reviews"))
-    )
+    clues = _with_clues(examples, "brand", "reviews")
+    counts = materialize(clues.groupBy("clue", "brand").agg(F.sum("reviews").alias("reviews")))
     totals = counts.groupBy("clue").agg(F.sum("reviews").alias("total"))
     strength = F.pow(F.col("reviews") / (F.col("total") + 1), 2)
     return (
@@ -99,24 +105,32 @@ def _winners(votes: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _with_clues(rows: DataFrame) -> DataFrame:
+def _with_clues(rows: DataFrame, *keep: str) -> DataFrame:
     name = F.col("name")
-    bounded = F.concat(F.lit("<"), name, F.lit(">"))
-    pieces = (F.regexp_extract_all(bounded, F.lit(f"(?=(.{{{n}}}))")) for n in _PIECE_LETTERS)
-    spellings = F.concat(F.array(name), *pieces)
+    padded = F.concat(F.lit("<<"), name, F.lit(">>"))
+    stretches = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{_STRETCH_LETTERS}}}))"))
+    pieces = F.flatten(F.transform(stretches, _pieces))
+    piece_weight = _PIECES_WEIGHT / (_STRETCH_LETTERS * F.octet_length(name))
+    weight = F.when(F.col("clue").startswith("piece:"), piece_weight).otherwise(1.0)
     words = F.split(_folded(F.concat_ws(" ", "evidence.text", "evidence.title")), "[^a-z]+")
     identifiers = F.array(
         F.concat(F.lit("model:"), "evidence.model_code"),
         F.concat(F.lit("series:"), F.regexp_extract("evidence.model_code", "^[A-Z]*", 0)),
         F.concat(F.lit("barcode:"), "evidence.barcode"),
     )
-    clues = F.array_distinct(F.concat(spellings, words, identifiers))
+    clues = F.array_distinct(F.concat(F.array(name), pieces, words, identifiers))
     return (
         rows.withColumn("name", letters_and_digits(_folded(F.col("evidence.text"))))
-        .select(*rows.columns, F.explode(clues).alias("clue"))
+        .withColumn("clue", F.explode(clues))
+        .select(*keep, "clue", weight.alias("weight"))
         .where(F.col("clue") != "")
     )
 
 
+def _pieces(stretch: Column) -> Column:
+    shortened = (F.overlay(stretch, F.lit(""), at + 1, 1) for at in range(_STRETCH_LETTERS))
+    return F.array(*(F.concat(F.lit("piece:"), piece) for piece in shortened))
+
+
 def _folded(text: Column) -> Column:
     return F.lower(F.translate(text, _ACCENTED, _UNACCENTED))
