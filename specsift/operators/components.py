@@ -8,7 +8,7 @@ only with the logarithm of a component's size, however long its chains are.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from specsift.operators.skew import hot_keys, lookup
+from specsift.operators import skew
 from specsift.sources.storage import Scratch
 
 
@@ -19,19 +19,26 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     writes one table, and learns during the write whether any edge has moved.
     """
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    current = Scratch(edges.where(F.col("node") != F.col("root")).distinct(), moved=F.count("*"))
+    edges = edges.where(F.col("node") != F.col("root")).distinct()
+    current = Scratch(edges, edges=F.count("*"), moved=F.count("*"))
     while current.totals["moved"]:
-        previous, edges = current, current.rows.select("node", "root")
-        hot = hot_keys(edges.select(F.explode(F.array("node", "root")).alias("end")), ["end"])
-        current = Scratch(_large_star(_small_star(edges, hot), hot), moved=F.count_if("moved"))
+        previous, edges, hot = current, current.rows.select("node", "root"), _hot_nodes(current)
+        moved = _large_star(_small_star(edges, hot), hot)
+        current = Scratch(moved, edges=F.count("*"), moved=F.count_if("moved"))
         previous.release()
     return current.rows.select("node", "root")
 
 
+def _hot_nodes(edges: Scratch) -> DataFrame:
+    """The nodes with many edges. If there are too few for any, the optimizer skips the count."""
+    ends = edges.rows.select(F.explode(F.array("node", "root")).alias("end"))
+    return skew.hot_keys(ends.where(F.lit(edges.totals["edges"] > skew.SLICE_ROWS)), ["end"])
+
+
 def _small_star(edges: DataFrame, hot: DataFrame) -> DataFrame:
     """Keep each node's edge to its smallest neighbour, and hand its other lower ones to that."""
     moved = F.col("root") != F.col("lowest")
-    joined = lookup(edges, _lowest_neighbours(edges), ["node"], hot=hot)
+    joined = skew.lookup(edges, _lowest_neighbours(edges), ["node"], hot=hot)
     node = F.when(moved, F.col("root")).otherwise(F.col("node"))
     return _distinct(joined.select(node, "lowest", moved))
 
@@ -39,7 +46,7 @@ def _small_star(edges: DataFrame, hot: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, hot: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that node's own smallest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    joined = lookup(edges, lowest, ["root"], "left", hot)
+    joined = skew.lookup(edges, lowest, ["root"], "left", hot)
     moved = F.col("moved") | F.col("lowest").isNotNull()
     return _distinct(joined.select("node", F.coalesce("lowest", "root"), moved))
 

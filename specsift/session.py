@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.app.name": "specsift",
     "spark.ui.enabled": "false",
+    # Deletes the checkpoints of this session once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes plans markedly slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +58,7 @@ class KeyedTable:
     def stored_near(self, rows: DataFrame) -> DataFrame:
         """All that is stored in the buckets to which the rows belong, superseded rows included."""
         # The layout of the table bounds this list, and for periods the calendar.
-        numbers = rows.select(self._bucket_number()).distinct().collect()
+        numbers = rows.select(self._bucket_number(rows)).distinct().collect()
         return self._scan(self._runs(f"{_BUCKET}={number}" for (number,) in numbers))
 
     def merge(self, rows: DataFrame) -> None:
@@ -90,7 +89,7 @@ class KeyedTable:
     def _add_runs(self, rows: DataFrame) -> list[str]:
         """Write rows that were grouped by key. Plain buckets use that shuffle's own hash."""
         with storage.staging(self.spark, self.path) as staged:
-            placed = rows.withColumn(_BUCKET, self._bucket_number())
+            placed = rows.withColumn(_BUCKET, self._bucket_number(rows))
             if self.bucket_by or self.period:
                 placed = placed.hint("rebalance", _BUCKET)
             placed.write.parquet(staged, partitionBy=_BUCKET)
@@ -129,15 +128,12 @@ class KeyedTable:
             for run in list_names(self.spark, child(self.path, bucket))
         ]
 
-    def _bucket_number(self) -> Column:
-        number = F.pmod(F.hash(*(self.bucket_by or self.keys)), F.lit(self._bucket_count))
-        return F.col(self.period) * self._bucket_count + number if self.period else number
-
-    @cached_property
-    def _bucket_count(self) -> int:
-        """Recorded as the name of a folder, so that later sessions place keys alike."""
+    def _bucket_number(self, rows: DataFrame) -> Column:
+        # The count is recorded as the name of a folder, so that later sessions place keys alike.
         record = child(self.path, "_buckets")
         if not list_names(self.spark, record):
-            partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
+            partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
             storage.make_folder(self.spark, child(record, partitions))
-        return int(list_names(self.spark, record)[0])
+        count = int(list_names(self.spark, record)[0])
+        number = F.pmod(F.hash(*(self.bucket_by or self.keys)), F.lit(count))
+        return F.col(self.period) * count + number if self.period else number
