@@ -5,12 +5,16 @@ bits, a word halfway between them decodes to a codeword within four bits of both
 within four bits of a word, of which there are one or six, are keys that survive two errors.
 
 A fingerprint has three segments. A *layout* says how each enters a key: by its nearby codewords
-(``~``), by its exact bits (``=``) or not at all (``.``). With at most four errors, either no
-segment has more than two (``~~~``), or one has three or more, which leaves one segment intact and
-at most one error for the third (``=~.`` in some order). That makes about 180 keys of 33 to 36 bits.
+(``~`` or ``*``), by its exact bits (``=``) or not at all (``.``). With at most four errors, either
+no segment has more than two, or one has three or more, which leaves one segment intact and at most
+one error for the third. Covering both cases takes about 180 keys of 33 to 36 bits.
+
+A key without its ``*`` segment is a *route*. Fingerprints that share a key share its route, and
+each has only about 30 routes. So only those are shuffled, and keys are completed where they arrive.
 """
 
-from itertools import combinations, permutations
+import math
+from itertools import combinations
 
 import numpy as np
 
@@ -19,21 +23,30 @@ _WORD_BITS, _INDEX_BITS, _CHECK_BITS = 23, 12, 11
 _GENERATOR = 0b110001110101
 # The first bit and the width of each segment.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
-_TOLERATED_ERRORS = {"=": 0, "~": 2, ".": _WORD_BITS}
-# The layouts, each in every order, that leave no way to spread so many errors unnoticed.
-_SHAPES_BY_DISTANCE = {4: ("~~~", "=~."), 5: ("~~.",), 8: ("~..",)}
-_LAYOUT_SHIFT = 3 * _INDEX_BITS
+_TOLERATED_ERRORS = {"=": 0, "~": 2, "*": 2, ".": _WORD_BITS}
+# The layouts of which one fits, however so many errors are spread over the segments.
+_LAYOUTS_BY_DISTANCE = {
+    4: ("=*.", "=.*", "*=.", ".=*", "*.=", ".*=", "~~*"),
+    5: ("~*.", ".~*", "*.~"),
+    8: ("~..", ".~.", "..~"),
+}
+_MOST_CODEWORDS = 6
 
 
 class GolayKeys:
-    """Keys of which any two fingerprints within ``max_distance`` bits share at least one."""
+    """Keys of which any two fingerprints within ``max_distance`` bits share at least one.
+
+    ``route_share`` is the share of unrelated fingerprints that a route is expected to have at most.
+    """
 
     def __init__(self, max_distance: int):
-        if not 0 <= max_distance <= max(_SHAPES_BY_DISTANCE):
-            raise ValueError(f"max_distance must be between 0 and {max(_SHAPES_BY_DISTANCE)}")
-        shapes = next(s for covered, s in _SHAPES_BY_DISTANCE.items() if covered >= max_distance)
+        if not 0 <= max_distance <= max(_LAYOUTS_BY_DISTANCE):
+            raise ValueError(f"max_distance must be between 0 and {max(_LAYOUTS_BY_DISTANCE)}")
         self.max_distance = max_distance
-        self._layouts = [order for shape in shapes for order in sorted(set(permutations(shape)))]
+        covered = min(distance for distance in _LAYOUTS_BY_DISTANCE if distance >= max_distance)
+        self._layouts = _LAYOUTS_BY_DISTANCE[covered]
+        self._routes = sorted({layout.replace("*", ".") for layout in self._layouts})
+        self.route_share = max(map(_expected_share, self._routes))
         self._checks = _syndromes(np.arange(1 << _INDEX_BITS) << _CHECK_BITS)
         self._corrections = _corrections()
 
@@ -43,23 +56,30 @@ class GolayKeys:
         corrections = self._corrections[self._checks[indices] ^ (words % (1 << _CHECK_BITS))]
         return np.where(corrections < 0, -1, indices[:, None] ^ corrections)
 
-    def keys(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All keys of the fingerprints, and beside each the fingerprint that it belongs to."""
-        segments = _segments(fingerprints)
-        codewords = [self.nearby_codewords(segment) for segment in segments]
-        keys, owners = [], []
-        for number, layout in enumerate(self._layouts):
-            owner, key = np.arange(len(fingerprints)), np.zeros_like(fingerprints)
-            for use, (_, width), bits, nearby in zip(layout, _SEGMENTS, segments, codewords):
+    def routes(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All routes of the fingerprints, and beside each the fingerprint that it belongs to."""
+        segments, routes, owners = _segments(fingerprints), [], []
+        for number, uses in enumerate(self._routes):
+            owner, route = np.arange(len(fingerprints)), np.zeros_like(fingerprints)
+            for use, bits in zip(uses, segments):
                 if use == "=":
-                    key = key << width | bits[owner]
+                    route = route << _WORD_BITS | bits[owner]
                 elif use == "~":
-                    partial, choice = np.nonzero(nearby[owner] >= 0)
-                    owner = owner[partial]
-                    key = key[partial] << _INDEX_BITS | nearby[owner, choice]
-            keys.append(key | number << _LAYOUT_SHIFT)
+                    route, extended = self._extend(route, bits[owner])
+                    owner = owner[extended]
+            routes.append(route * len(self._routes) + number)
             owners.append(owner)
-        return np.concatenate(keys), fingerprints[np.concatenate(owners)]
+        return np.concatenate(routes), fingerprints[np.concatenate(owners)]
+
+    def keys(self, routes: np.ndarray, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys that complete some :meth:`routes`, and beside each the index of its route."""
+        segments, keys, owners = _segments(fingerprints), [], []
+        for number, layout in enumerate(self._layouts):
+            owner = np.flatnonzero(routes % len(self._routes) == self._route_number(layout))
+            key, extended = self._extend(routes[owner], segments[_completing(layout)][owner])
+            keys.append(key * len(self._layouts) + number)
+            owners.append(owner[extended])
+        return np.concatenate(keys), np.concatenate(owners)
 
     def meeting_keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """One of the keys that each close pair shares, so that the pair is reported only there."""
@@ -71,16 +91,37 @@ class GolayKeys:
         ]
         fitting, keys = [], []
         for number, layout in enumerate(self._layouts):
-            key = np.zeros_like(left)
-            for use, (_, width), bits, codeword in zip(layout, _SEGMENTS, segments, halfway):
+            route = np.zeros_like(left)
+            for use, bits, codeword in zip(layout, segments, halfway):
                 if use == "=":
-                    key = key << width | bits
+                    route = route << _WORD_BITS | bits
                 elif use == "~":
-                    key = key << _INDEX_BITS | codeword
-            keys.append(key | number << _LAYOUT_SHIFT)
+                    route = route << _INDEX_BITS | codeword
+            route = route * len(self._routes) + self._route_number(layout)
+            key = route << _INDEX_BITS | halfway[_completing(layout)]
+            keys.append(key * len(self._layouts) + number)
             fitting.append(np.all([n <= _TOLERATED_ERRORS[u] for u, n in zip(layout, errors)], 0))
         return np.select(fitting, keys, -1)
 
+    def _extend(self, prefixes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each prefix followed by every codeword near its word, and the index of that prefix."""
+        nearby = self.nearby_codewords(words)
+        extended, choice = np.nonzero(nearby >= 0)
+        return prefixes[extended] << _INDEX_BITS | nearby[extended, choice], extended
+
+    def _route_number(self, layout: str) -> int:
+        return self._routes.index(layout.replace("*", "."))
+
+
+def _completing(layout: str) -> int:
+    """The segment that turns a route into keys. A layout of one segment uses that again."""
+    return layout.index("*" if "*" in layout else "~")
+
+
+def _expected_share(route: str) -> float:
+    fuzzy = (_MOST_CODEWORDS / 2**_INDEX_BITS) ** route.count("~")
+    return fuzzy / math.prod(2**width for use, (_, width) in zip(route, _SEGMENTS) if use == "=")
+
 
 def _segments(fingerprints: np.ndarray) -> list[np.ndarray]:
     return [fingerprints >> first & (1 << width) - 1 for first, width in _SEGMENTS]
@@ -97,7 +138,8 @@ def _corrections() -> np.ndarray:
     """For each syndrome, what its errors of up to four bits do to the index, lightest first."""
     patterns = (bits for weight in range(5) for bits in combinations(range(_WORD_BITS), weight))
     errors = np.array([sum(1 << bit for bit in bits) for bits in patterns])
-    table, found = np.full((1 << _CHECK_BITS, 6), -1), np.zeros(1 << _CHECK_BITS, int)
+    table = np.full((1 << _CHECK_BITS, _MOST_CODEWORDS), -1)
+    found = np.zeros(len(table), int)
     for error, syndrome in zip(errors, _syndromes(errors)):
         table[syndrome, found[syndrome]] = error >> _CHECK_BITS
         found[syndrome] += 1

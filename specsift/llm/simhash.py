@@ -5,7 +5,6 @@ copies is a single node. Distinct fingerprints meet under the keys of :mod:`spec
 which miss no close pair, and every meeting is verified by counting the differing bits.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import islice, repeat
 
@@ -15,21 +14,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from specsift.llm.batches import per_text
+from specsift.llm.batches import Batches, per_text
 from specsift.llm.golay import GolayKeys
 from specsift.llm.linking import TILE, into_tiles, merge_roots, with_smallest_member
 from specsift.llm.survivors import row_key, survivors
 from specsift.sources.storage import Scratch
 
-# A bucket with more fingerprints than this is compared in several tiles.
+# A route with this many more fingerprints than chance explains is compared in several tiles.
 PART_ROWS = 1024
-# Tiles are laid out from the keys of one fingerprint in so many. No link depends on that estimate.
+# Tiles are laid out from the routes of one fingerprint in so many. No link depends on the estimate.
 SIZING_STRIDE = 16
-# Most buckets hold a single entry, so they are handled in shards, each worth so many fingerprints.
+# Most routes have few entries, so they are handled in shards, each worth so many fingerprints.
 _SHARD_FINGERPRINTS = 128
 _SHINGLE_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
-_FINGERPRINTS_AT_ONCE = 1024
+_FINGERPRINTS_AT_ONCE = 4096
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
@@ -98,32 +97,39 @@ def _fingerprint(text: str, shingle_words: int) -> int:
 def _links(nodes: DataFrame, count: int, keys: GolayKeys) -> DataFrame:
     """Links from ``node`` to ``other`` that connect the same fingerprints as all close pairs do."""
 
-    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_routes(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, len(batch), _FINGERPRINTS_AT_ONCE):
                 some = batch["node"].slice(start, _FINGERPRINTS_AT_ONCE).to_numpy()
-                yield pa.record_batch(list(keys.keys(some)), ["key", "node"])
+                yield pa.record_batch(list(keys.routes(some)), ["route", "node"])
 
     def link_shard(shard: pa.Table) -> pa.Table:
-        return _link_shard(shard, keys)
+        return _verify(_shared_keys(shard, keys), keys)
 
-    entry = "key bigint, node bigint"
+    entry = "route bigint, node bigint"
     probes = nodes.where(F.pmod(F.xxhash64("node"), F.lit(SIZING_STRIDE)) == 0)
     estimate = (F.count("*") * SIZING_STRIDE).alias("count")
-    sizes = probes.mapInArrow(with_keys, entry).groupBy("key").agg(estimate)
-    # Keys multiply the rows, so the small table of fingerprints is spread before they are made.
+    sizes = probes.mapInArrow(with_routes, entry).groupBy("route").agg(estimate)
+    part_rows = PART_ROWS + int(2 * keys.route_share * count)
+    # Routes multiply the rows, so the small table of fingerprints is spread before they are made.
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = nodes.repartition(tasks, "node").mapInArrow(with_keys, entry)
-    shard = F.pmod(F.xxhash64("key", *TILE), F.lit(count // _SHARD_FINGERPRINTS + 1))
-    tiles = into_tiles(entries, ["key"], "node", sizes, PART_ROWS).withColumn("shard", shard)
+    entries = nodes.repartition(tasks, "node").mapInArrow(with_routes, entry)
+    shard = F.pmod(F.xxhash64("route", *TILE), F.lit(count // _SHARD_FINGERPRINTS + 1))
+    tiles = into_tiles(entries, ["route"], "node", sizes, part_rows).withColumn("shard", shard)
     return tiles.groupBy("shard").applyInArrow(link_shard, "node bigint, other bigint")
 
 
-def _link_shard(shard: pa.Table, keys: GolayKeys) -> pa.Table:
-    """Verify the pairs of every tile in a shard, all tiles in step, and return their forest."""
-    _, bucket, entries = np.unique(shard["key"].to_numpy(), return_inverse=True, return_counts=True)
-    order = [(name, "ascending") for name in ("key", *TILE, "high")]
-    shard = shard.filter(entries[bucket] > 1).sort_by(order)
+def _shared_keys(shard: pa.Table, keys: GolayKeys) -> pa.Table:
+    """The entries of a shard under every ``key`` that more than one has, sorted by key and tile."""
+    key, entry = keys.keys(shard["route"].to_numpy(), shard["node"].to_numpy())
+    _, bucket, sizes = np.unique(key, return_inverse=True, return_counts=True)
+    shared = sizes[bucket] > 1
+    keyed = shard.take(entry[shared]).append_column("key", pa.array(key[shared]))
+    return keyed.sort_by([(name, "ascending") for name in ("key", *TILE, "high")])
+
+
+def _verify(shard: pa.Table, keys: GolayKeys) -> pa.Table:
+    """Compare the pairs of every key and tile, all of them in step, and return their forest."""
     key, node = shard["key"].to_numpy(), shard["node"].to_numpy()
     distinct, index = np.unique(node, return_inverse=True)
     roots = np.arange(len(distinct))

@@ -34,6 +34,12 @@ def assert_groups_like_all_pairs(spark, rows):
     return groups
 
 
+def all_keys(golay, fingerprints):
+    routes, owners = golay.routes(fingerprints)
+    keys, entries = golay.keys(routes, owners)
+    return keys.tolist(), owners[entries].tolist()
+
+
 def bits_apart(left, right):
     return (left ^ right).bit_count()
 
@@ -52,13 +58,12 @@ def test_close_fingerprints_both_have_their_meeting_key(distance):
     meeting = golay.meeting_keys(left, right).tolist()
     assert meeting == golay.meeting_keys(right, left).tolist()
     for side in (left, right):
-        owned = set(zip(*(column.tolist() for column in golay.keys(side))))
-        assert owned >= set(zip(meeting, side.tolist()))
+        assert set(zip(*all_keys(golay, side))) >= set(zip(meeting, side.tolist()))
 
 
 def test_unrelated_fingerprints_rarely_meet():
-    keys, _ = GolayKeys(4).keys(np.random.default_rng(0).integers(-(2**63), 2**63, 3_000))
-    assert len(keys) - len(set(keys.tolist())) < 100
+    keys, _ = all_keys(GolayKeys(4), np.random.default_rng(0).integers(-(2**63), 2**63, 3_000))
+    assert len(keys) - len(set(keys)) < 100
 
 
 def test_a_distance_that_the_keys_cannot_cover_is_refused():
