@@ -21,7 +21,6 @@ from specsift.sources.storage import Scratch, scratch_table
 
 # The grid of a label is made fine enough for cells of this size. Larger ones are cut into tiles.
 CELL_ROWS = 4096
-_ROWS_AT_ONCE = 64
 _SPACE = ("label", "dims")
 _CELL = (*_SPACE, "population", "cell")
 
@@ -46,19 +45,23 @@ def find_similar_vectors(
     usable = F.isnotnull("label") & is_finite & F.exists("embedding", lambda value: value != 0)
     digest = F.unhex(F.sha2(F.struct("label", "embedding").cast("string"), 224))
     node = F.when(usable, digest).alias("node")
-    rows = scratch_table(embeddings.select("vec_id", "label", "embedding", node))
-    members = rows.where(F.isnotnull("node"))
+    rows = Scratch(embeddings.select("vec_id", "label", "embedding", node))
+    members = rows.rows.where(F.isnotnull("node"))
     distinct = members.groupBy("node", "label", "embedding").agg(F.count("*").alias("copies"))
     links = _links(distinct, _RangeJoin(min_cosine, block_dims, CELL_ROWS))
 
     members = members.select("vec_id", "node")
-    with_itself = links.select("node", "links").union(members.select("node", F.lit(1)))
+    with_itself = links.rows.select("node", "links").union(members.select("node", F.lit(1)))
     counts = with_itself.groupBy("node").agg((F.sum("links") - 1).alias("n_links"))
-    counted = scratch_table(lookup(members, counts, ["node"]))
-    linked = with_smallest_member(counted, links, "vec_id").select("vec_id", "n_links", "smallest")
-    alone = rows.where(F.isnull("node")).select("vec_id", F.lit(0), "vec_id")
-    everyone = linked.union(alone).withColumnRenamed("smallest", "component_id")
-    return everyone.withColumn("kept", F.equal_null("vec_id", "component_id"))
+    alone = rows.rows.where(F.isnull("node")).selectExpr("node", "vec_id", "0L AS n_links")
+    counted = scratch_table(lookup(members, counts, ["node"]).unionByName(alone))
+    linked = with_smallest_member(counted.where(F.isnotnull("node")), links.rows, "vec_id")
+    rows.release()
+    links.release()
+    alone = counted.where(F.isnull("node")).withColumn("smallest", F.col("vec_id"))
+    return linked.unionByName(alone).selectExpr(
+        "vec_id", "n_links", "smallest AS component_id", "vec_id <=> smallest AS kept"
+    )
 
 
 @dataclass(frozen=True)
@@ -102,14 +105,11 @@ class _RangeJoin:
         self, space: Subspaces, cell: int, vectors: np.ndarray, high: np.ndarray | None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         points, norms = space.rotate(vectors), np.linalg.norm(vectors, axis=1)
-        block, everyone = space.block_of(cell), np.arange(len(vectors))
-        seekers = everyone if high is None else everyone[~high]
-        for start in range(0, len(seekers), _ROWS_AT_ONCE):
-            rows = seekers[start : start + _ROWS_AT_ONCE]
-            columns = everyone[start:] if high is None else everyone[high]
+        block = space.block_of(cell)
+        for rows, columns in space.sweep(points, high, block):
             pairs = space.within_budget(points, rows, columns, block)
             if high is None:
-                pairs &= rows[:, None] < columns
+                pairs = np.triu(pairs, 1)
             seeking, sought = pairs.any(axis=1), pairs.any(axis=0)
             rows, columns, pairs = rows[seeking], columns[sought], pairs[seeking][:, sought]
             cosines = vectors[rows] @ vectors[columns].T / np.outer(norms[rows], norms[columns])
@@ -128,19 +128,19 @@ class _RangeJoin:
         return self._built[dims, population]
 
 
-def _links(distinct: DataFrame, join: _RangeJoin) -> DataFrame:
+def _links(distinct: DataFrame, join: _RangeJoin) -> Scratch:
     vectors = Scratch(distinct.withColumn("dims", F.size("embedding")))
     # Rounded up to a power of two, so that many labels share few grids.
     population = F.pow(2, F.ceil(F.log2(F.count("*")))).cast("bigint").alias("population")
     sized = lookup(vectors.rows, vectors.rows.groupBy(*_SPACE).agg(population), _SPACE)
     with_cells = sized.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
-    placed = Scratch(sized.mapInArrow(join.place, with_cells))
+    placed = Scratch(sized.where("population > 1").mapInArrow(join.place, with_cells))
     entries = placed.rows.withColumn("cell", F.explode("cells")).drop("cells")
     tiles = into_tiles(entries, _CELL, "node", entries.groupBy(*_CELL).count(), join.cell_rows)
     found = tiles.groupBy(*_CELL, *TILE).applyInArrow(
         lambda tile: join.link(tile), "node binary, other binary, links bigint"
     )
-    links = scratch_table(found)
+    links = Scratch(found)
     vectors.release()
     placed.release()
     return links

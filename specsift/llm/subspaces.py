@@ -9,11 +9,13 @@ exact, so every task decides alike which block and cell a pair belongs to.
 """
 
 import math
+from collections.abc import Iterator
 from statistics import NormalDist
 
 import numpy as np
 
 _UNIT = 2.0**20
+_STRIP_ROWS = 64
 # The density of a standard normal coordinate near its middle, where most cuts lie.
 _DENSITY = 0.38
 
@@ -72,6 +74,23 @@ class Subspaces:
             cells = cells * (len(cuts) + 1) + np.searchsorted(cuts, middle)
         return cells * len(self.blocks) + block
 
+    def sweep(
+        self, points: np.ndarray, sides: np.ndarray | None, block: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Strips of points along a block's last axis, each with the points in range on that axis.
+
+        With ``sides``, the strips are of one side and their partners of the other. Without, the
+        partners are the strip itself and the points after it.
+        """
+        along, radius = points[:, self.blocks[block][-1]], math.isqrt(self._budgets[block]) + 1
+        order = along.argsort(kind="stable")
+        ours, theirs = [order] * 2 if sides is None else (order[sides[order] == s] for s in (0, 1))
+        places = along[theirs]
+        for start in range(0, len(ours), _STRIP_ROWS):
+            strip = ours[start : start + _STRIP_ROWS]
+            first, end = np.searchsorted(places, along[strip[[0, -1]]] + [-radius, radius])
+            yield strip, theirs[start if sides is None else first : end]
+
     def within_budget(
         self, points: np.ndarray, rows: np.ndarray, columns: np.ndarray, block: int
     ) -> np.ndarray:
