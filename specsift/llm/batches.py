@@ -1,5 +1,7 @@
 """Running Python over whole texts inside tasks, with little of the input unpacked at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -23,6 +25,7 @@ def per_text(function: Callable[[str], object], result: pa.DataType, text: Colum
 
     @F.arrow_udf(from_arrow_type(result))
     def of_texts(texts: pa.Array) -> pa.Array:
+        return_memory()
         return pa.array([function(value.as_py() or "") for value in texts], result)
 
     _prefer_small_batches(SparkSession.active())
@@ -40,7 +43,8 @@ def map_chunks(
 def return_memory() -> None:
     """Give freed memory back to the system. Workers outlive their task, and would keep it."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def _chunks(batches: Batches, text: str) -> Batches:
@@ -58,4 +62,4 @@ def _prefer_small_batches(spark: SparkSession) -> None:
     Texts fill Spark's default of 64 MB, and both sides buffer a batch several times off the heap.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, str(2 * CHUNK_BYTES))
+        spark.conf.set(_BATCH_BYTES, str(4 * CHUNK_BYTES))

@@ -53,7 +53,9 @@ class Ftrl:
     def fit(self, texts: Iterable[np.ndarray], labels: np.ndarray) -> "ToxicityModel":
         """Learn from the :func:`hashed_features` of some texts."""
         texts = list(texts)
-        known = _frequent(texts, self.min_texts)
+        # Counted in eight ranges of the hash, so that no second copy of all features is needed.
+        ranges = ([own[own >> 29 == number] for own in texts] for number in range(8))
+        known = np.concatenate([_frequent(in_range, self.min_texts) for in_range in ranges])
         for number, features in enumerate(texts):
             # The coordinate after the last feature is the bias, which every text has.
             texts[number] = np.append(_places(known, features), len(known)).astype(np.int32)
