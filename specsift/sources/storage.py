@@ -1,5 +1,7 @@
 """Folders on whichever file system Spark uses, and the shared place for intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
     A cluster names it in ``spark.checkpoint.dir``. Only a local session that names none is given a
-    temporary folder.
+    temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -30,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not in_use:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="specsift-"))
+        temporary = tempfile.mkdtemp(prefix="specsift-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

@@ -226,6 +226,15 @@ def test_a_file_that_is_dated_a_month_back_is_published_after_a_restart(rig):
     assert published_ids(rig) == [0, 1, 2, 3, 4]
 
 
+def test_an_output_folder_can_feed_another_job(spark, rig, tmp_path):
+    rejects, again = Outputs.below(rig.output_dir).rejected, Outputs.below(str(tmp_path / "again"))
+    job = StreamJob("second", rig.job.checkpoint_dir)
+    for first_id in (0, 2):
+        rig.feed(clean_below, as_messages([listing(), "{"], first_id=first_id))
+        start_cleaning(rejects.stream(spark), job, rig.cleaner, again).awaitTermination()
+    assert rows_of(again.read(spark).select("record_id")) == [(1,), (3,)]
+
+
 def test_a_backlog_is_taken_in_bounded_batches_that_are_each_reported(rig, monkeypatch, caplog):
     monkeypatch.setattr(endpoints, "BATCH_BYTES_PER_CORE", 1)
     deliver(rig.folder / "feed", as_messages([listing(), "{", listing()]))
