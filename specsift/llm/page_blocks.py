@@ -36,14 +36,17 @@ _CLOSED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt")} | {
 # Words in the class, id or role of an element that declare what it holds.
 _MAIN_WORDS = frozenset("article content entry main post story".split())
 _BOILERPLATE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr
-    header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply search share sharing sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog discussion
+    disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice
+    pager pagination popup promo recommended related replies reply respond search share sharing
+    sidebar signup social sponsor sponsored subscribe teaser teasers toolbar topbar
+    widget""".split()
+)
+# Class names such as "has-sidebar" or "comments-open" describe a layout or state, not the element.
+_MODIFIER = re.compile(
+    r"\b(?:has|is|no|with|tag|category)[-_]|[-_](?:open|closed|enabled)$|content[-_]sidebar"
 )
-# Class names such as "has-sidebar" describe a layout or a topic, not the element.
-_MODIFIER = re.compile(r"\b(?:has|is|no|with|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -207,7 +210,8 @@ def _declared(attributes: dict[str, str | None]) -> tuple[set[str], bool]:
         return set(), False
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
     is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style") or ""))
-    return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}, is_hidden
+    own = (name for name in names.split() if not _MODIFIER.search(name))
+    return {word.lower() for name in own for word in _NAME_WORD.findall(name)}, is_hidden
 
 
 def _zone(outer: int, tag: str, words: set[str]) -> int:

@@ -70,6 +70,8 @@ class PageComposer:
         )
         length = self._some(choose([1, 5, 14]))
         body = "".join(choose(others)() if chance() < 0.3 else paragraph() for _ in length)
+        if chance() < 0.15:
+            return line("h1", 9) + self._wrap("article", body, candour=is_declared)
         with_byline = f"<header>{line('h1', 9)}<p>{self._phrase(9)}</p></header>"
         title = choose(["", line("h1", 9), with_byline if is_declared else line("h1", 9)])
         return self._wrap("article", title + self._nest(body), candour=is_declared)

@@ -29,6 +29,9 @@ LAYOUTS = {
         <div class=x3><h3>More</h3>{LINKS}</div><div>&copy; Site. All rights reserved</div>""",
     "a table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td><a>Imprint</a> | <a>Help</a></table>",
     "inside a form": f"<form><nav>{LINKS}</nav><article>{ARTICLE}</article></form>",
+    "layout classes": f"""<div class=content-sidebar-wrap><article class="post comments-open">
+        {ARTICLE}</article><div class=sidebar>{LINKS}</div></div>""",
+    "title outside": f"<nav>{LINKS}</nav><h1>The title</h1><main><p>{FIRST}<p>{SECOND}</main>",
     "bare": ARTICLE,
 }
 
