@@ -7,7 +7,7 @@ from specsift.functions.payloads import nested_json
 from specsift.functions.text import snake_case
 from specsift.operators.outline import with_outline
 from specsift.plans.listings import current_listings
-from specsift.plans.store import STORE_SUMMARY, as_store_rows, initial_store_rows, listing_store
+from specsift.plans.store import STORE_SUMMARY, as_store_rows, initial_store_rows, sized_store
 from specsift.rules.record_types import CORE_SPECS, DISPLAY, ENOUGH_CORE_SPECS
 from specsift.sources.saved_tables import save_table
 from specsift.sources.storage import output_folder
@@ -25,7 +25,7 @@ def upsert_listing_store(
     Returns each key of the merged table, and whether it was inserted, updated or kept compared with
     ``stored_listings``.
     """
-    store = listing_store(spark, output_folder(spark, output_dir))
+    store = sized_store(spark, data_dir, output_folder(spark, output_dir))
     initial = initial_store_rows(spark, data_dir).withColumn("is_initial", F.lit(True))
     newest = current_listings(spark, data_dir, *DISPLAY.columns, precedence=store.precedence)
     candidates = initial.unionByName(as_store_rows(newest), allowMissingColumns=True)

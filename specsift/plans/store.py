@@ -1,5 +1,7 @@
 """The database table of listings, as both batch and streaming merges see it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from specsift.operators.nest import nest
 from specsift.rules.record_types import CORE_SPECS, DISPLAY
 from specsift.sources.keyed_table import KeyedTable
 from specsift.sources.storage import child
-from specsift.sources.tables import SCHEMAS, STORED_GROUPS, read_table
+from specsift.sources.tables import SCHEMAS, STORED_GROUPS, read_table, useful_partitions
 
 # The columns that merge jobs report for each key.
 STORE_SUMMARY = ("record_id", "found_time", "url", "brand", *CORE_SPECS, "price")
@@ -29,6 +31,12 @@ def listing_store(spark: SparkSession, output_dir: str) -> KeyedTable:
     )
 
 
+def sized_store(spark: SparkSession, data_dir: str, output_dir: str) -> KeyedTable:
+    """:func:`listing_store`, which if it is new gets no more buckets than the data can fill."""
+    buckets = useful_partitions(spark, data_dir, "raw_listings", "stored_listings")
+    return replace(listing_store(spark, output_dir), buckets=buckets)
+
+
 def initial_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a new store starts from: a copy of ``stored_listings``."""
     stored = read_table(spark, data_dir, "stored_listings")
@@ -37,7 +45,7 @@ def initial_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seeded_store(spark: SparkSession, data_dir: str, output_dir: str) -> KeyedTable:
     """The store of an output folder, with ``stored_listings`` merged in. Repeats change nothing."""
-    store = listing_store(spark, output_dir)
+    store = sized_store(spark, data_dir, output_dir)
     store.merge(initial_store_rows(spark, data_dir))
     return store
 

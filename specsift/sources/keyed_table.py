@@ -31,7 +31,7 @@ _BUCKET = "bucket"
 class KeyedTable:
     """A table in which the row with the greatest ``precedence`` represents its key.
 
-    The number of buckets is that of the shuffle partitions when the table is first used.
+    A new table gets so many ``buckets``, by default one per shuffle partition, and keeps them.
     ``bucket_by`` may name some of the keys to hash in place of all. If ``period`` names an integer
     column that a key never changes, each of its values has buckets of its own.
 
@@ -44,6 +44,7 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     precedence: Column | str
+    buckets: int | None = None
     bucket_by: Sequence[str] = ()
     period: str | None = None
     _own_runs: dict[str, OwnFolder] = field(default_factory=dict, init=False)
@@ -133,7 +134,7 @@ class KeyedTable:
         record = child(self.path, "_buckets")
         if not list_names(self.spark, record):
             partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-            storage.make_folder(self.spark, child(record, partitions))
+            storage.make_folder(self.spark, child(record, str(self.buckets or partitions)))
         count = int(list_names(self.spark, record)[0])
         number = F.pmod(F.hash(*(self.bucket_by or self.keys)), F.lit(count))
         return F.col(self.period) * count + number if self.period else number

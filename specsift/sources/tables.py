@@ -84,6 +84,16 @@ def use_all_cores(messages: DataFrame, splits: int | None = None) -> DataFrame:
     return messages if splits >= cores else messages.repartition(cores)
 
 
+def useful_partitions(spark: SparkSession, data_dir: str, *names: str) -> int:
+    """The session's shuffle partitions, or fewer if the tables are too small to fill them.
+
+    For state and buckets, whose number Spark cannot adapt later.
+    """
+    splits = sum(read_table(spark, data_dir, name).rdd.getNumPartitions() for name in names)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, max(splits, spark.sparkContext.defaultParallelism))
+
+
 def read_rules(spark: SparkSession, data_dir: str, profile: str = DISPLAY.name) -> RuleSet:
     """Load one profile from the four rule tables.
 

@@ -16,7 +16,7 @@ from specsift.plans.listings import load_cleaner
 from specsift.sources import storage
 from specsift.sources.endpoints import Folder, batch_bytes, write_routes
 from specsift.sources.storage import OwnFolder, child
-from specsift.sources.tables import read_table, table_path, use_all_cores
+from specsift.sources.tables import read_table, table_path, use_all_cores, useful_partitions
 from specsift.streaming.runner import StreamJob
 
 # Starts a job on a stream of messages, with a cleaner and the folder below which it writes.
@@ -37,10 +37,7 @@ class Replay:
         self.spark = spark
         self.data_dir = data_dir
         self.output_dir = storage.output_folder(spark, output_dir)
-        # Spark does not merge the small partitions of a stateful stream, so ask for few enough.
-        splits = read_table(spark, data_dir, _LISTINGS).rdd.getNumPartitions()
-        useful = max(splits, spark.sparkContext.defaultParallelism)
-        settings = {_PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS))))}
+        settings = {_PARTITIONS: str(useful_partitions(spark, data_dir, _LISTINGS))}
         self.job = StreamJob(name, child(self.output_dir, "checkpoints"), settings=settings)
         self.cleaner = load_cleaner(spark, data_dir)
 
