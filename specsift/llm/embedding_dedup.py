@@ -4,9 +4,12 @@ Identical vectors are merged first. The others are range-joined in each block of
 :mod:`specsift.llm.subspaces`, cell by cell, and the candidates are verified on the whole vectors. A
 pair counts only in the first block that finds it, so the union needs no list of pairs. Crowded
 cells are cut into tiles, and a tile reports a count and one link per vector, however dense it is.
+
+A grid sends each vector to at least one cell per block. A label that needs fewer copies than that
+if it is tiled as a whole gets no grid, and each of its tiles runs the range joins of all blocks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,11 +19,15 @@ from pyspark.sql import functions as F
 
 from specsift.llm.linking import TILE, into_tiles, merge_roots, with_smallest_member
 from specsift.llm.subspaces import Subspaces
-from specsift.operators.skew import lookup
+from specsift.operators import skew
 from specsift.sources.storage import Scratch, scratch_table
 
 # The grid of a label is made fine enough for cells of this size. Larger ones are cut into tiles.
 CELL_ROWS = 4096
+# Tiles are laid out from the cells of one vector in so many. No link depends on the estimate.
+SIZING_STRIDE = 16
+# The only cell of a label without a grid.
+_ALL_BLOCKS = -1
 _SPACE = ("label", "dims")
 _CELL = (*_SPACE, "population", "cell")
 
@@ -44,17 +51,17 @@ def find_similar_vectors(
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = F.isnotnull("label") & is_finite & F.exists("embedding", lambda value: value != 0)
     digest = F.unhex(F.sha2(F.struct("label", "embedding").cast("string"), 224))
-    node = F.when(usable, digest).alias("node")
-    rows = Scratch(embeddings.select("vec_id", "label", "embedding", node))
+    node, dims = F.when(usable, digest).alias("node"), F.size("embedding").alias("dims")
+    rows = Scratch(embeddings.select("vec_id", "label", dims, node))
     members = rows.rows.where(F.isnotnull("node"))
-    distinct = members.groupBy("node", "label", "embedding").agg(F.count("*").alias("copies"))
-    links = _links(distinct, _RangeJoin(min_cosine, block_dims, CELL_ROWS))
+    vectors = embeddings.where(usable).select("label", dims, digest.alias("node"), "embedding")
+    links = _links(vectors, members, _RangeJoin(min_cosine, block_dims, CELL_ROWS))
 
     members = members.select("vec_id", "node")
     with_itself = links.rows.select("node", "links").union(members.select("node", F.lit(1)))
     counts = with_itself.groupBy("node").agg((F.sum("links") - 1).alias("n_links"))
     alone = rows.rows.where(F.isnull("node")).selectExpr("node", "vec_id", "0L AS n_links")
-    counted = scratch_table(lookup(members, counts, ["node"]).unionByName(alone))
+    counted = scratch_table(skew.lookup(members, counts, ["node"]).unionByName(alone))
     linked = with_smallest_member(counted.where(F.isnotnull("node")), links.rows, "vec_id")
     rows.release()
     links.release()
@@ -79,13 +86,7 @@ class _RangeJoin:
             shapes = np.column_stack([batch["dims"], batch["population"]])
             for shape in np.unique(shapes, axis=0):
                 alike = batch.filter((shapes == shape).all(axis=1))
-                space = self._subspaces(*shape.tolist())
-                points = space.rotate(_matrix(alike["embedding"]))
-                found = (space.nearby_cells(points, block) for block in range(len(space.blocks)))
-                cells, owners = map(np.concatenate, zip(*found))
-                bounds = pa.array(np.append(0, np.bincount(owners).cumsum()), pa.int32())
-                listed = pa.ListArray.from_arrays(bounds, cells[owners.argsort(kind="stable")])
-                yield alike.append_column("cells", listed)
+                yield alike.append_column("cells", self._cells(alike["embedding"], *shape.tolist()))
 
     def link(self, tile: pa.Table) -> pa.Table:
         """The ``links`` that a tile adds to each ``node``, and an ``other`` that it connects to."""
@@ -94,22 +95,36 @@ class _RangeJoin:
         vectors, copies = _matrix(tile["embedding"].combine_chunks()), tile["copies"].to_numpy()
         high = None if about["low_part"] == about["high_part"] else tile["high"].to_numpy()
         links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for left, right in self._verified_pairs(space, about["cell"], vectors, high):
+        cells = range(len(space.blocks)) if about["cell"] == _ALL_BLOCKS else [about["cell"]]
+        for left, right in self._verified_pairs(space, cells, vectors, high):
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
             merge_roots(roots, left, right)
         found = pa.table({"node": tile["node"], "other": tile["node"].take(roots), "links": links})
         return found.filter(links > 0)
 
+    def _cells(self, vectors: pa.ListArray, dims: int, population: int) -> pa.ListArray:
+        if not population:
+            return pa.repeat([_ALL_BLOCKS], len(vectors))
+        space = self._subspaces(dims, population)
+        points = space.rotate(_matrix(vectors))
+        found = (space.nearby_cells(points, block) for block in range(len(space.blocks)))
+        cells, owners = map(np.concatenate, zip(*found))
+        bounds = pa.array(np.append(0, np.bincount(owners).cumsum()), pa.int32())
+        return pa.ListArray.from_arrays(bounds, cells[owners.argsort(kind="stable")])
+
     def _verified_pairs(
-        self, space: Subspaces, cell: int, vectors: np.ndarray, high: np.ndarray | None
+        self, space: Subspaces, cells: Iterable[int], vectors: np.ndarray, high: np.ndarray | None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         points, norms = space.rotate(vectors), np.linalg.norm(vectors, axis=1)
-        block = space.block_of(cell)
-        for rows, columns in space.sweep(points, high, block):
+        sweeps = ((cell, space.sweep(points, high, space.block_of(cell))) for cell in cells)
+        for cell, rows, columns in ((cell, *strip) for cell, sweep in sweeps for strip in sweep):
+            block = space.block_of(cell)
             pairs = space.within_budget(points, rows, columns, block)
             if high is None:
                 pairs = np.triu(pairs, 1)
+            if not pairs.any():
+                continue
             seeking, sought = pairs.any(axis=1), pairs.any(axis=0)
             rows, columns, pairs = rows[seeking], columns[sought], pairs[seeking][:, sought]
             cosines = vectors[rows] @ vectors[columns].T / np.outer(norms[rows], norms[columns])
@@ -128,24 +143,40 @@ class _RangeJoin:
         return self._built[dims, population]
 
 
-def _links(distinct: DataFrame, join: _RangeJoin) -> Scratch:
-    vectors = Scratch(distinct.withColumn("dims", F.size("embedding")))
+def _links(vectors: DataFrame, members: DataFrame, join: _RangeJoin) -> Scratch:
+    """What every tile finds. ``members`` has the rows of ``vectors`` without their coordinates."""
+    sizes = members.groupBy(F.xxhash64(*_SPACE).alias("space"), "dims").count()
+    large = sizes.where(F.col("count") > join.cell_rows * F.ceil(F.col("dims") / join.block_dims))
     # Rounded up to a power of two, so that many labels share few grids.
-    population = F.pow(2, F.ceil(F.log2(F.count("*")))).cast("bigint").alias("population")
-    sized = lookup(vectors.rows, vectors.rows.groupBy(*_SPACE).agg(population), _SPACE)
-    with_cells = sized.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
-    placed = Scratch(sized.where("population > 1").mapInArrow(join.place, with_cells))
-    entries = placed.rows.withColumn("cell", F.explode("cells")).drop("cells")
-    tiles = into_tiles(entries, _CELL, "node", entries.groupBy(*_CELL).count(), join.cell_rows)
+    population = F.pow(2, F.ceil(F.log2("count"))).cast("bigint").alias("population")
+    gridded = Scratch(large.select("space", "dims", population), labels=F.count("*"))
+
+    probes = vectors.where(F.pmod(F.xxhash64("embedding"), F.lit(SIZING_STRIDE)) == 0)
+    estimate = (F.count("*") * SIZING_STRIDE).alias("count")
+    crowding = _entries(probes, gridded, join).groupBy(*_CELL).agg(estimate)
+    tiles = into_tiles(_entries(vectors, gridded, join), _CELL, "node", crowding, join.cell_rows)
     found = tiles.groupBy(*_CELL, *TILE).applyInArrow(
         lambda tile: join.link(tile), "node binary, other binary, links bigint"
     )
     links = Scratch(found)
-    vectors.release()
-    placed.release()
+    gridded.release()
     return links
 
 
+def _entries(vectors: DataFrame, gridded: Scratch, join: _RangeJoin) -> DataFrame:
+    """Each distinct vector once per ``cell``. A label without a grid has the ``population`` 0."""
+    distinct = vectors.groupBy(*vectors.columns).agg(F.count("*").alias("copies"))
+    distinct, keys = distinct.withColumn("space", F.xxhash64(*_SPACE)), ["space", "dims"]
+    if 24 * gridded.totals["labels"] <= skew.BROADCAST_BYTES:
+        sized = distinct.join(F.broadcast(gridded.rows), keys, "left")
+    else:
+        sized = skew.lookup(distinct, gridded.rows, keys, "left", salt_by=["node"])
+    sized = sized.fillna(0, ["population"]).drop("space")
+    with_cells = sized.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
+    placed = sized.mapInArrow(join.place, with_cells)
+    return placed.withColumn("cell", F.explode("cells")).drop("cells")
+
+
 def _matrix(lists: pa.ListArray) -> np.ndarray:
     """Vectors of one length as rows, each scaled exactly so that its squares cannot overflow."""
     vectors = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)

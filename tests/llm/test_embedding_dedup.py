@@ -6,6 +6,7 @@ import pytest
 from specsift.llm import embedding_dedup
 from specsift.llm.embedding_dedup import find_similar_vectors
 from specsift.llm.subspaces import Subspaces
+from specsift.operators import skew
 from tests.comparison import rows_of
 from tests.llm.corpus import components, with_clashes
 
@@ -50,9 +51,14 @@ def test_larger_labels_get_finer_grids():
         assert 150 < np.bincount(cells).max() < 400
 
 
-@pytest.mark.parametrize("cell_rows", [embedding_dedup.CELL_ROWS, 60], ids=["whole", "tiled"])
-def test_links_and_components_agree_with_all_pairs(spark, monkeypatch, cell_rows):
+@pytest.mark.parametrize(
+    "cell_rows, broadcast_bytes",
+    [(embedding_dedup.CELL_ROWS, skew.BROADCAST_BYTES), (60, skew.BROADCAST_BYTES), (30, 0)],
+    ids=["whole labels", "one label tiled and one gridded", "both gridded without broadcast"],
+)
+def test_links_and_components_agree_with_all_pairs(spark, monkeypatch, cell_rows, broadcast_bytes):
     monkeypatch.setattr(embedding_dedup, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     vectors = clustered(400, dims=20, noise=0.14)
     vectors = np.vstack([vectors, vectors[:20], vectors[:4]])
     labels = (np.arange(len(vectors)) % 4 == 0).astype(int)
