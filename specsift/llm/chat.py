@@ -4,8 +4,9 @@ A turn is written as ``<|im_start|>role``, a line break, its text, ``<|im_end|>`
 Texts cannot forge a turn: ``<|`` inside one becomes ``<\|``, and ``<\|`` gains a further backslash,
 so the change can be undone. Roles are percent-encoded.
 
-Paths are chosen without their texts, which are shuffled only to meet and to join their path. No
-task holds a whole tree, nor more than one part of a very long conversation.
+Paths are chosen without their texts. A text is then shuffled once, to the task that formats its
+tree. The texts of a very large tree first meet their paths message by message, so that no task gets
+all of them, and no row holds more than one part of a very long conversation.
 """
 
 import re
@@ -17,7 +18,7 @@ from specsift.functions.expressions import using
 from specsift.llm.numbering import numbered
 from specsift.llm.reply_trees import best_paths, message_key
 from specsift.llm.text import or_empty
-from specsift.operators.skew import broadcast_if_small
+from specsift.operators.skew import broadcast_if_small, hot_keys, with_slices
 from specsift.sources.storage import Scratch
 
 TURN_START = "<|im_start|>"
@@ -53,9 +54,12 @@ def format_dialogues(turns: DataFrame) -> DataFrame:
     by ``turn``, null last, then by role and text.
     """
     turns = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
-    content = F.unhex(F.sha2(F.concat(F.url_encode("role"), F.lit("\n"), "text"), 256))
-    outline = _with_tied_text(turns).withColumn("content", content).drop("text")
-    rows = numbered(outline, "conv_id", F.asc_nulls_last("turn"), "role", "tied_text")
+    turns, tied = _with_ties(turns), F.col("tied")
+    # Only rows that share a turn need their role and text to be ordered and told apart.
+    digest = F.unhex(F.sha2(F.concat(F.url_encode("role"), F.lit("\n"), "text"), 256))
+    content = F.struct("turn", F.when(tied, digest).alias("digest")).alias("content")
+    outline = turns.select("conv_id", content, F.when(tied, F.struct("role", "text")).alias("tie"))
+    rows = numbered(outline, "conv_id", F.asc_nulls_last("content.turn"), "tie")
     # The row before the first one belongs to another conversation, which makes the first a root.
     chain = rows.selectExpr("*", "number AS message_id", "number - 1 AS parent_id", "0 AS score")
     paths = best_paths(chain).join(chain.select("message_id", "content"), "message_id")
@@ -90,23 +94,43 @@ def masked_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
 
 def _format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
     said = F.struct(or_empty("role").alias("role"), or_empty("text").alias("text"))
-    contents = messages.groupBy(message_key().alias("node")).agg(F.min(said).alias("said"))
+    contents = messages.select("conv_id", "message_id", said.alias("said"))
+    large = Scratch(hot_keys(contents, ["conv_id"]), trees=F.count("*"))
+    if not large.totals["trees"]:
+        large.release()
+        return _format_turns(_meet_by_tree(paths, contents))
+    sides = [with_slices(side, ["conv_id"], large.rows) for side in (paths, contents)]
+    by_tree = _meet_by_tree(*(side.where("_slices = 1").drop("_slices") for side in sides))
+    by_message = _meet_by_message(*(side.where("_slices > 1").drop("_slices") for side in sides))
+    return _format_turns(by_tree).unionByName(_format_turns(by_message))
+
+
+def _meet_by_tree(paths: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add what was ``said`` to the paths, partitioned so that formatting needs no more shuffle."""
+    both = paths.unionByName(contents, allowMissingColumns=True).repartition("conv_id")
+    said = F.min("said").over(Window.partitionBy("conv_id", "message_id"))
+    return both.withColumn("said", said).where(F.isnotnull("branch"))
+
+
+def _meet_by_message(paths: DataFrame, contents: DataFrame) -> DataFrame:
+    """Add what was ``said`` to the paths, with the messages of a tree spread over all tasks."""
+    distinct = contents.groupBy(message_key().alias("node")).agg(F.min("said").alias("said"))
+    return paths.withColumn("node", message_key()).join(distinct, "node")
+
+
+def _format_turns(steps: DataFrame) -> DataFrame:
     header = F.concat(F.lit(TURN_START), F.url_encode("said.role"), F.lit("\n"))
-    turns = (
-        paths.withColumn("node", message_key())
-        .join(contents, "node")
-        .select(
-            "conv_id",
-            "branch",
-            "score",
-            "position",
-            F.floor(F.col("position") / PART_TURNS).alias("part"),
-            F.ceil(F.col("length") / PART_TURNS).alias("parts"),
-            F.when(F.col("said.role") == TRAINED_ROLE, F.length(header)).alias("loss_from"),
-            F.concat(header, _escape(F.col("said.text")), F.lit(TURN_END)).alias("turn"),
-        )
+    turns = steps.select(
+        "conv_id",
+        "branch",
+        "score",
+        "position",
+        F.floor(F.col("position") / PART_TURNS).alias("part"),
+        F.ceil(F.col("length") / PART_TURNS).alias("parts"),
+        F.when(F.col("said.role") == TRAINED_ROLE, F.length(header)).alias("loss_from"),
+        F.concat(header, _escape(F.col("said.text")), F.lit(TURN_END)).alias("turn"),
     )
-    within_part = Window.partitionBy("conv_id", "branch", "part").orderBy("position")
+    within_part = Window.partitionBy("conv_id", "branch", "part", "parts").orderBy("position")
     span = F.struct(
         (F.col("end") - F.length("turn") + F.col("loss_from")).alias("start"),
         (F.col("end") - len(TURN_END)).alias("end"),
@@ -123,14 +147,17 @@ def _format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _with_tied_text(turns: DataFrame) -> DataFrame:
-    """Add ``tied_text``: the text where rows share a turn. No other text is needed for ordering."""
-    turns = turns.withColumn("slot", F.xxhash64("conv_id", "turn"))
-    shared = turns.groupBy("slot").count().where(F.col("count") > 1)
+def _with_ties(turns: DataFrame) -> DataFrame:
+    """Add ``tied``, which is true for all rows that share their turn with another."""
+    slotted = turns.withColumn("slot", F.xxhash64("conv_id", "turn"))
+    shared = slotted.groupBy("slot").count().where(F.col("count") > 1)
     tied = Scratch(shared, slots=F.count("*"))
-    marked = turns.join(broadcast_if_small(tied.rows, 16 * tied.totals["slots"]), "slot", "left")
-    tied_text = F.when(F.col("count") > 1, F.col("text"))
-    return marked.withColumn("tied_text", tied_text).drop("slot", "count")
+    if not tied.totals["slots"]:
+        tied.release()
+        # A constant lets the optimizer leave the texts unread until they are formatted.
+        return turns.withColumn("tied", F.lit(False))
+    marked = slotted.join(broadcast_if_small(tied.rows, 16 * tied.totals["slots"]), "slot", "left")
+    return marked.select(*turns.columns, F.isnotnull("count").alias("tied"))
 
 
 def _escape(text: Column) -> Column:

@@ -9,7 +9,7 @@ from specsift.llm import chat
 from specsift.llm.chat import format_dialogues, format_reply_trees, masked_texts, parse_turns
 from specsift.llm.chat_digests import digest_conversations
 from specsift.llm.reply_trees import best_paths
-from tests.comparison import in_order, rows_of
+from tests.comparison import in_order, plan_of, rows_of
 from tests.llm.corpus import prose, with_clashes
 
 REPLIES = "conv_id bigint, message_id bigint, parent_id bigint, score double"
@@ -97,5 +97,25 @@ def test_a_long_conversation_continues_in_parts_and_has_one_digest(spark, monkey
     assert rows_of(digest_conversations(formatted)) == expected
 
 
+def test_a_very_large_tree_is_formatted_like_the_others(spark, tiny_slices):
+    said = [("assistant" if turn % 2 else "user", f"<|{turn}") for turn in range(30)]
+    sizes = {None: 20, 1: 30, 2: 3, 3: 12}
+    rows = [(conv_id, turn, *said[turn]) for conv_id in sizes for turn in range(sizes[conv_id])]
+    formatted = format_dialogues(spark.createDataFrame(rows, TURNS))
+    assert read_back(formatted) == {
+        conv_id: (said[:size], [text for _, text in said[1:size:2]])
+        for conv_id, size in sizes.items()
+    }
+    counted = digest_conversations(formatted).select("conv_id", "n_turns")
+    assert rows_of(counted) == list(sizes.items())
+
+
+def test_texts_of_ordinary_trees_are_shuffled_once(spark):
+    messages = [(7, 1, None, 0.0, "user", "Hi"), *[(7, 2, 1, 1.0, "assistant", t) for t in "ba"]]
+    formatted = format_reply_trees(spark.createDataFrame(messages, MESSAGES))
+    assert plan_of(formatted).count("hashpartitioning") == 1
+    assert read_back(formatted) == {7: ([("user", "Hi"), ("assistant", "a")], ["a"])}
+
+
 def test_no_rows(spark):
     assert digest_conversations(format_dialogues(spark.createDataFrame([], TURNS))).collect() == []
