@@ -3,6 +3,9 @@
 Words are added up per source, and the weights turn into a repetition rate for each. A document is
 then taken floor(rate) times, and once more if a draw seeded by its id falls below the fraction.
 
+A few long documents can carry one set of draws far from the target. Each source therefore tries
+several seeds, all in one aggregation, and keeps the one that comes nearest.
+
 The table of sources stays distributed, so there may be as many as there are web hosts. Documents
 are never grouped by source: they meet their rate by broadcast while that table is small, and in a
 salted join beyond that.
@@ -52,6 +55,10 @@ class Mix:
     The sources share ``share`` times the words of the corpus by weight. No source is repeated more
     than ``max_repeats`` times; what it cannot supply goes to the others, again by weight.
 
+    A source keeps the best of so many ``attempts`` at its draws, the first of equally good ones.
+    That divides its usual miss by about their number, but shifts the odds of a document that is a
+    large part of its source. With one attempt, all draws are independent.
+
     Null is a source like any other. A null text has no words, and texts of any length are counted
     whole. A source without words or weight has the rate zero. Repeated rows all count, and rows
     with the same id, null included, have the same draw. No rows give no rows. The result depends
@@ -62,10 +69,13 @@ class Mix:
     share: float = 1.0
     max_repeats: int = 3
     seed: int = 0
+    attempts: int = 32
 
     def __post_init__(self) -> None:
         if self.share < 0 or self.max_repeats < 0:
             raise ValueError("share and max_repeats must not be negative")
+        if self.attempts < 1:
+            raise ValueError("attempts must be positive")
 
     def plan(self, documents: DataFrame) -> DataFrame:
         """What the mix takes of each row. Other columns of the input are ignored.
@@ -87,36 +97,59 @@ class Mix:
 
     def apply(self, documents: DataFrame) -> DataFrame:
         """Each row as often as :meth:`plan` says, with all its columns unchanged."""
-        planned = self._with_copies(documents, self._rates(_sizes(documents)))
+        sizes = Scratch(_sizes(documents))
+        planned = self._with_copies(documents, self._rates(sizes.rows))
+        sizes.release()
         repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
         return planned.select("document", repeats).select("document.*")
 
-    def _rates(self, sizes: DataFrame) -> Scratch:
+    def _targets(self, sizes: DataFrame) -> Scratch:
         totals = Scratch(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
         sources = Scratch(self.weighting(totals.rows), words=F.sum("source_size"))
         supply = F.col("source_size") * self.max_repeats
         level = _water_level(sources.rows, supply, self.share * (sources.totals["words"] or 0))
         target = F.least(supply.cast("double"), F.col("weight") * level)
-        rates = Scratch(
-            sources.rows.select(_source_key(), "source_size", target.alias("target")),
-            bytes=F.sum(F.coalesce(F.octet_length("key.source"), F.lit(0)) + 48),
-        )
+        rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
+        columns = _source_key(), "source_size", target.alias("target"), rate.alias("rate")
+        targets = _source_table(sources.rows.select(*columns))
         totals.release()
         sources.release()
+        return targets
+
+    def _rates(self, sizes: DataFrame) -> Scratch:
+        """Each source's ``target`` and ``rate``, and the ``attempt`` that comes nearest."""
+
+        def outcome(attempt: Column) -> Column:
+            taken = F.sum(self._copies(attempt) * F.col("document.size"))
+            return F.struct(F.abs(taken - F.col("target")).alias("miss"), attempt.alias("attempt"))
+
+        targets = self._targets(sizes)
+        outcomes = F.array(*(outcome(F.lit(attempt)) for attempt in range(self.attempts)))
+        by_source = _with_source(sizes, targets).groupBy(*targets.rows.columns)
+        rates = _source_table(by_source.agg(F.array_min(outcomes)["attempt"].alias("attempt")))
+        targets.release()
         return rates
 
     def _with_copies(self, documents: DataFrame, rates: Scratch) -> DataFrame:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id"), 64 - _DRAW_BITS)
-        keyed = documents.select(
-            F.struct("*").alias("document"), _source_key(), (bits / 2.0**_DRAW_BITS).alias("draw")
-        )
-        if (rates.totals["bytes"] or 0) <= skew.BROADCAST_BYTES:
-            joined = keyed.join(F.broadcast(rates.rows), "key")
-        else:
-            joined = skew.lookup(keyed, rates.rows, ["key"], salt_by=["draw"])
-        rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-        once_more = F.col("draw") < rate - F.floor(rate)
-        return joined.withColumn("copies", F.floor(rate) + once_more.cast("bigint"))
+        return _with_source(documents, rates).withColumn("copies", self._copies(F.col("attempt")))
+
+    def _copies(self, attempt: Column) -> Column:
+        hashed = F.xxhash64(F.lit(self.seed), attempt, "document.doc_id")
+        draw = F.shiftrightunsigned(hashed, 64 - _DRAW_BITS) / 2.0**_DRAW_BITS
+        return F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("bigint")
+
+
+def _source_table(sources: DataFrame) -> Scratch:
+    """Write one row per source, and measure the ``bytes`` that a broadcast of them would take."""
+    return Scratch(sources, bytes=F.sum(F.coalesce(F.octet_length("key.source"), F.lit(0)) + 64))
+
+
+def _with_source(documents: DataFrame, sources: Scratch) -> DataFrame:
+    """Each row as ``document``, beside its source's row of a :func:`_source_table`."""
+    keyed = documents.select(F.struct("*").alias("document"), _source_key())
+    if (sources.totals["bytes"] or 0) <= skew.BROADCAST_BYTES:
+        return keyed.join(F.broadcast(sources.rows), "key")
+    return skew.lookup(keyed, sources.rows, ["key"], salt_by=["document.doc_id"])
 
 
 def _sizes(documents: DataFrame) -> DataFrame:

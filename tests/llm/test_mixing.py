@@ -1,6 +1,8 @@
 """Mixing: targets worked out by hand, and the copies that meet them."""
 
+import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -33,6 +35,25 @@ def test_what_small_sources_cannot_supply_is_shared_again(spark):
     assert copies == {"Z": {3}, "a": {3}, "é": {0, 1}, None: {1, 2}}
 
 
+def test_sources_of_few_uneven_documents_come_near_their_targets(spark):
+    def misses(mix):
+        plan, taken = mix.plan(table).collect(), Counter()
+        for row in plan:
+            taken[row.source] += row.taken
+            assert row.copies - row.target // row.source_size in (0, 1)
+        return [abs(taken[source] / target - 1) for source, target in targets(plan).items()]
+
+    rng = random.Random(0)
+    rows = [(n, "word " * int(rng.lognormvariate(4, 1)), f"s{n % 12}") for n in range(600)]
+    table = documents(spark, rows)
+    assert max(misses(MIX)) < 0.05 < 0.15 < max(misses(replace(MIX, attempts=1)))
+
+
+def test_another_seed_takes_other_documents(spark):
+    table = sized(spark, {"a": 100, "b": 100})
+    assert rows_of(MIX.plan(table)) != rows_of(replace(MIX, seed=1).plan(table))
+
+
 def test_weights_repeat_across_partitions_of_many_sources(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -72,3 +93,8 @@ def test_no_rows(spark):
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="negative"):
         repeating_weights([1, -1])
+
+
+def test_a_mix_needs_an_attempt():
+    with pytest.raises(ValueError, match="attempts"):
+        replace(MIX, attempts=0)
