@@ -11,6 +11,8 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def child(folder: str, *names: str) -> str:
     """A path or URI below a folder."""
@@ -84,7 +86,8 @@ class Scratch(OwnFolder):
     """Intermediate rows, written once as a table in a new folder below the shared one.
 
     ``rows`` reads them back. ``totals`` has the values of the given aggregates, which are taken
-    during the write and cost no second pass.
+    during the write and cost no second pass. The shuffles that led to the table are dropped once it
+    is written, unless the session has chosen otherwise.
 
     Loops should prefer this to :func:`materialize`. A table has a measured size, whereas a
     checkpoint inherits an estimate that every join multiplies.
@@ -95,7 +98,8 @@ class Scratch(OwnFolder):
         super().__init__(spark, shared_folder(spark), "scratch")
         if totals:
             rows = rows.observe(seen, *(total.alias(name) for name, total in totals.items()))
-        rows.write.parquet(self.path)
+        with _dropping_shuffles(spark):
+            rows.write.parquet(self.path)
         self.totals = seen.get if totals else {}
         self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
@@ -151,6 +155,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
+    if spark.conf.get(_DROP_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_DROP_SHUFFLES)
+
+
 def _locate(spark: SparkSession, path: str):
     # PySpark has no file API of its own; Hadoop's is the one that its readers and writers use.
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,6 +1,8 @@
 """Folders, topics, archives and keyed tables."""
 
+import time
 from datetime import datetime, timezone
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -19,12 +21,18 @@ from specsift.sources.tables import read_table, use_all_cores
 from tests.comparison import rows_of
 
 SCHEMA = "key string, version int"
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def failing(rows):
     return rows.withColumn("version", F.raise_error("made-up failure").cast("int"))
 
 
+def shuffle_files(spark):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    return {path for top in blocks.localDirsString() for path in Path(top).rglob("shuffle_*.data")}
+
+
 def data_files(folder):
     return {path.name for path in folder.rglob("part-*")}
 
@@ -169,6 +177,34 @@ def test_a_scratch_table_has_totals_and_releases_only_itself(spark):
     assert kept.rows.count() == 2
 
 
+def test_a_scratch_table_leaves_no_shuffle_files_and_no_setting(spark):
+    session, before = spark.newSession(), shuffle_files(spark)
+    counts = Scratch(session.range(100).selectExpr("id % 2 AS key").groupBy("key").count())
+    # Spark drops the files in the background.
+    deadline = time.monotonic() + 10
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffle_files(spark) <= before
+    assert rows_of(counts.rows) == [(0, 50), (1, 50)]
+    assert session.conf.get(DROP_SHUFFLES, None) is None
+
+
+def test_a_session_that_wants_its_shuffle_files_keeps_its_setting(spark):
+    session = spark.newSession()
+    session.conf.set(DROP_SHUFFLES, "false")
+    Scratch(session.range(4).repartition(2))
+    assert session.conf.get(DROP_SHUFFLES) == "false"
+
+
+def test_dropping_a_shuffle_that_is_still_being_written_does_no_harm(spark):
+    # The empty side ends the join while the slow side is still at work.
+    slow = spark.range(2, numPartitions=2).where("reflect('java.lang.Thread', 'sleep', 1500L) > ''")
+    empty = spark.range(9, numPartitions=1).where("hash(id) = 1")
+    assert Scratch(slow.hint("merge").join(empty, "id")).rows.count() == 0
+    time.sleep(2)
+    assert spark.range(9).repartition(2).count() == 9
+
+
 def test_scratch_output_goes_to_the_configured_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert output_folder(spark, None).startswith(configured)
