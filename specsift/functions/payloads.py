@@ -22,10 +22,15 @@ ARRAY = "array"
 NESTED = (OBJECT, ARRAY)
 
 # Quantifiers are possessive so that long values cannot exhaust the matcher's stack.
-_SCALAR = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+|true|false)'
-_FENCED_SCALAR = r'"#([-+.\w]++)"|(")((?:[^"\\#]++|\\.|#(?!"))*+)#"'
+_IN_QUOTES = r'(?:[^"\\]++|\\.)*+'
+_BARE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false"
+_BRACKET_OR_MARK = r"(?:[\[{=]|\\u00(?:[57][bB]|3[dD]))"
+_NEEDS_NO_MARK = rf'[^"\dtf-]++|"(?!{_BRACKET_OR_MARK}){_IN_QUOTES}"|"{_IN_QUOTES}"\s*+:'
+# Only well-formed values match, and no names, so marking neither mends nor breaks a payload.
+_UP_TO_NEXT_MARK = rf'\G((?:{_NEEDS_NO_MARK})*+)(?:"({_IN_QUOTES})"|({_BARE})(?!\s*+:))'
+_MAY_NEED_MARK = rf':(?<=["\s]:)\s*+(?:[\[\dtf-]|"{_BRACKET_OR_MARK})'
+_MARKED = rf'"=(?<!\\"=)(?:([-+.\w]++)"|({_IN_QUOTES})("))(?!:)'
 _UNQUOTED_VALUE = r':(?!")(?<=["\s]:)\s*+[^"]'
-_NUMBER_OR_NESTED = r':(?!")(?<=["\s]:)\s*+[^"ntf]'
 
 
 def may_hold_unquoted_value(payload: Column) -> Column:
@@ -40,40 +45,44 @@ def members(payload: Column) -> Column:
     follows the object is ignored. Of a repeated name only the last value counts. Unquoted numbers
     and booleans are text and keep their spelling, and a string that looks like JSON stays text.
     """
-    parsed = _entries(payload)
-    # Spark reads a nested value as its JSON text and respells numbers. Rewriting each scalar as a
-    # string with a leading mark keeps its spelling and tells it from a nested value.
-    marked = _entries(F.regexp_replace(payload, _SCALAR, '"=$1$2"'))
-    listed = F.when(~payload.rlike(_NUMBER_OR_NESTED), F.transform(parsed, _plain)).when(
-        F.isnotnull(parsed), F.transform(marked, _unmarked)
-    )
-    return using(listed, _last_of_each_name)
+    return F.transform(F.map_entries(marked_values(payload)), _member)
 
 
-def json_members(payload: Column) -> Column:
-    """Like :func:`members`, as ``array<struct<name, json>>``, each value as exact JSON text."""
+def marked_values(payload: Column) -> Column:
+    """The :func:`members` of a payload as a map of strings that loses neither type nor spelling.
+
+    Spark reads a nested value as its JSON text and respells numbers. So before the one parse,
+    numbers and booleans at any depth become strings with a leading ``=``. Strings get that mark
+    only if they start with ``{``, ``[`` or ``=``, which leaves most payloads as they are.
+    """
+    marked = F.regexp_replace(payload, _UP_TO_NEXT_MARK, '$1"=$2$3"')
+    unambiguous = F.when(payload.rlike(_MAY_NEED_MARK), marked).otherwise(payload)
+    return using(F.from_json(unambiguous, "map<string,string>", STRICT_JSON), _last_of_each_name)
+
+
+def text_of(value: Column) -> Column:
+    """The text of one of the :func:`marked_values`; null for JSON null, objects and arrays."""
+    return F.when(value.startswith("="), F.substr(value, F.lit(2))).when(~_is_nested(value), value)
 
-    def restored(entry: Column) -> Column:
-        value = entry["value"]
-        fenced = F.when(value.endswith("}") | value.endswith("]"), value).otherwise(as_json(value))
-        name = F.left(entry["key"], F.length(entry["key"]) - 1)
-        return json_member(name, F.regexp_replace(fenced, _FENCED_SCALAR, "$1$2$3$2"))
 
-    # Every scalar is parsed as a string, with its text before a # or its bare spelling after it.
-    entries = _entries(F.regexp_replace(payload, _SCALAR, '"$1#$2"'))
-    listed = F.when(F.isnotnull(_entries(payload)), F.transform(entries, restored))
-    return using(listed, _last_of_each_name)
+def without_marks(json: Column) -> Column:
+    """JSON text written from :func:`marked_values`, with every scalar as the payload had it."""
+    return F.when(json.contains('"='), F.regexp_replace(json, _MARKED, "$1$3$2$3")).otherwise(json)
 
 
-def json_member(name: Column, json: Column) -> Column:
-    """One entry of :func:`json_members`."""
-    return F.struct(name.alias("name"), json.alias("json"))
+def json_object(values: Column) -> Column:
+    """The JSON object that has the given :func:`marked_values`."""
 
+    def pair(entry: Column) -> Column:
+        value = entry["value"]
+        json = F.when(_is_nested(value), value).otherwise(as_json(value))
+        return F.concat(as_json(entry["key"]), F.lit(":"), json)
 
-def json_object(listed: Column) -> Column:
-    """The JSON object that has the given :func:`json_members`."""
-    pairs = F.transform(listed, lambda pair: F.concat_ws(":", as_json(pair["name"]), pair["json"]))
-    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+    # Writing the map at once is several times faster, but would put nested values in quotes.
+    pairs = F.array_join(F.transform(F.map_entries(values), pair), ",")
+    one_by_one = F.concat(F.lit("{"), pairs, F.lit("}"))
+    has_nested = F.exists(F.map_values(values), _is_nested)
+    return using(F.when(has_nested, one_by_one).otherwise(F.to_json(values)), without_marks)
 
 
 def as_json(text: Column) -> Column:
@@ -113,35 +122,26 @@ def nested_json(
     return F.to_json(F.struct(*flat, *nested), {"ignoreNullFields": "true"})
 
 
-def _entries(payload: Column) -> Column:
-    return F.map_entries(F.from_json(payload, "map<string,string>", STRICT_JSON))
-
-
-def _member(name: Column, kind: Column, text: Column) -> Column:
-    return F.struct(name.alias("name"), kind.alias("kind"), text.alias("text"))
-
-
-def _plain(entry: Column) -> Column:
-    kind = F.when(F.isnull(entry["value"]), JSON_NULL).otherwise(TEXT)
-    return _member(entry["key"], kind, entry["value"])
+def _is_nested(value: Column) -> Column:
+    return value.startswith("{") | value.startswith("[")
 
 
-def _unmarked(entry: Column) -> Column:
-    is_scalar, is_object, is_array = (entry["value"].startswith(mark) for mark in "={[")
-    kind = F.when(is_scalar, TEXT).when(is_object, OBJECT).when(is_array, ARRAY)
-    text = F.when(is_scalar, F.substr(entry["value"], F.lit(2)))
-    return _member(F.substr(entry["key"], F.lit(2)), kind.otherwise(JSON_NULL), text)
+def _member(entry: Column) -> Column:
+    value = entry["value"]
+    nested = F.when(value.startswith("{"), OBJECT).when(value.startswith("["), ARRAY)
+    kind = nested.when(F.isnull(value), JSON_NULL).otherwise(TEXT)
+    return F.struct(entry["key"].alias("name"), kind.alias("kind"), text_of(value).alias("text"))
 
 
-def _last_of_each_name(listed: Column) -> Column:
+def _last_of_each_name(values: Column) -> Column:
     def ends_of_runs(by_name: Column) -> Column:
         return F.filter(
             by_name, lambda entry, at: ~entry["name"].eqNullSafe(F.get(by_name, at + 1)["name"])
         )
 
     def with_position(member: Column, at: Column) -> Column:
-        return F.struct(member["name"].alias("name"), at.alias("at"), member.alias("member"))
+        return F.struct(member["key"].alias("name"), at.alias("at"), member.alias("member"))
 
-    lasts = using(F.sort_array(F.transform(listed, with_position)), ends_of_runs)["member"]
-    has_repeats = F.size(F.array_distinct(listed["name"])) < F.size(listed)
-    return F.when(has_repeats, lasts).otherwise(listed)
+    lasts = using(F.sort_array(F.transform(F.map_entries(values), with_position)), ends_of_runs)
+    has_repeats = F.size(F.array_distinct(F.map_keys(values))) < F.size(values)
+    return F.when(has_repeats, F.map_from_entries(lasts["member"])).otherwise(values)

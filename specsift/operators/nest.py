@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specsift.functions.expressions import using
-from specsift.functions.payloads import json_member, json_members, json_object, member_named
+from specsift.functions.payloads import json_object, marked_values, text_of
 from specsift.functions.text import snake_case
 
 
@@ -32,20 +32,31 @@ def nest_payload(messages: DataFrame, groups: Mapping[str, Sequence[str]]) -> Da
     """
     moved = [*groups, *(name for names in groups.values() for name in names)]
 
-    def group_of(listed: Column, names: Sequence[str]) -> Column:
-        present = F.array_compact(F.array(*(member_named(listed, name) for name in names)))
-        return json_object(F.transform(present, _as_string)) if names else F.lit("{}")
+    def written_groups(strings: Column) -> Column:
+        made = (
+            F.struct(*(strings[name].alias(name) for name in names)).alias(group)
+            for group, names in groups.items()
+        )
+        return F.to_json(F.struct(*made), {"ignoreNullFields": "true"})
 
-    def nested(listed: Column) -> Column:
-        others = F.filter(listed, lambda member: ~member["name"].isin(moved))
-        made = (json_member(F.lit(name), group_of(listed, groups[name])) for name in groups)
-        return json_object(F.concat(others, F.array(*made)))
+    def nested(values: Column) -> Column:
+        if not groups:
+            return json_object(values)
+        others = F.map_filter(values, lambda name, _: ~name.isin(moved))
+        grouped = F.map_filter(values, lambda name, _: name.isin(moved))
+        made = using(F.transform_values(grouped, _as_string), written_groups)
+        return using(using(others, json_object), lambda kept: _joined(kept, made))
 
-    return messages.withColumn("payload", using(json_members(F.col("payload")), nested))
+    return messages.withColumn("payload", using(marked_values(F.col("payload")), nested))
 
 
-def _as_string(member: Column) -> Column:
-    json, quote = member["json"], F.lit('"')
-    first = F.left(json, F.lit(1))
-    string = F.when(first == quote, json).when(first.isin("{", "["), '""')
-    return json_member(member["name"], string.otherwise(F.concat(quote, json, quote)))
+def _as_string(_: Column, value: Column) -> Column:
+    return F.when(F.isnull(value), "null").otherwise(F.coalesce(text_of(value), F.lit("")))
+
+
+def _joined(first: Column, second: Column) -> Column:
+    """One JSON object with the members of two, of which the second is not empty."""
+    # Cutting bytes spares a walk over all characters of the text.
+    unclosed = F.substr(first.cast("binary"), F.lit(1), F.octet_length(first) - 1).cast("string")
+    both = F.concat(unclosed, F.lit(","), F.substr(second, F.lit(2)))
+    return F.when(first == "{}", second).otherwise(both)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from specsift.functions import payloads
-from specsift.functions.expressions import computed_once
+from specsift.functions.expressions import computed_once, using
 
 _OBJECT = "map<string,string>"
 
@@ -35,19 +35,32 @@ def with_member_texts(messages: DataFrame, groups: Iterable[str] = ()) -> DataFr
     A line is the member's path, followed by ``=`` and its text if it has text.
     """
 
-    def lines(entries: Column, path: str, text: str) -> Column:
-        return F.transform(entries, lambda entry: F.concat_ws("=", entry[path], entry[text]))
+    def line(entry: Column) -> Column:
+        return _line(entry["key"], payloads.text_of(entry["value"]))
 
-    top_level = lines(payloads.members(F.col("payload")), "name", "text")
-    grouped = (lines(_group_members(group), "key", "value") for group in groups)
+    def group_lines(group: str) -> Column:
+        def inside(value: Column) -> Column:
+            json = F.coalesce(payloads.text_of(value), payloads.without_marks(value))
+            return F.map_entries(F.from_json(json, _OBJECT))
+
+        return F.transform(
+            using(F.col("_top_level")[group], inside),
+            lambda entry: _line(F.concat(F.lit(f"{group}."), entry["key"]), entry["value"]),
+        )
+
+    lines = F.concat(F.transform(F.map_entries("_top_level"), line), *map(group_lines, groups))
     return (
         messages.withColumn("payload", computed_once(F.col("payload")))
-        .withColumn("_top_level", F.from_json("payload", _OBJECT, payloads.STRICT_JSON))
-        .withColumn("members", F.array_join(F.sort_array(F.concat(top_level, *grouped)), "\n"))
+        .withColumn("_top_level", payloads.marked_values(F.col("payload")))
+        .withColumn("members", F.array_join(F.sort_array(lines), "\n"))
         .drop("_top_level")
     )
 
 
+def _line(path: Column, text: Column) -> Column:
+    return F.coalesce(F.concat(path, F.lit("="), text), path)
+
+
 def _group_members(group: str) -> Column:
     inside = F.from_json(F.col("_top_level")[group], _OBJECT)
     return F.map_entries(F.transform_keys(inside, lambda key, _: F.concat(F.lit(f"{group}."), key)))

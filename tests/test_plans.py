@@ -83,3 +83,10 @@ def test_the_feed_is_scanned_and_parsed_once(spark, odd_dir, name):
     plan = plan_of(getattr(jobs, name)(spark, odd_dir))
     assert (plan.count("FileScan"), parses(plan)) == (1, 1)
     assert "Join" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize(("name", "groups"), [("nest_payloads", 2), ("expand_payloads", 0)])
+def test_reshaping_parses_input_output_and_each_group_once(spark, odd_dir, name, groups):
+    plan = plan_of(getattr(jobs, name)(spark, odd_dir))
+    assert plan.count("from_json(") == 2 + groups
+    assert "Python" not in plan

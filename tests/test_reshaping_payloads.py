@@ -6,6 +6,7 @@ from decimal import Decimal
 from specsift import jobs, starter_display_rules
 from specsift.operators.expand import expand_payload
 from specsift.operators.nest import nest_payload
+from specsift.operators.outline import with_member_texts
 from specsift.sources.tables import STORED_GROUPS
 from specsift.sql_specs import sql_specs
 from tests.comparison import assert_same_result, rows_of, run_sql
@@ -62,6 +63,23 @@ def test_nesting_makes_strings_inside_groups_and_changes_nothing_outside(spark):
     assert written(nest_payload(frame(spark, ['{"A": 1}']), {})) == [{"A": 1}]
 
 
+def test_nesting_tells_strings_from_the_values_they_look_like(spark):
+    texts = ["=", "=1", "==true", "1", "{}", "[1]", '"=1"', '=1"x', ':"=', "=\\", "é}", ""]
+    records = [{name: text, "A": text} for name in texts for text in texts]
+    records += [{**record, "n": -1, "b": False} for record in records]
+    records += [{**record, "o": [record, 2, record["A"]]} for record in records]
+    payloads = [json.dumps(record) for record in records]
+    payloads += [text.replace("=", "\\u003D").replace('"{', '"\\u007b') for text in payloads]
+    nested = with_member_texts(nest_payload(frame(spark, payloads), {"G": "A"}), ["G"])
+    results = rows_of(nested.select("record_id", "payload", "members"))
+    for record, (_, payload, members) in zip(records * 2, results, strict=True):
+        others = {name: value for name, value in record.items() if name != "A"}
+        expected = others | {"G": {"A": record["A"]}}
+        assert payload == json.dumps(expected, ensure_ascii=False, separators=(",", ":"))
+        lines = [f"{n}={t}" if isinstance(t, str) else n for n, t in parse(payload).items()]
+        assert members == "\n".join(sorted([*lines, f"G.A={record['A']}"]))
+
+
 def test_nested_payloads_agree_with_plain_python(spark, odd_dir, odd_tables):
     results = {row.record_id: row for row in jobs.nest_payloads(spark, odd_dir).collect()}
     for message in odd_tables["raw_listings"]:
