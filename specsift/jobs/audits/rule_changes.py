Skip what cannot differ in rule_change_impact

Symptom: rule_change_impact spent 1959 CPU seconds per GB, all in the one stage that cleans each message twice.
Evidence: Stack samples put most time in rule evaluation and 12 to 16% in copying rows. Fields with equal rules and messages that no rules can accept went through both profiles, with a second copy of every decoded column.
Fix: Carry only what can differ: drop those rejects early, resolve such fields only where a JSON null may change the outcome, and set aside just the columns that expansion overwrites.
Effect: at 1 GB of input CPU 1113 -> 1111 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.65 GB, longest task 94 -> 97 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5511 -> 4099 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.87 GB, longest task 151 -> 108 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1290 -> 908 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.65 GB, longest task 109 -> 78 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from specsift.functions.fields import raw, raw_column
 from specsift.functions.text import text_array
 from specsift.operators.decode import decode
+from specsift.plans.cleaner import Cleaner
 from specsift.plans.listings import load_cleaner
+from specsift.plans.outcomes import EARLY_REJECTS, NON_SCALAR_VALUE
 from specsift.rules.record_types import DISPLAY, NEXT_DISPLAY_PROFILE
 from specsift.sources.tables import read_messages
 
+_REJECTS_UNDER_ANY_RULES = (*EARLY_REJECTS, NON_SCALAR_VALUE)
+
 
 def rule_change_impact(
     spark: SparkSession,
@@ -19,14 +24,21 @@ def rule_change_impact(
     """List every outcome and clean value that the proposed rules would gain, lose or change.
 
     Each message is parsed once and cleaned both ways in the same task, so there is no join.
+    Messages and fields on which the two profiles are bound to agree drop out early.
     """
     items = ["outcome", *DISPLAY.columns]
     old, new = (load_cleaner(spark, data_dir, profile) for profile in (old_profile, new_profile))
     records = decode(read_messages(spark, data_dir), [*old.names_read(), *new.names_read()])
-    # Expansion changes a record's columns, so a copy is put aside for the second profile.
-    records = records.drop("payload").withColumn("as_decoded", F.struct("*"))
-    once = old.table_of_records(records, DISPLAY.columns)
-    once = once.select("as_decoded.*", F.array(*items).alias("old_value"))
+    records = _without_unaffected_texts(records.drop("payload"), old, new)
+    # Expansion overwrites these columns, so a copy is put aside for the second profile.
+    overwritten = sorted({"null_names", *map(raw_column, old.rules.expansion_fields)})
+    intact = [column for column in records.columns if column not in overwritten]
+    records = records.withColumn("as_decoded", F.struct(*overwritten))
+    once = (
+        old.table_of_records(records, DISPLAY.columns)
+        .where(~F.col("outcome").isin(*_REJECTS_UNDER_ANY_RULES))
+        .select(*intact, "as_decoded.*", F.array(*items).alias("old_value"))
+    )
     twice = new.table_of_records(once, DISPLAY.columns).withColumn("new_value", F.array(*items))
     pairs = F.arrays_zip(text_array(items).alias("item"), "old_value", "new_value")
     kind = F.when(F.isnull("old_value"), "gained").when(F.isnull("new_value"), "lost")
@@ -35,3 +47,26 @@ def rule_change_impact(
         .where(~F.equal_null("old_value", "new_value"))
         .withColumn("change_kind", kind.otherwise("changed"))
     )
+
+
+def _without_unaffected_texts(records: DataFrame, old: Cleaner, new: Cleaner) -> DataFrame:
+    """Blank the fields that both profiles resolve alike, and that no check or expansion reads.
+
+    Such a field differs only if one profile rejects the message for a JSON null and the other does
+    not, so messages that hold a JSON null keep all their texts.
+    """
+    assessed = {*old.names_read(fields=()), *new.names_read(fields=())}
+    unaffected = [
+        name
+        for name in DISPLAY.fields
+        if name not in assessed and _ranked_rules(old, name) == _ranked_rules(new, name)
+    ]
+    has_null = F.size("null_names") > 0
+    texts = {raw_column(name): F.when(has_null, raw(name)) for name in unaffected}
+    return records.withColumns(texts)
+
+
+def _ranked_rules(cleaner: Cleaner, name: str) -> list[list[tuple]]:
+    """A field's captures and labels, winner first and without their ids, which only rank them."""
+    rules = cleaner.rules.for_field(name)
+    return [[rule._replace(rule_id=0) for rule in kind] for kind in (rules.captures, rules.labels)]
