@@ -49,12 +49,20 @@ class KeyedTable:
     period: str | None = None
     _own_runs: dict[str, OwnFolder] = field(default_factory=dict, init=False)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or just those whose key occurs in ``matching``."""
+    def read(
+        self, matching: DataFrame | None = None, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The table's rows, or just those whose key occurs in ``matching``.
+
+        ``columns`` names those to return beside the keys, and must include what ``precedence``
+        reads. Unlike a later ``select``, this keeps the others out of the scan and the shuffle.
+        """
         if matching is None:
-            return self._best(self._scan(self._runs(self._buckets())))
-        keys = matching.select(*self.keys).distinct()
-        return self._best(self.stored_near(matching).join(keys, list(self.keys), "left_semi"))
+            rows = self._scan(self._runs(self._buckets()))
+        else:
+            keys = matching.select(*self.keys).distinct()
+            rows = self.stored_near(matching).join(keys, list(self.keys), "left_semi")
+        return self._best(rows if columns is None else rows.select(*self.keys, *columns))
 
     def stored_near(self, rows: DataFrame) -> DataFrame:
         """All that is stored in the buckets to which the rows belong, superseded rows included."""

@@ -41,4 +41,4 @@ def upsert_listing_store_stream(
     replay = Replay(spark, data_dir, output_dir, "store_updates")
     store = seeded_store(spark, data_dir, replay.output_dir)
     replay.run_in_portions(start_store_updates, portions=3)
-    return store.read().select("listing_key", *STORE_SUMMARY)
+    return store.read(columns=STORE_SUMMARY)

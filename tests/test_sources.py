@@ -150,6 +150,21 @@ def test_a_keyed_table_keeps_the_best_row_and_few_runs(spark, tmp_path):
     assert len(list(tmp_path.glob("_previous/*/bucket=*/run-*"))) == 1
 
 
+def test_reading_fewer_columns_chooses_the_same_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), f"{SCHEMA}, text string, note int", ["key"], "version")
+    first = [("a", 2, None, 1), (None, 1, "old", 2), ("", None, "unranked", 3), ("b", 1, "x", 4)]
+    second = [("a", 1, "late", 5), (None, 2, "", 6), ("b", 1, "x", 4), ("b", 1, "x", 4)]
+    columns = ["text", "version"]
+    assert table.read(columns=columns).isEmpty()
+    for rows in (first, second):
+        table.merge(spark.createDataFrame(rows, table.schema))
+
+    expected = [(None, "", 2), ("", None, None), ("a", None, 2), ("b", "x", 1)]
+    assert rows_of(table.read().select("key", *columns)) == expected
+    assert rows_of(table.read(columns=columns)) == expected
+    assert rows_of(table.read(spark.sql("SELECT 'a' AS key"), columns)) == [("a", None, 2)]
+
+
 def test_small_merges_leave_a_large_table_alone(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], "version")
     table.merge(spark.range(20_000).selectExpr("sha1(string(id)) AS key", "1 AS version"))

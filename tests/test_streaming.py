@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from specsift import Folder, Outputs, StreamJob, jobs, start_cleaning
 from specsift.plans.listings import load_cleaner
-from specsift.plans.store import STORE_SUMMARY, seeded_store
+from specsift.plans.store import STORE_SUMMARY, listing_store, seeded_store
 from specsift.sources import endpoints
 from specsift.sources.keyed_table import KeyedTable
 from specsift.sql_specs import sql_specs
 from specsift.streaming import batch_reports, first_seen, monitoring, price_changes, recovery
 from specsift.streaming.runner import run_until
 from specsift.streaming.store import start_store_updates
-from tests.comparison import assert_same_result, rows_of, run_sql
+from tests.comparison import assert_same_result, plan_of, rows_of, run_sql
 from tests.made_up import ABSENT, as_messages, deliver, key_of, listing, write_tables
 
 SQL = sql_specs()
@@ -133,6 +133,14 @@ def test_the_store_does_not_depend_on_the_order_of_batches(spark, rig, odd_dir,
     assert_same_result(store.read().select("listing_key", *STORE_SUMMARY), expected)
 
 
+def test_the_store_keeps_all_columns_but_its_summary_reads_only_its_own(spark, odd_dir, tmp_path):
+    summary = jobs.upsert_listing_store_stream(spark, odd_dir, str(tmp_path))
+    assert "panel_type" not in plan_of(summary)
+    assert_same_result(summary, run_sql(odd_dir, SQL["upsert_listing_store_stream"]))
+    merged = listing_store(spark, str(tmp_path)).read().where("record_id IS NOT NULL")
+    assert not merged.where("panel_type IS NOT NULL AND connectivity.hdmi IS NOT NULL").isEmpty()
+
+
 def test_late_messages_count_in_their_own_windows(spark, rig, odd_dir, shuffled):
     rig.feed(monitoring.start_outcome_windows, *shuffled)
     rig.repeat_last_batch(monitoring.start_outcome_windows)
